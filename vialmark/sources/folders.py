@@ -1,0 +1,61 @@
+"""A folder on any file system that the cluster's Hadoop configuration can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few file operations that Spark's readers and writers don't offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The folder's absolute address, scheme included."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in alphabetical order."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return [match.getPath().getName() for match in matches]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry that matches a glob pattern, if there is one."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all, and never replaces another."""
+        draft, target = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Create a uniquely named subfolder that is removed when the application ends."""
+        made = self._entry(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
+    def _entry(self, name: str):
+        return self._path.suffix(f"/{name}")

@@ -1,0 +1,48 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+They are written tables, not executor memory, so they survive the loss of any executor.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Mapping, Sequence
+
+import pyarrow
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from vialmark.sources.folders import Folder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that every executor can reach and that lasts as long as the session."""
+    return Folder(spark, _shared_folder(spark)).make_temporary_folder(f"vialmark-{purpose}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, cutting their lineage, and read them back from Parquet."""
+    spark = rows.sparkSession
+    path = f"{new_scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType
+) -> DataFrame:
+    """A few rows held in Python, as a frame that needs no Python worker. Absent values are null."""
+    table = pyarrow.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
