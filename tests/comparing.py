@@ -9,15 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "drug_price_feed",
-    "feed_file_lines",
-    "stored_snapshot",
-    "stored_history",
-    "drug_classes",
-    "drug_class_lines",
-    "refresh_log",
-)
+from tests.made_up_tables import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -25,7 +17,7 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
         result = connection.sql(sql)
@@ -39,6 +31,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(tuple(row) for row in frame.collect())
 
 
+def text_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Like `rows_of`, for some columns, with every value as text."""
+    return rows_of(frame.select(*[frame[name].cast("string") for name in columns]))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows are the same. Only floating-point values may differ, and barely."""
     columns, expected = run_sql(sql, data_dir)

@@ -41,7 +41,7 @@ def approx_monthly_medians(feed: DataFrame) -> DataFrame:
 
 
 def approx_source_coverage(feed: DataFrame) -> DataFrame:
-    """Exact rows and estimated distinct codes, packages and manufacturers, by quarter and in all."""
+    """Rows and estimated distinct codes, packages and manufacturers, by quarter and in all."""
 
     def sketch(column: str) -> Column:
         # Text is hashed first because the sketch would skip empty strings.

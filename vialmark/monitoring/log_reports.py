@@ -73,7 +73,8 @@ def quarters_done(log: DataFrame) -> DataFrame:
         .select(_quarter_in_message(ending).alias("quarter_label"), report.alias("report"))
         .groupBy("quarter_label")
         .agg(F.count("*").alias("times_done"), F.max("report").alias("last"))
-        .select("quarter_label", "times_done", "last.last_pricing_rows", "last.last_historical_rows")
+        .select("quarter_label", "times_done", "last.*")
+        .drop("completed_at", "id")
     )
 
 

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from vialmark.functions.numbers import middle_positions, midpoint
 from vialmark.operators.spread import join_in_place, slice_groups
+from vialmark.operators.summaries import union_all
 from vialmark.settings import hot_group_rows
-from vialmark.sources.scratch import materialize
+from vialmark.sources.scratch import literal_rows, materialize
+
+# Up to this many hot keys are listed in the plan. More go through a written table.
+_FEW_KEYS = 10_000
 
 
 def per_group(
@@ -31,13 +35,12 @@ def per_group(
 
     A caller that has already measured the ``largest`` group may be spared the count.
     """
-    limit = hot_group_rows(rows.sparkSession)
-    all_small = largest is not None and largest <= limit
-    hot_keys = None if all_small else _keys_above(rows, keys, limit)
+    all_small = largest is not None and largest <= hot_group_rows(rows.sparkSession)
+    hot_keys = None if all_small else find_hot_keys(rows, keys)
     if hot_keys is None:
         return build(rows, SmallGroups(keys))
     small = build(join_in_place(rows, hot_keys, keys, "left_anti"), SmallGroups(keys))
-    hot = build(join_in_place(rows, hot_keys, keys, "left_semi"), HotGroups(keys, hot_keys))
+    hot = build(join_in_place(rows, hot_keys, keys, "left_semi"), HotGroups(keys))
     return small.unionByName(hot)
 
 
@@ -48,17 +51,36 @@ def attach_aggregates(
     return per_group(rows, keys, lambda part, groups: groups.attach(part, **aggregates), largest)
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are too large for one task, or None if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot_keys = sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).select(*keys)
+    found = hot_keys.take(_FEW_KEYS + 1)
+    if len(found) > _FEW_KEYS:
+        return materialize(hot_keys)
+    listed = [key.asDict() for key in found]
+    return literal_rows(rows.sparkSession, listed, hot_keys.schema) if listed else None
+
+
 class Groups(ABC):
     """Operations on the groups of rows that share ``keys``."""
 
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    def subdivided(self, column: str) -> Groups:
+        """The same groups, each split further by a column."""
+        return type(self)([*self.keys, column])
+
+    @abstractmethod
+    def share(self, rows: DataFrame) -> DataFrame:
+        """The rows, prepared for several of the operations below. Pass only the needed columns."""
+
     @abstractmethod
     def aggregate(
         self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column
     ) -> DataFrame:
-        """One row per group. ``medians`` maps result names to the price columns they cover.
+        """One row per group, with at least one aggregate and ``medians`` of price columns by name.
 
         A median is exact, ignores nulls, counts repeats, and averages a middle pair unrounded.
         """
@@ -75,14 +97,13 @@ class Groups(ABC):
     def number(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:
         """Every row, with its ``position`` in the group from 1 and the ``group_size``."""
 
-    @abstractmethod
-    def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        """An equi-join to a table of any size that has at most one row per group."""
-
 
 class SmallGroups(Groups):
     """Groups counted and found small. Each meets in one task, and all steps share one shuffle."""
 
+    def share(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def aggregate(
         self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column
     ) -> DataFrame:
@@ -109,22 +130,20 @@ class SmallGroups(Groups):
             }
         )
 
-    def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        return rows.join(per_key, self.keys, how)
-
 
 class HotGroups(Groups):
     """Groups too large for one task. Their rows stay spread out, and only summaries travel."""
 
-    def __init__(self, keys: Sequence[str], hot_keys: DataFrame):
-        super().__init__(keys)
-        self._hot_keys = hot_keys
+    def share(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
 
     def aggregate(
         self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column
     ) -> DataFrame:
-        summary = self._summarize(rows, aggregates) if aggregates else self._distinct_keys(rows)
-        return join_in_place(summary, materialize(self._medians(rows, medians)), self.keys, "left")
+        # Both sides have one row per group, so an ordinary aggregate can put them together.
+        parts = [self._summarize(rows, aggregates), self._medians(rows, medians)]
+        columns = {name: F.max(name) for name in (*aggregates, *medians)}
+        return self._summarize(union_all(parts), columns)
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return join_in_place(rows, materialize(self._summarize(rows, aggregates)), self.keys)
@@ -140,16 +159,9 @@ class HotGroups(Groups):
             F.col("_total").alias("group_size"),
         )
 
-    def join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        needed = materialize(per_key.join(self._hot_keys, self.keys, "left_semi"))
-        return join_in_place(rows, needed, self.keys, how)
-
     def _summarize(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*_named(aggregates))
 
-    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.keys).distinct()
-
     def _medians(self, rows: DataFrame, medians: Mapping[str, str]) -> DataFrame:
         """Count each distinct price, sort the counts in slices, and search the middle slices."""
         series = [*self.keys, "_measure"]
@@ -178,16 +190,6 @@ class HotGroups(Groups):
         )
 
 
-def _keys_above(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys of the groups with more than ``limit`` rows, or None if there are none."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot_keys = sizes.where(F.col("_rows") > limit).select(*keys).persist()
-    try:
-        return materialize(hot_keys) if hot_keys.count() else None
-    finally:
-        hot_keys.unpersist()
-
-
 def _median_of_sorted(prices: Column) -> Column:
     lower, upper = middle_positions(F.size(prices))
     return midpoint(F.get(prices, lower - 1), F.get(prices, upper - 1))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialmark.operators.groups import per_group
-from vialmark.operators.spread import fits_broadcast
+from vialmark.operators.groups import find_hot_keys
+from vialmark.operators.spread import fits_broadcast, join_in_place
 from vialmark.sources.scratch import materialize
 
 
@@ -20,9 +20,16 @@ def lookup(
     ``per_key`` is measured first, so it should be stored or cheap to compute. If it fits, it is
     broadcast. Otherwise ordinary keys are shuffled and only the hot keys' entries are broadcast.
     """
+    keys = list(keys)
     if fits_broadcast(per_key):
-        return rows.join(F.broadcast(per_key), list(keys), how)
-    return per_group(rows, keys, lambda part, groups: groups.join(part, per_key, how))
+        return rows.join(F.broadcast(per_key), keys, how)
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
+        return rows.join(per_key, keys, how)
+    hot_entries = materialize(per_key.join(hot_keys, keys, "left_semi"))
+    hot = join_in_place(join_in_place(rows, hot_keys, keys, "left_semi"), hot_entries, keys, how)
+    ordinary = join_in_place(rows, hot_keys, keys, "left_anti").join(per_key, keys, how)
+    return ordinary.unionByName(hot)
 
 
 def keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

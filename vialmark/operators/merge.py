@@ -60,7 +60,7 @@ def upsert_actions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 
 def stamped(rows: DataFrame, run_time: datetime, stamp: str = "updated_date") -> DataFrame:
-    """The rows with ``run_time`` in the ``stamp`` column, as an upsert into an empty table gives."""
+    """The rows with ``run_time`` in the ``stamp`` column."""
     return rows.withColumn(stamp, wall_clock(run_time))
 
 

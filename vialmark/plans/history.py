@@ -30,13 +30,15 @@ def quarterly_history(feed: DataFrame) -> DataFrame:
 
 def roll_up_quarters(dated: DataFrame, groups: Groups) -> DataFrame:
     """The history rows of dated rows grouped by code and quarter."""
-    seller = F.struct("manufacturer", "hcpcs_drug")
-    rows = groups.attach(_first_month(dated, groups), named_after=F.max(seller))
+    seller = F.struct("manufacturer", "hcpcs_drug").alias("seller")
+    packages = _first_month(dated, groups).select(
+        *QUARTER_KEY, seller, "asp", *UNIT_PRICE_MEDIANS.values()
+    )
     quarters = groups.aggregate(
-        rows,
+        groups.attach(groups.share(packages), named_after=F.max("seller")),
         UNIT_PRICE_MEDIANS,
-        seller=F.max(seller),
-        asp=mean(F.when(seller == F.col("named_after"), F.col("asp")), CENTS),
+        seller=F.max("seller"),
+        asp=mean(F.when(F.col("seller") == F.col("named_after"), F.col("asp")), CENTS),
     )
     prices = [price_text(F.col(name)).alias(name) for name in HISTORY_PRICES]
     return quarters.select(*QUARTER_KEY, "seller.*", *prices)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,14 @@ def monthly_medians(feed: DataFrame) -> DataFrame:
 
 def package_price_ranks(feed: DataFrame) -> DataFrame:
     """Every unit price with its position in its code and month, and whether it sets the median."""
-    keys = ("price_type", *MONTH_KEY)
 
     def rank(dated: DataFrame, groups: Groups) -> DataFrame:
-        is_wac = F.col("price_type") == "wac"
-        price = F.when(is_wac, F.col("wac_per_unit")).otherwise(F.col("awp_per_unit"))
-        prices = type_rows(dated).select(*keys, price.alias("unit_price"), "ndc2")
-        return groups.number(
-            prices.where(F.isnotnull("unit_price")), [F.asc("unit_price"), F.asc("ndc2")]
-        )
+        prices = _unit_prices(dated, ["wac", "awp"], "ndc2")
+        return groups.subdivided("price_type").number(prices, [F.asc("unit_price"), F.asc("ndc2")])
 
-    per_type = dated_rows(feed).withColumn("price_type", F.explode(F.lit(["wac", "awp"])))
-    return per_group(per_type, keys, rank).select(
-        *keys,
+    return per_group(dated_rows(feed), MONTH_KEY, rank).select(
+        "price_type",
+        *MONTH_KEY,
         F.col("position").alias("row_num"),
         F.col("group_size").alias("total_count"),
         "unit_price",
@@ -58,16 +55,19 @@ def package_price_outliers(feed: DataFrame, factor: int = 10) -> DataFrame:
     That usually means wrong billing units or a slipped decimal point.
     """
     price, median = F.col("wac_per_unit"), F.col("median_wac")
-    package = [*MONTH_KEY, "ndc2", "manufacturer", "wac_per_unit"]
+    package = ["ndc2", "manufacturer"]
 
     def with_median(dated: DataFrame, groups: Groups) -> DataFrame:
-        priced = type_rows(dated).select(*package).where(price.isNotNull())
+        priced = _unit_prices(dated, ["wac"], *package)
+        priced = priced.withColumnRenamed("unit_price", "wac_per_unit")
         middle = F.when(_in_the_middle(), price)
         ranked = groups.number(priced, [price.asc()])
         return groups.attach(ranked, lower=F.min(middle), upper=F.max(middle))
 
     packages = per_group(dated_rows(feed), MONTH_KEY, with_median).select(
+        *MONTH_KEY,
         *package,
+        price,
         midpoint(F.col("lower"), F.col("upper")).alias("median_wac"),
         F.col("group_size").alias("priced_rows"),
     )
@@ -75,5 +75,12 @@ def package_price_outliers(feed: DataFrame, factor: int = 10) -> DataFrame:
     return packages.where(comparable & ((price > median * factor) | (price * factor < median)))
 
 
+def _unit_prices(dated: DataFrame, price_types: Sequence[str], *kept: str) -> DataFrame:
+    """One row per known ``unit_price`` of the given types."""
+    prices = [F.col(f"{price_type}_per_unit").alias(price_type) for price_type in price_types]
+    stacked = type_rows(dated).unpivot([*MONTH_KEY, *kept], prices, "price_type", "unit_price")
+    return stacked.where(F.isnotnull("unit_price"))
+
+
 def _in_the_middle() -> Column:
     return F.col("position").isin(*middle_positions(F.col("group_size")))

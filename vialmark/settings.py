@@ -14,6 +14,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default keeps, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A table has one folder per quarter: too few to be worth a Spark job just to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

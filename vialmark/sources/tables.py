@@ -39,8 +39,10 @@ class TableSpec:
     schema: StructType
     # Columns that must be filled and unique whenever rows are replaced.
     keys: tuple[str, ...] = ()
-    # Files hold sorted, disjoint ranges of these columns, so a lookup skips most of them.
+    # Each file is sorted by these columns, so a lookup skips most of its pages.
     order_by: tuple[str, ...] = ()
+    # The files also follow each other in that order, at the price of one more shuffle.
+    in_ranges: bool = False
     # One folder per quarter of `quarter_label`, which can be read and rewritten on its own.
     by_quarter: bool = False
 
@@ -170,11 +172,12 @@ class Table:
         rows = rows.select(schema.names).to(schema)
         split_by = [QUARTER_START] if self.spec.by_quarter else []
         if split_by:
-            rows = _with_quarter_start(rows)
-        if self.spec.order_by:
+            # This gathers small quarters into one file each, and splits large ones.
+            rows = _with_quarter_start(rows).hint("rebalance", *split_by)
+        if self.spec.in_ranges:
             rows = sort_in_ranges(rows, [*split_by, *self.spec.order_by])
-        elif split_by:
-            rows = rows.hint("rebalance", *split_by)
+        elif self.spec.order_by:
+            rows = rows.sortWithinPartitions(*split_by, *self.spec.order_by)
 
         folder = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*split_by).parquet(f"{self._data}/{folder}")

@@ -20,10 +20,10 @@ MIGRATED_LOG = TableSpec(LOG.name, schemas.LOG, keys=LOG.keys)
 
 CONSOLIDATED = TableSpec("consolidated", schemas.CONSOLIDATED, keys=CODE_KEY, order_by=CODE_KEY)
 SERIES = {
-    price_type: TableSpec(f"{price_type}_series", schemas.SERIES, order_by=PERIOD_KEY)
-    for price_type in PRICE_TYPES
+    name: TableSpec(f"{name}_series", schemas.SERIES, order_by=PERIOD_KEY, in_ranges=True)
+    for name in PRICE_TYPES
 }
-UNIFIED = TableSpec("unified", schemas.UNIFIED, order_by=PERIOD_KEY)
+UNIFIED = TableSpec("unified", schemas.UNIFIED, order_by=PERIOD_KEY, in_ranges=True)
 UNIFIED_DEFECTS = TableSpec("unified_defects", schemas.UNIFIED_DEFECTS)
 DRUG_CLASSES = TableSpec("drug_classes", schemas.DRUG_CLASSES, keys=CODE_KEY)
 

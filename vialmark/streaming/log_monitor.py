@@ -14,7 +14,9 @@ from vialmark.streaming.deliveries import on_each_delivery
 LOG_ACTIVITY = TableSpec("log_activity", schemas.LOG_ACTIVITY)
 
 
-def monitor_log(log: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
+def monitor_log(
+    log: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
     """Keep a table of entries, completions, faults and the longest run per day and type.
 
     The running totals live in Spark's state store, one small row per day and type.
