@@ -9,7 +9,7 @@ from vialmark.sources.warehouse import LOG, SNAPSHOT, Warehouse
 
 
 def test_a_second_cleanup_deletes_nothing(sample):
-    warehouse = sample.warehouse()
+    warehouse = sample.trial_warehouse()
     first, second = clean_up_snapshot(warehouse), clean_up_snapshot(warehouse)
     assert first.rows_before == sample.snapshot().count()
     assert first.rows_deleted > 0
@@ -20,7 +20,7 @@ def test_a_second_cleanup_deletes_nothing(sample):
 def test_a_half_migrated_log_is_migrated_once(spark, sample, tmp_path):
     half_migrated = str(tmp_path / "log")
     sample.log().drop("rows_asp", "rows_awp").write.parquet(half_migrated)
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {LOG.name: half_migrated})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {LOG.name: [half_migrated]})
 
     first = migrate_log(warehouse)
     files = warehouse.table(LOG).locations()
@@ -33,7 +33,7 @@ def test_a_half_migrated_log_is_migrated_once(spark, sample, tmp_path):
 
 
 def test_runs_are_still_logged_after_the_migration(sample):
-    warehouse = sample.warehouse()
+    warehouse = sample.trial_warehouse()
     migrate_log(warehouse)
     run = RunLog(warehouse, FIRST_RUN)
     run.add("STARTED", "Rebuild begun")

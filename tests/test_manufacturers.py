@@ -1,12 +1,13 @@
 """Merging the spellings of manufacturers. The companies are made up."""
 
-from tests.comparing import rows_of
-from tests.made_up_tables import listing
+from tests.comparing import rows_of, text_of
+from tests.made_up_tables import listing, write_tables
 from vialmark.analysis.manufacturers import merge_manufacturer_names, with_merged_names
+from vialmark.analysis.queries import merged_manufacturer_asp
 
 
-def sold(name, package, times=1):
-    return [listing("J1", "May.2024", labeler_name=name, ndc2=package)] * times
+def sold(name, package, times=1, asp=None):
+    return [listing("J1", "May.2024", labeler_name=name, ndc2=package, asp_override=asp)] * times
 
 
 def test_spellings_merge_and_different_companies_stay_apart(feed_of):
@@ -40,3 +41,9 @@ def test_spellings_merge_and_different_companies_stay_apart(feed_of):
     renamed = with_merged_names(feed, merged)
     assert (renamed.columns, renamed.count()) == (feed.columns, feed.count())
     assert renamed.where(renamed.labeler_name == "Ardo Thérapie").count() == 6
+
+
+def test_a_company_has_one_quarterly_asp_under_all_its_spellings(spark, tmp_path):
+    rows = [*sold("Ardo", "10-1", 2, "1"), *sold("ARDO", "10-2", 1, "4"), *sold(None, "", 1, "9")]
+    result = merged_manufacturer_asp(spark, write_tables(tmp_path, drug_price_feed=rows))
+    assert text_of(result, "manufacturer", "asp") == [(None, "9.00"), ("Ardo", "2.00")]

@@ -18,6 +18,7 @@ NOT_EXACT = {
     "estimate_missing_wac",
     "forecast_quarter_asp",
     "merge_manufacturer_names",
+    "merged_manufacturer_asp",
     "predict_drug_class",
     "price_trend_clusters",
 }

@@ -118,7 +118,7 @@ def test_a_failed_month_is_logged_with_its_date(feed, warehouse):
 def test_a_corrupted_snapshot_is_rebuilt_without_being_read(spark, feed, tmp_path: Path):
     corrupted = tmp_path / "snapshot.parquet"
     corrupted.write_bytes(b"made unreadable for the test")
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {SNAPSHOT.name: str(corrupted)})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), {SNAPSHOT.name: [str(corrupted)]})
 
     report = rebuild_snapshot(feed, warehouse, FIRST_RUN)
 

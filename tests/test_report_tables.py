@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of, text_of
@@ -78,7 +79,22 @@ def test_awkward_text_survives_the_way_through_a_database(spark, awkward, databa
     assert_same_table(database.read(spark, "feed", split_by="updateddate"), awkward.feed())
     for _ in range(2):
         publish.refresh_history_in_database(spark, database, "feed", "history")
-    assert_same_table(database.read(spark, "history"), quarterly_history(awkward.feed()))
+    written = database.read(spark, "history", split_by="quarter_start").drop("quarter_start")
+    assert_same_table(written, quarterly_history(awkward.feed()))
+
+
+def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkeypatch):
+    save, attempts = DataFrameWriter.save, []
+
+    def save_twice_at_first(writer, **options):
+        save(writer, **options)
+        if not attempts:
+            save(writer, **{**options, "mode": "append"})
+        attempts.append(options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    database.replace("numbers", spark.range(3))
+    assert rows_of(database.read(spark, "numbers", split_by="id")) == [(0,), (1,), (2,)]
 
 
 def test_the_connection_comes_from_settings_and_is_never_shown(spark, configure):

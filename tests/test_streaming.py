@@ -53,7 +53,7 @@ def deliver(tmp_path: Path, monkeypatch):
 
 
 def test_price_tables_end_like_the_nightly_refresh(awkward, deliver):
-    streamed, nightly = awkward.warehouse(), awkward.warehouse()
+    streamed, nightly = awkward.trial_warehouse(), awkward.trial_warehouse()
     start = partial(price_tables.keep_price_tables_current, clock=lambda: FIRST_RUN)
     deliver(awkward.feed(), streamed, start, stop_at=tables.SNAPSHOT)
     refresh_all(awkward.feed(), nightly, FIRST_RUN)

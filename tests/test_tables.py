@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructType
 from tests.comparing import assert_same_table, rows_of
 from vialmark.jobs.report_tables import replace_series
 from vialmark.operators.keys import KeyViolation
-from vialmark.sources.scratch import CHECKPOINT_DIR, materialize
+from vialmark.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import HISTORY, SERIES
 
@@ -77,6 +77,13 @@ def test_an_append_can_supersede_an_earlier_one(spark, numbers):
     assert rows_of(numbers.read()) == [(0,), (1,), (5,), (6,)]
 
 
+def test_superseded_writes_are_listed_and_left_in_place(spark, numbers, warehouse):
+    superseded = numbers.locations()
+    numbers.replace(spark.range(3))
+    assert warehouse.unused_locations() == superseded
+    assert spark.read.parquet(*superseded).count() == 2
+
+
 class TestHistoryLayout:
     @pytest.fixture
     def history(self, awkward, warehouse):
@@ -104,6 +111,11 @@ class TestHistoryLayout:
         assert replaced and all("=2024-07-01" in uri for uri in replaced)
         assert_same_table(history.read(), awkward.history())
 
+    def test_a_change_may_not_reach_beyond_the_quarters_that_it_names(self, history, awkward):
+        with pytest.raises(ValueError, match="also touches"):
+            history.rewrite(lambda _: awkward.history(), quarters=[date(2024, 7, 1)])
+        assert_same_table(history.read(), awkward.history())
+
 
 def test_series_files_follow_each_other_by_code_and_date(sample, warehouse, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -117,3 +129,10 @@ def test_series_files_follow_each_other_by_code_and_date(sample, warehouse, conf
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR, tempfile.gettempdir())
     assert all(shared in uri for uri in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = materialize(spark.range(3)).inputFiles()
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert [uri for uri in outside + inside if Path(urlparse(uri).path).exists()] == outside

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vialmark.functions.numbers import percent_change
 from vialmark.operators.groups import Groups, per_group
+from vialmark.operators.keys import greatest_row_per_key
 from vialmark.plans.history import HISTORY_PRICES, read_history, roll_up_quarters
 from vialmark.plans.staging import dated_rows, dated_staged_rows
 from vialmark.schemas import PERIOD_KEY, QUARTER_KEY
@@ -35,14 +36,14 @@ def presence_changes(feed: DataFrame) -> DataFrame:
 
 def package_price_changes(feed: DataFrame) -> DataFrame:
     """Every change of a package's WAC from its last priced month. The latest arrival counts."""
-    sent = F.col("current_wac_package_price")
-    latest_sent = F.max(F.when(sent > 0, F.struct("updateddate", sent.alias("price"))))
+    package_month = ["hcpcs_code", "ndc2", "period_date"]
+    sent = dated_staged_rows(feed.where(F.col("ndc2") != "")).select(
+        *package_month, "updateddate", F.col("current_wac_package_price").alias("price")
+    )
     in_time = Window.partitionBy("hcpcs_code", "ndc2").orderBy("period_date")
     return (
-        dated_staged_rows(feed.where(F.col("ndc2") != ""))
-        .groupBy("hcpcs_code", "ndc2", "period_date")
-        .agg(latest_sent["price"].alias("price"))
-        .where(F.isnotnull("price"))
+        greatest_row_per_key(sent.where(F.col("price") > 0), package_month, by=["updateddate"])
+        .drop("updateddate")
         .withColumn("prev_period_date", F.lag("period_date").over(in_time))
         .withColumn("prev_price", F.lag("price").over(in_time))
         .where(F.col("price") != F.col("prev_price"))

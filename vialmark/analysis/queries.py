@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark.analysis import changes, estimates, lineage, manufacturers
+from vialmark.plans.history import manufacturer_quarter_asp
 from vialmark.sources.inputs import DataFolder
 
 
@@ -44,6 +45,13 @@ def merge_manufacturer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return manufacturers.merge_manufacturer_names(DataFolder(spark, data_dir).feed())
 
 
+def merged_manufacturer_asp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly ASP of every company and drug label, with each company's spellings merged."""
+    feed = DataFolder(spark, data_dir).feed()
+    names = manufacturers.merge_manufacturer_names(feed)
+    return manufacturer_quarter_asp(manufacturers.with_merged_names(feed, names))
+
+
 def approx_monthly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median WAC and AWP per code and month label."""
     return estimates.approx_monthly_medians(DataFolder(spark, data_dir).feed())

@@ -25,7 +25,7 @@ from vialmark.quality.reconciliation import refresh_checks
 from vialmark.settings import build_session
 from vialmark.sources.csv_files import read_file_lines
 from vialmark.sources.database import JDBC_SETTINGS, Database
-from vialmark.sources.inputs import FEED_FORMATS, read_feed
+from vialmark.sources.inputs import FEED_FORMATS, read_feed, with_loaded_files
 from vialmark.sources.warehouse import HISTORY, SNAPSHOT, Warehouse
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
@@ -93,13 +93,14 @@ class Run:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, dict(self.options.adopt))
+        initial = {table: [path] for table, path in self.options.adopt}
+        return Warehouse(self.spark, self.options.warehouse, initial)
 
     @property
     def feed(self) -> DataFrame:
         """The named feed, together with the price files that ``ingest`` has loaded."""
         feed = read_feed(self.spark, self.options.feed, self.options.feed_format)
-        return ingest.with_loaded_files(feed, self.warehouse)
+        return with_loaded_files(feed, self.warehouse)
 
     @property
     def database(self) -> Database:
@@ -246,6 +247,12 @@ def _clean_up(run: Run) -> maintenance.CleanupReport | dict:
     return maintenance.clean_up_snapshot(run.warehouse)
 
 
+@_command("list-unused", *_WAREHOUSE)
+def _list_unused(run: Run) -> list[str]:
+    """List the folders of superseded writes, which may be deleted while no job is running."""
+    return run.warehouse.unused_locations()
+
+
 @_command("migrate-log", *_WAREHOUSE)
 def _migrate_log(run: Run) -> maintenance.MigrationReport:
     """Drop the refresh log's obsolete row count columns."""

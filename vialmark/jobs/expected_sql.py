@@ -205,6 +205,14 @@ INGEST_FEED_FILES = f"""
             TRY_CAST(fields[27] AS DATE), NULL) AS updateddate
     FROM ({_fields_of("feed_file_lines")}) WHERE len(fields) = 27"""
 
+QUARANTINED_FEED_LINES = f"""
+    SELECT lines.*,
+        CASE WHEN line_text IN ('', chr(13)) THEN 'empty' WHEN fields IS NULL THEN 'bad_quoting'
+            WHEN len(fields) < 27 THEN 'too_few_fields'
+            WHEN len(fields) > 27 THEN 'too_many_fields' END AS reason
+    FROM feed_file_lines lines LEFT JOIN ({_fields_of("feed_file_lines")}) USING (line_id)
+    WHERE line_no <> 1 AND reason IS NOT NULL"""
+
 QUARTER_ROLLOVER = f"""
     WITH combined_feed AS (
         FROM {FEED} UNION ALL SELECT * EXCLUDE (line_id, file_name) FROM ({INGEST_FEED_FILES})

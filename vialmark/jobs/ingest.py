@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vialmark import schemas
 from vialmark.jobs.refresh import RefreshReport, refresh_all
 from vialmark.operators.joins import keys_not_in
 from vialmark.operators.summaries import total
 from vialmark.parallel import together
 from vialmark.plans.feed import rejected_rows
 from vialmark.sources import csv_files
+from vialmark.sources.inputs import with_loaded_files
 from vialmark.sources.scratch import materialize
 from vialmark.sources.tables import Table
 from vialmark.sources.warehouse import (
@@ -50,26 +50,18 @@ def ingest_feed_files(lines: DataFrame, warehouse: Warehouse) -> IngestReport:
     Each of the two tables takes a file whole and only once, so a load can be repeated or resumed.
     """
     loaded, quarantine = warehouse.table(LOADED_FEED), warehouse.table(REJECTED_LINES)
-    report = IngestReport(
-        *together(
-            warehouse.spark,
-            partial(_append_counted, loaded, csv_files.feed_records(_new_to(loaded, lines))),
-            partial(
-                _append_counted,
-                quarantine,
-                csv_files.malformed_feed_lines(_new_to(quarantine, lines)),
-            ),
-        )
+    records = csv_files.feed_records(_new_to(loaded, lines))
+    malformed = csv_files.malformed_feed_lines(_new_to(quarantine, lines))
+    loaded_rows, quarantined_lines = together(
+        warehouse.spark,
+        partial(_append_counted, loaded, records),
+        partial(_append_counted, quarantine, _gathered(malformed)),
     )
+    report = IngestReport(loaded_rows, quarantined_lines)
     logger.info("Price files loaded: %s", report)
     return report
 
 
-def with_loaded_files(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The feed together with the rows of every price file loaded so far."""
-    return feed.unionByName(warehouse.table(LOADED_FEED).read().select(schemas.FEED.names))
-
-
 def roll_over(
     lines: DataFrame, feed: DataFrame, warehouse: Warehouse, run_time: datetime
 ) -> RefreshReport:
@@ -80,7 +72,7 @@ def roll_over(
 
 def quarantine_feed_rows(feed: DataFrame, warehouse: Warehouse) -> None:
     """Replace the table of feed rows that reach no price table, each whole and with its reason."""
-    warehouse.table(REJECTED_FEED).replace(rejected_rows(feed))
+    warehouse.table(REJECTED_FEED).replace(_gathered(rejected_rows(feed)))
 
 
 def load_drug_classes(lines: DataFrame, warehouse: Warehouse) -> ClassLoadReport:
@@ -110,6 +102,11 @@ def _new_to(table: Table, lines: DataFrame) -> DataFrame:
     return keys_not_in(lines, table.read(), ["file_name"]) if table.locations() else lines
 
 
+def _gathered(rare_rows: DataFrame) -> DataFrame:
+    """Keep the few rows that each input block yields from becoming one tiny file per block."""
+    return rare_rows.hint("rebalance")
+
+
 def _append_counted(table: Table, rows: DataFrame) -> int:
     written = Observation()
     table.append(rows.observe(written, F.count("*").alias("rows")))

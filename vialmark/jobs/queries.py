@@ -145,15 +145,23 @@ def quarter_rollover(
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows loaded from the delivered price files; malformed lines are set aside."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.trial_warehouse()
     ingest.ingest_feed_files(data.feed_file_lines(), warehouse)
     return warehouse.table(tables.LOADED_FEED).read()
 
 
+def quarantined_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading the price files sets aside, with file, line number and reason."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.trial_warehouse()
+    ingest.ingest_feed_files(data.feed_file_lines(), warehouse)
+    return warehouse.table(tables.REJECTED_LINES).read()
+
+
 def load_drug_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class lookup loaded from its CSV export, one row per code."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.trial_warehouse()
     ingest.load_drug_classes(data.drug_class_lines(), warehouse)
     return warehouse.table(tables.DRUG_CLASSES).read()
 
@@ -244,7 +252,7 @@ def dashboard_extracts(
 
 def retain_latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot after all but its latest quarter is deleted."""
-    warehouse = DataFolder(spark, data_dir).warehouse()
+    warehouse = DataFolder(spark, data_dir).trial_warehouse()
     maintenance.clean_up_snapshot(warehouse)
     return warehouse.table(tables.SNAPSHOT).read()
 
@@ -252,14 +260,14 @@ def retain_latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_history_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """History laid out for lookups; a filter on ``quarter_start`` reads only that folder."""
     data = DataFolder(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.trial_warehouse()
     maintenance.cluster_history(data.history(), warehouse)
     return warehouse.table(tables.HISTORY).read_with_quarter_start()
 
 
 def migrate_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh log without its four obsolete row count columns."""
-    warehouse = DataFolder(spark, data_dir).warehouse()
+    warehouse = DataFolder(spark, data_dir).trial_warehouse()
     maintenance.migrate_log(warehouse)
     return warehouse.table(tables.MIGRATED_LOG).read()
 
@@ -272,7 +280,7 @@ def close_run(
     row_counts: Mapping[str, int] = _REPORTED_ROW_COUNTS,
 ) -> DataFrame:
     """The log after a rebuild's entry, by default the last one still open, is closed."""
-    warehouse = DataFolder(spark, data_dir).warehouse()
+    warehouse = DataFolder(spark, data_dir).trial_warehouse()
     log = warehouse.table(tables.LOG)
     if run_id is None:
         run_id = log_reports.open_runs(log.read()).agg(F.max("id")).first()[0]
@@ -285,7 +293,7 @@ def close_run(
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
     data = DataFolder(spark, data_dir)
-    return data.feed(), data.warehouse()
+    return data.feed(), data.trial_warehouse()
 
 
 def _price_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

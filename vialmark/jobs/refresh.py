@@ -23,7 +23,7 @@ from vialmark.plans.feed import for_month, for_periods, for_quarter
 from vialmark.plans.history import quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
 from vialmark.plans.snapshot import current_month_snapshot, monthly_snapshot
-from vialmark.plans.staging import dated_rows
+from vialmark.quality.feed_profile import feed_quarters
 from vialmark.quality.stored_tables import month_distribution, table_summary
 from vialmark.schemas import MONTH_KEY, QUARTER_KEY
 from vialmark.sources.warehouse import CURRENT_MONTH, HISTORY, SNAPSHOT, Warehouse
@@ -170,16 +170,7 @@ def quarter_loads(
     feed: DataFrame, snapshot_months: Sequence[int] = FIRST_MONTH
 ) -> list[QuarterLoad]:
     """The feed's quarters, oldest first. The calendar bounds their number."""
-    period = F.col("period_date")
-    in_snapshot = ((F.month(period) - 1) % 3 + 1).isin(*snapshot_months)
-    loads = (
-        dated_rows(feed)
-        .select(*MONTH_KEY, period)
-        .distinct()
-        .groupBy(F.trunc(period, "quarter"))
-        .agg(F.count_if(in_snapshot), F.count_distinct("hcpcs_code"))
-    )
-    return sorted(QuarterLoad(*load) for load in loads.collect())
+    return sorted(QuarterLoad(*load) for load in feed_quarters(feed, snapshot_months).collect())
 
 
 def quarter_to_keep(loads: Sequence[QuarterLoad], stored: DataFrame | None) -> date | None:

@@ -17,6 +17,19 @@ from vialmark.schemas import QUARTER_KEY
 HISTORY_PRICES = ("asp", "median_wac", "median_awp")
 ALL_QUARTERS = "ALL"
 
+# All that history reads of the feed.
+HISTORY_INPUTS = (
+    "hcpcs_code",
+    "month_year",
+    "labeler_name",
+    "drug_name",
+    "billunitspkg",
+    "payment_limit",
+    "asp_override",
+    "current_wac_package_price",
+    "current_awp_package_price",
+)
+
 
 def quarterly_history(feed: DataFrame) -> DataFrame:
     """Roll the feed up to one row per code and quarter.

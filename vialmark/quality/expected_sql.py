@@ -108,8 +108,11 @@ TABLE_FRESHNESS = " UNION ALL ".join(
 )
 
 FEED_QUARTERS = f"""
-    SELECT DISTINCT quarter_label, {quarter_of("period_date")} AS quarter_start
-    FROM ({DATED_ROWS})"""
+    SELECT {quarter_of("period_date")} AS quarter_start,
+        count(DISTINCT (hcpcs_code, month_year)) FILTER (month(period_date) % 3 = 1)
+            AS pricing_rows,
+        count(DISTINCT hcpcs_code) AS historical_rows
+    FROM ({DATED_ROWS}) GROUP BY 1"""
 
 FEED_EXTENT = f"""
     WITH labelled AS (

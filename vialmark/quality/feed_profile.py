@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,22 @@ from vialmark.schemas import QUARTER_KEY
 _NUMBER_COLUMNS = (*STAGED_NUMBERS, "asp", "current_wac_unit_price", "current_awp_unit_price")
 
 
-def feed_quarters(feed: DataFrame) -> DataFrame:
-    """The quarters that a refresh would process, oldest first."""
-    quarters = dated_rows(feed).select("quarter_label").distinct()
-    start = quarter_start(F.col("quarter_label")).alias("quarter_start")
-    return quarters.select("quarter_label", start).orderBy("quarter_start")
+def feed_quarters(feed: DataFrame, snapshot_months: Sequence[int] = (1,)) -> DataFrame:
+    """The quarters that a refresh would process, with the rows each gives snapshot and history.
+
+    ``snapshot_months`` says which months of a quarter, from 1 to 3, the snapshot loads.
+    """
+    period = F.col("period_date")
+    in_snapshot = ((F.month(period) - 1) % 3 + 1).isin(*snapshot_months)
+    loaded_label = F.when(in_snapshot, F.col("month_year"))
+    return (
+        dated_rows(feed)
+        .groupBy(F.trunc(period, "quarter").alias("quarter_start"))
+        .agg(
+            F.count_distinct("hcpcs_code", loaded_label).alias("pricing_rows"),
+            F.count_distinct("hcpcs_code").alias("historical_rows"),
+        )
+    )
 
 
 def feed_extent(feed: DataFrame) -> DataFrame:

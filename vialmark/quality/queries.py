@@ -63,8 +63,8 @@ def table_freshness(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
 
 
 def feed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters that a refresh would process, oldest first."""
-    return feed_profile.feed_quarters(DataFolder(spark, data_dir).feed())
+    """The quarters that a refresh would process, oldest first, with the rows it would merge."""
+    return feed_profile.feed_quarters(DataFolder(spark, data_dir).feed()).orderBy("quarter_start")
 
 
 def feed_extent(spark: SparkSession, data_dir: str) -> DataFrame:

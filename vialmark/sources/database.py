@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from vialmark.sources.scratch import new_scratch_folder
 
@@ -17,6 +17,7 @@ logger = logging.getLogger(__name__)
 JDBC_SETTINGS = "spark.vialmark.jdbc."
 
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -70,15 +71,29 @@ class Database:
         )
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table, or create it."""
+        """Replace a table, or create it, from rows that are stored or cheap to compute.
+
+        A task whose executor is lost just after it commits inserts its rows again when it is
+        retried. The table's size is therefore checked, and a write that left too many is redone.
+        """
+        expected = rows.count()
         writer = rows.write.format("jdbc").options(**self._jdbc_options())
-        writer.save(mode="overwrite", dbtable=table, numPartitions=self.connections)
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.save(mode="overwrite", dbtable=table, numPartitions=self.connections)
+            (written,) = self._one_row(rows.sparkSession, f"SELECT COUNT(*) AS total FROM {table}")
+            if written == expected:
+                return
+        raise RuntimeError(f"{table} holds {written} rows after {expected} were written")
 
     def _jdbc_options(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "url": self.url}
 
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> tuple:
+    def _bounds(self, spark: SparkSession, table: str, column: str) -> Row:
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         quoted = dialect.quoteIdentifier(column)
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
+        return self._one_row(
+            spark, f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
+        )
+
+    def _one_row(self, spark: SparkSession, query: str) -> Row:
         return spark.read.format("jdbc").load(query=query, **self._jdbc_options()).collect()[0]

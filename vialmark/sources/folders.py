@@ -1,4 +1,4 @@
-"""A folder on any file system that the cluster's Hadoop configuration can reach."""
+"""Folders on any file system that the cluster's Hadoop configuration can reach."""
 
 from __future__ import annotations
 
@@ -50,12 +50,21 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def make_temporary_folder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        made = self._entry(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
-
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder, removed at the latest when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

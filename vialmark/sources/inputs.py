@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from vialmark import schemas
 from vialmark.operators.merge import conform
+from vialmark.sources.folders import Folder
 from vialmark.sources.scratch import new_scratch_folder
-from vialmark.sources.warehouse import DRUG_CLASSES, HISTORY, LOG, SNAPSHOT, Warehouse
+from vialmark.sources.tables import TableSpec
+from vialmark.sources.warehouse import DRUG_CLASSES, HISTORY, LOADED_FEED, LOG, SNAPSHOT, Warehouse
 
 FEED_FORMATS = ("parquet", "csv", "table")
 
+# The file of each maintained table in a data folder.
+_STORED_FILES = {
+    SNAPSHOT: "stored_snapshot.parquet",
+    HISTORY: "stored_history.parquet",
+    DRUG_CLASSES: "drug_classes.parquet",
+    LOG: "refresh_log.parquet",
+}
+
 
 def read_feed(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
     """The raw price feed from Parquet files, CSV files with a header line, or a catalog table."""
@@ -24,49 +33,61 @@ def read_feed(spark: SparkSession, source: str, source_format: str = "parquet")
     raise ValueError(f"Unknown feed format {source_format!r}; expected one of {FEED_FORMATS}")
 
 
+def with_loaded_files(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The feed together with the rows of every price file loaded into the warehouse so far."""
+    loaded = warehouse.table(LOADED_FEED)
+    return feed.unionByName(loaded.read().select(feed.columns)) if loaded.exists() else feed
+
+
 class DataFolder:
-    """A folder that holds each input table as ``<table>.parquet``. It is only ever read."""
+    """A folder that holds each input table as ``<table>.parquet``. It is only ever read.
+
+    It may also be a warehouse: a table that the jobs have written there takes its file's place.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._maintained = Warehouse(spark, path)
 
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self._location("drug_price_feed"))
+        feed = read_feed(self.spark, f"{self.path}/drug_price_feed.parquet")
+        return with_loaded_files(feed, self._maintained)
 
     def feed_file_lines(self) -> DataFrame:
-        return self._read("feed_file_lines", schemas.FILE_LINES)
+        return self._lines("feed_file_lines.parquet")
+
+    def drug_class_lines(self) -> DataFrame:
+        return self._lines("drug_class_lines.parquet")
 
     def snapshot(self) -> DataFrame:
-        return self._read("stored_snapshot", schemas.SNAPSHOT)
+        return self._stored(SNAPSHOT)
 
     def history(self) -> DataFrame:
-        return self._read("stored_history", schemas.HISTORY)
+        return self._stored(HISTORY)
 
     def drug_classes(self) -> DataFrame:
-        return self._read("drug_classes", schemas.DRUG_CLASSES)
-
-    def drug_class_lines(self) -> DataFrame:
-        return self._read("drug_class_lines", schemas.FILE_LINES)
+        return self._stored(DRUG_CLASSES)
 
     def log(self) -> DataFrame:
-        return self._read("refresh_log", schemas.LOG_WITH_ROW_COUNTS)
-
-    def warehouse(self, path: str | None = None) -> Warehouse:
-        """A warehouse that starts from this folder's stored tables.
-
-        Without a ``path`` it is a new one that lasts as long as the session, for a trial run.
-        """
-        initial = {
-            SNAPSHOT.name: self._location("stored_snapshot"),
-            HISTORY.name: self._location("stored_history"),
-            DRUG_CLASSES.name: self._location("drug_classes"),
-            LOG.name: self._location("refresh_log"),
-        }
-        return Warehouse(self.spark, path or new_scratch_folder(self.spark, "warehouse"), initial)
-
-    def _location(self, table: str) -> str:
-        return f"{self.path}/{table}.parquet"
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._location(table))
+        return self._stored(LOG)
+
+    def trial_warehouse(self) -> Warehouse:
+        """A new warehouse in the scratch folder that starts from this folder's stored tables."""
+        initial = {spec.name: self._locations(spec) for spec in _STORED_FILES}
+        return Warehouse(self.spark, new_scratch_folder(self.spark, "warehouse"), initial)
+
+    def _lines(self, file_name: str) -> DataFrame:
+        return self.spark.read.schema(schemas.FILE_LINES).parquet(f"{self.path}/{file_name}")
+
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        table = self._maintained.table(spec)
+        if table.exists():
+            return table.read()
+        return self.spark.read.schema(spec.schema).parquet(f"{self.path}/{_STORED_FILES[spec]}")
+
+    def _locations(self, spec: TableSpec) -> list[str]:
+        table, file = self._maintained.table(spec), f"{self.path}/{_STORED_FILES[spec]}"
+        if table.exists():
+            return table.locations()
+        return [file] if Folder(self.spark, file).exists() else []

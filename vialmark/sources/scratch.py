@@ -6,21 +6,43 @@ They are written tables, not executor memory, so they survive the loss of any ex
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from vialmark.sources.folders import Folder
+from vialmark.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the session."""
-    return Folder(spark, _shared_folder(spark)).make_temporary_folder(f"vialmark-{purpose}")
+    """A new, empty folder that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"vialmark-{purpose}")
+    _made_in_scope.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, when the block ends."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

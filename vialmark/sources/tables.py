@@ -26,7 +26,9 @@ from pyspark.sql.types import StructType
 from vialmark.functions.dates import quarter_start
 from vialmark.operators.keys import require_sound_keys
 from vialmark.operators.spread import sort_in_ranges
+from vialmark.operators.summaries import union_all
 from vialmark.sources.folders import Folder
+from vialmark.sources.scratch import literal_rows
 
 QUARTER_START = "quarter_start"
 
@@ -49,14 +51,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One state of a table. Number 0 is the state before the first write."""
 
     number: int
     schema: dict
     # Folders of the table's own writes, relative to its data folder.
-    folders: list[str]
-    # Parquet files from before the table was first written, while their rows still belong to it.
-    adopted: str | None = None
+    folders: Sequence[str] = ()
+    # Parquet data from before the first write, for as long as its rows belong to the table.
+    adopted: Sequence[str] = ()
     # The last delivery of a stream that this state includes.
     delivery: int = -1
 
@@ -64,18 +66,22 @@ class Version:
 class Table:
     """A versioned Parquet table. Until it is first written, it holds the rows at ``initial``."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, initial: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, initial: Sequence[str] = ()
+    ):
         self.spark = spark
         self.spec = spec
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
-        self._initial = Folder(spark, initial) if initial else None
+        self._initial = [Folder(spark, location).uri for location in initial]
+
+    def exists(self) -> bool:
+        return bool(self._initial) or self._current().number > 0
 
     def ensure(self) -> None:
         """Create the table, empty and with its declared schema, if it is missing."""
-        current = self._current()
-        if current.number == 0 and current.adopted is None:
-            self._publish(current, self.spec.schema, folders=[])
+        if not self.exists():
+            self._publish(self._current(), self.spec.schema, folders=[])
 
     def read(self, quarters: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the quarters that start on the given days."""
@@ -87,9 +93,14 @@ class Table:
 
     def locations(self) -> list[str]:
         """Where the current rows lie, for readers that don't go through this class."""
-        current = self._current()
-        own = [f"{Folder(self.spark, self._data).uri}/{folder}" for folder in current.folders]
-        return [current.adopted, *own] if current.adopted else own
+        current, data = self._current(), Folder(self.spark, self._data).uri
+        return [*current.adopted, *[f"{data}/{folder}" for folder in current.folders]]
+
+    def unused_locations(self) -> list[str]:
+        """Superseded or failed writes, which may be deleted while no job is using the table."""
+        data = Folder(self.spark, self._data)
+        in_use = {folder.split("/")[0] for folder in self._current().folders}
+        return [f"{data.uri}/{name}" for name in data.names("write=*") if name not in in_use]
 
     def includes_delivery(self, delivery: int) -> bool:
         """Whether a stream has already written this delivery to the table."""
@@ -118,9 +129,11 @@ class Table:
             stored = self._rows(current)
         else:
             stored = self._rows(current, quarters)
-            touched = tuple(f"={day.isoformat()}" for day in quarters)
-            kept = [folder for folder in current.folders if not folder.endswith(touched)]
+            touched = {day.isoformat() for day in quarters}
+            kept = [folder for folder in current.folders if _quarter_of(folder) not in touched]
         written = self._write(change(stored), stored.schema, check_keys=True)
+        if overlap := set(map(_quarter_of, kept)) & set(map(_quarter_of, written)):
+            raise ValueError(f"The change to {self.spec.name} also touches {sorted(overlap)}")
         self._publish(current, stored.schema, kept + written, delivery=delivery)
 
     def append(
@@ -141,8 +154,7 @@ class Table:
         latest = self._versions.last_name("*.json")
         if latest:
             return Version(**json.loads(self._versions.read_text(latest)))
-        adopted = self._initial.uri if self._initial and self._initial.exists() else None
-        return Version(0, self.spec.schema.jsonValue(), [], adopted)
+        return Version(0, self.spec.schema.jsonValue(), adopted=self._initial)
 
     def _rows(self, version: Version, quarters: Collection[date] | None = None) -> DataFrame:
         rows = self._scan(version)
@@ -152,33 +164,39 @@ class Table:
 
     def _scan(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if version.folders and not version.adopted:
-            return self._scan_folders(version.folders, schema)
-        rows = self.spark.read.schema(schema).parquet(*filter(None, [version.adopted]))
-        if self.spec.by_quarter:
-            rows = _with_quarter_start(rows)
+        parts = []
+        if version.adopted:
+            adopted = self.spark.read.schema(schema).parquet(*version.adopted)
+            parts.append(self._with_folder_column(adopted))
         if version.folders:
-            rows = rows.unionByName(self._scan_folders(version.folders, schema))
-        return rows
+            parts.append(self._scan_folders(version.folders, schema))
+        return union_all(parts or [self._with_folder_column(literal_rows(self.spark, [], schema))])
 
     def _scan_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        layout = StructType(list(schema)).add("write", "string")
         if self.spec.by_quarter:
-            schema = StructType(list(schema)).add(QUARTER_START, "date")
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{name}" for name in folders]).select(schema.names)
+            layout.add(QUARTER_START, "date")
+        reader = self.spark.read.schema(layout).option("basePath", self._data)
+        return reader.parquet(*[f"{self._data}/{folder}" for folder in folders]).drop("write")
+
+    def _with_folder_column(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.by_quarter:
+            return rows
+        return rows.withColumn(QUARTER_START, quarter_start(F.col("quarter_label")))
 
     def _write(self, rows: DataFrame, schema: StructType, check_keys: bool = False) -> list[str]:
         """Write rows to a new, unpublished folder and return the folders that hold them."""
-        rows = rows.select(schema.names).to(schema)
+        rows = self._with_folder_column(rows.select(schema.names).to(schema))
         split_by = [QUARTER_START] if self.spec.by_quarter else []
         if split_by:
             # This gathers small quarters into one file each, and splits large ones.
-            rows = _with_quarter_start(rows).hint("rebalance", *split_by)
+            rows = rows.hint("rebalance", *split_by)
         if self.spec.in_ranges:
             rows = sort_in_ranges(rows, [*split_by, *self.spec.order_by])
         elif self.spec.order_by:
             rows = rows.sortWithinPartitions(*split_by, *self.spec.order_by)
 
+        # The letter keeps Spark from trying to read an id such as 1e99... as a number.
         folder = f"write=w{uuid.uuid4().hex}"
         rows.write.partitionBy(*split_by).parquet(f"{self._data}/{folder}")
         if check_keys and self.spec.keys:
@@ -192,8 +210,8 @@ class Table:
         self,
         previous: Version,
         schema: StructType,
-        folders: list[str],
-        adopted: str | None = None,
+        folders: Sequence[str],
+        adopted: Sequence[str] = (),
         delivery: int | None = None,
     ) -> None:
         delivery = previous.delivery if delivery is None else delivery
@@ -201,5 +219,5 @@ class Table:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
 
-def _with_quarter_start(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(QUARTER_START, quarter_start(F.col("quarter_label")))
+def _quarter_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from vialmark import schemas
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, PRICE_TYPES, QUARTER_KEY
+from vialmark.sources.folders import Folder
 from vialmark.sources.tables import Table, TableSpec
 
 SNAPSHOT = TableSpec("snapshot", schemas.SNAPSHOT, keys=MONTH_KEY, order_by=MONTH_KEY)
@@ -36,16 +38,23 @@ REJECTED_FEED = TableSpec("rejected_feed", schemas.REJECTED_FEED)
 class Warehouse:
     """A folder of versioned tables.
 
-    ``initial`` maps table names to existing Parquet data to start from, which is only ever read.
+    ``initial`` maps table names to paths of Parquet data to start from, which is only ever read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: Mapping[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, initial: Mapping[str, Sequence[str]] | None = None
+    ):
         self.spark = spark
         self.path = path
         self.initial = dict(initial or {})
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.initial.get(spec.name))
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.initial.get(spec.name, ()))
+
+    def unused_locations(self) -> list[str]:
+        """The folders that no table's current version names any more."""
+        specs = [TableSpec(name, StructType()) for name in Folder(self.spark, self.path).names("*")]
+        return [location for spec in specs for location in self.table(spec).unused_locations()]
 
     def checkpoint_of(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside its tables, since they only fit together."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vialmark.sources.scratch import scratch_scope
 from vialmark.sources.tables import Table
 
 
@@ -32,9 +33,14 @@ def on_each_delivery(
 
     The query stops once it has caught up, unless ``every`` gives an interval such as "5 minutes".
     """
+
+    def write_and_tidy_up(rows: DataFrame, delivery: int) -> None:
+        with scratch_scope():
+            write(rows, delivery)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(write).trigger(**trigger).start()
+    return writer.foreachBatch(write_and_tidy_up).trigger(**trigger).start()
 
 
 def append_once(table: Table, rows: DataFrame, delivery: int) -> None:
