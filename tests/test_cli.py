@@ -51,6 +51,18 @@ def test_a_failed_job_is_logged_and_ends_with_status_one(run, warehouse, tmp_pat
     assert {entry.status for entry in entries} == {"STARTED", "FAILED"}
 
 
+def test_a_missing_feed_is_logged_too(run, warehouse, tmp_path):
+    assert run("refresh", "--feed", tmp_path / "nowhere", "--warehouse", warehouse.path)[0] == 1
+    assert warehouse.table(LOG).read().first().status == "FAILED"
+
+
+def test_mistyped_names_and_ids_are_refused(run, sample, warehouse):
+    in_warehouse = ("--warehouse", warehouse.path)
+    assert run("clean-up", *in_warehouse, "--adopt", "snapshoot", sample.path)[0] == 1
+    assert run("close-run", *in_warehouse, "--run-id", 9, "--status", "FAILED")[0] == 1
+    assert run("query", "orphans", "--data", sample.path)[0] == 1
+
+
 def test_named_queries_can_be_listed_and_written(run, spark, sample, tmp_path):
     assert "orphan_codes" in run("queries")[1]
     output = tmp_path / "orphans"

@@ -59,7 +59,6 @@ def test_a_failed_rebuild_is_logged(feed_of, warehouse):
 
 
 def test_publishing_again_replaces_what_clients_see(spark, feed_of, warehouse, database):
-    spark.sql("CREATE SCHEMA reporting")
     for rows, run_time in [(THREE_DRUGS, FIRST_RUN), (THREE_DRUGS[:1], SECOND_RUN)]:
         rebuild_report_tables(feed_of(rows), warehouse, run_time)
         publish.publish_views(warehouse)

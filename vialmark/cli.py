@@ -26,7 +26,7 @@ from vialmark.settings import build_session
 from vialmark.sources.csv_files import read_file_lines
 from vialmark.sources.database import JDBC_SETTINGS, Database
 from vialmark.sources.inputs import FEED_FORMATS, read_feed, with_loaded_files
-from vialmark.sources.warehouse import HISTORY, SNAPSHOT, Warehouse
+from vialmark.sources.warehouse import CONSOLIDATED, DRUG_CLASSES, HISTORY, LOG, SNAPSHOT, Warehouse
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
 
@@ -34,6 +34,8 @@ logger = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "quality", "monitoring", "analysis", "models")
 
+_ADOPTABLE = {spec.name for spec in (SNAPSHOT, HISTORY, CONSOLIDATED, DRUG_CLASSES, LOG)}
+
 _STREAMS = {
     "price-tables": (price_tables.keep_price_tables_current, schemas.FEED),
     "consolidated": (price_tables.keep_consolidated_current, schemas.FEED),
@@ -94,6 +96,8 @@ class Run:
     @property
     def warehouse(self) -> Warehouse:
         initial = {table: [path] for table, path in self.options.adopt}
+        if unknown := initial.keys() - _ADOPTABLE:
+            raise ValueError(f"Can't adopt {sorted(unknown)}; choose from {sorted(_ADOPTABLE)}")
         return Warehouse(self.spark, self.options.warehouse, initial)
 
     @property
@@ -102,6 +106,12 @@ class Run:
         feed = read_feed(self.spark, self.options.feed, self.options.feed_format)
         return with_loaded_files(feed, self.warehouse)
 
+    def logged_feed(self, refresh_type: str = entries.MANUAL) -> DataFrame:
+        """The feed for a job that keeps the log, where a missing feed must show as well."""
+        log = run_log.RunLog(self.warehouse, self.time, refresh_type)
+        with log.logging_failure_of("Opening the feed"):
+            return self.feed
+
     @property
     def database(self) -> Database:
         database = Database.from_settings(self.spark)
@@ -158,19 +168,20 @@ def _command(name: str, *options: str) -> Callable:
 @_command("refresh", *_FEED_JOB, "--all-months")
 def _refresh(run: Run) -> refresh.RefreshReport:
     """Refresh snapshot and history from the whole feed."""
-    return refresh.refresh_all(run.feed, run.warehouse, run.time, all_months=run.options.all_months)
+    feed = run.logged_feed()
+    return refresh.refresh_all(feed, run.warehouse, run.time, all_months=run.options.all_months)
 
 
 @_command("refresh-month", *_FEED_JOB, "--month")
 def _refresh_month(run: Run) -> refresh.QuarterLoad:
     """Refresh one month of the snapshot and its quarter of history."""
-    return refresh.refresh_month(run.feed, run.warehouse, run.options.month, run.time)
+    return refresh.refresh_month(run.logged_feed(), run.warehouse, run.options.month, run.time)
 
 
 @_command("rebuild-snapshot", *_FEED_JOB)
 def _rebuild_snapshot(run: Run) -> refresh.RebuildReport:
     """Discard the snapshot and rebuild it with all months of the latest quarter."""
-    return refresh.rebuild_snapshot(run.feed, run.warehouse, run.time)
+    return refresh.rebuild_snapshot(run.logged_feed(), run.warehouse, run.time)
 
 
 @_command("refresh-current-month", *_FEED_JOB)
@@ -194,7 +205,7 @@ def _verify(run: Run) -> dict[str, int]:
 def _rebuild_reports(run: Run) -> dict[str, int]:
     """Replace the consolidated table, the price series and the unified history."""
     kind = entries.MANUAL_REBUILD if run.options.manual else entries.SCHEDULED
-    return report_tables.rebuild_report_tables(run.feed, run.warehouse, run.time, kind)
+    return report_tables.rebuild_report_tables(run.logged_feed(kind), run.warehouse, run.time, kind)
 
 
 @_command("refresh-changed-codes", *_FEED_JOB, "--since")
@@ -277,7 +288,10 @@ def _watch(run: Run) -> None:
 @_command("query", "name", "--data", "--output")
 def _query(run: Run) -> None:
     """Run a named query on a folder of input tables."""
-    result = named_queries()[run.options.name](run.spark, run.options.data)
+    query = named_queries().get(run.options.name)
+    if query is None:
+        raise LookupError(f"No query is named {run.options.name}; the command 'queries' lists them")
+    result = query(run.spark, run.options.data)
     if run.options.output:
         result.write.parquet(run.options.output)
     else:

@@ -78,15 +78,11 @@ def refresh_all(
     log = RunLog(warehouse, run_time)
     log.add(entries.STARTED, "Refresh of all quarters begun")
     log.save()
-    try:
+    with log.logging_failure_of("Refresh"):
         _ensure_tables(warehouse)
         loads = quarter_loads(feed, ALL_MONTHS if all_months else FIRST_MONTH)
         merge_history(feed, warehouse, run_time, quarters=[load.start for load in loads])
         _refresh_snapshot(feed, warehouse, run_time, loads, all_months, discard_snapshot)
-    except Exception as error:
-        log.add(entries.FAILED, f"Refresh stopped: {error}", ended=True)
-        log.close()
-        raise
     return _report_success(log, loads)
 
 
@@ -105,18 +101,13 @@ def refresh_month(
     feed: DataFrame, warehouse: Warehouse, target: date, run_time: datetime
 ) -> QuarterLoad:
     """Merge one month into the snapshot and its quarter into history; no other quarter changes."""
-    try:
+    with RunLog(warehouse, run_time).logging_failure_of(f"Refresh of {target.isoformat()}"):
         _ensure_tables(warehouse)
         rows = for_quarter(feed, target)
         loads = quarter_loads(rows, snapshot_months=[(target.month - 1) % 3 + 1])
         merge_history(rows, warehouse, run_time, quarters=[load.start for load in loads])
         quarter = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
         merge_snapshot(for_month(feed, target), warehouse, run_time, quarter)
-    except Exception as error:
-        log = RunLog(warehouse, run_time)
-        log.add(entries.FAILED, f"Refresh of {target.isoformat()} stopped: {error}", ended=True)
-        log.save()
-        raise
     merged = loads[0] if loads else QuarterLoad(quarter_months(target)[0], 0, 0)
     logger.info("Refreshed %s: %s", target, merged)
     return merged

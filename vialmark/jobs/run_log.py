@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vialmark import schemas
 from vialmark.functions.dates import wall_clock
-from vialmark.monitoring.entries import MANUAL
+from vialmark.monitoring.entries import FAILED, MANUAL
 from vialmark.sources.scratch import literal_rows
 from vialmark.sources.warehouse import LOG, Warehouse
 
@@ -58,6 +59,16 @@ class RunLog:
         self._entries[0].update(changes, completed_at=self.now())
         self.save()
 
+    @contextmanager
+    def logging_failure_of(self, work: str) -> Iterator[None]:
+        """If the block raises, add an entry that says so, close the run and raise again."""
+        try:
+            yield
+        except Exception as error:
+            self.add(FAILED, f"{work} stopped: {error}", ended=True)
+            self.close()
+            raise
+
     def save(self) -> None:
         entries = literal_rows(self._table.spark, self._entries, schemas.LOG_WITH_ROW_COUNTS)
         self._saved_folders = self._table.append(
@@ -86,6 +97,8 @@ def close_run(
 
     def record(log: DataFrame) -> DataFrame:
         is_the_run = F.col("id") == run_id
+        if log.where(is_the_run).isEmpty():
+            raise LookupError(f"The refresh log has no entry {run_id}")
         return log.withColumns(
             {
                 name: F.when(is_the_run, value).otherwise(F.col(name))

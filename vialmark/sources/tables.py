@@ -79,9 +79,10 @@ class Table:
         return bool(self._initial) or self._current().number > 0
 
     def ensure(self) -> None:
-        """Create the table, empty and with its declared schema, if it is missing."""
-        if not self.exists():
-            self._publish(self._current(), self.spec.schema, folders=[])
+        """Create the table if it is missing, with its declared schema and any initial rows."""
+        current = self._current()
+        if current.number == 0:
+            self._publish(current, self.spec.schema, [], current.adopted)
 
     def read(self, quarters: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the quarters that start on the given days."""
