@@ -70,6 +70,12 @@ def every_plan(request: pytest.FixtureRequest, configure: Callable[[dict], None]
     configure(PLANS[request.param])
 
 
+@pytest.fixture
+def plans_for_scale(configure: Callable[[dict], None]) -> None:
+    """Run the test as if its tables were too large for any shortcut."""
+    configure(PLANS["hot groups, nothing broadcast"])
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -90,10 +90,10 @@ class TestGroups:
         assert rows_of(joins.lookup(prices, names, ["key"], how)) == rows_of(expected)
 
 
-def test_more_hot_keys_than_can_be_listed(spark, configure):
-    configure({HOT_GROUP_ROWS: 1})
-    pairs = spark.range(24_001).select(F.floor(F.col("id") / 2).alias("key"))
-    assert groups.find_hot_keys(pairs, ["key"]).count() == 12_000
+def test_only_groups_above_the_limit_are_hot(table, configure):
+    configure({HOT_GROUP_ROWS: 2})
+    rows = table("key string", [("at the limit",)] * 2 + [("above",), (None,)] * 3)
+    assert rows_of(groups.find_hot_keys(rows, ["key"])) == [(None,), ("above",)]
 
 
 def test_copies_of_one_row_are_split_over_tasks(spark, configure):

@@ -5,7 +5,6 @@ import importlib
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.conftest import PLANS
 from vialmark.cli import named_queries
 
 QUERIES = named_queries()
@@ -90,8 +89,8 @@ def test_on_awkward_tables(name, awkward):
 
 
 @pytest.mark.parametrize("name", WITH_A_PLAN_FOR_HOT_GROUPS)
-def test_with_hot_groups(name, awkward, configure):
-    configure(PLANS["hot groups, nothing broadcast"])
+@pytest.mark.usefixtures("plans_for_scale")
+def test_with_hot_groups(name, awkward):
     check(name, awkward)
 
 

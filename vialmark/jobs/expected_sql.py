@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from vialmark import schemas
-from vialmark.functions.expected_sql import number, period, quarter_of, quarter_start
+from vialmark.functions.expected_sql import period, quarter_of, quarter_start
 from vialmark.plans.expected_sql import (
     CONSOLIDATED_ROWS,
     DATED_ROWS,
@@ -17,6 +17,7 @@ from vialmark.plans.expected_sql import (
     priced_months_of,
     snapshot_of,
 )
+from vialmark.quality.expected_sql import rows_of_both
 from vialmark.reports.expected_sql import (
     PRICE_TRENDS_LAST_YEAR,
     PRICING_TABLE,
@@ -54,18 +55,6 @@ def _nightly_snapshot(feed: str, run_time: str = _RUN_TIME) -> str:
     return _retained(_merged("stored_snapshot", incoming, _MONTH_KEY, run_time))
 
 
-def rows_of_both(snapshot: str, history: str) -> str:
-    return f"""
-    SELECT 'snapshot' AS table_name, hcpcs_code, month_year AS period_label, manufacturer,
-        hcpcs_drug, asp_current_quarter AS asp, asp_prev_quarter, median_wac, median_awp,
-        updated_date
-    FROM ({snapshot})
-    UNION ALL
-    SELECT 'history', hcpcs_code, quarter_label, manufacturer, hcpcs_drug, {number("asp")}, NULL,
-        {number("median_wac")}, {number("median_awp")}, updated_date
-    FROM ({history})"""
-
-
 REFRESH_HISTORY = _merged("stored_history", QUARTERLY_HISTORY, _QUARTER_KEY)
 
 NIGHTLY_REFRESH = _nightly_snapshot(FEED)

@@ -2,36 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.models.features import log_ratio, quarterly_prices
+from vialmark.parallel import together
 from vialmark.sources.scratch import materialize
 
 CLUSTERS = 4
 PATH_QUARTERS = 8
 
+# One start of k-means can spend its groups on a few slipped prices.
+_STARTS = 4
+
 # Paths closer than this to their group's mean differ from it only by floating-point error.
 _SAME_PATH = 1e-12
 
 
-def price_trend_clusters(feed: DataFrame, clusters: int = CLUSTERS, seed: int = 7) -> DataFrame:
+def price_trend_clusters(feed: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each code priced in all of the last nine quarters: its total change, group and fit.
 
     A code's path is the logarithm of each later ASP over the first. ``distance`` is how far that
     lies from the mean path of its group.
     """
-    paths = materialize(price_paths(feed))
-    if paths.isEmpty():
-        grouped = paths.withColumn("cluster_id", F.lit(0))
-    else:
-        points = paths.withColumn("features", array_to_vector("path"))
-        model = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed).fit(points)
-        sizes = dict(enumerate(model.summary.clusterSizes))
-        unused = [cluster for cluster in range(clusters) if not sizes.get(cluster)]
-        grouped = _fill_groups(model.transform(points), unused)
+    grouped = _k_means(materialize(price_paths(feed)), clusters)
     total_change = F.element_at("path", -1).alias("total_log_change")
     return _with_distance(grouped).select("hcpcs_code", total_change, "cluster_id", "distance")
 
@@ -57,6 +55,21 @@ def price_paths(feed: DataFrame) -> DataFrame:
     )
 
 
+def _k_means(paths: DataFrame, clusters: int) -> DataFrame:
+    """The paths with their ``cluster_id`` under the tightest of several starts."""
+    if paths.isEmpty():
+        return paths.withColumn("cluster_id", F.lit(0))
+    points = paths.withColumn("features", array_to_vector("path"))
+    starts = [
+        partial(KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed).fit, points)
+        for seed in range(_STARTS)
+    ]
+    model = min(together(paths.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
+    sizes = dict(enumerate(model.summary.clusterSizes))
+    unused = [cluster for cluster in range(clusters) if not sizes.get(cluster)]
+    return _fill_groups(model.transform(points), unused)
+
+
 def _fill_groups(grouped: DataFrame, unused: list[int]) -> DataFrame:
     """Give each group that k-means left empty the path that fits its own group worst."""
     for cluster in unused:

@@ -19,10 +19,7 @@ from vialmark.functions.numbers import middle_positions, midpoint
 from vialmark.operators.spread import join_in_place, slice_groups
 from vialmark.operators.summaries import union_all
 from vialmark.settings import hot_group_rows
-from vialmark.sources.scratch import literal_rows, materialize
-
-# Up to this many hot keys are listed in the plan. More go through a written table.
-_FEW_KEYS = 10_000
+from vialmark.sources.scratch import materialize
 
 
 def per_group(
@@ -54,12 +51,9 @@ def attach_aggregates(
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that are too large for one task, or None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot_keys = sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).select(*keys)
-    found = hot_keys.take(_FEW_KEYS + 1)
-    if len(found) > _FEW_KEYS:
-        return materialize(hot_keys)
-    listed = [key.asDict() for key in found]
-    return literal_rows(rows.sparkSession, listed, hot_keys.schema) if listed else None
+    too_large = F.col("_rows") > hot_group_rows(rows.sparkSession)
+    hot_keys = materialize(sizes.where(too_large).select(*keys))
+    return None if hot_keys.isEmpty() else hot_keys
 
 
 class Groups(ABC):

@@ -244,6 +244,14 @@ PACKAGE_PRICE_RANKS = f"""
     FROM prices WHERE unit_price IS NOT NULL
     WINDOW same_month AS (PARTITION BY price_type, hcpcs_code, month_year)"""
 
+MEDIAN_PACKAGES = f"""
+    WITH months AS ({MONTHLY_MEDIANS})
+    SELECT * EXCLUDE (sets_median) FROM ({PACKAGE_PRICE_RANKS}) WHERE sets_median
+    UNION ALL
+    SELECT 'wac', hcpcs_code, month_year, NULL, 0, NULL, NULL FROM months WHERE wac_count = 0
+    UNION ALL
+    SELECT 'awp', hcpcs_code, month_year, NULL, 0, NULL, NULL FROM months WHERE awp_count = 0"""
+
 PACKAGE_PRICE_OUTLIERS = f"""
     SELECT hcpcs_code, month_year, ndc2, manufacturer, wac_per_unit, median_wac,
         wac_count AS priced_rows
@@ -314,6 +322,8 @@ UNIFIED_ROWS = f"""
         CAST(awp IS NOT NULL AS TINYINT) AS has_awp
     FROM aligned"""
 
+ALIGNED_SERIES = UNIFIED_ROWS
+
 ROWS_WITH_OUTCOME = f"""
     SELECT *, CASE
         WHEN hcpcs_code IS NULL THEN 'no_code'

@@ -12,24 +12,11 @@ from vialmark.operators.groups import Groups, per_group
 from vialmark.operators.merge import ACTIONS, upsert_actions
 from vialmark.operators.summaries import total
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, type_rows
-from vialmark.schemas import QUARTER_KEY
+from vialmark.schemas import HISTORY_INPUTS, QUARTER_KEY
 
 HISTORY_PRICES = ("asp", "median_wac", "median_awp")
 ALL_QUARTERS = "ALL"
 
-# All that history reads of the feed.
-HISTORY_INPUTS = (
-    "hcpcs_code",
-    "month_year",
-    "labeler_name",
-    "drug_name",
-    "billunitspkg",
-    "payment_limit",
-    "asp_override",
-    "current_wac_package_price",
-    "current_awp_package_price",
-)
-
 
 def quarterly_history(feed: DataFrame) -> DataFrame:
     """Roll the feed up to one row per code and quarter.
@@ -38,7 +25,7 @@ def quarterly_history(feed: DataFrame) -> DataFrame:
     row is named after the greatest (manufacturer, drug label) pair, and its ASP is that pair's
     mean. Prices are text with two places, or ``NA``.
     """
-    return per_group(dated_rows(feed), QUARTER_KEY, roll_up_quarters)
+    return per_group(dated_rows(feed.select(HISTORY_INPUTS.names)), QUARTER_KEY, roll_up_quarters)
 
 
 def roll_up_quarters(dated: DataFrame, groups: Groups) -> DataFrame:

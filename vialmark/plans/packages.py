@@ -12,6 +12,8 @@ from vialmark.operators.groups import Groups, per_group
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, type_rows
 from vialmark.schemas import MONTH_KEY
 
+_UNIT_PRICE_TYPES = ["wac", "awp"]
+
 # With fewer prices than this, the median can't say which of them is the odd one.
 _MIN_PRICES_FOR_OUTLIERS = 3
 
@@ -35,7 +37,7 @@ def package_price_ranks(feed: DataFrame) -> DataFrame:
     """Every unit price with its position in its code and month, and whether it sets the median."""
 
     def rank(dated: DataFrame, groups: Groups) -> DataFrame:
-        prices = _unit_prices(dated, ["wac", "awp"], "ndc2")
+        prices = _unit_prices(dated, _UNIT_PRICE_TYPES, "ndc2")
         return groups.subdivided("price_type").number(prices, [F.asc("unit_price"), F.asc("ndc2")])
 
     return per_group(dated_rows(feed), MONTH_KEY, rank).select(
@@ -49,6 +51,14 @@ def package_price_ranks(feed: DataFrame) -> DataFrame:
     )
 
 
+def median_packages(feed: DataFrame) -> DataFrame:
+    """The one or two packages that set each median. A month without prices keeps one empty row."""
+    price_type = F.explode(F.lit(_UNIT_PRICE_TYPES)).alias("price_type")
+    months = dated_rows(feed).select(*MONTH_KEY).distinct().select(price_type, *MONTH_KEY)
+    middle = package_price_ranks(feed).where("sets_median").drop("sets_median")
+    return months.join(middle, months.columns, "left").fillna({"total_count": 0})
+
+
 def package_price_outliers(feed: DataFrame, factor: int = 10) -> DataFrame:
     """The packages whose unit WAC is over ``factor`` times above or below the month's median.
 

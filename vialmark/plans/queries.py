@@ -66,6 +66,11 @@ def package_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return packages.package_price_ranks(DataFolder(spark, data_dir).feed())
 
 
+def median_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packages whose unit prices set each monthly median."""
+    return packages.median_packages(DataFolder(spark, data_dir).feed())
+
+
 def package_price_outliers(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
     """The packages whose unit WAC is far from their code's monthly median."""
     return packages.package_price_outliers(DataFolder(spark, data_dir).feed(), factor)
@@ -80,3 +85,10 @@ def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code and month with a listed price of any type: the time axis of the reports."""
     prices = series.listed_prices(DataFolder(spark, data_dir).feed())
     return series.period_spine(series.price_points(prices))
+
+
+def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unified history put together from three separate series, as when only they are kept."""
+    prices = series.listed_prices(DataFolder(spark, data_dir).feed())
+    separate = {name: series.series_of(prices, name) for name in schemas.PRICE_TYPES}
+    return series.align_series(separate)

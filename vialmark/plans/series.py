@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vialmark import schemas
@@ -36,18 +36,23 @@ def price_points(prices: DataFrame) -> DataFrame:
 def unified_history(prices: DataFrame) -> DataFrame:
     """One row per code and month of `listed_prices` with any price: means, ratios and flags."""
     months = prices.groupBy(*PERIOD_KEY).agg(
-        *[mean(F.col(name), CENTS).alias(name) for name in PRICE_TYPES]
+        *[mean(F.col(name), CENTS).alias(name) for name in PRICE_TYPES],
+        *[(F.count(name) > 0).cast("tinyint").alias(f"has_{name}") for name in PRICE_TYPES],
     )
-    priced = add_quarter(months.where(F.coalesce(*PRICE_TYPES).isNotNull()))
+    priced = add_quarter(months.where(known_price_types() > 0))
     return priced.withColumns(
         {
             "asp_wac_ratio": ratio(F.col("asp"), F.col("wac")),
             "asp_awp_ratio": ratio(F.col("asp"), F.col("awp")),
-            **{f"has_{name}": F.isnotnull(name).cast("tinyint") for name in PRICE_TYPES},
         }
     ).select(schemas.UNIFIED.names)
 
 
+def known_price_types() -> Column:
+    """How many of the three prices a row of the unified history has."""
+    return sum(F.col(f"has_{name}") for name in PRICE_TYPES)
+
+
 def align_series(series: Mapping[str, DataFrame]) -> DataFrame:
     """The unified history of three separate series tables, keyed by price type.
 

@@ -7,6 +7,7 @@ uses, so callers needn't choose among them.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +75,9 @@ def dated_rows(feed: DataFrame) -> DataFrame:
     return add_quarter(dated)
 
 
-def as_sent(dated: DataFrame, *kept: str) -> DataFrame:
-    """Dated rows back in the feed's own schema, followed by any ``kept`` columns."""
-    return dated.withColumn("hcpcs_code", F.col("raw_code")).select(*schemas.FEED.names, *kept)
+def as_sent(dated: DataFrame) -> DataFrame:
+    """Dated rows back in the feed's own schema."""
+    return dated.withColumn("hcpcs_code", F.col("raw_code")).select(schemas.FEED.names)
 
 
 def dated_staged_rows(feed: DataFrame) -> DataFrame:
@@ -100,13 +101,15 @@ def type_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_values(rows: DataFrame) -> DataFrame:
-    """Fit text to its widths, and read numbers and effective dates. Junk becomes null."""
-    return rows.withColumnRenamed("labeler_name", "manufacturer").withColumns(
-        {
-            **{name: cut(F.col(name), width) for name, width in STAGED_WIDTHS.items()},
-            **{name: read_number(F.col(name)) for name in STAGED_NUMBERS},
-            **{name: read_effective_date(F.col(name)) for name in EFFECTIVE_DATES},
-        }
+    """Fit text to its widths, and read whichever numbers and dates are there. Junk becomes null."""
+    readers = {
+        **{name: partial(cut, width=width) for name, width in STAGED_WIDTHS.items()},
+        **dict.fromkeys(STAGED_NUMBERS, read_number),
+        **dict.fromkeys(EFFECTIVE_DATES, read_effective_date),
+    }
+    text = rows.withColumnRenamed("labeler_name", "manufacturer")
+    return text.withColumns(
+        {name: read(F.col(name)) for name, read in readers.items() if name in text.columns}
     )
 
 

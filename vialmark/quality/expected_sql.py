@@ -34,6 +34,18 @@ _STORED_ROWS = f"""
     FROM stored_history"""
 
 
+def rows_of_both(snapshot: str, history: str) -> str:
+    return f"""
+    SELECT 'snapshot' AS table_name, hcpcs_code, month_year AS period_label, manufacturer,
+        hcpcs_drug, asp_current_quarter AS asp, asp_prev_quarter, median_wac, median_awp,
+        updated_date
+    FROM ({snapshot})
+    UNION ALL
+    SELECT 'history', hcpcs_code, quarter_label, manufacturer, hcpcs_drug, {number("asp")}, NULL,
+        {number("median_wac")}, {number("median_awp")}, updated_date
+    FROM ({history})"""
+
+
 def _edge_label(edge: str, rows: str = "period_date IS NOT NULL") -> str:
     return f"{edge}(month_year ORDER BY period_date, month_year) FILTER ({rows})"
 
@@ -227,6 +239,11 @@ ORPHAN_CODES = """
     SELECT 'history_only', count(DISTINCT hcpcs_code)
     FROM stored_history ANTI JOIN stored_snapshot USING (hcpcs_code)"""
 
+ORPHAN_ROWS = rows_of_both(
+    "FROM stored_snapshot ANTI JOIN stored_history USING (hcpcs_code)",
+    "FROM stored_history ANTI JOIN stored_snapshot USING (hcpcs_code)",
+)
+
 CODE_RECONCILIATION = f"""
     SELECT 'feed' AS table_name, count(DISTINCT hcpcs_code) AS unique_hcpcs FROM drug_price_feed
     UNION ALL SELECT 'consolidated', count(*) FROM ({CONSOLIDATED_ROWS})"""

@@ -119,6 +119,12 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.orphan_codes(data.snapshot(), data.history())
 
 
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of the codes that only one of the two tables has."""
+    data = DataFolder(spark, data_dir)
+    return reconciliation.orphan_rows(data.snapshot(), data.history())
+
+
 def code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's codes reach the consolidated table."""
     feed = DataFolder(spark, data_dir).feed()

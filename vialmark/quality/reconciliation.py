@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.functions.numbers import CENTS, quotient
+from vialmark.operators.joins import keys_not_in
 from vialmark.operators.keys import key_presence, key_profile
 from vialmark.operators.ordering import top_rows
 from vialmark.operators.summaries import side_by_side, stack
+from vialmark.plans.series import known_price_types
 from vialmark.plans.staging import add_period, dated_rows
-from vialmark.quality.stored_tables import in_common_terms
+from vialmark.quality.stored_tables import in_common_terms, price_rows
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PRICE_TYPES, QUARTER_KEY
 
 _PACKAGE_MONTH_KEY = ("hcpcs_code", "ndc2", "month_year")
@@ -62,6 +64,13 @@ def orphan_codes(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     return counts.unpivot([], counts.columns, "check_type", "code_count")
 
 
+def orphan_rows(snapshot: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of the codes that only one of the two tables has."""
+    return price_rows(
+        keys_not_in(snapshot, history, CODE_KEY), keys_not_in(history, snapshot, CODE_KEY)
+    )
+
+
 def compare_code(
     snapshot: DataFrame, history: DataFrame, code: str | None = None, limit: int = 10
 ) -> DataFrame:
@@ -121,7 +130,7 @@ def drug_class_review(feed: DataFrame, classes: DataFrame) -> DataFrame:
 
 def unified_defects(unified: DataFrame) -> DataFrame:
     """The unified rows with a ``defect``: ``no_price`` at all, or a ``missing_ratio`` ASP/WAC."""
-    no_price = sum(F.col(f"has_{name}") for name in PRICE_TYPES) == 0
+    no_price = known_price_types() == 0
     missing_ratio = F.isnotnull("asp") & (F.col("wac") != 0) & F.isnull("asp_wac_ratio")
     defect = F.when(no_price, "no_price").when(missing_ratio, "missing_ratio")
     return unified.withColumn("defect", defect).where(F.isnotnull("defect"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vialmark.functions.numbers import PRICE, mean
 from vialmark.functions.text import has_any_word
 from vialmark.plans.feed import for_codes, for_periods
+from vialmark.plans.series import known_price_types
 from vialmark.plans.staging import add_listed_prices, dated_rows
 from vialmark.quality.stored_tables import price_rows
 from vialmark.schemas import PRICE_TYPES
@@ -72,7 +73,7 @@ def quarterly_trend(unified: DataFrame, code: str) -> DataFrame:
 
 def complete_records(unified: DataFrame) -> DataFrame:
     """The months of a code for which ASP, WAC and AWP are all known."""
-    return unified.where(sum(F.col(f"has_{name}") for name in PRICE_TYPES) == len(PRICE_TYPES))
+    return unified.where(known_price_types() == len(PRICE_TYPES))
 
 
 def search_drugs(snapshot: DataFrame, history: DataFrame, words: Sequence[str]) -> DataFrame:

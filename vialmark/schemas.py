@@ -65,10 +65,32 @@ FEED = _schema(
     updateddate=DATE,
 )
 
+# All that history reads of the feed, and all that history and snapshot read together.
+HISTORY_INPUTS = _schema(
+    hcpcs_code=TEXT,
+    month_year=TEXT,
+    labeler_name=TEXT,
+    drug_name=TEXT,
+    billunitspkg=TEXT,
+    payment_limit=TEXT,
+    asp_override=TEXT,
+    current_wac_package_price=TEXT,
+    current_awp_package_price=TEXT,
+)
+REFRESH_INPUTS = _schema(
+    HISTORY_INPUTS,
+    hcpcs_code_dosage=TEXT,
+    current_wac_effect_date=TEXT,
+    current_awp_effect_date=TEXT,
+    j_code_desc=TEXT,
+    month_name=TEXT,
+    year_name=TEXT,
+)
+
 FILE_LINES = _schema(line_id=LONG, file_name=TEXT, line_no=LONG, line_text=TEXT)
 REJECTED_LINES = _schema(FILE_LINES, reason=TEXT)
 LOADED_FEED = _schema(_schema(line_id=LONG, file_name=TEXT), FEED)
-RECEIVED_FEED = _schema(FEED, quarter_label=TEXT)
+FIRST_MONTHS = _schema(REFRESH_INPUTS, quarter_label=TEXT)
 REJECTED_FEED = _schema(FEED, reason=TEXT)
 
 STAGED = _schema(

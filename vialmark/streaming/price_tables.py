@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
 from vialmark.jobs.refresh import merge_history, merge_snapshot, quarter_loads, quarter_to_keep
 from vialmark.jobs.report_tables import replace_consolidated
-from vialmark.operators.joins import keys_in
+from vialmark.operators.joins import keys_in, lookup
+from vialmark.operators.summaries import stack
 from vialmark.plans.consolidated import two_newest_rows
 from vialmark.plans.feed import for_month
-from vialmark.plans.staging import as_sent, dated_rows
-from vialmark.schemas import CODE_KEY, QUARTER_KEY
+from vialmark.plans.staging import add_period, as_sent, dated_rows
+from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, QUARTER_KEY
+from vialmark.sources.scratch import materialize
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import SNAPSHOT, Warehouse
 from vialmark.streaming.deliveries import append_once, on_each_delivery, rewrite_once
 
-# Medians can't be merged from earlier results, so every dated row is kept, by quarter.
-RECEIVED_FEED = TableSpec("received_feed", schemas.RECEIVED_FEED, by_quarter=True)
+# Medians can't be merged from earlier results, so the rows behind them are kept. A row that
+# arrives after an earlier month of its code and quarter can never count, and is not among them.
+FIRST_MONTHS = TableSpec("first_month_feed_rows", schemas.FIRST_MONTHS, by_quarter=True)
 
 # The consolidated table needs only each code's two newest rows, and those can be merged.
 NEWEST_ROWS = TableSpec("newest_feed_rows", schemas.FEED)
@@ -40,7 +44,8 @@ def keep_price_tables_current(
     def write(rows: DataFrame, delivery: int) -> None:
         apply_delivery(rows, delivery, warehouse, clock(), with_snapshot=with_snapshot)
 
-    return on_each_delivery(feed, write, warehouse.checkpoint_of("price_tables"), every)
+    inputs = feed.select(schemas.REFRESH_INPUTS.names)
+    return on_each_delivery(inputs, write, warehouse.checkpoint_of("price_tables"), every)
 
 
 def apply_delivery(
@@ -53,24 +58,26 @@ def apply_delivery(
 ) -> None:
     """Recompute what one delivery touches, from all rows received for it so far.
 
-    In history those are its pairs of code and quarter. In the snapshot they are all rows of its
-    codes, because a correction to any old quarter can change today's previous ASP.
+    In history those are the pairs of code and quarter whose first month it adds to. In the
+    snapshot they are all rows of those codes, because a correction to any old quarter can change
+    today's previous ASP.
     """
-    received = warehouse.table(RECEIVED_FEED)
-    arrived = dated_rows(rows)
-    append_once(received, as_sent(arrived, "quarter_label"), delivery)
+    # Spark reads all of a delivery's columns at every use, so its keys are taken out once.
+    listings = materialize(dated_rows(rows).select(*MONTH_KEY).distinct())
+    loads = quarter_loads(listings)
+    quarters = [load.start for load in loads]
 
-    def touched(quarters: list[date], keys: tuple[str, ...]) -> DataFrame:
-        return as_sent(keys_in(dated_rows(received.read(quarters)), arrived, keys))
+    kept = warehouse.table(FIRST_MONTHS)
+    news = materialize(_first_month_listings(listings, kept.read(quarters)))
+    append_once(kept, lookup(dated_rows(rows), news, PERIOD_KEY, "left_semi"), delivery)
 
-    loads = quarter_loads(rows)
-    quarters = [load.start for load in loads]
-    merge_history(touched(quarters, QUARTER_KEY), warehouse, run_time, quarters=quarters)
-    if not with_snapshot:
-        return
-    latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
+    touched_quarters = lookup(kept.read(quarters), news, QUARTER_KEY, "left_semi")
+    merge_history(materialize(touched_quarters), warehouse, run_time, quarters=quarters)
+
+    latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read()) if with_snapshot else None
     if latest:
-        merge_snapshot(for_month(touched([latest], CODE_KEY), latest), warehouse, run_time, latest)
+        touched_codes = keys_in(for_month(kept.read([latest]), latest), news, CODE_KEY)
+        merge_snapshot(touched_codes, warehouse, run_time, latest)
 
 
 def keep_consolidated_current(
@@ -91,3 +98,18 @@ def keep_consolidated_current(
         replace_consolidated(newest.read(), warehouse, clock())
 
     return on_each_delivery(feed, write, warehouse.checkpoint_of("consolidated"), every)
+
+
+def _first_month_listings(listings: DataFrame, kept: DataFrame) -> DataFrame:
+    """The pairs of code and quarter whose earliest month so far has rows in this delivery."""
+    months = add_period(stack("is_new", {True: listings, False: kept.select(*MONTH_KEY)}))
+    period = F.col("period_date")
+    return (
+        months.groupBy(*QUARTER_KEY)
+        .agg(
+            F.min(period).alias("period_date"),
+            F.min(F.when(F.col("is_new"), period)).alias("first_delivered"),
+        )
+        .where(F.col("first_delivered") == period)
+        .drop("first_delivered")
+    )
