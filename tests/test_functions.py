@@ -157,9 +157,7 @@ def test_csv_fields_survive_a_round_trip(apply):
     lines = [",".join(map(written, record)) + dice.choice(["", "\r"]) for record in records]
 
     def read(line):
-        fields = csv_text.split_fields(line)
-        values = F.array(*[csv_text.field_value(fields, index) for index in range(3)])
-        return F.when(csv_text.is_well_formed(line, 3), values)
+        return F.when(csv_text.is_well_formed(line, 3), csv_text.split_fields(line))
 
     assert apply(read, lines) == [[value or None for value in record] for record in records]
 

@@ -24,15 +24,12 @@ def is_well_formed(line: Column, field_count: int | None = None) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line, to be read with `field_value`."""
+    """The values of a well-formed line, with their quoting undone. An empty field is null."""
     terminated = F.concat(without_line_end(line), F.lit(","))
-    return F.regexp_extract_all(terminated, F.lit(_TEXT_AND_COMMA), 1)
-
-
-def field_value(fields: Column, index: int) -> Column:
-    """The field at ``index``, from 0, with doubled quotes undone; null if empty or missing."""
-    field = F.get(fields, index)
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    fields = F.regexp_extract_all(terminated, F.lit(_TEXT_AND_COMMA), 1)
+    return F.transform(
+        fields, lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    )
 
 
 def without_line_end(line: Column) -> Column:

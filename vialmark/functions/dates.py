@@ -71,12 +71,12 @@ def quarter_months(day: date) -> tuple[date, date]:
 
 def within(day: Column, first: date | None, last: date | None) -> Column:
     """Whether there is a day and it lies from ``first`` to ``last``; either end may be open."""
-    inside = day.isNotNull()
-    if first:
-        inside &= day >= first
-    if last:
-        inside &= day <= last
-    return inside
+    # A filter computes the day anew at every mention, so each case mentions it as little as it can.
+    if first and last:
+        return day == first if first == last else day.between(first, last)
+    if first or last:
+        return day >= first if first else day <= last
+    return day.isNotNull()
 
 
 def read_effective_date(text: Column) -> Column:

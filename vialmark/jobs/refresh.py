@@ -101,14 +101,16 @@ def refresh_month(
     feed: DataFrame, warehouse: Warehouse, target: date, run_time: datetime
 ) -> QuarterLoad:
     """Merge one month into the snapshot and its quarter into history; no other quarter changes."""
+    start, _ = quarter_months(target)
     with RunLog(warehouse, run_time).logging_failure_of(f"Refresh of {target.isoformat()}"):
         _ensure_tables(warehouse)
         rows = for_quarter(feed, target)
-        loads = quarter_loads(rows, snapshot_months=[(target.month - 1) % 3 + 1])
+        loads = quarter_loads(rows, snapshot_months=[target.month - start.month + 1])
         merge_history(rows, warehouse, run_time, quarters=[load.start for load in loads])
         quarter = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
-        merge_snapshot(for_month(feed, target), warehouse, run_time, quarter)
-    merged = loads[0] if loads else QuarterLoad(quarter_months(target)[0], 0, 0)
+        month = for_month(feed, target) if quarter == start else _no_rows(feed)
+        merge_snapshot(month, warehouse, run_time, quarter)
+    merged = loads[0] if loads else QuarterLoad(start, 0, 0)
     logger.info("Refreshed %s: %s", target, merged)
     return merged
 
@@ -150,8 +152,8 @@ def merge_history(
 def merge_snapshot(
     feed: DataFrame, warehouse: Warehouse, run_time: datetime, quarter: date | None
 ) -> None:
-    """Upsert the feed's months into the snapshot, and keep only ``quarter``."""
-    incoming = monthly_snapshot(keep_quarter(feed, quarter), warehouse.table(HISTORY).read())
+    """Keep only ``quarter`` in the snapshot, and upsert the feed, which holds months of it."""
+    incoming = monthly_snapshot(feed, warehouse.table(HISTORY).read())
     warehouse.table(SNAPSHOT).rewrite(
         lambda stored: upsert(keep_quarter(stored, quarter), incoming, MONTH_KEY, run_time)
     )
@@ -172,6 +174,10 @@ def quarter_to_keep(loads: Sequence[QuarterLoad], stored: DataFrame | None) -> d
     return max(filter(None, quarters), default=None)
 
 
+def _no_rows(feed: DataFrame) -> DataFrame:
+    return feed.where(F.lit(False))
+
+
 def _ensure_tables(warehouse: Warehouse) -> None:
     for spec in (HISTORY, SNAPSHOT):
         warehouse.table(spec).ensure()
@@ -188,7 +194,7 @@ def _refresh_snapshot(
     snapshot = warehouse.table(SNAPSHOT)
     quarter = quarter_to_keep(loads, None if discard else snapshot.read())
     choose_months = for_quarter if all_months else for_month
-    rows = choose_months(feed, quarter) if quarter else feed.where(F.lit(False))
+    rows = choose_months(feed, quarter) if quarter else _no_rows(feed)
     if discard:
         snapshot.replace(stamped(monthly_snapshot(rows, warehouse.table(HISTORY).read()), run_time))
     else:

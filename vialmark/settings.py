@@ -16,6 +16,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default keeps, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a method above this size, so Spark should rather split the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A table has one folder per quarter: too few to be worth a Spark job just to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }

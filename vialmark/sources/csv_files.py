@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from vialmark import schemas
-from vialmark.functions.csv_text import field_value, is_well_formed, split_fields, without_line_end
+from vialmark.functions.csv_text import is_well_formed, split_fields, without_line_end
 from vialmark.functions.dates import read_iso_date
 from vialmark.functions.text import cut
 from vialmark.operators.spread import join_in_place
@@ -107,7 +107,7 @@ def _is_feed_record() -> Column:
 def _read_records(lines: DataFrame, schema: StructType) -> DataFrame:
     columns = []
     for index, field in enumerate(schema):
-        text = field_value(F.col("fields"), index)
+        text = F.get("fields", index)
         value = read_iso_date(text) if isinstance(field.dataType, DateType) else text
         columns.append(value.alias(field.name))
     split = lines.withColumn("fields", split_fields(F.col("line_text")))
