@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up_tables import awkward_tables, write_tables
 from vialmark import schemas
+from vialmark.scratch import literal_rows
 from vialmark.settings import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session
 from vialmark.sources.inputs import DataFolder
-from vialmark.sources.scratch import literal_rows
 from vialmark.sources.warehouse import Warehouse
 
 # Settings under which a few rows take the plans that are meant for very many.

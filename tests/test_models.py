@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table
-from tests.made_up_tables import listing
+from tests.made_up_tables import listing, write_tables
 from vialmark.models import queries
 from vialmark.models.asp_forecast import forecast_latest_quarter
 from vialmark.models.drug_class import predict_drug_class
@@ -59,10 +60,22 @@ class TestDrugClass:
         )
         assert_same_table(after, before)
 
-    def test_a_single_known_class(self, sample):
+    def test_a_single_known_class_in_a_session_that_has_observed_metrics(self, spark, sample):
+        spark.range(1).observe(Observation(), F.count("*")).collect()
         classes = sample.drug_classes().withColumn("general_drug_class", F.lit("Blood care"))
         predictions = predict_drug_class(sample.feed(), classes).collect()
-        assert {code.predicted_class for code in predictions} == {"Blood care"}
+        assert {code[2:] for code in predictions} == {("Blood care", 1.0)}
+
+    def test_codes_with_nothing_in_common_get_the_likeliest_class(self, spark, tmp_path):
+        codes = [f"J{number}" for number in range(20)]
+        feed = [listing(code, "May.2024", product_category=code) for code in codes]
+        classes = [
+            {"hcpcs_code": code, "general_drug_class": "Rare" if code == "J0" else "Common"}
+            for code in codes[:-1]
+        ]
+        folder = write_tables(tmp_path, drug_price_feed=feed, drug_classes=classes)
+        predictions = queries.predict_drug_class(spark, folder).collect()
+        assert [code.predicted_class for code in predictions] == ["Common"] * 20
 
 
 class TestForecast:

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import rows_of
 from vialmark.operators import graphs, groups, joins, keys, merge, ordering, spread
+from vialmark.scratch import literal_rows
 from vialmark.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
-from vialmark.sources.scratch import literal_rows
 
 EARLIER, NOW = datetime(2024, 1, 1), datetime(2024, 2, 1)
 

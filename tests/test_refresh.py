@@ -19,7 +19,7 @@ from tests.worked_example import (
 from vialmark.jobs.refresh import QuarterLoad, rebuild_snapshot, refresh_all, refresh_month
 from vialmark.monitoring import log_reports
 from vialmark.quality.reconciliation import refresh_checks
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 from vialmark.sources.warehouse import HISTORY, LOG, SNAPSHOT, Warehouse
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_table, text_of
 from tests.made_up_tables import listing
 from tests.worked_example import FIRST_RUN
+from vialmark.folders import Folder
 from vialmark.jobs.refresh import refresh_all
 from vialmark.monitoring.log_reports import daily_activity
 from vialmark.plans.consolidated import consolidated_drugs
 from vialmark.plans.feed import is_dated, rejected_rows
 from vialmark.plans.staging import stage
 from vialmark.sources import warehouse as tables
-from vialmark.sources.folders import Folder
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tests.comparing import assert_same_table, rows_of
+from vialmark.jobs.maintenance import compact
 from vialmark.jobs.report_tables import replace_series
 from vialmark.operators.keys import KeyViolation
-from vialmark.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
+from vialmark.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import HISTORY, SERIES
 
@@ -77,6 +78,14 @@ def test_an_append_can_supersede_an_earlier_one(spark, numbers):
     assert rows_of(numbers.read()) == [(0,), (1,), (5,), (6,)]
 
 
+def test_compacting_keeps_the_rows_and_a_streams_progress(spark, numbers):
+    numbers.append(spark.range(5, 6), delivery=3)
+    compact(numbers)
+    assert len(numbers.locations()) == 1
+    assert rows_of(numbers.read()) == [(0,), (1,), (5,)]
+    assert numbers.includes_delivery(3) and not numbers.includes_delivery(4)
+
+
 def test_superseded_writes_are_listed_and_left_in_place(spark, numbers, warehouse):
     superseded = numbers.locations()
     numbers.replace(spark.range(3))

@@ -10,7 +10,7 @@ from vialmark.operators.groups import attach_aggregates
 from vialmark.operators.joins import as_of_join, lookup
 from vialmark.plans.staging import dated_staged_rows
 from vialmark.schemas import CODE_KEY
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 
 def code_families(feed: DataFrame) -> DataFrame:

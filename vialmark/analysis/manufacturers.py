@@ -12,7 +12,7 @@ from vialmark.operators.graphs import connected_components
 from vialmark.operators.groups import attach_aggregates
 from vialmark.operators.joins import lookup
 from vialmark.plans.feed import HEADER_LABEL
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 # Words that state a company's legal form and don't tell it from another.
 LEGAL_FORMS = (

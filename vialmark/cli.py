@@ -26,15 +26,31 @@ from vialmark.settings import build_session
 from vialmark.sources.csv_files import read_file_lines
 from vialmark.sources.database import JDBC_SETTINGS, Database
 from vialmark.sources.inputs import FEED_FORMATS, read_feed, with_loaded_files
-from vialmark.sources.warehouse import CONSOLIDATED, DRUG_CLASSES, HISTORY, LOG, SNAPSHOT, Warehouse
+from vialmark.sources.warehouse import (
+    CONSOLIDATED,
+    DRUG_CLASSES,
+    HISTORY,
+    LOADED_FEED,
+    LOG,
+    REJECTED_FEED,
+    REJECTED_LINES,
+    SNAPSHOT,
+    STAGED_FEED,
+    Warehouse,
+)
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
+from vialmark.streaming.price_tables import FIRST_MONTHS
 
 logger = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "quality", "monitoring", "analysis", "models")
 
 _ADOPTABLE = {spec.name for spec in (SNAPSHOT, HISTORY, CONSOLIDATED, DRUG_CLASSES, LOG)}
+_APPENDED = {
+    spec.name: spec
+    for spec in (LOG, LOADED_FEED, REJECTED_LINES, STAGED_FEED, REJECTED_FEED, FIRST_MONTHS)
+}
 
 _STREAMS = {
     "price-tables": (price_tables.keep_price_tables_current, schemas.FEED),
@@ -72,6 +88,7 @@ _OPTIONS = {
     "--every": {"help": "keep running at an interval such as '5 minutes'; default: catch up once"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the whole result; default: show its first rows"},
+    "table": {"choices": tuple(_APPENDED)},
     "stream": {"choices": tuple(_STREAMS)},
     "name": {"help": "name of the query; the command 'queries' lists them"},
 }
@@ -258,6 +275,12 @@ def _clean_up(run: Run) -> maintenance.CleanupReport | dict:
     return maintenance.clean_up_snapshot(run.warehouse)
 
 
+@_command("compact", "table", *_WAREHOUSE)
+def _compact(run: Run) -> None:
+    """Gather the small folders of a table that grows by appends."""
+    maintenance.compact(run.warehouse.table(_APPENDED[run.options.table]))
+
+
 @_command("list-unused", *_WAREHOUSE)
 def _list_unused(run: Run) -> list[str]:
     """List the folders of superseded writes, which may be deleted while no job is running."""

@@ -15,9 +15,9 @@ from vialmark.plans.expected_sql import (
     feed_before,
     history_of,
     priced_months_of,
+    rows_of_both,
     snapshot_of,
 )
-from vialmark.quality.expected_sql import rows_of_both
 from vialmark.reports.expected_sql import (
     PRICE_TRENDS_LAST_YEAR,
     PRICING_TABLE,

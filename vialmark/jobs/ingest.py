@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.jobs.refresh import RefreshReport, refresh_all
@@ -16,9 +16,9 @@ from vialmark.operators.joins import keys_not_in
 from vialmark.operators.summaries import total
 from vialmark.parallel import together
 from vialmark.plans.feed import rejected_rows
+from vialmark.scratch import materialize
 from vialmark.sources import csv_files
 from vialmark.sources.inputs import with_loaded_files
-from vialmark.sources.scratch import materialize
 from vialmark.sources.tables import Table
 from vialmark.sources.warehouse import (
     DRUG_CLASSES,
@@ -108,6 +108,7 @@ def _gathered(rare_rows: DataFrame) -> DataFrame:
 
 
 def _append_counted(table: Table, rows: DataFrame) -> int:
-    written = Observation()
-    table.append(rows.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+    before = set(table.locations())
+    table.append(rows)
+    added = set(table.locations()) - before
+    return table.spark.read.schema(table.spec.schema).parquet(*added).count()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from vialmark import schemas
 from vialmark.operators.merge import conform
 from vialmark.plans.retention import retain_latest_quarter, retention_preview
+from vialmark.sources.tables import Table
 from vialmark.sources.warehouse import HISTORY, MIGRATED_LOG, SNAPSHOT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,6 +67,11 @@ def migrate_log(warehouse: Warehouse) -> MigrationReport:
     return report
 
 
+def compact(table: Table) -> None:
+    """Gather the many small folders that appends leave into one."""
+    table.rewrite(lambda rows: rows.hint("rebalance"))
+
+
 def cluster_history(history: DataFrame, warehouse: Warehouse) -> None:
     """Replace the stored history with these rows: one folder per quarter, ordered by code."""
     warehouse.table(HISTORY).replace(history)

@@ -20,13 +20,14 @@ from vialmark.operators.merge import upsert
 from vialmark.operators.summaries import stack
 from vialmark.parallel import together
 from vialmark.plans import history, series
+from vialmark.plans.both_tables import price_rows
 from vialmark.plans.feed import known_before
 from vialmark.quality.reconciliation import refresh_checks
-from vialmark.quality.stored_tables import price_rows, table_sizes
+from vialmark.quality.stored_tables import table_sizes
 from vialmark.schemas import QUARTER_KEY
+from vialmark.scratch import materialize
 from vialmark.sources import warehouse as tables
 from vialmark.sources.inputs import DataFolder
-from vialmark.sources.scratch import materialize
 from vialmark.sources.warehouse import Warehouse
 
 _MID_YEAR_RUN = datetime(2024, 7, 1, 2)

@@ -22,7 +22,12 @@ from vialmark.operators.merge import stamped, upsert
 from vialmark.plans.feed import for_month, for_periods, for_quarter
 from vialmark.plans.history import quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
-from vialmark.plans.snapshot import current_month_snapshot, monthly_snapshot
+from vialmark.plans.snapshot import (
+    ALL_MONTHS,
+    FIRST_MONTH,
+    current_month_snapshot,
+    monthly_snapshot,
+)
 from vialmark.quality.feed_profile import feed_quarters
 from vialmark.quality.stored_tables import month_distribution, table_summary
 from vialmark.schemas import MONTH_KEY, QUARTER_KEY
@@ -30,10 +35,6 @@ from vialmark.sources.warehouse import CURRENT_MONTH, HISTORY, SNAPSHOT, Warehou
 
 logger = logging.getLogger(__name__)
 
-# Which months of each quarter the snapshot loads, counted from 1.
-FIRST_MONTH = (1,)
-ALL_MONTHS = (1, 2, 3)
-
 
 @dataclass(frozen=True, order=True)
 class QuarterLoad:
@@ -202,6 +203,7 @@ def _refresh_snapshot(
 
 
 def _report_success(log: RunLog, loads: Sequence[QuarterLoad]) -> RefreshReport:
+    """Log every quarter and the totals. The quarters ran together, so they are logged together."""
     for number, load in enumerate(loads, 1):
         progress, tag = f"{number} of {len(loads)}", entries.quarter_tag(load.start)
         counts = entries.counts_suffix(load.pricing_rows, load.historical_rows)

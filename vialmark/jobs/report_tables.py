@@ -20,7 +20,7 @@ from vialmark.plans.series import listed_prices, price_points, series_of, unifie
 from vialmark.quality.reconciliation import unified_checks, unified_defects
 from vialmark.reports import dashboard
 from vialmark.schemas import CODE_KEY
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import CONSOLIDATED, SERIES, UNIFIED, UNIFIED_DEFECTS, Warehouse
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vialmark import schemas
 from vialmark.functions.dates import wall_clock
 from vialmark.monitoring.entries import FAILED, MANUAL
-from vialmark.sources.scratch import literal_rows
+from vialmark.scratch import literal_rows
 from vialmark.sources.warehouse import LOG, Warehouse
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vialmark.functions.dates import quarter_label
 from vialmark.models.features import log_ratio, product_attributes, quarterly_prices, typical
 from vialmark.plans.feed import for_periods
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 # With this many steps on record, half of a code's own excess is believed.
 _STEPS_FOR_HALF_WEIGHT = 2

@@ -1,66 +1,76 @@
-"""Proposing a general drug class from what the feed says about a code.
+"""Proposing a general drug class from what the feed last said about a code.
 
-The model is naive Bayes on words, word endings and attributes. Endings matter most, because
-substances of one class share a stem. Each code is scored by a model that never saw its label, so
-a confident disagreement with the lookup points at a misfiled code.
+The model is a logistic regression on words, word endings and attributes. Endings matter most,
+because substances of one class share a stem. Each code is scored by a model that never saw its
+label, so a confident disagreement with the lookup points at a misfiled code.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialmark.functions.text import words
 from vialmark.models.features import FOLDS, fold_of_code
+from vialmark.operators.keys import greatest_row_per_key
 from vialmark.operators.summaries import union_all
 from vialmark.parallel import together
 from vialmark.plans.staging import dated_rows
-from vialmark.sources.scratch import materialize
+from vialmark.schemas import CODE_KEY, PERIOD_KEY
+from vialmark.scratch import materialize, new_scratch_folder
 
-_TEXTS = ("short_description", "j_code_desc", "drug_name", "product")
+_SUBSTANCE_TEXTS = ("product", "short_description")
+_TEXTS = (*_SUBSTANCE_TEXTS, "j_code_desc", "drug_name")
 _ATTRIBUTES = ("route_of_administration", "brand_generic", "product_category")
 _ENDING_LENGTHS = (3, 4, 5)
 
-# Terms are hashed into this many features, which bounds both a code's vector and the model.
-_FEATURES = 1 << 14
-_SMOOTHING = 0.3
+# Only the commonest terms, and none that nearly identifies a code, become features.
+_VOCABULARY_SIZE = 20_000
+_MIN_CODES_PER_TERM = 3
+
+_REGULARIZATION = 0.15
+_ITERATIONS = 15
 
 
 def predict_drug_class(feed: DataFrame, classes: DataFrame) -> DataFrame:
-    """Per code: its ``known_class``, the ``predicted_class`` and the model's ``confidence``."""
+    """Per code: its ``known_class``, the ``predicted_class`` and the model's ``confidence``.
+
+    The last two are null where there is nothing to learn from.
+    """
+    described = dated_rows(feed).select(*PERIOD_KEY, *_TEXTS, *_ATTRIBUTES)
     labels = classes.select("hcpcs_code", F.col("general_drug_class").alias("known_class"))
     codes = materialize(
-        _code_features(feed).join(labels, "hcpcs_code", "left").withColumn("fold", fold_of_code())
+        greatest_row_per_key(described, CODE_KEY, by=["period_date"])
+        .select("hcpcs_code", _terms().alias("terms"), fold_of_code().alias("fold"))
+        .join(labels, "hcpcs_code", "left")
     )
-    folds = [partial(_score_fold, codes, fold) for fold in range(FOLDS)]
+    vectorizer = CountVectorizer(
+        inputCol="terms",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=_MIN_CODES_PER_TERM,
+    ).fit(codes)
+    if not vectorizer.vocabulary:
+        return _without_prediction(codes)
+    folds = [partial(_score_fold, vectorizer.transform(codes), fold) for fold in range(FOLDS)]
     return union_all(together(feed.sparkSession, *folds))
 
 
-def _code_features(feed: DataFrame) -> DataFrame:
-    # Most rows repeat last month's text, which is split into words only once.
-    descriptions = (
-        dated_rows(feed)
-        .select("hcpcs_code", *_TEXTS, *_ATTRIBUTES)
-        .distinct()
-        .withColumn("words", F.array_distinct(words(F.concat_ws(" ", *_TEXTS))))
-    )
-    endings = F.transform(
-        "words", lambda word: F.array(*[F.substring(word, -n, n) for n in _ENDING_LENGTHS])
-    )
-    attributes = F.array(*[F.concat_ws("=", F.lit(name), name) for name in _ATTRIBUTES])
-    terms = descriptions.select(
-        "hcpcs_code", F.explode(F.concat("words", F.flatten(endings), attributes)).alias("term")
-    )
-    slots = terms.groupBy("hcpcs_code").agg(
-        F.collect_set(F.pmod(F.hash("term"), F.lit(_FEATURES))).alias("slots")
-    )
-    vectors = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="slots", outputCol="features")
-    return vectors.transform(slots).drop("slots")
+def _terms() -> Column:
+    def endings_of(word: Column) -> Column:
+        return F.array(*[F.concat(F.lit("-"), F.right(word, F.lit(n))) for n in _ENDING_LENGTHS])
+
+    endings = F.flatten(F.transform(words(F.concat_ws(" ", *_SUBSTANCE_TEXTS)), endings_of))
+    attributes = [F.concat_ws("=", F.lit(name), name) for name in _ATTRIBUTES]
+    # With one term that all codes share, even codes with nothing in common get the likeliest class.
+    always = F.array(F.lit("*"), *attributes)
+    return F.array_distinct(F.concat(words(F.concat_ws(" ", *_TEXTS)), endings, always))
 
 
 def _score_fold(codes: DataFrame, fold: int) -> DataFrame:
@@ -68,12 +78,30 @@ def _score_fold(codes: DataFrame, fold: int) -> DataFrame:
     examples = codes.where((F.col("fold") != fold) & F.isnotnull("known_class"))
     indexer = StringIndexer(inputCol="known_class", outputCol="label").fit(examples)
     if not indexer.labels:
-        unknown = {"predicted_class": "string", "confidence": "double"}
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in unknown.items()]
-        return held_out.select("hcpcs_code", "known_class", *nulls)
-
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(examples))
+        return _without_prediction(held_out)
+    learner = LogisticRegression(regParam=_REGULARIZATION, maxIter=_ITERATIONS)
+    model = _without_summary(learner.fit(indexer.transform(examples)), codes.sparkSession)
     names = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=indexer.labels)
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     scored = names.transform(model.transform(held_out))
     return scored.select("hcpcs_code", "known_class", "predicted_class", confidence)
+
+
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> Transformer:
+    """The model, saved and loaded again.
+
+    A fresh model's training summary holds the session, and Spark 4.1 can't send that to a task
+    once anything in the session has used an ``Observation``.
+    """
+    path = f"{new_scratch_folder(spark, 'model')}/model"
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def _without_prediction(codes: DataFrame) -> DataFrame:
+    return codes.select(
+        "hcpcs_code",
+        "known_class",
+        F.lit(None).cast("string").alias("predicted_class"),
+        F.lit(None).cast("double").alias("confidence"),
+    )

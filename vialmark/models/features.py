@@ -10,7 +10,7 @@ from vialmark.functions.numbers import CENTS
 from vialmark.plans.history import quarterly_history, read_history
 from vialmark.plans.staging import dated_rows
 from vialmark.schemas import QUARTER_KEY
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 FOLDS = 5
 

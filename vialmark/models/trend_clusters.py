@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialmark.models.features import log_ratio, quarterly_prices
 from vialmark.parallel import together
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 CLUSTERS = 4
 PATH_QUARTERS = 8

@@ -19,7 +19,7 @@ from vialmark.models.features import (
 )
 from vialmark.operators.joins import lookup
 from vialmark.schemas import QUARTER_KEY
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 # Ever wider circles of similar products, each with the codes that it needs to be trusted.
 _PEER_GROUPS = ((("generic", "category"), 50), (("generic",), 5), ((), 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialmark.operators.groups import attach_aggregates
 from vialmark.operators.joins import lookup
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 
 def connected_components(memberships: DataFrame, member: str, shared: str) -> DataFrame:

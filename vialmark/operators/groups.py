@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from vialmark.functions.numbers import middle_positions, midpoint
 from vialmark.operators.spread import join_in_place, slice_groups
 from vialmark.operators.summaries import union_all
+from vialmark.scratch import materialize
 from vialmark.settings import hot_group_rows
-from vialmark.sources.scratch import materialize
 
 
 def per_group(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vialmark.operators.groups import find_hot_keys
 from vialmark.operators.spread import fits_broadcast, join_in_place
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 
 def lookup(

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from vialmark.scratch import materialize
 from vialmark.settings import broadcast_bytes
-from vialmark.sources.scratch import materialize
 
 _BYTES_PER_FIELD = 16
 

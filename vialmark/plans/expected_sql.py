@@ -144,6 +144,18 @@ def snapshot_of(feed: str, history: str, months: str = "true") -> str:
     FROM ({priced_months_of(feed, history)}) WHERE {months}"""
 
 
+def rows_of_both(snapshot: str, history: str) -> str:
+    return f"""
+    SELECT 'snapshot' AS table_name, hcpcs_code, month_year AS period_label, manufacturer,
+        hcpcs_drug, asp_current_quarter AS asp, asp_prev_quarter, median_wac, median_awp,
+        updated_date
+    FROM ({snapshot})
+    UNION ALL
+    SELECT 'history', hcpcs_code, quarter_label, manufacturer, hcpcs_drug, {number("asp")}, NULL,
+        {number("median_wac")}, {number("median_awp")}, updated_date
+    FROM ({history})"""
+
+
 _STAGED_COLUMNS = """hcpcs_code, manufacturer, ndc2, drug_name, billunitspkg, hcpcs_code_dosage,
     payment_limit, current_wac_package_price, current_wac_effect_date, current_awp_package_price,
     current_awp_effect_date, j_code_desc, month_name, year_name, month_year, asp_override,

@@ -18,6 +18,10 @@ from vialmark.plans.history import read_history
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, dated_staged_rows, type_rows
 from vialmark.schemas import MONTH_KEY
 
+# Which months of each quarter a refresh loads into the snapshot, counted from 1.
+FIRST_MONTH = (1,)
+ALL_MONTHS = (1, 2, 3)
+
 # Many packages compete for one snapshot row. The greatest by these columns supplies it whole.
 SURVIVOR_ORDER = (
     "manufacturer",

@@ -18,6 +18,7 @@ from vialmark.plans.expected_sql import (
     DATED_STAGED_ROWS,
     IS_VALID,
     SNAPSHOT_WITH_PERIODS,
+    rows_of_both,
 )
 
 _LABELS = """
@@ -34,18 +35,6 @@ _STORED_ROWS = f"""
     FROM stored_history"""
 
 
-def rows_of_both(snapshot: str, history: str) -> str:
-    return f"""
-    SELECT 'snapshot' AS table_name, hcpcs_code, month_year AS period_label, manufacturer,
-        hcpcs_drug, asp_current_quarter AS asp, asp_prev_quarter, median_wac, median_awp,
-        updated_date
-    FROM ({snapshot})
-    UNION ALL
-    SELECT 'history', hcpcs_code, quarter_label, manufacturer, hcpcs_drug, {number("asp")}, NULL,
-        {number("median_wac")}, {number("median_awp")}, updated_date
-    FROM ({history})"""
-
-
 def _edge_label(edge: str, rows: str = "period_date IS NOT NULL") -> str:
     return f"{edge}(month_year ORDER BY period_date, month_year) FILTER ({rows})"
 

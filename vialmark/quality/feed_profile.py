@@ -12,6 +12,7 @@ from vialmark.functions.dates import has_period, period_of, quarter_start, read_
 from vialmark.functions.numbers import read_number
 from vialmark.operators.summaries import side_by_side, total
 from vialmark.plans.feed import billing_code, is_labelled, is_valid
+from vialmark.plans.snapshot import FIRST_MONTH
 from vialmark.plans.staging import (
     EFFECTIVE_DATES,
     STAGED_NUMBERS,
@@ -26,7 +27,7 @@ from vialmark.schemas import QUARTER_KEY
 _NUMBER_COLUMNS = (*STAGED_NUMBERS, "asp", "current_wac_unit_price", "current_awp_unit_price")
 
 
-def feed_quarters(feed: DataFrame, snapshot_months: Sequence[int] = (1,)) -> DataFrame:
+def feed_quarters(feed: DataFrame, snapshot_months: Sequence[int] = FIRST_MONTH) -> DataFrame:
     """The quarters that a refresh would process, with the rows each gives snapshot and history.
 
     ``snapshot_months`` says which months of a quarter, from 1 to 3, the snapshot loads.

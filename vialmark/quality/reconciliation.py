@@ -10,9 +10,9 @@ from vialmark.operators.joins import keys_not_in
 from vialmark.operators.keys import key_presence, key_profile
 from vialmark.operators.ordering import top_rows
 from vialmark.operators.summaries import side_by_side, stack
+from vialmark.plans.both_tables import in_common_terms, price_rows
 from vialmark.plans.series import known_price_types
 from vialmark.plans.staging import add_period, dated_rows
-from vialmark.quality.stored_tables import in_common_terms, price_rows
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PRICE_TYPES, QUARTER_KEY
 
 _PACKAGE_MONTH_KEY = ("hcpcs_code", "ndc2", "month_year")

@@ -8,53 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vialmark.functions.dates import (
-    elapsed_minutes,
-    period_of,
-    quarter_label,
-    quarter_start,
-    wall_clock,
-)
+from vialmark.functions.dates import elapsed_minutes, quarter_label, wall_clock
 from vialmark.operators.ordering import number_all, top_rows
 from vialmark.operators.summaries import stack
-from vialmark.plans.history import read_history
+from vialmark.plans.both_tables import in_common_terms
 from vialmark.plans.retention import retain_latest_quarter
 from vialmark.plans.staging import add_period
 from vialmark.quality.labels import first_label, last_label
 
-_PRICE_ROW_COLUMNS = (
-    "table_name",
-    "hcpcs_code",
-    "period_label",
-    "manufacturer",
-    "hcpcs_drug",
-    "asp",
-    "asp_prev_quarter",
-    "median_wac",
-    "median_awp",
-    "updated_date",
-)
-
-
-def in_common_terms(snapshot: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables with a ``period_label``, its ``period_start`` and prices as numbers."""
-    label = F.col("period_label")
-    months = snapshot.withColumnsRenamed(
-        {"month_year": "period_label", "asp_current_quarter": "asp"}
-    )
-    quarters = read_history(history).withColumnRenamed("quarter_label", "period_label")
-    return (
-        months.withColumn("period_start", period_of(label)),
-        quarters.withColumn("period_start", quarter_start(label)),
-    )
-
-
-def price_rows(snapshot: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of both tables in one list, told apart by ``table_name``."""
-    months, quarters = in_common_terms(snapshot, history)
-    both = stack("table_name", {"snapshot": months, "history": quarters})
-    return both.select(*_PRICE_ROW_COLUMNS)
-
 
 def table_summary(snapshot: DataFrame) -> DataFrame:
     """One row: the snapshot's rows, codes, month labels, quarters and range in time."""

@@ -10,7 +10,7 @@ from vialmark.functions.numbers import PRICE, mean, percent_change, ratio
 from vialmark.operators.joins import lookup
 from vialmark.reports.lookups import ReportFilter, one_of
 from vialmark.schemas import CODE_KEY, PRICE_TYPES
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 
 _ATTRIBUTES = ("manufacturer", "product_category", "brand_generic")
 _CLASSES = ("general_drug_class", "specialized_drug_class")

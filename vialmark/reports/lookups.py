@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from vialmark.functions.numbers import PRICE, mean
 from vialmark.functions.text import has_any_word
+from vialmark.plans.both_tables import price_rows
 from vialmark.plans.feed import for_codes, for_periods
 from vialmark.plans.series import known_price_types
 from vialmark.plans.staging import add_listed_prices, dated_rows
-from vialmark.quality.stored_tables import price_rows
 from vialmark.schemas import PRICE_TYPES
 
 

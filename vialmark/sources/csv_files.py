@@ -13,7 +13,7 @@ from vialmark.functions.csv_text import is_well_formed, split_fields, without_li
 from vialmark.functions.dates import read_iso_date
 from vialmark.functions.text import cut
 from vialmark.operators.spread import join_in_place
-from vialmark.sources.scratch import literal_rows, materialize
+from vialmark.scratch import literal_rows, materialize
 
 # Widths of the class lookup's columns, in code points.
 CLASS_WIDTHS = {"hcpcs_code": 100, "general_drug_class": 255, "specialized_drug_class": 255}

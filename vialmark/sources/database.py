@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from vialmark.sources.scratch import new_scratch_folder
+from vialmark.scratch import new_scratch_folder
 
 logger = logging.getLogger(__name__)
 

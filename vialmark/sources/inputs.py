@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark import schemas
+from vialmark.folders import Folder
 from vialmark.operators.merge import conform
-from vialmark.sources.folders import Folder
-from vialmark.sources.scratch import new_scratch_folder
+from vialmark.scratch import new_scratch_folder
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import DRUG_CLASSES, HISTORY, LOADED_FEED, LOG, SNAPSHOT, Warehouse
 

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vialmark.folders import Folder
 from vialmark.functions.dates import quarter_start
 from vialmark.operators.keys import require_sound_keys
 from vialmark.operators.spread import sort_in_ranges
 from vialmark.operators.summaries import union_all
-from vialmark.sources.folders import Folder
-from vialmark.sources.scratch import literal_rows
+from vialmark.scratch import literal_rows
 
 QUARTER_START = "quarter_start"
 

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from vialmark import schemas
+from vialmark.folders import Folder
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, PRICE_TYPES, QUARTER_KEY
-from vialmark.sources.folders import Folder
 from vialmark.sources.tables import Table, TableSpec
 
 SNAPSHOT = TableSpec("snapshot", schemas.SNAPSHOT, keys=MONTH_KEY, order_by=MONTH_KEY)

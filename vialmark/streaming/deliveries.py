@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vialmark.sources.scratch import scratch_scope
+from vialmark.scratch import scratch_scope
 from vialmark.sources.tables import Table
 
 

@@ -7,12 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
 from vialmark.monitoring.log_reports import daily_activity
+from vialmark.settings import with_setting
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import Warehouse
 from vialmark.streaming.deliveries import on_each_delivery
 
 LOG_ACTIVITY = TableSpec("log_activity", schemas.LOG_ACTIVITY)
 
+# A stream commits one state file per shuffle partition and delivery, however little it holds.
+_STATE_PARTITIONS = "8"
+
 
 def monitor_log(
     log: DataFrame, warehouse: Warehouse, *, every: str | None = None
@@ -22,10 +26,11 @@ def monitor_log(
     The running totals live in Spark's state store, one small row per day and type.
     """
     activity = warehouse.table(LOG_ACTIVITY)
-    return on_each_delivery(
-        daily_activity(log),
-        lambda totals, _delivery: activity.replace(totals),
-        warehouse.checkpoint_of("log_monitor"),
-        every,
-        output_mode="complete",
-    )
+    with with_setting(log.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return on_each_delivery(
+            daily_activity(log),
+            lambda totals, _delivery: activity.replace(totals),
+            warehouse.checkpoint_of("log_monitor"),
+            every,
+            output_mode="complete",
+        )

@@ -18,7 +18,7 @@ from vialmark.plans.consolidated import two_newest_rows
 from vialmark.plans.feed import for_month
 from vialmark.plans.staging import add_period, as_sent, dated_rows
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, QUARTER_KEY
-from vialmark.sources.scratch import materialize
+from vialmark.scratch import materialize
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import SNAPSHOT, Warehouse
 from vialmark.streaming.deliveries import append_once, on_each_delivery, rewrite_once
