@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # A join that degenerates into all pairs fails the test.
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the zone, so the tests run in one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -58,7 +58,7 @@ def price_paths(feed: DataFrame) -> DataFrame:
 def _k_means(paths: DataFrame, clusters: int) -> DataFrame:
     """The paths with their ``cluster_id`` under the tightest of several starts."""
     if paths.isEmpty():
-        return paths.withColumn("cluster_id", F.lit(0))
+        return paths.limit(0).withColumn("cluster_id", F.lit(0))
     points = paths.withColumn("features", array_to_vector("path"))
     starts = [
         partial(KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, seed=seed).fit, points)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialmark.operators.groups import per_group
+from vialmark.operators.groups import HotGroups, SmallGroups, per_group
+from vialmark.settings import hot_group_rows
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -33,5 +34,6 @@ def number_in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Every row, led by its position ``row_no`` from 1, however many rows there are."""
-    numbered = number_in_groups(rows.withColumn("_all", F.lit(True)), ["_all"], order)
-    return numbered.select(F.col("position").alias("row_no"), *rows.columns)
+    are_few = rows.count() <= hot_group_rows(rows.sparkSession)
+    one_group = SmallGroups(keys=[]) if are_few else HotGroups(keys=[])
+    return one_group.number(rows, order).select(F.col("position").alias("row_no"), *rows.columns)
