@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from vialmark.analysis.changes import late_correction_impact
 from vialmark.plans import consolidated, history, packages, series, snapshot, staging
 from vialmark.plans.feed import for_codes, for_month
 from vialmark.reports.lookups import ReportFilter, slice_prices
@@ -32,6 +33,7 @@ def plan_of(capsys, configure):
         (packages.package_price_outliers, 1),
         (consolidated.consolidated_drugs, 1),
         (consolidated.recency_ranks, 1),
+        (late_correction_impact, 1),
     ],
 )
 def test_the_feed_is_scanned_once_and_shuffled_at_most_once(sample, plan_of, build, shuffles):

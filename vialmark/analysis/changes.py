@@ -12,6 +12,9 @@ from vialmark.plans.history import HISTORY_PRICES, read_history, roll_up_quarter
 from vialmark.plans.staging import dated_rows, dated_staged_rows
 from vialmark.schemas import PERIOD_KEY, QUARTER_KEY
 
+# History from the rows that came on time, and from all rows.
+_VERSIONS = ["before", "after"]
+
 
 def presence_changes(feed: DataFrame) -> DataFrame:
     """The months in which each code was ``new`` to the feed, ``dropped`` out or ``returned``."""
@@ -55,31 +58,28 @@ def late_correction_impact(feed: DataFrame) -> DataFrame:
     """The history rows that were ``added`` or ``restated`` by rows sent after their quarter."""
     next_quarter = F.add_months(F.trunc("period_date", "quarter"), 3)
     is_late = F.coalesce(F.col("updateddate") >= next_quarter, F.lit(False))
+    counts_in = F.when(F.col("is_late"), F.lit(["after"])).otherwise(F.lit(_VERSIONS))
 
-    def prices(history: DataFrame, name: str) -> DataFrame:
-        return history.select(*QUARTER_KEY, F.struct(*HISTORY_PRICES).alias(name))
+    def prices_of(version: str) -> Column:
+        return F.max(F.when(F.col("version") == version, F.struct(*HISTORY_PRICES))).alias(version)
 
     def compare(dated: DataFrame, groups: Groups) -> DataFrame:
-        counted = groups.attach(dated, late_rows=F.count_if(is_late))
-        corrected = counted.where(F.col("late_rows") > 0)
-        after = prices(roll_up_quarters(corrected, groups), "after")
-        before = prices(roll_up_quarters(corrected.where(~is_late), groups), "before")
-        return after.join(before, list(QUARTER_KEY), "left")
+        counted = groups.attach(dated, late_rows=F.count_if("is_late"))
+        rows = counted.where(F.col("late_rows") > 0).withColumn("version", F.explode(counts_in))
+        versions = roll_up_quarters(rows, groups.subdivided("version"), kept=["late_rows"])
+        return versions.groupBy(*QUARTER_KEY, "late_rows").agg(*map(prices_of, _VERSIONS))
 
-    dated = dated_rows(feed)
-    late_rows = dated.where(is_late).groupBy(*QUARTER_KEY).agg(F.count("*").alias("late_rows"))
     return (
-        per_group(dated, QUARTER_KEY, compare)
+        per_group(dated_rows(feed).withColumn("is_late", is_late), QUARTER_KEY, compare)
         .where(~F.col("after").eqNullSafe(F.col("before")))
-        .join(late_rows, list(QUARTER_KEY))
         .select(
             *QUARTER_KEY,
             F.when(F.isnull("before"), "added").otherwise("restated").alias("change_type"),
             "late_rows",
             *[
-                F.col(side)[price].alias(f"{price}_{side}")
+                F.col(version)[price].alias(f"{price}_{version}")
                 for price in HISTORY_PRICES
-                for side in ("before", "after")
+                for version in _VERSIONS
             ],
         )
     )

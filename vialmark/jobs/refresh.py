@@ -20,7 +20,7 @@ from vialmark.jobs.run_log import RunLog
 from vialmark.monitoring import entries
 from vialmark.operators.merge import stamped, upsert
 from vialmark.plans.feed import for_month, for_periods, for_quarter
-from vialmark.plans.history import quarterly_history
+from vialmark.plans.history import quarterly_asp, quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
 from vialmark.plans.snapshot import (
     ALL_MONTHS,
@@ -122,7 +122,7 @@ def refresh_current_month(
     """Keep the one-month table with package prices current, restamping only changed rows."""
     # Only earlier quarters can supply a previous ASP.
     day_before_quarter = quarter_months(month)[0] - timedelta(days=1)
-    history = quarterly_history(for_periods(feed, None, day_before_quarter))
+    history = quarterly_asp(for_periods(feed, None, day_before_quarter))
     incoming = current_month_snapshot(feed, history, month)
     warehouse.table(CURRENT_MONTH).rewrite(
         lambda stored: upsert(

@@ -14,7 +14,7 @@ from vialmark.monitoring import entries
 from vialmark.operators.merge import stamped, upsert
 from vialmark.operators.summaries import stack
 from vialmark.parallel import together
-from vialmark.plans.consolidated import consolidated_drugs, rows_of_changed_codes
+from vialmark.plans.consolidated import changed_drugs, consolidated_drugs
 from vialmark.plans.feed import for_periods
 from vialmark.plans.series import listed_prices, price_points, series_of, unified_history
 from vialmark.quality.reconciliation import unified_checks, unified_defects
@@ -85,11 +85,8 @@ def read_series(warehouse: Warehouse) -> DataFrame:
 def refresh_changed_codes(
     feed: DataFrame, warehouse: Warehouse, since: date, run_time: datetime
 ) -> None:
-    """Replace only the consolidated rows of codes with feed rows that arrived on or after a day.
-
-    Such a code is rebuilt from all its rows, since its previous price may be an old one.
-    """
-    incoming = consolidated_drugs(rows_of_changed_codes(feed, since))
+    """Replace only the consolidated rows of codes with feed rows sent on or after a day."""
+    incoming = changed_drugs(feed, since)
     warehouse.table(CONSOLIDATED).rewrite(
         lambda stored: upsert(stored, incoming, CODE_KEY, run_time, stamp=_REFRESH_STAMP)
     )

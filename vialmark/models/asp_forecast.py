@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vialmark.functions.dates import quarter_label
 from vialmark.models.features import log_ratio, product_attributes, quarterly_prices, typical
 from vialmark.plans.feed import for_periods
+from vialmark.plans.history import quarterly_asp
 from vialmark.scratch import materialize
 
 # With this many steps on record, half of a code's own excess is believed.
@@ -27,7 +28,7 @@ _SLIP = math.log(3)
 
 def forecast_latest_quarter(feed: DataFrame) -> DataFrame:
     """Forecast the feed's latest quarter from the earlier ones, beside what really happened."""
-    prices = quarterly_prices(feed)
+    prices = quarterly_prices(quarterly_asp(feed))
     target = prices.agg(F.max("quarter_start")).first()[0] or date.max
     actual = prices.where(F.col("quarter_start") == target).select(
         "hcpcs_code", F.col("asp").alias("actual_asp")

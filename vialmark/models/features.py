@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vialmark.functions.dates import quarter_number
 from vialmark.functions.numbers import CENTS
-from vialmark.plans.history import quarterly_history, read_history
+from vialmark.plans.history import HISTORY_PRICES, read_history
 from vialmark.plans.staging import dated_rows
 from vialmark.schemas import QUARTER_KEY
 from vialmark.scratch import materialize
@@ -20,18 +20,12 @@ def fold_of_code() -> Column:
     return F.pmod(F.hash("hcpcs_code"), F.lit(FOLDS))
 
 
-def quarterly_prices(feed: DataFrame) -> DataFrame:
-    """The feed's history, computed once, with ASP and WAC as numbers and a running ``quarter``."""
-    history = read_history(quarterly_history(feed))
-    return materialize(
-        history.select(
-            *QUARTER_KEY,
-            "quarter_start",
-            quarter_number(F.col("quarter_start")).alias("quarter"),
-            F.col("asp").cast(CENTS),
-            F.col("median_wac").cast(CENTS),
-        )
-    )
+def quarterly_prices(history: DataFrame) -> DataFrame:
+    """A history, computed once, with its prices as numbers and a running ``quarter``."""
+    prices = [F.col(name).cast(CENTS) for name in HISTORY_PRICES if name in history.columns]
+    quarter = quarter_number(F.col("quarter_start")).alias("quarter")
+    numbers = read_history(history).select(*QUARTER_KEY, "quarter_start", quarter, *prices)
+    return materialize(numbers)
 
 
 def product_attributes(feed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vialmark.models.features import log_ratio, quarterly_prices
 from vialmark.parallel import together
+from vialmark.plans.history import quarterly_asp
 from vialmark.scratch import materialize
 
 CLUSTERS = 4
@@ -36,7 +37,7 @@ def price_trend_clusters(feed: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 def price_paths(feed: DataFrame) -> DataFrame:
     """The ``path`` of every code with a positive ASP in each of the feed's last nine quarters."""
-    prices = quarterly_prices(feed)
+    prices = quarterly_prices(quarterly_asp(feed))
     first_quarter = (prices.agg(F.max("quarter")).first()[0] or 0) - PATH_QUARTERS
     quarter = F.col("quarter")
     start, *later = [

@@ -18,6 +18,7 @@ from vialmark.models.features import (
     typical,
 )
 from vialmark.operators.joins import lookup
+from vialmark.plans.history import quarterly_history
 from vialmark.schemas import QUARTER_KEY
 from vialmark.scratch import materialize
 
@@ -27,7 +28,8 @@ _PEER_GROUPS = ((("generic", "category"), 50), (("generic",), 5), ((), 1))
 
 def estimate_wac(feed: DataFrame) -> DataFrame:
     """Every history row with a positive ASP, with an ``estimated_wac`` beside any known one."""
-    prices = quarterly_prices(feed).where(F.col("asp") > 0)
+    history = quarterly_history(feed, medians={"median_wac": "wac_per_unit"})
+    prices = quarterly_prices(history).where(F.col("asp") > 0)
     own_markup = typical(log_ratio(F.col("median_wac"), F.col("asp")))
     codes = materialize(
         prices.groupBy("hcpcs_code")

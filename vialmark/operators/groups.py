@@ -134,10 +134,12 @@ class HotGroups(Groups):
     def aggregate(
         self, rows: DataFrame, medians: Mapping[str, str], **aggregates: Column
     ) -> DataFrame:
-        # Both sides have one row per group, so an ordinary aggregate can put them together.
-        parts = [self._summarize(rows, aggregates), self._medians(rows, medians)]
-        columns = {name: F.max(name) for name in (*aggregates, *medians)}
-        return self._summarize(union_all(parts), columns)
+        summary = self._summarize(rows, aggregates)
+        if not medians:
+            return summary
+        # Both parts have one row per group, so an ordinary aggregate can put them together.
+        parts = union_all([summary, self._medians(rows, medians)])
+        return self._summarize(parts, {name: F.max(name) for name in (*aggregates, *medians)})
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return join_in_place(rows, materialize(self._summarize(rows, aggregates)), self.keys)

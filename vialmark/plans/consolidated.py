@@ -11,11 +11,12 @@ from vialmark import schemas
 from vialmark.functions.dates import read_effective_date
 from vialmark.functions.numbers import fractional_change, ratio, read_number
 from vialmark.functions.text import code_with_name, cut
-from vialmark.operators.joins import keys_in
 from vialmark.operators.ordering import number_in_groups
+from vialmark.operators.spread import fits_broadcast
 from vialmark.plans.feed import billing_code
-from vialmark.plans.staging import EFFECTIVE_DATES, add_listed_prices, as_sent, dated_rows
+from vialmark.plans.staging import EFFECTIVE_DATES, add_listed_prices, dated_rows
 from vialmark.schemas import CODE_KEY
+from vialmark.scratch import materialize
 
 # Widths of the report's text columns, in code points.
 REPORT_WIDTHS = {
@@ -95,10 +96,18 @@ def recency_ranks(feed: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_changed_codes(feed: DataFrame, since: date) -> DataFrame:
-    """All dated rows, old and new, of the codes with any row that arrived on or after a day."""
-    changed = feed.where(F.col("updateddate") >= since).select(billing_code().alias("hcpcs_code"))
-    return as_sent(keys_in(dated_rows(feed), changed, CODE_KEY))
+def changed_drugs(feed: DataFrame, since: date) -> DataFrame:
+    """The consolidated rows of the codes with any feed row that arrived on or after a day.
+
+    Such a code is rebuilt from all its rows, since its previous price may be an old one.
+    """
+    recent = feed.where(F.col("updateddate") >= since)
+    changed = materialize(recent.select(billing_code().alias("changed_code")).distinct())
+    if fits_broadcast(changed):
+        has_changed = billing_code() == F.col("changed_code")
+        return consolidated_drugs(feed.join(F.broadcast(changed), has_changed, "left_semi"))
+    # Joining first would now shuffle every feed row, where ranking first sends on two per task.
+    return consolidated_drugs(feed).join(changed.toDF("hcpcs_code"), "hcpcs_code")
 
 
 def _newest_first() -> list[Column]:

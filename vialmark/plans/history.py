@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,30 +21,47 @@ HISTORY_PRICES = ("asp", "median_wac", "median_awp")
 ALL_QUARTERS = "ALL"
 
 
-def quarterly_history(feed: DataFrame) -> DataFrame:
+def quarterly_history(
+    feed: DataFrame, medians: Mapping[str, str] = UNIT_PRICE_MEDIANS
+) -> DataFrame:
     """Roll the feed up to one row per code and quarter.
 
     Only the code's earliest month in the quarter counts. The medians cover all its packages. The
     row is named after the greatest (manufacturer, drug label) pair, and its ASP is that pair's
     mean. Prices are text with two places, or ``NA``.
     """
-    return per_group(dated_rows(feed.select(HISTORY_INPUTS.names)), QUARTER_KEY, roll_up_quarters)
+    dated = dated_rows(feed.select(HISTORY_INPUTS.names))
+    return per_group(dated, QUARTER_KEY, partial(roll_up_quarters, medians=medians))
+
+
+def quarterly_asp(feed: DataFrame) -> DataFrame:
+    """History without its medians, which are most of its cost where a code is hot."""
+    return quarterly_history(feed, medians={})
 
 
-def roll_up_quarters(dated: DataFrame, groups: Groups) -> DataFrame:
-    """The history rows of dated rows grouped by code and quarter."""
+def roll_up_quarters(
+    dated: DataFrame,
+    groups: Groups,
+    medians: Mapping[str, str] = UNIT_PRICE_MEDIANS,
+    kept: Sequence[str] = (),
+) -> DataFrame:
+    """The history rows of dated rows grouped by code and quarter, or more finely.
+
+    ``kept`` names further columns to return, which must be the same throughout a group.
+    """
     seller = F.struct("manufacturer", "hcpcs_drug").alias("seller")
     packages = _first_month(dated, groups).select(
-        *QUARTER_KEY, seller, "asp", *UNIT_PRICE_MEDIANS.values()
+        *groups.keys, seller, "asp", *medians.values(), *kept
     )
     quarters = groups.aggregate(
         groups.attach(groups.share(packages), named_after=F.max("seller")),
-        UNIT_PRICE_MEDIANS,
+        medians,
         seller=F.max("seller"),
         asp=mean(F.when(F.col("seller") == F.col("named_after"), F.col("asp")), CENTS),
+        **{name: F.max(name) for name in kept},
     )
-    prices = [price_text(F.col(name)).alias(name) for name in HISTORY_PRICES]
-    return quarters.select(*QUARTER_KEY, "seller.*", *prices)
+    prices = [price_text(F.col(name)).alias(name) for name in ("asp", *medians)]
+    return quarters.select(*groups.keys, "seller.*", *prices, *kept)
 
 
 def first_month_rows(feed: DataFrame) -> DataFrame:
@@ -79,7 +99,7 @@ def manufacturer_quarter_asp(feed: DataFrame) -> DataFrame:
 
 def read_history(history: DataFrame) -> DataFrame:
     """History with its prices as numbers, ``NA`` as null, and each row's ``quarter_start``."""
-    prices = {name: read_number(F.col(name)) for name in HISTORY_PRICES}
+    prices = {name: read_number(F.col(name)) for name in HISTORY_PRICES if name in history.columns}
     return history.withColumns({**prices, "quarter_start": quarter_start(F.col("quarter_label"))})
 
 

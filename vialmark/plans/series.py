@@ -27,10 +27,14 @@ def series_of(prices: DataFrame, price_type: str) -> DataFrame:
 
 
 def price_points(prices: DataFrame) -> DataFrame:
-    """All three series from one pass over `listed_prices`, told apart by ``price_type``."""
-    points = prices.unpivot(list(PERIOD_KEY), list(PRICE_TYPES), "price_type", "price")
+    """All three series from one pass over `listed_prices`, told apart by ``price_type``.
+
+    Any further columns stay with each point.
+    """
+    further = [name for name in prices.columns if name not in (*PERIOD_KEY, *PRICE_TYPES)]
+    points = prices.unpivot([*PERIOD_KEY, *further], list(PRICE_TYPES), "price_type", "price")
     known = add_quarter(points.where(F.isnotnull("price")))
-    return known.select("price_type", *schemas.SERIES.names)
+    return known.select("price_type", *schemas.SERIES.names, *further)
 
 
 def unified_history(prices: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vialmark.functions.dates import within
 from vialmark.functions.numbers import PRICE, mean, percent_change, ratio
 from vialmark.operators.joins import lookup
+from vialmark.plans.series import price_points
 from vialmark.reports.lookups import ReportFilter, one_of
 from vialmark.schemas import CODE_KEY, PRICE_TYPES
 from vialmark.scratch import materialize
@@ -32,10 +33,13 @@ def with_drug_class(drugs: DataFrame, classes: DataFrame) -> DataFrame:
     return drugs.join(classes, "hcpcs_code", "left")
 
 
-def star_view(series: DataFrame, consolidated: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every price point with its code's latest attributes and its classes."""
+def star_view(prices: DataFrame, consolidated: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every point of the listed prices, with its code's latest attributes and its classes.
+
+    The join comes before a row is split into its three points, and so moves a third as many.
+    """
     drugs = materialize(with_drug_class(consolidated.select(*CODE_KEY, *_ATTRIBUTES), classes))
-    return lookup(series, drugs, CODE_KEY).select(
+    return price_points(lookup(prices, drugs, CODE_KEY)).select(
         "price_type", "hcpcs_code", "period_date", "price", *_ATTRIBUTES, *_CLASSES
     )
 

@@ -84,8 +84,7 @@ def drug_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report model: every price point with its drug's latest attributes and classes."""
     data = DataFolder(spark, data_dir)
     feed = data.feed()
-    series = price_points(listed_prices(feed))
-    return drug_report.star_view(series, consolidated_drugs(feed), data.drug_classes())
+    return drug_report.star_view(listed_prices(feed), consolidated_drugs(feed), data.drug_classes())
 
 
 def filter_report_measures(
