@@ -1,11 +1,13 @@
 """The command line, from files to reports."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_table
-from vialmark.cli import main
+from vialmark.cli import main, named_queries
 from vialmark.jobs.queries import nightly_refresh
 from vialmark.monitoring.queries import last_success
 from vialmark.sources.warehouse import LOG, SNAPSHOT
@@ -68,3 +70,8 @@ def test_named_queries_can_be_listed_and_written(run, spark, sample, tmp_path):
     output = tmp_path / "orphans"
     assert run("query", "orphan_codes", "--data", sample.path, "--output", output) == (0, None)
     assert spark.read.parquet(str(output)).count() == 2
+
+
+def test_every_named_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == named_queries().keys()

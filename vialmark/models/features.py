@@ -44,7 +44,7 @@ def product_attributes(feed: DataFrame) -> DataFrame:
 
 def log_ratio(dividend: Column, divisor: Column) -> Column:
     """The natural logarithm of one price over another; null unless both are positive."""
-    quotient = dividend.cast("double") / divisor.cast("double")
+    quotient = F.try_divide(dividend.cast("double"), divisor.cast("double"))
     return F.when((dividend > 0) & (divisor > 0), F.log(quotient))
 
 
