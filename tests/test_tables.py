@@ -14,6 +14,7 @@ from tests.comparing import assert_same_table, rows_of
 from vialmark.jobs.maintenance import compact
 from vialmark.jobs.report_tables import replace_series
 from vialmark.operators.keys import KeyViolation
+from vialmark.parallel import together
 from vialmark.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import HISTORY, SERIES
@@ -143,5 +144,5 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outside = materialize(spark.range(3)).inputFiles()
     with scratch_scope():
-        inside = materialize(spark.range(3)).inputFiles()
+        (inside,) = together(spark, lambda: materialize(spark.range(3)).inputFiles())
     assert [uri for uri in outside + inside if Path(urlparse(uri).path).exists()] == outside

@@ -19,6 +19,7 @@ from vialmark.functions.dates import quarter_months
 from vialmark.jobs.run_log import RunLog
 from vialmark.monitoring import entries
 from vialmark.operators.merge import stamped, upsert
+from vialmark.parallel import together
 from vialmark.plans.feed import for_month, for_periods, for_quarter
 from vialmark.plans.history import quarterly_asp, quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
@@ -26,11 +27,13 @@ from vialmark.plans.snapshot import (
     ALL_MONTHS,
     FIRST_MONTH,
     current_month_snapshot,
-    monthly_snapshot,
+    snapshot_rows,
+    summarize_months,
 )
 from vialmark.quality.feed_profile import feed_quarters
 from vialmark.quality.stored_tables import month_distribution, table_summary
 from vialmark.schemas import MONTH_KEY, QUARTER_KEY
+from vialmark.scratch import materialize
 from vialmark.sources.warehouse import CURRENT_MONTH, HISTORY, SNAPSHOT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -82,8 +85,18 @@ def refresh_all(
     with log.logging_failure_of("Refresh"):
         _ensure_tables(warehouse)
         loads = quarter_loads(feed, ALL_MONTHS if all_months else FIRST_MONTH)
-        merge_history(feed, warehouse, run_time, quarters=[load.start for load in loads])
-        _refresh_snapshot(feed, warehouse, run_time, loads, all_months, discard_snapshot)
+        stored = None if discard_snapshot else warehouse.table(SNAPSHOT).read()
+        latest = quarter_to_keep(loads, stored)
+        choose_months = for_quarter if all_months else for_month
+        merge_both_tables(
+            feed,
+            choose_months(feed, latest) if latest else _no_rows(feed),
+            warehouse,
+            run_time,
+            quarters=[load.start for load in loads],
+            kept_quarter=latest,
+            discard_snapshot=discard_snapshot,
+        )
     return _report_success(log, loads)
 
 
@@ -107,10 +120,9 @@ def refresh_month(
         _ensure_tables(warehouse)
         rows = for_quarter(feed, target)
         loads = quarter_loads(rows, snapshot_months=[target.month - start.month + 1])
-        merge_history(rows, warehouse, run_time, quarters=[load.start for load in loads])
-        quarter = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
-        month = for_month(feed, target) if quarter == start else _no_rows(feed)
-        merge_snapshot(month, warehouse, run_time, quarter)
+        latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
+        month = for_month(feed, target) if latest == start else _no_rows(feed)
+        merge_both_tables(rows, month, warehouse, run_time, quarters=[start], kept_quarter=latest)
     merged = loads[0] if loads else QuarterLoad(start, 0, 0)
     logger.info("Refreshed %s: %s", target, merged)
     return merged
@@ -150,14 +162,33 @@ def merge_history(
     )
 
 
-def merge_snapshot(
-    feed: DataFrame, warehouse: Warehouse, run_time: datetime, quarter: date | None
+def merge_both_tables(
+    quarters_feed: DataFrame,
+    months_feed: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    *,
+    quarters: Collection[date],
+    kept_quarter: date | None,
+    discard_snapshot: bool = False,
 ) -> None:
-    """Keep only ``quarter`` in the snapshot, and upsert the feed, which holds months of it."""
-    incoming = monthly_snapshot(feed, warehouse.table(HISTORY).read())
-    warehouse.table(SNAPSHOT).rewrite(
-        lambda stored: upsert(keep_quarter(stored, quarter), incoming, MONTH_KEY, run_time)
+    """Upsert rows of some ``quarters`` into history, then months of one into the snapshot.
+
+    Of the stored snapshot only that ``kept_quarter`` stays, or with ``discard_snapshot`` nothing.
+    """
+    _, months = together(
+        warehouse.spark,
+        lambda: merge_history(quarters_feed, warehouse, run_time, quarters=quarters),
+        lambda: materialize(summarize_months(months_feed)),
     )
+    incoming = snapshot_rows(months, warehouse.table(HISTORY).read())
+    snapshot = warehouse.table(SNAPSHOT)
+    if discard_snapshot:
+        snapshot.replace(stamped(incoming, run_time))
+    else:
+        snapshot.rewrite(
+            lambda stored: upsert(keep_quarter(stored, kept_quarter), incoming, MONTH_KEY, run_time)
+        )
 
 
 def quarter_loads(
@@ -184,24 +215,6 @@ def _ensure_tables(warehouse: Warehouse) -> None:
         warehouse.table(spec).ensure()
 
 
-def _refresh_snapshot(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    run_time: datetime,
-    loads: Sequence[QuarterLoad],
-    all_months: bool,
-    discard: bool,
-) -> None:
-    snapshot = warehouse.table(SNAPSHOT)
-    quarter = quarter_to_keep(loads, None if discard else snapshot.read())
-    choose_months = for_quarter if all_months else for_month
-    rows = choose_months(feed, quarter) if quarter else _no_rows(feed)
-    if discard:
-        snapshot.replace(stamped(monthly_snapshot(rows, warehouse.table(HISTORY).read()), run_time))
-    else:
-        merge_snapshot(rows, warehouse, run_time, quarter)
-
-
 def _report_success(log: RunLog, loads: Sequence[QuarterLoad]) -> RefreshReport:
     """Log every quarter and the totals. The quarters ran together, so they are logged together."""
     for number, load in enumerate(loads, 1):

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """The actions' results, in order. If one fails, the others finish before it is raised."""
+    """The actions' results, in order. If one fails, the others finish before it is raised.
+
+    The actions share the caller's job group and scratch scope.
+    """
+    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
     return [action.result() for action in running]

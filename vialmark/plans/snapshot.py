@@ -46,13 +46,33 @@ def monthly_snapshot(feed: DataFrame, history: DataFrame) -> DataFrame:
     The previous ASP is that of the code's latest earlier quarter that has one in ``history``,
     however old. The ratios divide by the medians before these are rounded.
     """
-    return _priced_months(feed, history, SURVIVOR_ORDER).select(schemas.SNAPSHOT_VALUES.names)
+    return snapshot_rows(summarize_months(feed), history)
+
+
+def summarize_months(feed: DataFrame, compared: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
+    """The half of `monthly_snapshot` that needs no history: each key's survivor and medians."""
+
+    def summarize(dated: DataFrame, groups: Groups) -> DataFrame:
+        return groups.aggregate(
+            type_rows(dated),
+            UNIT_PRICE_MEDIANS,
+            survivor=F.max(F.struct(*compared)),
+            has_asp=F.count("asp") > 0,
+            quarter_start=F.trunc(F.min("period_date"), "quarter"),
+        )
+
+    return per_group(dated_rows(feed), MONTH_KEY, summarize)
+
+
+def snapshot_rows(months: DataFrame, history: DataFrame) -> DataFrame:
+    """The other half of `monthly_snapshot`, from the result of `summarize_months`."""
+    return _add_measures(months, history).select(schemas.SNAPSHOT_VALUES.names)
 
 
 def current_month_snapshot(feed: DataFrame, history: DataFrame, month: date) -> DataFrame:
     """One month's snapshot rows, with package prices, the outpatient limit and WAC over AWP."""
-    months = _priced_months(for_month(feed, month), history, SURVIVOR_ORDER + _PACKAGE_COLUMNS)
-    return months.select(schemas.CURRENT_MONTH_VALUES.names)
+    months = summarize_months(for_month(feed, month), SURVIVOR_ORDER + _PACKAGE_COLUMNS)
+    return _add_measures(months, history).select(schemas.CURRENT_MONTH_VALUES.names)
 
 
 def contested_keys(feed: DataFrame) -> DataFrame:
@@ -70,17 +90,7 @@ def contested_keys(feed: DataFrame) -> DataFrame:
     )
 
 
-def _priced_months(feed: DataFrame, history: DataFrame, compared: Sequence[str]) -> DataFrame:
-    def summarize(dated: DataFrame, groups: Groups) -> DataFrame:
-        return groups.aggregate(
-            type_rows(dated),
-            UNIT_PRICE_MEDIANS,
-            survivor=F.max(F.struct(*compared)),
-            has_asp=F.count("asp") > 0,
-            quarter_start=F.trunc(F.min("period_date"), "quarter"),
-        )
-
-    months = per_group(dated_rows(feed), MONTH_KEY, summarize)
+def _add_measures(months: DataFrame, history: DataFrame) -> DataFrame:
     months = _add_previous_asp(months, history).select("*", "survivor.*")
     asp, wac, awp = F.col("asp"), F.col("median_wac"), F.col("median_awp")
     return months.withColumns(

@@ -34,7 +34,7 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes in the block, when the block ends."""
+    """Remove the scratch folders that are made in the block, when the block ends."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

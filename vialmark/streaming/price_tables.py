@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
-from vialmark.jobs.refresh import merge_history, merge_snapshot, quarter_loads, quarter_to_keep
+from vialmark.jobs.refresh import merge_both_tables, merge_history, quarter_loads, quarter_to_keep
 from vialmark.jobs.report_tables import replace_consolidated
 from vialmark.operators.joins import keys_in, lookup
 from vialmark.operators.summaries import stack
@@ -71,13 +71,15 @@ def apply_delivery(
     news = materialize(_first_month_listings(listings, kept.read(quarters)))
     append_once(kept, lookup(dated_rows(rows), news, PERIOD_KEY, "left_semi"), delivery)
 
-    touched_quarters = lookup(kept.read(quarters), news, QUARTER_KEY, "left_semi")
-    merge_history(materialize(touched_quarters), warehouse, run_time, quarters=quarters)
-
+    touched = materialize(lookup(kept.read(quarters), news, QUARTER_KEY, "left_semi"))
     latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read()) if with_snapshot else None
     if latest:
-        touched_codes = keys_in(for_month(kept.read([latest]), latest), news, CODE_KEY)
-        merge_snapshot(touched_codes, warehouse, run_time, latest)
+        month = keys_in(for_month(kept.read([latest]), latest), news, CODE_KEY)
+        merge_both_tables(
+            touched, month, warehouse, run_time, quarters=quarters, kept_quarter=latest
+        )
+    else:
+        merge_history(touched, warehouse, run_time, quarters=quarters)
 
 
 def keep_consolidated_current(
