@@ -36,9 +36,12 @@ def has_period(label: Column) -> Column:
 
 def known_period(label: Column) -> Column:
     """The period of a label that has already passed `has_period`."""
-    short_names = ",".join(name[:3].lower() for name in MONTH_NAMES)
-    month = F.find_in_set(F.lower(F.substring(label, 1, 3)), F.lit(short_names))
-    return F.concat(F.substring(label, -4, 4), F.lit("-"), month).try_cast("date")
+    return F.make_date(F.substring(label, -4, 4).try_cast("int"), _month_number(label), F.lit(1))
+
+
+def known_quarter(label: Column) -> Column:
+    """The quarter label of such a month label, without the detour through a date."""
+    return F.concat(F.lit("Q"), F.ceil(_month_number(label) / 3), F.substring(label, -4, 4))
 
 
 def period_of(label: Column) -> Column:
@@ -106,3 +109,10 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 def elapsed_minutes(start: Column, end: Column) -> Column:
     """Whole minutes between two zone-free timestamps, cut toward zero."""
     return (end - start).cast("interval minute").cast("long")
+
+
+def _month_number(label: Column) -> Column:
+    short_names = ",".join(name[:3].lower() for name in MONTH_NAMES)
+    position = F.find_in_set(F.lower(F.substring(label, 1, 3)), F.lit(short_names))
+    # Spark may evaluate this before the filter that rejects a label, and month 0 would raise.
+    return F.greatest(position, F.lit(1))

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialmark.functions.dates import has_period, period_of, quarter_months, within
+from vialmark.functions.dates import has_period, known_period, quarter_months, within
 from vialmark.functions.text import cut
 
 CODE_WIDTH = 100
@@ -79,7 +79,7 @@ def for_periods(rows: DataFrame, first: date | None, last: date | None) -> DataF
         # Parquet can test a label's ending against its dictionaries and skip whole row groups.
         years = range(first.year, last.year + 1)
         rows = rows.where(reduce(or_, [label.endswith(str(year)) for year in years]))
-    return rows.where(within(period_of(label), first, last))
+    return rows.where(has_period(label) & within(known_period(label), first, last))
 
 
 def for_month(rows: DataFrame, day: date) -> DataFrame:

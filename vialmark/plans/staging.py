@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark import schemas
-from vialmark.functions.dates import known_period, period_of, quarter_label, read_effective_date
+from vialmark.functions.dates import (
+    known_period,
+    known_quarter,
+    period_of,
+    quarter_label,
+    read_effective_date,
+)
 from vialmark.functions.numbers import PRICE, non_zero, quotient, read_number
 from vialmark.functions.text import cut
 from vialmark.plans.feed import billing_code, is_dated, is_valid
@@ -65,14 +71,14 @@ def dated_rows(feed: DataFrame) -> DataFrame:
 
     ``raw_code`` keeps the code as it was sent.
     """
-    dated = feed.where(is_dated()).withColumns(
+    return feed.where(is_dated()).withColumns(
         {
             "raw_code": F.col("hcpcs_code"),
             "hcpcs_code": billing_code(),
             "period_date": known_period(F.col("month_year")),
+            "quarter_label": known_quarter(F.col("month_year")),
         }
     )
-    return add_quarter(dated)
 
 
 def as_sent(dated: DataFrame) -> DataFrame:
