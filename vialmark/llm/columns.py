@@ -45,9 +45,10 @@ def set_aside(rows: DataFrame, *needed: str) -> DataFrame:
 
 def restore(worked: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
     """Undo `set_aside`: the original's columns, then the results, which replace their namesakes."""
-    carried = [
-        F.col(f"_aside_{i}" if f"_aside_{i}" in worked.columns else name).alias(name)
+    carried = {
+        f"_aside_{i}" if f"_aside_{i}" in worked.columns else name: name
         for i, name in enumerate(original.columns)
         if name.lower() not in results
-    ]
-    return worked.select(*carried, *[value.alias(name) for name, value in results.items()])
+    }
+    values = [value.alias(f"_result_{name}") for name, value in results.items()]
+    return worked.select(*carried, *values).toDF(*carried.values(), *results)

@@ -10,14 +10,32 @@ from pyspark.sql import functions as F
 
 from vialmark.llm import chat
 from vialmark.llm.bpe import encode_documents, load_vocabulary
+from vialmark.llm.line_dedup import remove_repeated_lines
+from vialmark.llm.mixing import mix_documents, with_tokens_and_topic
+from vialmark.llm.near_dedup import Similarity, near_duplicate_groups
 from vialmark.llm.neighbors import nearest_neighbors
+from vialmark.llm.quality_model import fit_quality_model, score_quality
 from vialmark.llm.quality_rules import clean_documents
+from vialmark.llm.secret_scan import fit_secret_model, scan_secrets
+from vialmark.llm.suffix_dedup import remove_repeated_passages
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, once repeats of 400 bytes go."""
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -35,12 +53,50 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a fifth of the documents are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return score_quality(docs, fit_quality_model(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier one."""
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_lines(docs).select("doc_id", "n_removed_lines", "clean_text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sampling rate and draw in a mix that evens out sources, languages and topics."""
+    docs = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
+    mixed = mix_documents(docs)
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "copies")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, min_percent=85))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and line measures, and whether line-first cleaning keeps it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return clean_documents(docs).drop("text", "clean_text")
 
 
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Learn from reviewed findings and judge every candidate. The report holds only their digests."""
+    return scan_secrets(docs, fit_secret_model(findings)).select(
+        "doc_id", "start", "length", "score", "is_secret", F.sha2("candidate", 256).alias("sha256")
+    )
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, read the output back, and digest each conversation's turns and loss text.
 
