@@ -5,10 +5,15 @@ from datetime import date
 
 import pytest
 
+from tests.comparing import assert_same_table
+from tests.worked_example import FIRST_RUN
 from vialmark.analysis.changes import late_correction_impact
+from vialmark.jobs.refresh import refresh_all, refresh_month
 from vialmark.plans import consolidated, history, packages, series, snapshot, staging
+from vialmark.plans.census import FeedCensus
 from vialmark.plans.feed import for_codes, for_month
 from vialmark.reports.lookups import ReportFilter, slice_prices
+from vialmark.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
 
 
 @pytest.fixture
@@ -36,12 +41,52 @@ def plan_of(capsys, configure):
         (late_correction_impact, 1),
     ],
 )
-def test_the_feed_is_scanned_once_and_shuffled_at_most_once(sample, plan_of, build, shuffles):
+def test_the_final_plan_scans_the_feed_once_and_shuffles_it_at_most_once(sample, plan_of, build, shuffles):
     plan = plan_of(build(sample.feed()))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+    on_the_feed = re.sub(r"(?s)\+- BroadcastExchange.*", "", plan)
+    assert (plan.count("drug_price_feed"), on_the_feed.count("Exchange")) == (1, shuffles)
     assert "Python" not in plan
 
 
+JOBS = {
+    "refresh_all": lambda feed, tables: refresh_all(feed, tables, FIRST_RUN),
+    "refresh_month": lambda feed, tables: refresh_month(feed, tables, date(2024, 10, 1), FIRST_RUN),
+    "monthly_snapshot": lambda feed, _: snapshot.monthly_snapshot(feed).collect(),
+    "quarterly_history": lambda feed, _: history.quarterly_history(feed).collect(),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("has_hot_groups", [False, True])
+def test_a_whole_job_counts_the_feed_once(spark, sample, warehouse, configure, job, has_hot_groups):
+    configure({HOT_GROUP_ROWS: 3 if has_hot_groups else 50_000})
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    feed = sample.feed().coalesce(1)
+    JOBS[job](feed.mapInArrow(counted, feed.schema), warehouse)
+    n_tables = 1 if job == "quarterly_history" else 2
+    assert 0 < scans.value <= 1 + n_tables * (2 if has_hot_groups else 1)
+
+
+def test_months_that_cannot_matter_are_dropped_before_the_shuffle(sample, configure):
+    dated, expected = staging.dated_rows(sample.feed()), consolidated.two_newest_rows(sample.feed())
+    assert FeedCensus(sample.feed()).narrow_to_first_months(dated).count() < 0.4 * dated.count()
+    assert FeedCensus(sample.feed()).narrow_to_newest_months(dated, 2).count() < dated.count() / 20
+    for limit in (0, 400):
+        configure({BROADCAST_BYTES: limit})
+        assert_same_table(consolidated.two_newest_rows(sample.feed()), expected)
+
+
+def test_one_quarter_reduces_history_before_the_shuffle(sample, plan_of):
+    months = snapshot.summarize_months(for_month(sample.feed(), date(2024, 10, 1)))
+    before_shuffle = plan_of(snapshot.snapshot_rows(months, sample.history())).split("Exchange")[-1]
+    assert "partial_max_by" in before_shuffle and "stored_history" in before_shuffle
+
+
 def test_the_previous_asp_needs_no_join(sample, plan_of):
     assert "Join" not in plan_of(snapshot.monthly_snapshot(sample.feed(), sample.history()))
 

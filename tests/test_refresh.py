@@ -96,7 +96,7 @@ def test_a_run_that_stops_between_its_writes_is_repaired_by_the_next(feed, wareh
         refresh_all(unreadable(feed, "j_code_desc"), warehouse, FIRST_RUN)
     assert rows_of(values(warehouse, HISTORY)) == HISTORY_ROWS
     assert warehouse.table(SNAPSHOT).read().isEmpty()
-    assert statuses(warehouse) == ["STARTED", "FAILED"]
+    assert statuses(warehouse) == ["STARTED", "IN_PROGRESS", "FAILED"]
 
     refresh_all(feed, warehouse, SECOND_RUN)
     assert_worked_example(warehouse)

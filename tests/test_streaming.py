@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_table, text_of
 from tests.made_up_tables import listing
 from tests.worked_example import FIRST_RUN
+from vialmark import schemas
 from vialmark.folders import Folder
+from vialmark.jobs.maintenance import compact
 from vialmark.jobs.refresh import refresh_all
+from vialmark.jobs.report_tables import replace_consolidated
+from vialmark.jobs.run_log import RunLog
 from vialmark.monitoring.log_reports import daily_activity
 from vialmark.plans.consolidated import consolidated_drugs
 from vialmark.plans.feed import is_dated, rejected_rows
@@ -72,6 +76,32 @@ def test_a_correction_to_an_old_quarter_reaches_todays_snapshot(feed_of, warehou
     assert text_of(snapshot, "month_year", "asp_quarterly_change_pct") == [("July.2024", "25.0000")]
 
 
+def test_tables_built_in_batch_are_handed_over_whole(awkward, tmp_path):
+    base, later = awkward.feed().randomSplit([3.0, 1.0], seed=1)
+    later.write.parquet(landing := str(tmp_path / "landing"))
+    streamed, nightly = awkward.trial_warehouse(), awkward.trial_warehouse()
+    for warehouse, feed in [(streamed, base), (nightly, awkward.feed())]:
+        refresh_all(feed, warehouse, FIRST_RUN)
+        replace_consolidated(feed, warehouse, FIRST_RUN)
+    for start in (price_tables.keep_price_tables_current, price_tables.keep_consolidated_current):
+        stream = arriving_files(awkward.spark, landing, schemas.FEED)
+        with pytest.raises(ValueError, match="built in batch"):
+            start(stream, streamed)
+        start(stream, streamed, base_feed=base, clock=lambda: FIRST_RUN).awaitTermination()
+    for spec in (tables.HISTORY, tables.SNAPSHOT, tables.CONSOLIDATED):
+        assert_same_table(streamed.table(spec).read(), nightly.table(spec).read())
+
+
+def test_a_late_row_that_changes_nothing_rewrites_no_history(feed_of, warehouse):
+    history, late = warehouse.table(tables.HISTORY), listing("J1", "June.2020", asp_override="9")
+    price_tables.apply_delivery(feed_of([listing("J1", "May.2020")]), 0, warehouse, FIRST_RUN)
+    before = history.locations()
+    price_tables.apply_delivery(feed_of([late]), 1, warehouse, FIRST_RUN)
+    assert history.locations() == before
+    price_tables.apply_delivery(feed_of([late, listing("J1", "May.2021")]), 2, warehouse, FIRST_RUN)
+    assert set(before) < set(history.locations())
+
+
 def test_consolidated_table_ends_like_a_rebuild(awkward, warehouse, deliver):
     deliver(awkward.feed(), warehouse, price_tables.keep_consolidated_current, tables.CONSOLIDATED)
     streamed = warehouse.table(tables.CONSOLIDATED).read().drop("data_refresh_timestamp")
@@ -91,3 +121,14 @@ def test_log_monitor_counts_each_entry_once(awkward, warehouse, deliver):
     deliver(awkward.log(), warehouse, log_monitor.monitor_log, stop_at=log_monitor.LOG_ACTIVITY)
     activity = warehouse.table(log_monitor.LOG_ACTIVITY).read()
     assert_same_table(activity, daily_activity(awkward.log()))
+
+
+def test_log_monitor_follows_the_log_that_the_jobs_write(spark, warehouse):
+    log, run = warehouse.table(tables.LOG), RunLog(warehouse, FIRST_RUN)
+    run.add("STARTED", "begun")
+    for step in (run.save, lambda: run.close(status="COMPLETED"), lambda: compact(log)):
+        step()
+        stream = arriving_files(spark, log.all_writes(), schemas.LOG)
+        log_monitor.monitor_log(stream, warehouse).awaitTermination()
+        activity = warehouse.table(log_monitor.LOG_ACTIVITY).read()
+        assert_same_table(activity, daily_activity(log.read()))

@@ -27,10 +27,8 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return [match.getPath().getName() for match in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last entry that matches a glob pattern, if there is one."""
-        matches = self._files.globStatus(self._entry(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

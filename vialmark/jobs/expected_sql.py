@@ -77,11 +77,15 @@ REFRESH_AUDIT_TRAIL = f"""
             n || ' of ' || count(*) OVER () AS progress,
             '(Q' || quarter(start) || '-' || year(start) || ')' AS tag,
             count(DISTINCT (hcpcs_code, month_year)) FILTER (month(period_date) % 3 = 1) AS pricing,
-            count(DISTINCT hcpcs_code) AS historical
+            count(DISTINCT hcpcs_code) AS historical,
+            min(period_date) AS first_period, max(period_date) AS last_period
         FROM ({DATED_ROWS}) GROUP BY 1
     ),
     entries (entry_no, status, quarter_start, pricing_rows, historical_rows, words) AS (
-        SELECT 1, 'STARTED', NULL, NULL, NULL, 'Refresh of all quarters begun'
+        SELECT 1, 'STARTED', NULL, NULL, NULL,
+            concat('Refresh begun: ', count(*), ' quarters',
+                ', from ' || min(first_period) || ' to ' || max(last_period))
+        FROM quarters
         UNION ALL
         SELECT 2 * n, 'IN_PROGRESS', start, NULL, NULL,
             'Working on quarter ' || progress || ' ' || tag
@@ -95,12 +99,11 @@ REFRESH_AUDIT_TRAIL = f"""
             CAST(coalesce(sum(historical), 0) AS BIGINT), 'All ' || count(*) || ' quarters done'
         FROM quarters
     )
-    SELECT entry_no, entry_no + (SELECT coalesce(max(id), 0) FROM refresh_log) AS id,
-        'manual' AS refresh_type, status, quarter_start,
+    SELECT entry_no, id, 'manual' AS refresh_type, status, quarter_start,
         (SELECT count(*) FROM quarters) AS total_quarters, pricing_rows, historical_rows,
-        concat(words, ' - Pricing: ' || pricing_rows || ', Historical: ' || historical_rows)
-            AS message
-    FROM entries"""
+        concat(if(entry_no > 1, 'Run ' || id - entry_no + 1 || ': ', ''), words,
+            ' - Pricing: ' || pricing_rows || ', Historical: ' || historical_rows) AS message
+    FROM (SELECT *, entry_no + (SELECT coalesce(max(id), 0) FROM refresh_log) AS id FROM entries)"""
 
 VERIFY_REFRESH = f"""
     WITH snapshot AS ({NIGHTLY_REFRESH}), history AS ({REFRESH_HISTORY}),

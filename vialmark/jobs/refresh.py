@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from vialmark.functions.dates import quarter_months
 from vialmark.jobs.run_log import RunLog
 from vialmark.monitoring import entries
+from vialmark.operators.joins import keys_in
 from vialmark.operators.merge import stamped, upsert
 from vialmark.parallel import together
+from vialmark.plans.census import FeedCensus
 from vialmark.plans.feed import for_month, for_periods, for_quarter
 from vialmark.plans.history import quarterly_asp, quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
@@ -30,14 +32,15 @@ from vialmark.plans.snapshot import (
     snapshot_rows,
     summarize_months,
 )
-from vialmark.quality.feed_profile import feed_quarters
 from vialmark.quality.stored_tables import month_distribution, table_summary
-from vialmark.schemas import MONTH_KEY, QUARTER_KEY
-from vialmark.scratch import materialize
+from vialmark.schemas import CODE_KEY, MONTH_KEY, QUARTER_KEY
+from vialmark.scratch import materialize, scratch_scope
 from vialmark.sources.warehouse import CURRENT_MONTH, HISTORY, SNAPSHOT, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_BEGUN = "Refresh begun"
+
 
 @dataclass(frozen=True, order=True)
 class QuarterLoad:
@@ -65,6 +68,7 @@ class RebuildReport:
     months: list[dict]
 
 
+@scratch_scope()
 def refresh_all(
     feed: DataFrame,
     warehouse: Warehouse,
@@ -80,13 +84,16 @@ def refresh_all(
     failure is logged and raised.
     """
     log = RunLog(warehouse, run_time)
-    log.add(entries.STARTED, "Refresh of all quarters begun")
+    log.add(entries.STARTED, _BEGUN)
     log.save()
     with log.logging_failure_of("Refresh"):
         _ensure_tables(warehouse)
-        loads = quarter_loads(feed, ALL_MONTHS if all_months else FIRST_MONTH)
+        census = FeedCensus(feed)
+        loads = quarter_loads(census, ALL_MONTHS if all_months else FIRST_MONTH)
         stored = None if discard_snapshot else warehouse.table(SNAPSHOT).read()
-        latest = quarter_to_keep(loads, stored)
+        latest, _ = together(
+            warehouse.spark, lambda: quarter_to_keep(loads, stored), lambda: _announce(log, census)
+        )
         choose_months = for_quarter if all_months else for_month
         merge_both_tables(
             feed,
@@ -96,10 +103,12 @@ def refresh_all(
             quarters=[load.start for load in loads],
             kept_quarter=latest,
             discard_snapshot=discard_snapshot,
+            census=census,
         )
     return _report_success(log, loads)
 
 
+@scratch_scope()
 def rebuild_snapshot(feed: DataFrame, warehouse: Warehouse, run_time: datetime) -> RebuildReport:
     """Discard the snapshot unread and rebuild it with every month of the latest quarter."""
     refresh = refresh_all(feed, warehouse, run_time, all_months=True, discard_snapshot=True)
@@ -111,6 +120,7 @@ def rebuild_snapshot(feed: DataFrame, warehouse: Warehouse, run_time: datetime)
     return report
 
 
+@scratch_scope()
 def refresh_month(
     feed: DataFrame, warehouse: Warehouse, target: date, run_time: datetime
 ) -> QuarterLoad:
@@ -119,15 +129,19 @@ def refresh_month(
     with RunLog(warehouse, run_time).logging_failure_of(f"Refresh of {target.isoformat()}"):
         _ensure_tables(warehouse)
         rows = for_quarter(feed, target)
-        loads = quarter_loads(rows, snapshot_months=[target.month - start.month + 1])
+        census = FeedCensus(rows)
+        loads = quarter_loads(census, snapshot_months=[target.month - start.month + 1])
         latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read())
         month = for_month(feed, target) if latest == start else _no_rows(feed)
-        merge_both_tables(rows, month, warehouse, run_time, quarters=[start], kept_quarter=latest)
+        merge_both_tables(
+            rows, month, warehouse, run_time, quarters=[start], kept_quarter=latest, census=census
+        )
     merged = loads[0] if loads else QuarterLoad(start, 0, 0)
     logger.info("Refreshed %s: %s", target, merged)
     return merged
 
 
+@scratch_scope()
 def refresh_current_month(
     feed: DataFrame, warehouse: Warehouse, month: date, run_time: datetime
 ) -> None:
@@ -143,6 +157,7 @@ def refresh_current_month(
     )
 
 
+@scratch_scope()
 def merge_history(
     feed: DataFrame,
     warehouse: Warehouse,
@@ -150,12 +165,13 @@ def merge_history(
     *,
     quarters: Collection[date] | None = None,
     changed_only: bool = False,
+    census: FeedCensus | None = None,
 ) -> None:
     """Upsert the feed's quarters into history, which never loses a row.
 
     If the caller knows which ``quarters`` the feed has, only their files are rewritten.
     """
-    incoming = quarterly_history(feed)
+    incoming = quarterly_history(feed, census=census)
     warehouse.table(HISTORY).rewrite(
         lambda stored: upsert(stored, incoming, QUARTER_KEY, run_time, changed_only=changed_only),
         quarters=quarters,
@@ -171,17 +187,21 @@ def merge_both_tables(
     quarters: Collection[date],
     kept_quarter: date | None,
     discard_snapshot: bool = False,
+    census: FeedCensus | None = None,
+    few_codes: bool = False,
 ) -> None:
     """Upsert rows of some ``quarters`` into history, then months of one into the snapshot.
 
     Of the stored snapshot only that ``kept_quarter`` stays, or with ``discard_snapshot`` nothing.
+    A ``census`` must cover both feeds. With ``few_codes``, history is first narrowed to them.
     """
     _, months = together(
         warehouse.spark,
-        lambda: merge_history(quarters_feed, warehouse, run_time, quarters=quarters),
-        lambda: materialize(summarize_months(months_feed)),
+        lambda: merge_history(quarters_feed, warehouse, run_time, quarters=quarters, census=census),
+        lambda: materialize(summarize_months(months_feed, census)),
     )
-    incoming = snapshot_rows(months, warehouse.table(HISTORY).read())
+    earlier = warehouse.table(HISTORY).read_before(kept_quarter)
+    incoming = snapshot_rows(months, keys_in(earlier, months, CODE_KEY) if few_codes else earlier)
     snapshot = warehouse.table(SNAPSHOT)
     if discard_snapshot:
         snapshot.replace(stamped(incoming, run_time))
@@ -192,10 +212,13 @@ def merge_both_tables(
 
 
 def quarter_loads(
-    feed: DataFrame, snapshot_months: Sequence[int] = FIRST_MONTH
+    census: FeedCensus, snapshot_months: Sequence[int] = FIRST_MONTH
 ) -> list[QuarterLoad]:
-    """The feed's quarters, oldest first. The calendar bounds their number."""
-    return sorted(QuarterLoad(*load) for load in feed_quarters(feed, snapshot_months).collect())
+    """The feed's quarters, oldest first, if the snapshot loads these months of each, from 1."""
+    return [
+        QuarterLoad(each.start, sum(each.labels[n - 1] for n in snapshot_months), each.codes)
+        for each in census.quarters
+    ]
 
 
 def quarter_to_keep(loads: Sequence[QuarterLoad], stored: DataFrame | None) -> date | None:
@@ -215,12 +238,28 @@ def _ensure_tables(warehouse: Warehouse) -> None:
         warehouse.table(spec).ensure()
 
 
+def _announce(log: RunLog, census: FeedCensus) -> None:
+    """Save the range of the run and its first quarter's entry, before any row is written."""
+    quarters = census.quarters
+    periods = (quarters[0].first_period, quarters[-1].last_period) if quarters else (None, None)
+    log.amend(message=_BEGUN + entries.range_suffix(len(quarters), *periods))
+    if quarters:
+        _add_in_progress(log, 1, len(quarters), quarters[0].start)
+    log.save()
+
+
+def _add_in_progress(log: RunLog, number: int, total: int, start: date) -> None:
+    tag = entries.quarter_tag(start)
+    log.add(entries.IN_PROGRESS, f"Working on quarter {number} of {total} {tag}")
+
+
 def _report_success(log: RunLog, loads: Sequence[QuarterLoad]) -> RefreshReport:
-    """Log every quarter and the totals. The quarters ran together, so they are logged together."""
+    """Log every quarter and the totals. The quarters are written together, so they end together."""
     for number, load in enumerate(loads, 1):
         progress, tag = f"{number} of {len(loads)}", entries.quarter_tag(load.start)
         counts = entries.counts_suffix(load.pricing_rows, load.historical_rows)
-        log.add(entries.IN_PROGRESS, f"Working on quarter {progress} {tag}")
+        if number > 1:
+            _add_in_progress(log, number, len(loads), load.start)
         log.add(entries.COMPLETED_QUARTER, f"Quarter {progress} done {tag}{counts}", ended=True)
     report = RefreshReport(
         status=entries.COMPLETED,

@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark import schemas
 from vialmark.functions.dates import wall_clock
-from vialmark.monitoring.entries import FAILED, MANUAL
+from vialmark.monitoring.entries import FAILED, MANUAL, run_tag
 from vialmark.scratch import literal_rows
+from vialmark.sources.tables import Version
 from vialmark.sources.warehouse import LOG, Warehouse
 
 
 class RunLog:
-    """The entries of one run. Saving rewrites only these, never the entries of earlier runs."""
+    """The entries of one run. Saving rewrites only these, never the entries of other runs.
+
+    An entry gets its id when it is first saved, above every id in the version of the log that the
+    save replaces. If another run saves in between, the ids are chosen again.
+    """
 
     def __init__(self, warehouse: Warehouse, run_time: datetime, refresh_type: str = MANUAL):
         self._table = warehouse.table(LOG)
@@ -27,12 +31,15 @@ class RunLog:
         self._refresh_type = refresh_type
         self._clock_at_start = time.monotonic()
         self._entries: list[dict[str, object]] = []
+        self._saved_ids: list[int] = []
         self._saved_folders: list[str] = []
+        self._saved_version: int | None = None
+        self._greatest_id = 0
 
-    @cached_property
+    @property
     def first_id(self) -> int:
-        """The id of the run's first entry, above that of every earlier one."""
-        return (self._table.read().agg(F.max("id")).first()[0] or 0) + 1
+        """The id of the run's first entry, once that is saved. It also names the run."""
+        return self._saved_ids[0]
 
     def elapsed_seconds(self) -> float:
         return time.monotonic() - self._clock_at_start
@@ -45,18 +52,21 @@ class RunLog:
         """Add an entry that starts with the run and, if ``ended``, ends now."""
         self._entries.append(
             {
-                "id": self.first_id + len(self._entries),
                 "refresh_type": self._refresh_type,
                 "status": status,
-                "message": message,
+                "message": run_tag(self.first_id) + message if self._saved_ids else message,
                 "started_at": self._run_time,
                 "completed_at": self.now() if ended else None,
             }
         )
 
+    def amend(self, **changes: object) -> None:
+        """Change columns of the run's first entry."""
+        self._entries[0].update(changes)
+
     def close(self, **changes: object) -> None:
         """End the run's first entry now, change further columns of it, and save."""
-        self._entries[0].update(changes, completed_at=self.now())
+        self.amend(**changes, completed_at=self.now())
         self.save()
 
     @contextmanager
@@ -70,10 +80,30 @@ class RunLog:
             raise
 
     def save(self) -> None:
-        entries = literal_rows(self._table.spark, self._entries, schemas.LOG_WITH_ROW_COUNTS)
-        self._saved_folders = self._table.append(
-            entries.coalesce(1), supersedes=self._saved_folders
-        )
+        # A save is only overtaken by one that succeeds, so some run always gets ahead.
+        while True:
+            with suppress(FileExistsError):
+                return self._save_after(self._version_to_replace())
+
+    def _version_to_replace(self) -> Version:
+        version = self._table.version()
+        if not set(self._saved_folders) <= set(version.folders):
+            # The log was rewritten, so this run's entries now lie among the others.
+            self._table.rewrite(lambda log: log.where(~F.col("id").isin(self._saved_ids)))
+            self._saved_folders, version = [], self._table.version()
+        return version
+
+    def _save_after(self, version: Version) -> None:
+        greatest = self._greatest_id
+        if version.number != self._saved_version:
+            greatest = max(greatest, self._table.read().agg(F.max("id")).first()[0] or 0)
+        n_new = len(self._entries) - len(self._saved_ids)
+        ids = [*self._saved_ids, *range(greatest + 1, greatest + 1 + n_new)]
+        numbered = [{**entry, "id": entry_id} for entry, entry_id in zip(self._entries, ids)]
+        rows = literal_rows(self._table.spark, numbered, schemas.LOG_WITH_ROW_COUNTS).coalesce(1)
+        folders = self._table.append(rows, supersedes=self._saved_folders, after=version)
+        self._saved_ids, self._saved_folders = ids, folders
+        self._saved_version, self._greatest_id = version.number + 1, greatest + n_new
 
 
 def close_run(

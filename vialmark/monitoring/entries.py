@@ -13,15 +13,30 @@ ERROR = "ERROR"
 FAILED = "FAILED"
 FAULTS = (ERROR, FAILED)
 
-# Kinds of run: a refresh of snapshot and history, and a scheduled or manual report rebuild.
+# Kinds of run: a refresh of snapshot and history, a scheduled or manual report rebuild, the daily
+# cycle around both, and a return to a backup.
 MANUAL = "manual"
 SCHEDULED = "daily_auto"
 MANUAL_REBUILD = "manual_refresh"
+CYCLE = "daily_cycle"
+RESTORE = "restore"
 
 REBUILT = "Report tables rebuilt"
 
 QUARTER_TAG_PATTERN = r"\(Q([1-4])-([0-9]{4})\)"
 COUNTS_SUFFIX_PATTERN = r" - Pricing: ([0-9]{1,18}), Historical: ([0-9]{1,18})\z"
+RANGE_PATTERN = r": ([0-9]{1,5}) quarters(?:, from ([0-9-]{10}) to ([0-9-]{10}))?\z"
+
+
+def run_tag(first_id: int) -> str:
+    """How a message begins to say which run it belongs to, since runs can start together."""
+    return f"Run {first_id}: "
+
+
+def range_suffix(n_quarters: int, first_period: date | None, last_period: date | None) -> str:
+    """How a run's first message ends once the feed has been counted."""
+    periods = f", from {first_period} to {last_period}" if n_quarters else ""
+    return f": {n_quarters} quarters{periods}"
 
 
 def quarter_tag(day: date) -> str:

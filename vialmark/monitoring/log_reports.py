@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialmark import schemas
@@ -15,11 +15,15 @@ from vialmark.monitoring.entries import (
     COUNTS_SUFFIX_PATTERN,
     ERROR,
     FAULTS,
+    IN_PROGRESS,
     MANUAL,
     QUARTER_TAG_PATTERN,
+    RANGE_PATTERN,
     STARTED,
+    run_tag,
 )
 from vialmark.operators.ordering import top_rows
+from vialmark.operators.summaries import side_by_side
 
 
 def recent_entries(log: DataFrame, limit: int = 20) -> DataFrame:
@@ -125,11 +129,12 @@ def daily_activity(log: DataFrame) -> DataFrame:
 
 
 def audit_trail(log: DataFrame, first_id: int) -> DataFrame:
-    """The entries of the latest refresh, which begin at ``first_id``, with their figures."""
-    run = log.where(F.col("id") >= first_id)
+    """The entries of the refresh that began with ``first_id``, with their figures."""
+    run = _entries_of_run(log, first_id)
+    in_order = Window.partitionBy("started_at").orderBy("id")
     total_quarters = run.where(_status_is(COMPLETED_QUARTER)).count()
     return run.select(
-        (F.col("id") - first_id + 1).alias("entry_no"),
+        F.row_number().over(in_order).cast("long").alias("entry_no"),
         "id",
         "refresh_type",
         "status",
@@ -141,6 +146,42 @@ def audit_trail(log: DataFrame, first_id: int) -> DataFrame:
     )
 
 
+def run_progress(log: DataFrame, first_id: int | None = None) -> DataFrame:
+    """One row: how far the refresh that began with ``first_id`` has come; by default the last one.
+
+    ``duplicate_ids`` is a check of the whole log, and should be 0.
+    """
+    starts = log.where(_status_is(STARTED) & (F.col("refresh_type") == MANUAL))
+    chosen = starts if first_id is None else starts.where(F.col("id") == first_id)
+    if (found := chosen.agg(F.max("id")).first()[0]) is None:
+        raise LookupError("The log has no such refresh")
+    is_start, is_done = _status_is(STARTED), _status_is(COMPLETED_QUARTER)
+
+    def announced(group: int, kind: str) -> Column:
+        figure = F.regexp_extract("message", RANGE_PATTERN, group).try_cast(kind)
+        return F.max(F.when(is_start, figure))
+
+    unfinished = F.when(~is_done, _quarter_in_message(QUARTER_TAG_PATTERN))
+    about_a_quarter = F.when(is_done | _status_is(IN_PROGRESS), F.col("id"))
+    progress = _entries_of_run(log, found).agg(
+        F.max("started_at").alias("started_at"),
+        F.max_by("status", "id").alias("status"),
+        announced(2, "date").alias("first_period"),
+        announced(3, "date").alias("last_period"),
+        announced(1, "long").alias("total_quarters"),
+        F.count_if(is_done).alias("quarters_done"),
+        F.max_by(unfinished, about_a_quarter).alias("current_quarter"),
+    )
+    duplicates = log.agg((F.count("*") - F.count_distinct("id")).alias("duplicate_ids"))
+    return side_by_side(progress, duplicates)
+
+
+def _entries_of_run(log: DataFrame, first_id: int) -> DataFrame:
+    """Two per quarter and a few more. Other runs' entries may lie between them."""
+    is_own = (F.col("id") == first_id) | F.col("message").startswith(run_tag(first_id))
+    return log.where((F.col("id") >= first_id) & is_own)
+
+
 def _status_is(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 

@@ -33,11 +33,23 @@ def per_group(
     A caller that has already measured the ``largest`` group may be spared the count.
     """
     all_small = largest is not None and largest <= hot_group_rows(rows.sparkSession)
-    hot_keys = None if all_small else find_hot_keys(rows, keys)
+    return per_counted_group(rows, keys, build, None if all_small else find_hot_keys(rows, keys))
+
+
+def per_counted_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    build: Callable[[DataFrame, Groups], DataFrame],
+    hot_keys: DataFrame | None,
+) -> DataFrame:
+    """`per_group` for a caller that knows the hot keys, or that there are none.
+
+    Any further column of ``hot_keys`` holds the group's least value of the column of that name.
+    """
     if hot_keys is None:
         return build(rows, SmallGroups(keys))
     small = build(join_in_place(rows, hot_keys, keys, "left_anti"), SmallGroups(keys))
-    hot = build(join_in_place(rows, hot_keys, keys, "left_semi"), HotGroups(keys))
+    hot = build(join_in_place(rows, hot_keys, keys, "left_semi"), HotGroups(keys, hot_keys))
     return small.unionByName(hot)
 
 
@@ -128,6 +140,10 @@ class SmallGroups(Groups):
 class HotGroups(Groups):
     """Groups too large for one task. Their rows stay spread out, and only summaries travel."""
 
+    def __init__(self, keys: Sequence[str], known_least: DataFrame | None = None):
+        super().__init__(keys)
+        self._known_least = known_least
+
     def share(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
@@ -145,7 +161,9 @@ class HotGroups(Groups):
         return join_in_place(rows, materialize(self._summarize(rows, aggregates)), self.keys)
 
     def keep_least(self, rows: DataFrame, column: str) -> DataFrame:
-        least = materialize(self._summarize(rows, {column: F.min(column)}))
+        least = self._known_least
+        if least is None or column not in least.columns:
+            least = materialize(self._summarize(rows, {column: F.min(column)}))
         return join_in_place(rows, least, [*self.keys, column], "left_semi")
 
     def number(self, rows: DataFrame, order: Sequence[Column]) -> DataFrame:

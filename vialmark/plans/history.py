@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from vialmark.functions.dates import quarter_start
 from vialmark.functions.numbers import CENTS, mean, percent_change, price_text, read_number
 from vialmark.functions.text import name_with_code
-from vialmark.operators.groups import Groups, per_group
+from vialmark.operators.groups import Groups, per_counted_group
 from vialmark.operators.merge import ACTIONS, upsert_actions
 from vialmark.operators.summaries import total
+from vialmark.plans.census import FeedCensus
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, type_rows
 from vialmark.schemas import HISTORY_INPUTS, QUARTER_KEY
 
@@ -22,21 +23,24 @@ ALL_QUARTERS = "ALL"
 
 
 def quarterly_history(
-    feed: DataFrame, medians: Mapping[str, str] = UNIT_PRICE_MEDIANS
+    feed: DataFrame,
+    medians: Mapping[str, str] = UNIT_PRICE_MEDIANS,
+    census: FeedCensus | None = None,
 ) -> DataFrame:
     """Roll the feed up to one row per code and quarter.
 
     Only the code's earliest month in the quarter counts. The medians cover all its packages. The
     row is named after the greatest (manufacturer, drug label) pair, and its ASP is that pair's
-    mean. Prices are text with two places, or ``NA``.
+    mean. Prices are text with two places, or ``NA``. A job that has counted the feed passes on its
+    ``census``.
     """
-    dated = dated_rows(feed.select(HISTORY_INPUTS.names))
-    return per_group(dated, QUARTER_KEY, partial(roll_up_quarters, medians=medians))
+    inputs = feed.select(HISTORY_INPUTS.names)
+    return _per_quarter(inputs, partial(roll_up_quarters, medians=medians), census)
 
 
-def quarterly_asp(feed: DataFrame) -> DataFrame:
+def quarterly_asp(feed: DataFrame, census: FeedCensus | None = None) -> DataFrame:
     """History without its medians, which are most of its cost where a code is hot."""
-    return quarterly_history(feed, medians={})
+    return quarterly_history(feed, medians={}, census=census)
 
 
 def roll_up_quarters(
@@ -66,7 +70,7 @@ def roll_up_quarters(
 
 def first_month_rows(feed: DataFrame) -> DataFrame:
     """The staged rows that price each quarter: those of the code's earliest month in it."""
-    return per_group(dated_rows(feed), QUARTER_KEY, _first_month)
+    return _per_quarter(feed, _first_month)
 
 
 def quarterly_medians(feed: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def quarterly_medians(feed: DataFrame) -> DataFrame:
             awp_count=F.count("awp_per_unit"),
         )
 
-    return per_group(dated_rows(feed), QUARTER_KEY, medians)
+    return _per_quarter(feed, medians)
 
 
 def manufacturer_quarter_asp(feed: DataFrame) -> DataFrame:
@@ -137,6 +141,17 @@ def merge_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return per_quarter.unionByName(overall.withColumn("quarter_label", F.lit(ALL_QUARTERS)))
 
 
+def _per_quarter(
+    feed: DataFrame,
+    build: Callable[[DataFrame, Groups], DataFrame],
+    census: FeedCensus | None = None,
+) -> DataFrame:
+    """Run logic that needs only first months on the groups of code and quarter."""
+    census = census or FeedCensus(feed)
+    dated = census.narrow_to_first_months(dated_rows(feed))
+    return per_counted_group(dated, QUARTER_KEY, build, census.hot_quarters)
+
+
 def _first_month(dated: DataFrame, groups: Groups) -> DataFrame:
     # Typing comes second, so the other two thirds of the feed are never parsed.
     rows = type_rows(groups.keep_least(dated, "period_date"))

@@ -53,10 +53,26 @@ def package_price_ranks(feed: DataFrame) -> DataFrame:
 
 def median_packages(feed: DataFrame) -> DataFrame:
     """The one or two packages that set each median. A month without prices keeps one empty row."""
-    price_type = F.explode(F.lit(_UNIT_PRICE_TYPES)).alias("price_type")
-    months = dated_rows(feed).select(*MONTH_KEY).distinct().select(price_type, *MONTH_KEY)
-    middle = package_price_ranks(feed).where("sets_median").drop("sets_median")
-    return months.join(middle, months.columns, "left").fillna({"total_count": 0})
+
+    def rank(dated: DataFrame, groups: Groups) -> DataFrame:
+        by_type, order = groups.subdivided("price_type"), [F.asc_nulls_last("unit_price"), "ndc2"]
+        ranked = by_type.number(_stacked_prices(dated, _UNIT_PRICE_TYPES, "ndc2"), order)
+        return by_type.attach(ranked, total_count=F.count("unit_price"))
+
+    # Without any price, the middle is the first of the unpriced rows.
+    position, has_prices = F.col("position"), F.col("total_count") > 0
+    return (
+        per_group(dated_rows(feed), MONTH_KEY, rank)
+        .where(position.isin(*middle_positions(F.col("total_count"))))
+        .select(
+            "price_type",
+            *MONTH_KEY,
+            F.when(has_prices, position).alias("row_num"),
+            "total_count",
+            "unit_price",
+            F.when(has_prices, F.col("ndc2")).alias("ndc2"),
+        )
+    )
 
 
 def package_price_outliers(feed: DataFrame, factor: int = 10) -> DataFrame:
@@ -87,9 +103,12 @@ def package_price_outliers(feed: DataFrame, factor: int = 10) -> DataFrame:
 
 def _unit_prices(dated: DataFrame, price_types: Sequence[str], *kept: str) -> DataFrame:
     """One row per known ``unit_price`` of the given types."""
+    return _stacked_prices(dated, price_types, *kept).where(F.isnotnull("unit_price"))
+
+
+def _stacked_prices(dated: DataFrame, price_types: Sequence[str], *kept: str) -> DataFrame:
     prices = [F.col(f"{price_type}_per_unit").alias(price_type) for price_type in price_types]
-    stacked = type_rows(dated).unpivot([*MONTH_KEY, *kept], prices, "price_type", "unit_price")
-    return stacked.where(F.isnotnull("unit_price"))
+    return type_rows(dated).unpivot([*MONTH_KEY, *kept], prices, "price_type", "unit_price")
 
 
 def _in_the_middle() -> Column:

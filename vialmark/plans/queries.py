@@ -21,8 +21,7 @@ def quarterly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every code and month: ASP, its change since the last priced quarter, and its ratios."""
-    feed = DataFolder(spark, data_dir).feed()
-    return snapshot.monthly_snapshot(feed, history.quarterly_asp(feed))
+    return snapshot.monthly_snapshot(DataFolder(spark, data_dir).feed())
 
 
 def first_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:

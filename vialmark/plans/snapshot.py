@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from vialmark import schemas
 from vialmark.functions.numbers import PRICE, percent_change, ratio
 from vialmark.functions.text import name_with_code
-from vialmark.operators.groups import Groups, per_group
+from vialmark.operators.groups import Groups, per_counted_group, per_group
 from vialmark.operators.joins import as_of_join
+from vialmark.plans.census import FeedCensus
 from vialmark.plans.feed import for_month
-from vialmark.plans.history import read_history
+from vialmark.plans.history import quarterly_asp, read_history
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, dated_staged_rows, type_rows
 from vialmark.schemas import MONTH_KEY
 
@@ -40,39 +41,52 @@ SURVIVOR_ORDER = (
 _PACKAGE_COLUMNS = ("apc_payment_limit", "current_wac_package_price", "current_awp_package_price")
 
 
-def monthly_snapshot(feed: DataFrame, history: DataFrame) -> DataFrame:
+def monthly_snapshot(feed: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The snapshot rows of every month in ``feed``.
 
     The previous ASP is that of the code's latest earlier quarter that has one in ``history``,
-    however old. The ratios divide by the medians before these are rounded.
+    however old; by default that is the feed's own history. The ratios divide by the medians before
+    these are rounded.
     """
-    return snapshot_rows(summarize_months(feed), history)
+    census = FeedCensus(feed)
+    prices = _priced_quarters(quarterly_asp(feed, census) if history is None else history)
+    months = as_of_join(summarize_months(feed, census), prices, "hcpcs_code", "quarter_start")
+    return _add_measures(months).select(schemas.SNAPSHOT_VALUES.names)
 
 
-def summarize_months(feed: DataFrame, compared: Sequence[str] = SURVIVOR_ORDER) -> DataFrame:
+def summarize_months(
+    feed: DataFrame, census: FeedCensus | None = None, compared: Sequence[str] = SURVIVOR_ORDER
+) -> DataFrame:
     """The half of `monthly_snapshot` that needs no history: each key's survivor and medians."""
 
     def summarize(dated: DataFrame, groups: Groups) -> DataFrame:
+        needed = [*MONTH_KEY, "period_date", *compared, *UNIT_PRICE_MEDIANS.values()]
         return groups.aggregate(
-            type_rows(dated),
+            groups.share(type_rows(dated).select(needed)),
             UNIT_PRICE_MEDIANS,
             survivor=F.max(F.struct(*compared)),
             has_asp=F.count("asp") > 0,
             quarter_start=F.trunc(F.min("period_date"), "quarter"),
         )
 
-    return per_group(dated_rows(feed), MONTH_KEY, summarize)
+    if census is None:
+        return per_group(dated_rows(feed), MONTH_KEY, summarize)
+    return per_counted_group(dated_rows(feed), MONTH_KEY, summarize, census.hot_months)
 
 
-def snapshot_rows(months: DataFrame, history: DataFrame) -> DataFrame:
-    """The other half of `monthly_snapshot`, from the result of `summarize_months`."""
-    return _add_measures(months, history).select(schemas.SNAPSHOT_VALUES.names)
+def snapshot_rows(months: DataFrame, earlier_history: DataFrame) -> DataFrame:
+    """The snapshot rows of one quarter's `summarize_months`, given the history before it."""
+    return _add_measures(_with_last_asp(months, earlier_history)).select(
+        schemas.SNAPSHOT_VALUES.names
+    )
 
 
-def current_month_snapshot(feed: DataFrame, history: DataFrame, month: date) -> DataFrame:
+def current_month_snapshot(feed: DataFrame, earlier_history: DataFrame, month: date) -> DataFrame:
     """One month's snapshot rows, with package prices, the outpatient limit and WAC over AWP."""
-    months = summarize_months(for_month(feed, month), SURVIVOR_ORDER + _PACKAGE_COLUMNS)
-    return _add_measures(months, history).select(schemas.CURRENT_MONTH_VALUES.names)
+    months = summarize_months(for_month(feed, month), compared=SURVIVOR_ORDER + _PACKAGE_COLUMNS)
+    return _add_measures(_with_last_asp(months, earlier_history)).select(
+        schemas.CURRENT_MONTH_VALUES.names
+    )
 
 
 def contested_keys(feed: DataFrame) -> DataFrame:
@@ -90,8 +104,10 @@ def contested_keys(feed: DataFrame) -> DataFrame:
     )
 
 
-def _add_measures(months: DataFrame, history: DataFrame) -> DataFrame:
-    months = _add_previous_asp(months, history).select("*", "survivor.*")
+def _add_measures(months: DataFrame) -> DataFrame:
+    """A month in which no package has an ASP shows no previous one either."""
+    previous_asp = F.when(F.col("has_asp"), F.col("last_asp")).alias("asp_prev_quarter")
+    months = months.select("*", "survivor.*", previous_asp)
     asp, wac, awp = F.col("asp"), F.col("median_wac"), F.col("median_awp")
     return months.withColumns(
         {
@@ -107,12 +123,13 @@ def _add_measures(months: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _add_previous_asp(months: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``asp_prev_quarter``, except to months in which no package has an ASP."""
-    priced_quarters = (
-        read_history(history)
-        .where(F.isnotnull("asp"))
-        .select("hcpcs_code", "quarter_start", F.col("asp").alias("last_asp"))
-    )
-    matched = as_of_join(months, priced_quarters, "hcpcs_code", "quarter_start")
-    return matched.withColumn("asp_prev_quarter", F.when(F.col("has_asp"), F.col("last_asp")))
+def _with_last_asp(months: DataFrame, earlier_history: DataFrame) -> DataFrame:
+    """Each task reduces its part of history to one price per code before the shuffle."""
+    latest = F.max_by("last_asp", "quarter_start").alias("last_asp")
+    prices = _priced_quarters(earlier_history).groupBy("hcpcs_code").agg(latest)
+    return months.join(prices, "hcpcs_code", "left")
+
+
+def _priced_quarters(history: DataFrame) -> DataFrame:
+    priced = read_history(history).where(F.isnotnull("asp"))
+    return priced.select("hcpcs_code", "quarter_start", F.col("asp").alias("last_asp"))

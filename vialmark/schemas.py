@@ -237,6 +237,9 @@ LOG_ROW_COUNTS = _schema(rows_consolidated=LONG, rows_asp=LONG, rows_wac=LONG, r
 LOG_WITH_ROW_COUNTS = _schema(LOG, LOG_ROW_COUNTS)
 
 INTAKE_COUNTS = _schema(updateddate=DATE, outcome=TEXT, row_count=LONG)
+SEEN_ENTRIES = _schema(
+    id=LONG, refresh_type=TEXT, status=TEXT, started_at=TIME, completed_at=TIME, run_day=DATE
+)
 LOG_ACTIVITY = _schema(
     run_day=DATE, refresh_type=TEXT, entries=LONG, completed=LONG, faults=LONG, longest_seconds=LONG
 )

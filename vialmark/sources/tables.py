@@ -15,16 +15,18 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vialmark.folders import Folder
-from vialmark.functions.dates import quarter_start
+from vialmark.functions.dates import period_of, quarter_start
 from vialmark.operators.keys import require_sound_keys
 from vialmark.operators.spread import sort_in_ranges
 from vialmark.operators.summaries import union_all
@@ -45,7 +47,7 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     # The files also follow each other in that order, at the price of one more shuffle.
     in_ranges: bool = False
-    # One folder per quarter of `quarter_label`, which can be read and rewritten on its own.
+    # One folder per quarter, of `quarter_label` or else `month_year`, to be read or rewritten alone.
     by_quarter: bool = False
 
 
@@ -75,43 +77,67 @@ class Table:
         self._versions = Folder(spark, f"{path}/versions")
         self._initial = [Folder(spark, location).uri for location in initial]
 
+    def version(self) -> Version:
+        """The table's current state."""
+        if number := self._latest_number():
+            return Version(**json.loads(self._versions.read_text(_version_file(number))))
+        return Version(0, self.spec.schema.jsonValue(), adopted=self._initial)
+
     def exists(self) -> bool:
-        return bool(self._initial) or self._current().number > 0
+        return bool(self._initial) or self.version().number > 0
 
     def ensure(self) -> None:
         """Create the table if it is missing, with its declared schema and any initial rows."""
-        current = self._current()
+        current = self.version()
         if current.number == 0:
             self._publish(current, self.spec.schema, [], current.adopted)
 
     def read(self, quarters: Collection[date] | None = None) -> DataFrame:
         """The current rows, or only those of the quarters that start on the given days."""
-        return self._rows(self._current(), quarters)
+        return self._rows(self.version(), quarters)
+
+    def read_before(self, quarter: date) -> DataFrame:
+        """The rows of the quarters before the one that starts on the given day."""
+        return self.read_with_quarter_start().where(F.col(QUARTER_START) < F.lit(quarter))
 
     def read_with_quarter_start(self) -> DataFrame:
         """The rows of a table split by quarter, with the column whose filters skip folders."""
-        return self._scan(self._current())
+        return self._scan(self.version())
 
     def locations(self) -> list[str]:
         """Where the current rows lie, for readers that don't go through this class."""
-        current, data = self._current(), Folder(self.spark, self._data).uri
+        current, data = self.version(), Folder(self.spark, self._data).uri
         return [*current.adopted, *[f"{data}/{folder}" for folder in current.folders]]
 
-    def unused_locations(self) -> list[str]:
+    def all_writes(self) -> str:
+        """A pattern for every write, superseded or not, for a stream that follows the table."""
+        return f"{self._data}/write=*"
+
+    def unused_locations(self, backed_up: Sequence[Version] = ()) -> list[str]:
         """Superseded or failed writes, which may be deleted while no job is using the table."""
-        data = Folder(self.spark, self._data)
-        in_use = {folder.split("/")[0] for folder in self._current().folders}
+        data, needed = Folder(self.spark, self._data), [self.version(), *backed_up]
+        in_use = {folder.split("/")[0] for version in needed for folder in version.folders}
         return [f"{data.uri}/{name}" for name in data.names("write=*") if name not in in_use]
 
     def includes_delivery(self, delivery: int) -> bool:
         """Whether a stream has already written this delivery to the table."""
-        return delivery <= self._current().delivery
+        return delivery <= self.version().delivery
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows and the schema, without reading what was stored."""
-        current = self._current()
+        self.draft(rows)()
+
+    def draft(self, rows: DataFrame) -> Callable[[], None]:
+        """Write what `replace` would. Readers see it only once the returned function is called."""
+        current = self.version()
         folders = self._write(rows, self.spec.schema, check_keys=True)
-        self._publish(current, self.spec.schema, folders)
+        return partial(self._publish, current, self.spec.schema, folders)
+
+    def restore(self, earlier: Version) -> None:
+        """Make an earlier state the current one again. No rows are read or written."""
+        if (current := self.version()).number != earlier.number:
+            schema = StructType.fromJson(earlier.schema)
+            self._publish(current, schema, earlier.folders, earlier.adopted)
 
     def rewrite(
         self,
@@ -124,7 +150,7 @@ class Table:
 
         Naming the only ``quarters`` that the change touches leaves the other files in place.
         """
-        current = self._current()
+        current = self.version()
         kept = []
         if quarters is None or current.adopted:
             stored = self._rows(current)
@@ -138,24 +164,36 @@ class Table:
         self._publish(current, stored.schema, kept + written, delivery=delivery)
 
     def append(
-        self, rows: DataFrame, *, supersedes: Sequence[str] = (), delivery: int | None = None
+        self,
+        rows: DataFrame,
+        *,
+        supersedes: Sequence[str] = (),
+        delivery: int | None = None,
+        after: Version | None = None,
     ) -> list[str]:
         """Add rows without reading the stored ones, so the caller answers for their keys.
 
         Returns the new folders, which a later append can take back out through ``supersedes``.
+        Rows that are only right ``after`` a certain version fail if that is no longer the last.
         """
-        current = self._current()
+        current = after or self.version()
         schema = StructType.fromJson(current.schema)
         kept = [folder for folder in current.folders if folder not in supersedes]
         written = self._write(rows, schema)
         self._publish(current, schema, kept + written, current.adopted, delivery)
         return written
 
-    def _current(self) -> Version:
-        latest = self._versions.last_name("*.json")
-        if latest:
-            return Version(**json.loads(self._versions.read_text(latest)))
-        return Version(0, self.spec.schema.jsonValue(), adopted=self._initial)
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few lookups find the last of any number."""
+        missing = 1
+        while self._versions.has(_version_file(missing)):
+            missing *= 2
+        return bisect_left(
+            range(1, missing),
+            True,
+            lo=missing // 2,
+            key=lambda number: not self._versions.has(_version_file(number)),
+        )
 
     def _rows(self, version: Version, quarters: Collection[date] | None = None) -> DataFrame:
         rows = self._scan(version)
@@ -183,6 +221,9 @@ class Table:
     def _with_folder_column(self, rows: DataFrame) -> DataFrame:
         if not self.spec.by_quarter:
             return rows
+        if "quarter_label" not in rows.columns:
+            month = period_of(F.col("month_year"))
+            return rows.withColumn(QUARTER_START, F.trunc(month, "quarter"))
         return rows.withColumn(QUARTER_START, quarter_start(F.col("quarter_label")))
 
     def _write(self, rows: DataFrame, schema: StructType, check_keys: bool = False) -> list[str]:
@@ -217,7 +258,11 @@ class Table:
     ) -> None:
         delivery = previous.delivery if delivery is None else delivery
         version = Version(previous.number + 1, schema.jsonValue(), folders, adopted, delivery)
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _quarter_of(folder: str) -> str:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
 from vialmark.monitoring.log_reports import daily_activity
-from vialmark.settings import with_setting
+from vialmark.operators.keys import greatest_row_per_key
+from vialmark.operators.spread import join_in_place
+from vialmark.scratch import materialize
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import Warehouse
-from vialmark.streaming.deliveries import on_each_delivery
+from vialmark.streaming.deliveries import append_once, on_each_delivery, rewrite_once
 
 LOG_ACTIVITY = TableSpec("log_activity", schemas.LOG_ACTIVITY)
 
-# A stream commits one state file per shuffle partition and delivery, however little it holds.
-_STATE_PARTITIONS = "8"
+# Every state in which an entry was delivered, without its message.
+SEEN_ENTRIES = TableSpec("seen_log_entries", schemas.SEEN_ENTRIES, order_by=("run_day",))
 
 
 def monitor_log(
@@ -23,14 +26,22 @@ def monitor_log(
 ) -> StreamingQuery:
     """Keep a table of entries, completions, faults and the longest run per day and type.
 
-    The running totals live in Spark's state store, one small row per day and type.
+    An entry arrives again whenever its run saves or the log is compacted. It counts once, in the
+    state that ended last, so the days that a delivery touches are counted anew.
     """
-    activity = warehouse.table(LOG_ACTIVITY)
-    with with_setting(log.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return on_each_delivery(
-            daily_activity(log),
-            lambda totals, _delivery: activity.replace(totals),
-            warehouse.checkpoint_of("log_monitor"),
-            every,
-            output_mode="complete",
-        )
+    seen, activity = warehouse.table(SEEN_ENTRIES), warehouse.table(LOG_ACTIVITY)
+
+    def write(rows: DataFrame, delivery: int) -> None:
+        append_once(seen, rows, delivery)
+        days = materialize(rows.select("run_day").distinct())
+        states = join_in_place(seen.read(), days, ["run_day"], "left_semi")
+        recounted = daily_activity(greatest_row_per_key(states, ["id"], by=["completed_at"]))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return join_in_place(stored, days, ["run_day"], "left_anti").unionByName(recounted)
+
+        rewrite_once(activity, merge, delivery)
+
+    entries = log.withColumn("run_day", F.col("started_at").cast("date"))
+    checkpoint = warehouse.checkpoint_of("log_entries")
+    return on_each_delivery(entries.select(schemas.SEEN_ENTRIES.names), write, checkpoint, every)

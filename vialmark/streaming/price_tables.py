@@ -1,4 +1,8 @@
-"""Snapshot, history and the consolidated table, kept equal to a full refresh of all deliveries."""
+"""Snapshot, history and the consolidated table, kept equal to a full refresh of all deliveries.
+
+Tables that were built in batch are handed over by naming their ``base_feed`` at the first start.
+Its rows then count like delivered ones. Without it, a stream refuses to touch such tables.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
-from vialmark.jobs.refresh import merge_both_tables, merge_history, quarter_loads, quarter_to_keep
+from vialmark.jobs.refresh import QuarterLoad, merge_both_tables, merge_history, quarter_to_keep
 from vialmark.jobs.report_tables import replace_consolidated
 from vialmark.operators.joins import keys_in, lookup
 from vialmark.operators.summaries import stack
+from vialmark.plans.census import FeedCensus
 from vialmark.plans.consolidated import two_newest_rows
 from vialmark.plans.feed import for_month
 from vialmark.plans.staging import add_period, as_sent, dated_rows
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, QUARTER_KEY
-from vialmark.scratch import materialize
-from vialmark.sources.tables import TableSpec
-from vialmark.sources.warehouse import SNAPSHOT, Warehouse
+from vialmark.scratch import materialize, scratch_scope
+from vialmark.sources.tables import Table, TableSpec
+from vialmark.sources.warehouse import CONSOLIDATED, HISTORY, SNAPSHOT, Warehouse
 from vialmark.streaming.deliveries import append_once, on_each_delivery, rewrite_once
 
 # Medians can't be merged from earlier results, so the rows behind them are kept. A row that
@@ -35,11 +40,18 @@ def keep_price_tables_current(
     feed: DataFrame,
     warehouse: Warehouse,
     *,
+    base_feed: DataFrame | None = None,
     with_snapshot: bool = True,
     clock: Callable[[], datetime] = datetime.now,
     every: str | None = None,
 ) -> StreamingQuery:
     """Refresh history, and optionally the snapshot, after each delivery of a streaming feed."""
+    _take_over(
+        warehouse.table(HISTORY),
+        warehouse.table(FIRST_MONTHS),
+        base_feed,
+        lambda base: FeedCensus(base).narrow_to_first_months(dated_rows(base)),
+    )
 
     def write(rows: DataFrame, delivery: int) -> None:
         apply_delivery(rows, delivery, warehouse, clock(), with_snapshot=with_snapshot)
@@ -60,15 +72,16 @@ def apply_delivery(
 
     In history those are the pairs of code and quarter whose first month it adds to. In the
     snapshot they are all rows of those codes, because a correction to any old quarter can change
-    today's previous ASP.
+    today's previous ASP. A delivery that adds to no first month writes nothing.
     """
     # Spark reads all of a delivery's columns at every use, so its keys are taken out once.
     listings = materialize(dated_rows(rows).select(*MONTH_KEY).distinct())
-    loads = quarter_loads(listings)
-    quarters = [load.start for load in loads]
-
+    delivered = [load.start for load in _quarters_of(add_period(listings))]
     kept = warehouse.table(FIRST_MONTHS)
-    news = materialize(_first_month_listings(listings, kept.read(quarters)))
+    news = materialize(_first_month_listings(listings, kept.read(delivered)))
+    if not (loads := _quarters_of(news)):
+        return
+    quarters = [load.start for load in loads]
     append_once(kept, lookup(dated_rows(rows), news, PERIOD_KEY, "left_semi"), delivery)
 
     touched = materialize(lookup(kept.read(quarters), news, QUARTER_KEY, "left_semi"))
@@ -86,11 +99,15 @@ def keep_consolidated_current(
     feed: DataFrame,
     warehouse: Warehouse,
     *,
+    base_feed: DataFrame | None = None,
     clock: Callable[[], datetime] = datetime.now,
     every: str | None = None,
 ) -> StreamingQuery:
     """Refresh the consolidated table after each delivery, without rereading earlier ones."""
     newest = warehouse.table(NEWEST_ROWS)
+    _take_over(
+        warehouse.table(CONSOLIDATED), newest, base_feed, lambda base: as_sent(two_newest_rows(base))
+    )
 
     def write(rows: DataFrame, delivery: int) -> None:
         def merge(kept: DataFrame) -> DataFrame:
@@ -102,6 +119,26 @@ def keep_consolidated_current(
     return on_each_delivery(feed, write, warehouse.checkpoint_of("consolidated"), every)
 
 
+@scratch_scope()
+def _take_over(
+    built: Table, state: Table, base_feed: DataFrame | None, needed: Callable[[DataFrame], DataFrame]
+) -> None:
+    """At a stream's first start, fill its state with the ``needed`` rows of the base feed."""
+    if state.exists():
+        return
+    if base_feed is not None:
+        state.replace(needed(base_feed))
+    elif built.version().folders:
+        raise ValueError(f"{built.spec.name} was built in batch; name the feed it was built from")
+
+
+def _quarters_of(months: DataFrame) -> list[QuarterLoad]:
+    """The quarters of some codes' months, with how many of them open the quarter and of all."""
+    start = F.trunc("period_date", "quarter")
+    counts = months.groupBy(start).agg(F.count_if(start == F.col("period_date")), F.count("*"))
+    return [QuarterLoad(*quarter) for quarter in counts.collect()]
+
+
 def _first_month_listings(listings: DataFrame, kept: DataFrame) -> DataFrame:
     """The pairs of code and quarter whose earliest month so far has rows in this delivery."""
     months = add_period(stack("is_new", {True: listings, False: kept.select(*MONTH_KEY)}))
