@@ -16,6 +16,7 @@ from vialmark import schemas
 
 SCHEMAS = {
     "drug_price_feed": schemas.FEED,
+    "supplement_feed": schemas.FEED,
     "feed_file_lines": schemas.FILE_LINES,
     "stored_snapshot": schemas.SNAPSHOT,
     "stored_history": schemas.HISTORY,
@@ -98,6 +99,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "drug_classes": [_class_row(dice, code) for code in [*CODES[:6], "unused"]],
         "drug_class_lines": _file_lines([_class_line(dice) for _ in range(80)]),
         "refresh_log": [_log_entry(dice, entry_id) for entry_id in dice.sample(range(999), 300)],
+        "supplement_feed": [
+            {**_feed_row(dice), "updateddate": date(2025, 1, dice.randint(1, 30))}
+            for _ in range(150)
+        ],
     }
 
 

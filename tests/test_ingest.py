@@ -1,11 +1,13 @@
 """Loading CSV files. The broken lines are made up for the tests."""
 
+from datetime import date
+
 from tests.comparing import assert_same_table, rows_of
 from vialmark import schemas
 from vialmark.jobs import ingest
 from vialmark.jobs.ingest import ClassLoadReport, IngestReport
 from vialmark.sources.csv_files import read_file_lines
-from vialmark.sources.inputs import read_feed
+from vialmark.sources.inputs import read_feed, with_loaded_files
 from vialmark.sources.warehouse import DRUG_CLASSES, LOADED_FEED, REJECTED_LINES
 
 HEADER = ",".join(schemas.FEED.names)
@@ -26,7 +28,7 @@ def test_lines_are_numbered_across_the_blocks_of_large_files(spark, tmp_path, co
     for name in ("a.csv", "b.csv"):
         folder = write_file(tmp_path / "files", name, [f"line {n}" for n in range(1, 301)])
     assert rows_of(read_file_lines(spark, folder)) == [
-        (offset + n, name, n, f"line {n}")
+        (offset + n, f"file:{folder}/{name}", n, f"line {n}")
         for offset, name in [(0, "a.csv"), (300, "b.csv")]
         for n in range(1, 301)
     ]
@@ -39,8 +41,8 @@ def test_each_file_is_loaded_once_and_every_line_is_accounted_for(spark, tmp_pat
     assert ingest.ingest_feed_files(read_file_lines(spark, folder), warehouse) == IngestReport(2, 4)
 
     write_file(tmp_path / "files", "february.csv", [HEADER, price_line("J2")])
-    assert ingest.ingest_feed_files(read_file_lines(spark, folder), warehouse) == IngestReport(1, 0)
-    assert ingest.ingest_feed_files(read_file_lines(spark, folder), warehouse) == IngestReport(0, 0)
+    for expected in (IngestReport(1, 0, files_already_loaded=1), IngestReport(0, 0, 2)):
+        assert ingest.ingest_feed_files(read_file_lines(spark, folder), warehouse) == expected
 
     loaded = warehouse.table(LOADED_FEED).read().select("hcpcs_code", "short_description")
     assert rows_of(loaded) == [(code, '5" vial, red') for code in ("J1", "J1", "J2")]
@@ -52,6 +54,25 @@ def test_each_file_is_loaded_once_and_every_line_is_accounted_for(spark, tmp_pat
     ]
 
 
+def test_files_of_one_name_in_two_folders_both_load_by_quarter(spark, tmp_path, warehouse, feed_of):
+    for month in ("January", "April", "April"):
+        line = price_line("J1").replace("January", month)
+        folder = write_file(tmp_path / month, "prices.csv", [HEADER, line])
+        ingest.ingest_feed_files(read_file_lines(spark, folder), warehouse)
+    assert with_loaded_files(feed_of([]), warehouse).count() == 2
+
+    spring = with_loaded_files(feed_of([]), warehouse, [date(2025, 4, 1)])
+    assert rows_of(spring.select("month_year")) == [("April.2025",)]
+    assert "PartitionFilters: [isnotnull(quarter_start" in spring._jdf.queryExecution().toString()
+
+
+def test_malformed_lines_of_a_csv_feed_are_reported(spark, tmp_path, caplog):
+    broken = price_line("J2").replace("vial", "vi\nal")
+    folder = write_file(tmp_path / "files", "feed.csv", [HEADER, price_line("J1"), broken])
+    assert rows_of(read_feed(spark, folder, "csv").select("hcpcs_code")) == [("J1",)]
+    assert "2 malformed" in caplog.text and "feed.csv', 3, 'bad_quoting'" in caplog.text
+
+
 def test_the_feed_can_be_read_from_csv_or_the_catalog(spark, tmp_path, sample):
     folder = write_file(tmp_path / "files", "feed.csv", [HEADER, price_line("J1")])
     (row,) = read_feed(spark, folder, "csv").collect()

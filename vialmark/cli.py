@@ -1,7 +1,7 @@
 """The command line, for schedulers and manual runs.
 
 Every command prints its report as one line of JSON. The exit status is 0 if the job succeeded and
-1 if it failed or, for ``verify``, if a check did.
+1 if it failed or, for ``verify`` and ``audit-reports``, if a check did.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark import schemas
-from vialmark.jobs import ingest, maintenance, publish, refresh, report_tables, run_log
-from vialmark.monitoring import entries
+from vialmark.functions.dates import quarter_months
+from vialmark.jobs import cycle, ingest, maintenance, publish, refresh, report_tables, run_log
+from vialmark.monitoring import entries, log_reports
 from vialmark.plans.retention import retention_preview
-from vialmark.quality.reconciliation import refresh_checks
+from vialmark.quality.reconciliation import ChecksFailed, missing_codes, refresh_checks
+from vialmark.reports import serving
 from vialmark.settings import build_session
 from vialmark.sources.csv_files import read_file_lines
 from vialmark.sources.database import JDBC_SETTINGS, Database
@@ -40,16 +42,16 @@ from vialmark.sources.warehouse import (
 )
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
-from vialmark.streaming.price_tables import FIRST_MONTHS
 
 logger = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "quality", "monitoring", "analysis", "models")
 
 _ADOPTABLE = {spec.name for spec in (SNAPSHOT, HISTORY, CONSOLIDATED, DRUG_CLASSES, LOG)}
+_STREAM_STATES = (price_tables.FIRST_MONTHS, log_monitor.SEEN_ENTRIES)
 _APPENDED = {
     spec.name: spec
-    for spec in (LOG, LOADED_FEED, REJECTED_LINES, STAGED_FEED, REJECTED_FEED, FIRST_MONTHS)
+    for spec in (LOG, LOADED_FEED, REJECTED_LINES, STAGED_FEED, REJECTED_FEED, *_STREAM_STATES)
 }
 
 _STREAMS = {
@@ -84,10 +86,15 @@ _OPTIONS = {
     "--feed-table": {"required": True},
     "--history-table": {"required": True},
     "--split-by": {"default": "updateddate", "help": "date or number column to read in ranges of"},
-    "--landing": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--landing": {"help": "folder in which Parquet files arrive; for the log, by default its own"},
+    "--base-feed": {"dest": "feed", "help": "the feed that the tables were built from in batch"},
+    "--backup": {"type": int, "help": "number of the backup; default: the last"},
+    "--run": {"type": int, "help": "id of the refresh's first log entry; default: the last run"},
+    "--code": {"help": "the drug to look up"},
     "--every": {"help": "keep running at an interval such as '5 minutes'; default: catch up once"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the whole result; default: show its first rows"},
+    "report": {"choices": serving.REPORTS},
     "table": {"choices": tuple(_APPENDED)},
     "stream": {"choices": tuple(_STREAMS)},
     "name": {"help": "name of the query; the command 'queries' lists them"},
@@ -98,10 +105,6 @@ _FEED_JOB = ("--feed", "--feed-format", *_WAREHOUSE, "--run-time")
 _COMMANDS: dict[str, tuple[Callable[[Run], object], Sequence[str]]] = {}
 
 
-class ChecksFailed(Exception):
-    """A refresh left tables that don't pass their checks."""
-
-
 class Run:
     """One command's options, and the inputs that they name."""
 
@@ -121,7 +124,8 @@ class Run:
     def feed(self) -> DataFrame:
         """The named feed, together with the price files that ``ingest`` has loaded."""
         feed = read_feed(self.spark, self.options.feed, self.options.feed_format)
-        return with_loaded_files(feed, self.warehouse)
+        month = getattr(self.options, "month", None)
+        return with_loaded_files(feed, self.warehouse, month and quarter_months(month)[:1])
 
     def logged_feed(self, refresh_type: str = entries.MANUAL) -> DataFrame:
         """The feed for a job that keeps the log, where a missing feed must show as well."""
@@ -129,6 +133,13 @@ class Run:
         with log.logging_failure_of("Opening the feed"):
             return self.feed
 
+    def show(self, result: DataFrame) -> None:
+        """Write the whole result if there is an output folder, or else print its first rows."""
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show()
+
     @property
     def database(self) -> Database:
         database = Database.from_settings(self.spark)
@@ -182,6 +193,25 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
+@_command("cycle", *_FEED_JOB)
+def _cycle(run: Run) -> cycle.CycleReport:
+    """Back up, refresh, rebuild and check all price and report tables; on failure, go back."""
+    return cycle.daily_cycle(run.logged_feed(entries.CYCLE), run.warehouse, run.time)
+
+
+@_command("restore", *_WAREHOUSE, "--run-time", "--backup")
+def _restore(run: Run) -> dict[str, int]:
+    """Put the price and report tables back as they were before a cycle."""
+    return {"backup": cycle.restore(run.warehouse, run.time, run.options.backup)}
+
+
+@_command("progress", *_WAREHOUSE, "--run")
+def _progress(run: Run) -> dict:
+    """Report from the log how far a refresh has come."""
+    log = run.warehouse.table(LOG).read()
+    return log_reports.run_progress(log, run.options.run).first().asDict()
+
+
 @_command("refresh", *_FEED_JOB, "--all-months")
 def _refresh(run: Run) -> refresh.RefreshReport:
     """Refresh snapshot and history from the whole feed."""
@@ -209,13 +239,15 @@ def _refresh_current_month(run: Run) -> None:
 
 @_command("verify", *_FEED_JOB)
 def _verify(run: Run) -> dict[str, int]:
-    """Check snapshot and history against each other and the feed."""
-    snapshot, history = (run.warehouse.table(spec).read() for spec in (SNAPSHOT, HISTORY))
-    checks = refresh_checks(run.feed, snapshot, history).collect()
-    failed = {check.check_name: check.observed for check in checks if not check.passed}
-    if failed:
+    """Check snapshot, history and any consolidated table against each other and the feed."""
+    feed, warehouse = run.feed, run.warehouse
+    checks = refresh_checks(feed, *warehouse.read([SNAPSHOT, HISTORY]).values()).collect()
+    if warehouse.has([CONSOLIDATED]):
+        missing = missing_codes(feed, warehouse.read([CONSOLIDATED])).first().asDict()
+        checks += [(name, count, count == 0) for name, count in missing.items()]
+    if failed := {name: observed for name, observed, passed in checks if not passed}:
         raise ChecksFailed(failed)
-    return {check.check_name: check.observed for check in checks}
+    return {name: observed for name, observed, _ in checks}
 
 
 @_command("rebuild-reports", *_FEED_JOB, "--manual")
@@ -225,6 +257,21 @@ def _rebuild_reports(run: Run) -> dict[str, int]:
     return report_tables.rebuild_report_tables(run.logged_feed(kind), run.warehouse, run.time, kind)
 
 
+@_command("audit-reports", *_FEED_JOB)
+def _audit_reports(run: Run) -> report_tables.AuditReport:
+    """Compare the report tables with the feed, and list the codes that differ in audit_findings."""
+    report = report_tables.audit(run.feed, run.warehouse)
+    if report.findings:
+        raise ChecksFailed(report)
+    return report
+
+
+@_command("report", "report", *_WAREHOUSE, "--run-time", "--code", "--output")
+def _report(run: Run) -> None:
+    """Answer a chart or a drug lookup from the stored report tables."""
+    run.show(serving.serve(run.warehouse, run.options.report, run.time.date(), run.options.code))
+
+
 @_command("refresh-changed-codes", *_FEED_JOB, "--since")
 def _refresh_changed_codes(run: Run) -> None:
     """Replace only the consolidated rows of codes that changed since a day."""
@@ -239,7 +286,7 @@ def _extract_dashboard(run: Run) -> None:
 
 @_command("publish", *_WAREHOUSE, "--catalog-schema")
 def _publish(run: Run) -> None:
-    """Publish the report tables to the configured database, or as catalog views."""
+    """Publish the tables and the log to the configured database, or as catalog views."""
     if run.options.catalog_schema:
         publish.publish_to_catalog(run.warehouse, run.options.catalog_schema)
     else:
@@ -300,12 +347,18 @@ def _close_run(run: Run) -> None:
     run_log.close_run(run.warehouse, options.run_id, options.status, options.message, run.time)
 
 
-@_command("watch", "stream", *_WAREHOUSE, "--landing", "--every")
+@_command("watch", "stream", *_WAREHOUSE, "--landing", "--every", "--base-feed", "--feed-format")
 def _watch(run: Run) -> None:
     """Keep tables current from the files that arrive in a folder."""
     start, schema = _STREAMS[run.options.stream]
-    rows = arriving_files(run.spark, run.options.landing, schema)
-    start(rows, run.warehouse, every=run.options.every).awaitTermination()
+    landing = run.options.landing
+    if landing is None:
+        if run.options.stream != "log":
+            raise ValueError("Name the folder in which files arrive with --landing")
+        landing = run.warehouse.table(LOG).all_writes()
+    base = {"base_feed": run.feed} if run.options.feed else {}
+    rows = arriving_files(run.spark, landing, schema)
+    start(rows, run.warehouse, every=run.options.every, **base).awaitTermination()
 
 
 @_command("query", "name", "--data", "--output")
@@ -314,11 +367,7 @@ def _query(run: Run) -> None:
     query = named_queries().get(run.options.name)
     if query is None:
         raise LookupError(f"No query is named {run.options.name}; the command 'queries' lists them")
-    result = query(run.spark, run.options.data)
-    if run.options.output:
-        result.write.parquet(run.options.output)
-    else:
-        result.show()
+    run.show(query(run.spark, run.options.data))
 
 
 @_command("queries")

@@ -19,8 +19,11 @@ from vialmark.plans.expected_sql import (
     snapshot_of,
 )
 from vialmark.reports.expected_sql import (
+    COMPLETE_PRICE_RECORDS,
+    DRUG_HISTORY,
     PRICE_TRENDS_LAST_YEAR,
     PRICING_TABLE,
+    QUARTERLY_TREND,
     RATIOS_BY_BRAND,
     TOP_ASP_CHANGES,
 )
@@ -296,6 +299,43 @@ DASHBOARD_EXTRACTS = f"""
         trends AS ({PRICE_TRENDS_LAST_YEAR})
     {_CHART_POINTS}"""
 
+_MONTHLY_METRICS = ("asp", "wac", "awp", "asp_wac_ratio", "asp_awp_ratio")
+_LOOKUP_POINTS = " UNION ALL ".join(
+    f"SELECT '{report}', {label}, '{metric}', CAST({metric} AS DECIMAL(24,8)) FROM {report}"
+    for report, label, metrics in (
+        ("drug_history", "hcpcs_code, period_date", _MONTHLY_METRICS),
+        ("complete_price_records", "hcpcs_code, period_date", _MONTHLY_METRICS),
+        ("quarterly_trend", "quarter_label, NULL", ("avg_asp", "avg_wac")),
+    )
+    for metric in metrics
+)
+
+SERVE_STORED_REPORTS = f"""
+    WITH drug_history AS ({DRUG_HISTORY}), complete_price_records AS ({COMPLETE_PRICE_RECORDS}),
+        quarterly_trend AS ({QUARTERLY_TREND})
+    SELECT chart AS report, label, period_date, metric,
+        CAST(metric_value AS DECIMAL(24,8)) AS metric_value
+    FROM ({DASHBOARD_EXTRACTS})
+    UNION ALL {_LOOKUP_POINTS}"""
+
+_SECOND_NIGHT = "TIMESTAMP '2025-01-02 02:00:00'"
+
+PUBLISH_PRICING_TABLES = f"""
+    WITH one_run AS (SELECT status FROM ({REFRESH_AUDIT_TRAIL}))
+    SELECT 'snapshot' AS table_name, month_year AS label, count(*) AS row_count,
+        count(DISTINCT hcpcs_code) AS unique_codes, max(updated_date) AS last_updated
+    FROM ({_nightly_snapshot(FEED, _SECOND_NIGHT)}) GROUP BY 2
+    UNION ALL
+    SELECT 'history', quarter_label, count(*), count(DISTINCT hcpcs_code), max(updated_date)
+    FROM ({_merged("stored_history", QUARTERLY_HISTORY, _QUARTER_KEY, _SECOND_NIGHT)}) GROUP BY 2
+    UNION ALL
+    SELECT 'unified', quarter_label, count(*), count(DISTINCT hcpcs_code), NULL
+    FROM ({UNIFIED_ROWS}) GROUP BY 2
+    UNION ALL
+    SELECT 'log', status, count(*), NULL, NULL
+    FROM (SELECT status FROM refresh_log UNION ALL FROM one_run UNION ALL FROM one_run)
+    GROUP BY 2"""
+
 RETAIN_LATEST_QUARTER = _retained("FROM stored_snapshot")
 
 CLUSTERED_HISTORY_WRITE = f"""

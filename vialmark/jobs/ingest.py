@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from vialmark.jobs.refresh import RefreshReport, refresh_all
 from vialmark.operators.joins import keys_not_in
-from vialmark.operators.summaries import total
+from vialmark.operators.summaries import total, union_all
 from vialmark.parallel import together
 from vialmark.plans.feed import rejected_rows
-from vialmark.scratch import materialize
+from vialmark.scratch import materialize, scratch_scope
 from vialmark.sources import csv_files
 from vialmark.sources.inputs import with_loaded_files
 from vialmark.sources.tables import Table
@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 class IngestReport:
     loaded_rows: int
     quarantined_lines: int
+    files_already_loaded: int = 0
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,14 @@ class ClassLoadReport:
     rejected_lines: int
 
 
+@scratch_scope()
 def ingest_feed_files(lines: DataFrame, warehouse: Warehouse) -> IngestReport:
     """Add the rows of new price files to the loaded feed, and quarantine their malformed lines.
 
     Each of the two tables takes a file whole and only once, so a load can be repeated or resumed.
     """
     loaded, quarantine = warehouse.table(LOADED_FEED), warehouse.table(REJECTED_LINES)
+    already_loaded = _count_known_files(lines, [loaded, quarantine])
     records = csv_files.feed_records(_new_to(loaded, lines))
     malformed = csv_files.malformed_feed_lines(_new_to(quarantine, lines))
     loaded_rows, quarantined_lines = together(
@@ -57,7 +60,7 @@ def ingest_feed_files(lines: DataFrame, warehouse: Warehouse) -> IngestReport:
         partial(_append_counted, loaded, records),
         partial(_append_counted, quarantine, _gathered(malformed)),
     )
-    report = IngestReport(loaded_rows, quarantined_lines)
+    report = IngestReport(loaded_rows, quarantined_lines, already_loaded)
     logger.info("Price files loaded: %s", report)
     return report
 
@@ -89,6 +92,7 @@ def load_drug_classes_from_rows(
     return _replace_classes(records, records.count(), warehouse)
 
 
+@scratch_scope()
 def _replace_classes(records: DataFrame, offered: int, warehouse: Warehouse) -> ClassLoadReport:
     classes = materialize(csv_files.first_class_per_code(records))
     warehouse.table(DRUG_CLASSES).replace(classes)
@@ -98,6 +102,13 @@ def _replace_classes(records: DataFrame, offered: int, warehouse: Warehouse) ->
     return report
 
 
+def _count_known_files(lines: DataFrame, tables: Sequence[Table]) -> int:
+    if not any(table.locations() for table in tables):
+        return 0
+    known = union_all(table.read().select("file_name") for table in tables).distinct()
+    return lines.select("file_name").distinct().join(known, "file_name").count()
+
+
 def _new_to(table: Table, lines: DataFrame) -> DataFrame:
     return keys_not_in(lines, table.read(), ["file_name"]) if table.locations() else lines
 

@@ -6,14 +6,14 @@ folder, and returns what it wrote, as read back. The data folder is never change
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialmark.defaults import PREVIOUS_DAY, REPORT_DATE, RUN_TIME
+from vialmark.defaults import CATCH_ALL_CODE, PREVIOUS_DAY, REPORT_DATE, RUN_TIME
 from vialmark.jobs import ingest, maintenance, publish, refresh, report_tables, run_log
 from vialmark.monitoring import entries, log_reports
 from vialmark.operators.merge import upsert
@@ -24,6 +24,8 @@ from vialmark.plans.both_tables import price_rows
 from vialmark.plans.feed import known_before
 from vialmark.quality.reconciliation import refresh_checks
 from vialmark.quality.stored_tables import table_sizes
+from vialmark.reports import serving
+from vialmark.reports.tables import StoredTables
 from vialmark.schemas import QUARTER_KEY
 from vialmark.scratch import materialize
 from vialmark.sources import warehouse as tables
@@ -181,8 +183,7 @@ def rebuild_report_tables(
     """Rows, codes and latest month of each report table after the daily rebuild."""
     feed, warehouse = _trial(spark, data_dir)
     report_tables.rebuild_report_tables(feed, warehouse, run_time)
-    specs = report_tables.REPORT_TABLES
-    return table_sizes({spec.name: warehouse.table(spec).read() for spec in specs})
+    return table_sizes(warehouse.read(tables.REPORT_TABLES))
 
 
 def consolidated_drugs(
@@ -198,7 +199,7 @@ def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three series tables of listed ASP, WAC and AWP."""
     feed, warehouse = _trial(spark, data_dir)
     report_tables.replace_series(feed, warehouse)
-    return report_tables.read_series(warehouse)
+    return StoredTables(warehouse).series()
 
 
 def unified_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +242,33 @@ def publish_report_tables(
     return publish.published_drugs(spark)
 
 
+def publish_pricing_tables(
+    spark: SparkSession,
+    data_dir: str,
+    run_times: Sequence[datetime] = (RUN_TIME, RUN_TIME + timedelta(days=1)),
+) -> DataFrame:
+    """What a SQL client sees of snapshot, history, unified table and log after two nights."""
+    feed, warehouse = _trial(spark, data_dir)
+    for run_time in run_times:
+        together(
+            spark,
+            partial(refresh.refresh_all, feed, warehouse, run_time),
+            partial(report_tables.replace_unified, feed, warehouse),
+        )
+        publish.publish_views(warehouse)
+    return publish.published_periods(spark)
+
+
+def serve_stored_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, code: str = CATCH_ALL_CODE
+) -> DataFrame:
+    """The six charts and three lookups, answered from the written report tables alone."""
+    feed, warehouse = _trial(spark, data_dir)
+    report_tables.rebuild_report_tables(feed, warehouse, run_time)
+    serve = partial(serving.serve, warehouse, report_date=run_time.date(), code=code)
+    return stack("report", {name: serve(name) for name in serving.REPORTS})
+
+
 def dashboard_extracts(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -3,30 +3,42 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vialmark import schemas
-from vialmark.jobs.run_log import RunLog
+from vialmark.jobs.run_log import logged_run
 from vialmark.monitoring import entries
 from vialmark.operators.merge import stamped, upsert
-from vialmark.operators.summaries import stack
 from vialmark.parallel import together
 from vialmark.plans.consolidated import changed_drugs, consolidated_drugs
 from vialmark.plans.feed import for_periods
 from vialmark.plans.series import listed_prices, price_points, series_of, unified_history
+from vialmark.plans.staging import dated_rows
+from vialmark.quality.audit import report_table_findings
 from vialmark.quality.reconciliation import unified_checks, unified_defects
+from vialmark.quality.stored_tables import table_sizes
 from vialmark.reports import dashboard
 from vialmark.schemas import CODE_KEY
-from vialmark.scratch import materialize
+from vialmark.scratch import materialize, scratch_scope
 from vialmark.sources.tables import TableSpec
-from vialmark.sources.warehouse import CONSOLIDATED, SERIES, UNIFIED, UNIFIED_DEFECTS, Warehouse
+from vialmark.sources.warehouse import (
+    CONSOLIDATED,
+    REPORT_TABLES,
+    SERIES,
+    UNIFIED,
+    UNIFIED_DEFECTS,
+    Warehouse,
+)
 
 logger = logging.getLogger(__name__)
 
-REPORT_TABLES = (CONSOLIDATED, *SERIES.values(), UNIFIED)
+AUDIT_FINDINGS = TableSpec("audit_findings", schemas.AUDIT_FINDINGS)
 
 CHART_EXTRACTS = {
     chart: TableSpec(f"chart_{chart}", schemas.CHART_POINTS) for chart in dashboard.CHARTS
@@ -35,40 +47,54 @@ CHART_EXTRACTS = {
 _REFRESH_STAMP = "data_refresh_timestamp"
 
 
+@dataclass(frozen=True)
+class AuditReport:
+    """``tables`` has each table's rows, codes and latest period. The findings are a table."""
+
+    findings: int
+    tables: list[dict]
+    feed_codes: int
+    consolidated_codes: int
+    last_refresh: datetime | None
+
+
+@scratch_scope()
 def rebuild_report_tables(
     feed: DataFrame, warehouse: Warehouse, run_time: datetime, refresh_type: str = entries.SCHEDULED
 ) -> dict[str, int]:
     """Replace the consolidated table, the three series and the unified history, and log the run.
 
-    Returns the row counts that the log entry is closed with. A failure is logged and raised.
+    None is published until all five are written. Returns the row counts that the log entry is
+    closed with. A failure is logged and raised.
     """
-    log = RunLog(warehouse, run_time, refresh_type)
-    log.add(entries.STARTED, "Rebuild begun")
-    log.save()
-    try:
-        row_counts = _replace_report_tables(feed, warehouse, run_time)
-    except Exception as error:
-        log.close(status=entries.FAILED, message=f"Rebuild stopped: {error}")
-        raise
-    log.close(status=entries.COMPLETED, message=entries.REBUILT, **row_counts)
+    with logged_run(warehouse, run_time, refresh_type, "Rebuild") as log:
+        drugs, series = together(
+            warehouse.spark,
+            partial(_draft_consolidated, feed, warehouse, run_time),
+            partial(_draft_series, feed, warehouse, and_unified=True),
+        )
+        for publish in (drugs, *series):
+            publish()
+        counted = {"consolidated": CONSOLIDATED, **SERIES}
+        written = warehouse.read(counted.values()).values()
+        counts = together(warehouse.spark, *[rows.count for rows in written])
+        row_counts = {f"rows_{name}": count for name, count in zip(counted, counts)}
+        log.amend(message=entries.REBUILT, **row_counts)
     logger.info("Report tables rebuilt: %s", row_counts)
     return row_counts
 
 
+@scratch_scope()
 def replace_consolidated(feed: DataFrame, warehouse: Warehouse, run_time: datetime) -> None:
     """Replace the consolidated table."""
-    drugs = stamped(consolidated_drugs(feed), run_time, _REFRESH_STAMP)
-    warehouse.table(CONSOLIDATED).replace(drugs)
+    _draft_consolidated(feed, warehouse, run_time)()
 
 
-def replace_series(feed: DataFrame, warehouse: Warehouse, *, and_unified: bool = False) -> None:
-    """Replace the three series tables, and optionally the unified one, from one pass of parsing."""
-    prices = materialize(listed_prices(feed))
-    tables = [(spec, series_of(prices, price_type)) for price_type, spec in SERIES.items()]
-    if and_unified:
-        tables.append((UNIFIED, unified_history(prices)))
-    writes = [partial(warehouse.table(spec).replace, rows) for spec, rows in tables]
-    together(warehouse.spark, *writes)
+@scratch_scope()
+def replace_series(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the three series tables, from one pass of parsing."""
+    for publish in _draft_series(feed, warehouse):
+        publish()
 
 
 def replace_unified(feed: DataFrame, warehouse: Warehouse) -> None:
@@ -76,12 +102,28 @@ def replace_unified(feed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(UNIFIED).replace(unified_history(listed_prices(feed)))
 
 
-def read_series(warehouse: Warehouse) -> DataFrame:
-    """The three stored series, told apart by ``price_type``."""
-    series = {price_type: warehouse.table(spec).read() for price_type, spec in SERIES.items()}
-    return stack("price_type", series)
+@scratch_scope()
+def audit(feed: DataFrame, warehouse: Warehouse) -> AuditReport:
+    """List every code whose report rows differ from the feed's in `AUDIT_FINDINGS`.
 
+    The audited tables are only read, and findings are reported, not raised.
+    """
+    stored, findings = warehouse.read(REPORT_TABLES), warehouse.table(AUDIT_FINDINGS)
+    drugs = stored[CONSOLIDATED.name].agg(F.count_distinct("hcpcs_code"), F.max(_REFRESH_STAMP))
+    _, sizes, feed_codes, drug_summary = together(
+        warehouse.spark,
+        lambda: findings.replace(report_table_findings(feed, stored)),
+        table_sizes(stored).collect,
+        dated_rows(feed).select("hcpcs_code").distinct().count,
+        drugs.first,
+    )
+    tables = [size.asDict() for size in sizes]
+    report = AuditReport(findings.read().count(), tables, feed_codes, *drug_summary)
+    logger.info("Report tables audited: %s", report)
+    return report
 
+
+@scratch_scope()
 def refresh_changed_codes(
     feed: DataFrame, warehouse: Warehouse, since: date, run_time: datetime
 ) -> None:
@@ -98,6 +140,7 @@ def check_unified(series: DataFrame, unified: DataFrame, warehouse: Warehouse) -
     return unified_checks(series, unified)
 
 
+@scratch_scope()
 def write_dashboard_extracts(feed: DataFrame, warehouse: Warehouse, report_date: date) -> None:
     """Write one table per dashboard chart, all from the files that ``feed`` had when opened."""
     last_year = price_points(listed_prices(for_periods(feed, *dashboard.last_year(report_date))))
@@ -113,13 +156,19 @@ def write_dashboard_extracts(feed: DataFrame, warehouse: Warehouse, report_date:
     together(warehouse.spark, *writes)
 
 
-def _replace_report_tables(
+def _draft_consolidated(
     feed: DataFrame, warehouse: Warehouse, run_time: datetime
-) -> dict[str, int]:
-    together(
-        warehouse.spark,
-        partial(replace_consolidated, feed, warehouse, run_time),
-        partial(replace_series, feed, warehouse, and_unified=True),
-    )
-    counted = {"consolidated": CONSOLIDATED, **SERIES}
-    return {f"rows_{name}": warehouse.table(spec).read().count() for name, spec in counted.items()}
+) -> Callable[[], None]:
+    drugs = stamped(consolidated_drugs(feed), run_time, _REFRESH_STAMP)
+    return warehouse.table(CONSOLIDATED).draft(drugs)
+
+
+def _draft_series(
+    feed: DataFrame, warehouse: Warehouse, *, and_unified: bool = False
+) -> list[Callable[[], None]]:
+    prices = materialize(listed_prices(feed))
+    tables = [(spec, series_of(prices, price_type)) for price_type, spec in SERIES.items()]
+    if and_unified:
+        tables.append((UNIFIED, unified_history(prices)))
+    drafts = [partial(warehouse.table(spec).draft, rows) for spec, rows in tables]
+    return together(warehouse.spark, *drafts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vialmark import schemas
 from vialmark.functions.dates import wall_clock
-from vialmark.monitoring.entries import FAILED, MANUAL, run_tag
+from vialmark.monitoring.entries import COMPLETED, FAILED, MANUAL, STARTED, run_tag
 from vialmark.scratch import literal_rows
 from vialmark.sources.tables import Version
 from vialmark.sources.warehouse import LOG, Warehouse
@@ -106,6 +106,22 @@ class RunLog:
         self._saved_version, self._greatest_id = version.number + 1, greatest + n_new
 
 
+@contextmanager
+def logged_run(
+    warehouse: Warehouse, run_time: datetime, refresh_type: str, work: str
+) -> Iterator[RunLog]:
+    """Log the block as one entry: started before it, and completed or failed after it."""
+    log = RunLog(warehouse, run_time, refresh_type)
+    log.add(STARTED, f"{work} begun")
+    log.save()
+    try:
+        yield log
+    except Exception as error:
+        log.close(status=FAILED, message=f"{work} stopped: {error}")
+        raise
+    log.close(status=COMPLETED)
+
+
 def close_run(
     warehouse: Warehouse,
     run_id: int,

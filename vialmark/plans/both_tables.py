@@ -39,3 +39,18 @@ def price_rows(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     months, quarters = in_common_terms(snapshot, history)
     both = stack("table_name", {"snapshot": months, "history": quarters})
     return both.select(*_PRICE_ROW_COLUMNS)
+
+
+def headline_prices(snapshot: DataFrame, history: DataFrame, consolidated: DataFrame) -> DataFrame:
+    """The prices of `price_rows`, followed by each code's latest from the consolidated table."""
+    latest = consolidated.select(
+        F.lit("consolidated").alias("table_name"),
+        "hcpcs_code",
+        F.col("month_year").alias("period_label"),
+        "manufacturer",
+        F.col("asp_per_unit_current_quarter").alias("asp"),
+        F.col("asp_per_unit_previous_quarter").alias("asp_prev_quarter"),
+        F.col("median_wac_per_hcpcs_unit").alias("median_wac"),
+        F.col("median_awp_per_hcpcs_unit").alias("median_awp"),
+    )
+    return price_rows(snapshot, history).select(latest.columns).unionByName(latest)

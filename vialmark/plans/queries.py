@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vialmark import schemas
 from vialmark.plans import consolidated, history, packages, retention, series, snapshot, staging
+from vialmark.reports.tables import report_tables_of
 from vialmark.sources.inputs import DataFolder
 
 
@@ -82,12 +83,10 @@ def recency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code and month with a listed price of any type: the time axis of the reports."""
-    prices = series.listed_prices(DataFolder(spark, data_dir).feed())
+    prices = report_tables_of(DataFolder(spark, data_dir)).prices()
     return series.period_spine(series.price_points(prices))
 
 
 def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified history put together from three separate series, as when only they are kept."""
-    prices = series.listed_prices(DataFolder(spark, data_dir).feed())
-    separate = {name: series.series_of(prices, name) for name in schemas.PRICE_TYPES}
-    return series.align_series(separate)
+    """The unified history put together from the stored series, or from the feed without them."""
+    return series.unified_history(report_tables_of(DataFolder(spark, data_dir)).prices())

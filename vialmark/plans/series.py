@@ -62,9 +62,13 @@ def align_series(series: Mapping[str, DataFrame]) -> DataFrame:
 
     They are stacked and aggregated, because joining them would multiply repeated points.
     """
-    return unified_history(
-        union_all(series[name].withColumnRenamed("price", name) for name in PRICE_TYPES)
-    )
+    return unified_history(stack_series(series))
+
+
+def stack_series(series: Mapping[str, DataFrame]) -> DataFrame:
+    """Three series tables in the shape of `listed_prices`, with one price to a row."""
+    points = [series[name].select(*PERIOD_KEY, F.col("price").alias(name)) for name in PRICE_TYPES]
+    return union_all(points)
 
 
 def period_spine(*series: DataFrame) -> DataFrame:

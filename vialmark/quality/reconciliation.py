@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ _MUST_BE_ZERO = (
 )
 
 
+class ChecksFailed(Exception):
+    """Written tables don't pass their checks."""
+
+
 def grain_comparison(snapshot: DataFrame, history: DataFrame) -> DataFrame:
     """One row: rows, codes and periods of both tables, and monthly rows per quarterly row."""
 
@@ -106,6 +112,13 @@ def code_counts(feed: DataFrame, consolidated: DataFrame) -> DataFrame:
     return stack("table_name", {"feed": feed.agg(codes), "consolidated": consolidated.agg(codes)})
 
 
+def missing_codes(feed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: how many codes of the dated rows each table lacks, as ``<name>_codes_missing``."""
+    codes = key_presence({"feed": dated_rows(feed), **tables}, CODE_KEY).where("in_feed")
+    lacking = [F.count_if(~F.col(f"in_{name}")).alias(f"{name}_codes_missing") for name in tables]
+    return codes.agg(*lacking)
+
+
 def drug_class_review(feed: DataFrame, classes: DataFrame) -> DataFrame:
     """The codes without a class row or with an incomplete one, and class rows of unknown codes."""
     usage = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.functions.dates import elapsed_minutes, quarter_label, wall_clock
+from vialmark.functions.numbers import read_number
 from vialmark.operators.ordering import number_all, top_rows
 from vialmark.operators.summaries import stack
 from vialmark.plans.both_tables import in_common_terms
@@ -99,3 +100,22 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max("period_date").alias("latest_period"),
     ]
     return stack("table_name", {name: rows.agg(*measures) for name, rows in tables.items()})
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, codes and the summed main price of each table, by which to tell its states apart."""
+    main_prices = {
+        "snapshot": F.col("asp_current_quarter"),
+        "history": read_number(F.col("asp")),
+        "consolidated": F.col("asp_per_unit_current_quarter"),
+        "unified": F.col("asp"),
+    }
+
+    def totals(name: str) -> DataFrame:
+        return tables[name].agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("hcpcs_code").alias("unique_codes"),
+            F.sum(main_prices.get(name, "price")).cast("decimal(38,4)").alias("price_total"),
+        )
+
+    return stack("table_name", {name: totals(name) for name in tables})

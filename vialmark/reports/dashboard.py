@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from vialmark.functions.numbers import FRACTION, PRICE, RATIO, mean
 from vialmark.operators.ordering import top_groups, top_rows
@@ -67,15 +68,15 @@ def price_trends(series: DataFrame, report_date: date) -> DataFrame:
 def chart_points(consolidated: DataFrame, trends: DataFrame) -> dict[str, DataFrame]:
     """Every chart in one shape: a row per label, period (for trends) and metric."""
     charts = {
-        "table": _points(
+        "table": as_points(
             pricing_table(consolidated),
             "hcpcs_code",
             asp="asp_per_unit_current_quarter",
             previous_asp="asp_per_unit_previous_quarter",
             change="asp_quarterly_change_pct",
         ),
-        "change": _points(top_asp_changes(consolidated), "brand_name", change="avg_change"),
-        "ratios": _points(
+        "change": as_points(top_asp_changes(consolidated), "brand_name", change="avg_change"),
+        "ratios": as_points(
             ratios_by_brand(consolidated),
             "brand_name",
             asp_wac="avg_asp_wac",
@@ -84,12 +85,15 @@ def chart_points(consolidated: DataFrame, trends: DataFrame) -> dict[str, DataFr
     }
     for price_type in PRICE_TYPES:
         trend = trends.where(F.col("price_type") == price_type)
-        charts[f"{price_type}_trend"] = _points(trend, "hcpcs_code", price="avg_price")
+        charts[f"{price_type}_trend"] = as_points(trend, "hcpcs_code", price="avg_price")
     return charts
 
 
-def _points(chart: DataFrame, label: str, **metrics: str) -> DataFrame:
+def as_points(
+    chart: DataFrame, label: str, value_type: DataType | str = FRACTION, **metrics: str
+) -> DataFrame:
+    """A row per label, period if there is one, and metric, with the value of its column."""
     period = F.col("period_date") if "period_date" in chart.columns else F.lit(None).cast("date")
-    values = [F.col(column).cast(FRACTION).alias(metric) for metric, column in metrics.items()]
+    values = [F.col(column).cast(value_type).alias(metric) for metric, column in metrics.items()]
     wide = chart.select(F.col(label).alias("label"), period.alias("period_date"), *values)
     return wide.unpivot(["label", "period_date"], list(metrics), "metric", "metric_value")

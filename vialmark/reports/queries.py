@@ -1,4 +1,4 @@
-"""Reports computed straight from a data folder, without stored report tables."""
+"""Reports on a data folder: from its report tables if it has built them, else from its feed."""
 
 from __future__ import annotations
 
@@ -8,11 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark.defaults import CATCH_ALL_CODE, REPORT_DATE
-from vialmark.plans.consolidated import consolidated_drugs
-from vialmark.plans.feed import for_codes, for_periods
-from vialmark.plans.series import listed_prices, price_points, unified_history
 from vialmark.reports import dashboard, drug_report, lookups
 from vialmark.reports.lookups import ReportFilter
+from vialmark.reports.tables import DerivedTables, StoredTables, report_tables_of
 from vialmark.sources.inputs import DataFolder
 
 _LEADING_MANUFACTURERS = ReportFilter(
@@ -26,43 +24,40 @@ _LAST_TWO_YEARS = ReportFilter(first_period=date(2023, 1, 1), last_period=date(2
 
 def pricing_table(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The dashboard's table: current and previous ASP and the change for the first drugs."""
-    return dashboard.pricing_table(consolidated_drugs(DataFolder(spark, data_dir).feed()), limit)
+    return dashboard.pricing_table(_tables(spark, data_dir).consolidated(), limit)
 
 
 def top_asp_changes(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The dashboard's bar chart of the brands with the highest mean ASP change."""
-    return dashboard.top_asp_changes(consolidated_drugs(DataFolder(spark, data_dir).feed()), limit)
+    return dashboard.top_asp_changes(_tables(spark, data_dir).consolidated(), limit)
 
 
 def ratios_by_brand(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The dashboard's bar chart of mean ASP/WAC and ASP/AWP by brand."""
-    return dashboard.ratios_by_brand(consolidated_drugs(DataFolder(spark, data_dir).feed()), limit)
+    return dashboard.ratios_by_brand(_tables(spark, data_dir).consolidated(), limit)
 
 
 def price_trends_last_year(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The dashboard's line charts: mean ASP, WAC and AWP per code and month over the last year."""
-    feed = for_periods(DataFolder(spark, data_dir).feed(), *dashboard.last_year(report_date))
-    return dashboard.price_trends(price_points(listed_prices(feed)), report_date)
+    series = _tables(spark, data_dir).series(dashboard.last_year(report_date))
+    return dashboard.price_trends(series, report_date)
 
 
 def drug_history(spark: SparkSession, data_dir: str, code: str = CATCH_ALL_CODE) -> DataFrame:
     """All monthly prices of one code, newest first."""
-    feed = for_codes(DataFolder(spark, data_dir).feed(), [code])
-    return lookups.drug_history(unified_history(listed_prices(feed)), code)
+    return lookups.drug_history(_tables(spark, data_dir).unified([code]), code)
 
 
 def quarterly_trend(spark: SparkSession, data_dir: str, code: str = CATCH_ALL_CODE) -> DataFrame:
     """Mean ASP and WAC per quarter for one code, in time order."""
-    feed = for_codes(DataFolder(spark, data_dir).feed(), [code])
-    return lookups.quarterly_trend(unified_history(listed_prices(feed)), code)
+    return lookups.quarterly_trend(_tables(spark, data_dir).unified([code]), code)
 
 
 def complete_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of each code for which ASP, WAC and AWP are all known."""
-    feed = DataFolder(spark, data_dir).feed()
-    return lookups.complete_records(unified_history(listed_prices(feed)))
+    return lookups.complete_records(_tables(spark, data_dir).unified())
 
 
 def slice_prices(
@@ -83,8 +78,8 @@ def search_drugs(
 def drug_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report model: every price point with its drug's latest attributes and classes."""
     data = DataFolder(spark, data_dir)
-    feed = data.feed()
-    return drug_report.star_view(listed_prices(feed), consolidated_drugs(feed), data.drug_classes())
+    tables = report_tables_of(data)
+    return drug_report.star_view(tables.prices(), tables.consolidated(), data.drug_classes())
 
 
 def filter_report_measures(
@@ -92,8 +87,10 @@ def filter_report_measures(
 ) -> DataFrame:
     """The interactive report's measures per drug, under its filters and timeline."""
     data = DataFolder(spark, data_dir)
-    feed = data.feed()
-    in_timeline = for_periods(feed, chosen.first_period, chosen.last_period)
-    months = unified_history(listed_prices(in_timeline))
-    drugs = consolidated_drugs(feed)
-    return drug_report.report_measures(drugs, months, data.drug_classes(), chosen)
+    tables = report_tables_of(data)
+    months = tables.unified(chosen.codes, (chosen.first_period, chosen.last_period))
+    return drug_report.report_measures(tables.consolidated(), months, data.drug_classes(), chosen)
+
+
+def _tables(spark: SparkSession, data_dir: str) -> StoredTables | DerivedTables:
+    return report_tables_of(DataFolder(spark, data_dir))

@@ -225,6 +225,9 @@ UNIFIED = _schema(
     has_awp=FLAG,
 )
 UNIFIED_DEFECTS = _schema(UNIFIED, defect=TEXT)
+AUDIT_FINDINGS = _schema(
+    table_name=TEXT, hcpcs_code=TEXT, finding=TEXT, stored_rows=LONG, expected_rows=LONG
+)
 
 CHART_POINTS = _schema(label=TEXT, period_date=DATE, metric=TEXT, metric_value=FRACTION)
 

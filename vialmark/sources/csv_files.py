@@ -22,10 +22,10 @@ CLASS_WIDTHS = {"hcpcs_code": 100, "general_drug_class": 255, "specialized_drug_
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at ``path``, numbered within each file and across all of them.
 
-    Large files are read in parallel blocks. Only the blocks' line counts are brought together.
+    A file is named by its whole path, since senders reuse names from folder to folder. Large files
+    are read in parallel blocks. Only the blocks' line counts are brought together.
     """
     lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_name",
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("serial"),
@@ -44,7 +44,7 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     return join_in_place(lines, materialize(offsets), block).select(
         (F.col("serial") + F.col("in_load")).alias("line_id"),
-        "file_name",
+        F.col("file_path").alias("file_name"),
         (F.col("serial") + F.col("in_file")).alias("line_no"),
         "line_text",
     )

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark import schemas
 from vialmark.folders import Folder
 from vialmark.operators.merge import conform
-from vialmark.scratch import new_scratch_folder
+from vialmark.scratch import materialize, new_scratch_folder
+from vialmark.sources import csv_files
 from vialmark.sources.tables import TableSpec
 from vialmark.sources.warehouse import DRUG_CLASSES, HISTORY, LOADED_FEED, LOG, SNAPSHOT, Warehouse
 
+logger = logging.getLogger(__name__)
+
 FEED_FORMATS = ("parquet", "csv", "table")
 
 # The file of each maintained table in a data folder.
@@ -23,20 +30,34 @@ _STORED_FILES = {
 
 
 def read_feed(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
-    """The raw price feed from Parquet files, CSV files with a header line, or a catalog table."""
+    """The raw price feed from Parquet files, CSV files with a header line, or a catalog table.
+
+    Malformed CSV lines are left out with a warning that counts them and names the first.
+    """
     if source_format == "parquet":
         return spark.read.schema(schemas.FEED).parquet(source)
     if source_format == "csv":
-        return spark.read.csv(source, schema=schemas.FEED, header=True, escape='"')
+        return _read_csv_feed(spark, source)
     if source_format == "table":
         return conform(spark.table(source), schemas.FEED)
     raise ValueError(f"Unknown feed format {source_format!r}; expected one of {FEED_FORMATS}")
 
 
-def with_loaded_files(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The feed together with the rows of every price file loaded into the warehouse so far."""
+def with_loaded_files(
+    feed: DataFrame, warehouse: Warehouse, quarters: Collection[date] | None = None
+) -> DataFrame:
+    """The feed with the rows of the price files loaded so far, or only those of some quarters."""
     loaded = warehouse.table(LOADED_FEED)
-    return feed.unionByName(loaded.read().select(feed.columns)) if loaded.exists() else feed
+    return feed.unionByName(loaded.read(quarters).select(feed.columns)) if loaded.exists() else feed
+
+
+def _read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    lines = csv_files.read_file_lines(spark, path)
+    malformed = materialize(csv_files.malformed_feed_lines(lines).drop("line_text"))
+    if count := malformed.count():
+        first = [line[1:] for line in malformed.orderBy("line_id").head(10)]
+        logger.warning("Left out %d malformed feed lines, beginning with %s", count, first)
+    return csv_files.feed_records(lines).select(schemas.FEED.names)
 
 
 class DataFolder:
@@ -48,11 +69,15 @@ class DataFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._maintained = Warehouse(spark, path)
+        self.warehouse = Warehouse(spark, path)
 
     def feed(self) -> DataFrame:
         feed = read_feed(self.spark, f"{self.path}/drug_price_feed.parquet")
-        return with_loaded_files(feed, self._maintained)
+        return with_loaded_files(feed, self.warehouse)
+
+    def supplement(self) -> DataFrame:
+        """A second sender's rows, which are not part of `feed`."""
+        return read_feed(self.spark, f"{self.path}/supplement_feed.parquet")
 
     def feed_file_lines(self) -> DataFrame:
         return self._lines("feed_file_lines.parquet")
@@ -81,13 +106,13 @@ class DataFolder:
         return self.spark.read.schema(schemas.FILE_LINES).parquet(f"{self.path}/{file_name}")
 
     def _stored(self, spec: TableSpec) -> DataFrame:
-        table = self._maintained.table(spec)
+        table = self.warehouse.table(spec)
         if table.exists():
             return table.read()
         return self.spark.read.schema(spec.schema).parquet(f"{self.path}/{_STORED_FILES[spec]}")
 
     def _locations(self, spec: TableSpec) -> list[str]:
-        table, file = self._maintained.table(spec), f"{self.path}/{_STORED_FILES[spec]}"
+        table, file = self.warehouse.table(spec), f"{self.path}/{_STORED_FILES[spec]}"
         if table.exists():
             return table.locations()
         return [file] if Folder(self.spark, file).exists() else []

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vialmark import schemas
 from vialmark.folders import Folder
 from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, PRICE_TYPES, QUARTER_KEY
-from vialmark.sources.tables import Table, TableSpec
+from vialmark.sources.tables import Table, TableSpec, Version
 
 SNAPSHOT = TableSpec("snapshot", schemas.SNAPSHOT, keys=MONTH_KEY, order_by=MONTH_KEY)
 HISTORY = TableSpec(
@@ -26,14 +28,18 @@ SERIES = {
     for name in PRICE_TYPES
 }
 UNIFIED = TableSpec("unified", schemas.UNIFIED, order_by=PERIOD_KEY, in_ranges=True)
+REPORT_TABLES = (CONSOLIDATED, *SERIES.values(), UNIFIED)
 UNIFIED_DEFECTS = TableSpec("unified_defects", schemas.UNIFIED_DEFECTS)
 DRUG_CLASSES = TableSpec("drug_classes", schemas.DRUG_CLASSES, keys=CODE_KEY)
 
-LOADED_FEED = TableSpec("loaded_feed", schemas.LOADED_FEED)
+LOADED_FEED = TableSpec("loaded_feed", schemas.LOADED_FEED, by_quarter=True)
 REJECTED_LINES = TableSpec("rejected_lines", schemas.REJECTED_LINES)
-STAGED_FEED = TableSpec("staged_feed", schemas.STAGED)
+STAGED_FEED = TableSpec("staged_feed", schemas.STAGED, by_quarter=True)
 REJECTED_FEED = TableSpec("rejected_feed", schemas.REJECTED_FEED)
 
+# So many of the latest backups can be restored, and keep their folders from being listed as unused.
+KEPT_BACKUPS = 7
+
 
 class Warehouse:
     """A folder of versioned tables.
@@ -51,11 +57,58 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec, self.initial.get(spec.name, ()))
 
+    def has(self, specs: Iterable[TableSpec]) -> bool:
+        return all(self.table(spec).exists() for spec in specs)
+
+    def read(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """The tables by name, as they are now. Later writes don't change these frames."""
+        return {spec.name: self.table(spec).read() for spec in specs}
+
+    def back_up(self, specs: Iterable[TableSpec]) -> int:
+        """Record the tables' current versions under a new number.
+
+        Written folders are never changed, so this copies no rows and takes no time at any size.
+        """
+        number = self.last_backup() + 1
+        versions = {spec.name: asdict(self.table(spec).version()) for spec in specs}
+        self._backups.publish_text(f"{number:010d}.json", json.dumps(versions))
+        return number
+
+    def last_backup(self) -> int:
+        """The number of the latest backup, or 0."""
+        return max((int(name.split(".")[0]) for name in self._backups.names("*.json")), default=0)
+
+    def restore(self, backup: int) -> None:
+        """Put a backup's tables back as they were. If this is interrupted, it can be repeated."""
+        kept = self._kept_backups()
+        if backup not in kept:
+            raise LookupError(f"There is no backup {backup}; those that are kept are {list(kept)}")
+        for name, version in kept[backup].items():
+            self._table_named(name).restore(version)
+
     def unused_locations(self) -> list[str]:
-        """The folders that no table's current version names any more."""
-        specs = [TableSpec(name, StructType()) for name in Folder(self.spark, self.path).names("*")]
-        return [location for spec in specs for location in self.table(spec).unused_locations()]
+        """The folders that neither a table's current version nor a kept backup names any more."""
+        backups, unused = self._kept_backups().values(), []
+        for name in Folder(self.spark, self.path).names("*"):
+            backed_up = [versions[name] for versions in backups if name in versions]
+            unused += self._table_named(name).unused_locations(backed_up)
+        return unused
 
     def checkpoint_of(self, stream_name: str) -> str:
         """Where a stream keeps its progress: beside its tables, since they only fit together."""
         return f"{self.path}/streams/{stream_name}"
+
+    @property
+    def _backups(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/backups")
+
+    def _kept_backups(self) -> dict[int, dict[str, Version]]:
+        def versions_in(number: int) -> dict[str, Version]:
+            recorded = json.loads(self._backups.read_text(f"{number:010d}.json"))
+            return {name: Version(**version) for name, version in recorded.items()}
+
+        return {n: versions_in(n) for n in range(1, self.last_backup() + 1)[-KEPT_BACKUPS:]}
+
+    def _table_named(self, name: str) -> Table:
+        """A table for work on its versions, which carry their own schema."""
+        return self.table(TableSpec(name, StructType()))
