@@ -37,7 +37,9 @@ def contents(warehouse):
     return {name: rows_of(rows) for name, rows in warehouse.read(cycle.CYCLE_TABLES).items()}
 
 
-def test_a_bad_delivery_is_taken_back_and_clients_follow(spark, built, feed_of, configure, tmp_path):
+def test_a_bad_delivery_is_taken_back_and_clients_follow(
+    spark, built, feed_of, configure, tmp_path
+):
     def published():
         publish.publish_to_catalog(built, "nightly")
         counts = "SELECT count(*), count(DISTINCT hcpcs_code) FROM nightly.price_{}"

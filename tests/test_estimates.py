@@ -39,6 +39,15 @@ def test_monthly_medians(spark, data_dir):
             assert_is_quantile(result[code, month][f"median_{name}"], known, 0.5)
 
 
+def test_a_median_with_more_digits_than_a_double_holds(feed_of):
+    prices = ["1", "12345678901234.5678", "99999999999999"]
+    rows = [
+        listing("J1", "May.2024", billunitspkg="1", current_wac_package_price=p) for p in prices
+    ]
+    medians = estimates.approx_monthly_medians(feed_of(rows))
+    assert rows_of(medians) == [("J1", "May.2024", 3, 0, Decimal(prices[1]), None)]
+
+
 def test_median_of_a_code_with_very_many_packages(feed_of):
     package = feed_of([listing("J1", "May.2024", billunitspkg="1")])
     prices = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))

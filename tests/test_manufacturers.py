@@ -43,6 +43,26 @@ def test_spellings_merge_and_different_companies_stay_apart(feed_of):
     assert renamed.where(renamed.labeler_name == "Ardo Thérapie").count() == 6
 
 
+def test_a_typo_merges_and_a_package_that_changed_hands_does_not(feed_of):
+    feed = feed_of(
+        [
+            *sold("Ardo Imaging", "20-1", times=3),
+            *sold("Ardo Imaging", "10-9"),
+            *sold("Ardo Vaccines", "10-1"),
+            *sold("Quovrel Pharma", "30-1", times=2),
+            *sold("Qouvrel Pharma", "30-2"),
+            *sold("Quovral Pharma", "40-1"),
+        ]
+    )
+    assert text_of(merge_manufacturer_names(feed), "labeler_name", "manufacturer") == [
+        ("Ardo Imaging", "Ardo Imaging"),
+        ("Ardo Vaccines", "Ardo Vaccines"),
+        ("Qouvrel Pharma", "Quovrel Pharma"),
+        ("Quovral Pharma", "Quovral Pharma"),
+        ("Quovrel Pharma", "Quovrel Pharma"),
+    ]
+
+
 def test_a_company_has_one_quarterly_asp_under_all_its_spellings(spark, tmp_path):
     rows = [*sold("Ardo", "10-1", 2, "1"), *sold("ARDO", "10-2", 1, "4"), *sold(None, "", 1, "9")]
     result = merged_manufacturer_asp(spark, write_tables(tmp_path, drug_price_feed=rows))

@@ -77,6 +77,15 @@ class TestDrugClass:
         predictions = queries.predict_drug_class(spark, folder).collect()
         assert [code.predicted_class for code in predictions] == ["Common"] * 20
 
+    def test_a_rare_word_in_an_older_row_decides(self, spark, tmp_path):
+        known = {"J1": "Rare", **{f"J{number}": "Common" for number in range(2, 7)}}
+        feed = [listing(code, "May.2024", drug_name="vial") for code in [*known, "J0"]]
+        feed += [listing(code, "May.2019", drug_name="zorvex") for code in ("J0", "J1")]
+        classes = [{"hcpcs_code": code, "general_drug_class": known[code]} for code in known]
+        folder = write_tables(tmp_path, drug_price_feed=feed, drug_classes=classes)
+        unclassified = queries.predict_drug_class(spark, folder).where("known_class IS NULL")
+        assert unclassified.first().predicted_class == "Rare"
+
 
 class TestForecast:
     def test_beats_repeating_the_last_price(self, large):
@@ -117,6 +126,14 @@ class TestWacEstimate:
         )
         assert_same_table(after, before)
 
+    def test_each_further_peer_moves_the_estimate_a_little(self, feed_of):
+        def estimate(n_peers):
+            prices = {"asp_override": "1", "billunitspkg": "1", "current_wac_package_price": "2"}
+            feed = feed_of([listing(f"J{n}", "May.2024", **prices) for n in range(n_peers + 1)])
+            return estimate_wac(feed).where("hcpcs_code = 'J0'").first().estimated_wac
+
+        assert 1 < estimate(4) < estimate(12) < 2
+
 
 class TestTrendClusters:
     def test_groups_are_tight_and_distances_are_to_their_means(self, large):

@@ -41,7 +41,9 @@ def plan_of(capsys, configure):
         (late_correction_impact, 1),
     ],
 )
-def test_the_final_plan_scans_the_feed_once_and_shuffles_it_at_most_once(sample, plan_of, build, shuffles):
+def test_the_final_plan_scans_the_feed_once_and_shuffles_it_at_most_once(
+    sample, plan_of, build, shuffles
+):
     plan = plan_of(build(sample.feed()))
     on_the_feed = re.sub(r"(?s)\+- BroadcastExchange.*", "", plan)
     assert (plan.count("drug_price_feed"), on_the_feed.count("Exchange")) == (1, shuffles)

@@ -24,7 +24,9 @@ def log_entries(run, *statuses):
 
 
 def test_interleaved_runs_get_rising_ids_even_across_a_compaction(warehouse):
-    first, second, log = RunLog(warehouse, FIRST_RUN), RunLog(warehouse, FIRST_RUN), warehouse.table(LOG)
+    first, second, log = RunLog(
+        warehouse, FIRST_RUN
+    ), RunLog(warehouse, FIRST_RUN), warehouse.table(LOG)
     for run, status in [(first, "a"), (second, "b"), (first, "c")]:
         log_entries(run, status)
     compact(log)
@@ -46,7 +48,9 @@ def test_runs_that_save_at_the_same_moment_lose_no_entry(spark, warehouse):
 
 def test_a_stopped_run_shows_its_range_and_quarter(feed_of, warehouse):
     feed, periods = feed_of(FEED_ROWS), (date(2023, 10, 1), date(2024, 5, 1), 3)
-    broken = materialize(feed).withColumn("payment_limit", F.raise_error("bad block").cast("string"))
+    broken = materialize(feed).withColumn(
+        "payment_limit", F.raise_error("bad block").cast("string")
+    )
     with pytest.raises(Exception, match="bad block"):
         refresh_all(broken, warehouse, FIRST_RUN)
     refresh_all(feed, warehouse, SECOND_RUN)

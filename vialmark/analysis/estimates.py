@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from vialmark.functions.numbers import PRICE, ratio
 from vialmark.operators.joins import lookup
+from vialmark.operators.merge import conform
 from vialmark.operators.summaries import total
 from vialmark.plans.history import ALL_QUARTERS
+from vialmark.plans.packages import monthly_medians
 from vialmark.plans.staging import dated_rows, dated_staged_rows
 from vialmark.schemas import CODE_KEY, MONTH_KEY
+from vialmark.scratch import materialize
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
+# Below this, a price with four places has the fifteen digits that a double keeps.
+_EXACT_AS_DOUBLE = 10**11
+
 # A sketch of 2**14 registers counts distinct values with a standard error below one percent.
 _SKETCH_BITS = 14
 
@@ -27,8 +33,11 @@ _RATIO_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def approx_monthly_medians(feed: DataFrame) -> DataFrame:
-    """Approximate median WAC and AWP per code and month label, with exact counts."""
-    return (
+    """Approximate median WAC and AWP per code and month label, with exact counts.
+
+    The sketch holds doubles. Where a median has too many digits for those, it is found exactly.
+    """
+    estimates = materialize(
         dated_staged_rows(feed)
         .groupBy(*MONTH_KEY)
         .agg(
@@ -38,6 +47,12 @@ def approx_monthly_medians(feed: DataFrame) -> DataFrame:
             _approx_median(F.col("awp_per_unit")).alias("median_awp"),
         )
     )
+    too_long = F.greatest(F.abs("median_wac"), F.abs("median_awp"), F.lit(0)) >= _EXACT_AS_DOUBLE
+    unsure = estimates.where(too_long).select(*MONTH_KEY)
+    if unsure.isEmpty():
+        return estimates
+    exact = monthly_medians(lookup(dated_rows(feed), unsure, MONTH_KEY, "left_semi"))
+    return estimates.where(~too_long).unionByName(conform(exact, estimates.schema))
 
 
 def approx_source_coverage(feed: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ LEGAL_FORMS = (
 # What follows one of these phrases lists trade names, and is not part of the company's own.
 _TRADE_NAMES = r"(?is)\s(?:trading as|doing business as|d/b/a)\s.*"
 
+# In shorter words one letter makes another word, and longer ones are not names.
+_TYPO_WORD_LENGTHS = (5, 40)
+
 _LATIN_LETTERS = [chr(point) for point in range(0xC0, 0x180)]
 _WITHOUT_ACCENT = {letter: unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS}
 
@@ -30,27 +33,28 @@ def merge_manufacturer_names(feed: DataFrame) -> DataFrame:
     """One row per spelling of ``labeler_name``, with the ``manufacturer`` that it stands for.
 
     Two spellings are one company if they are equal apart from case, accents, punctuation, legal
-    form and trade names; or if they begin with the same word and sell packages under the same
-    labeler number, the first part of ``ndc2``. Neither half of that is enough alone: unrelated
-    companies share first words, and packages change hands. A company is named by its most
-    frequent spelling.
+    form and trade names; or if they begin with the same word, give or take a typo, and sell most
+    under the same labeler number, the first part of ``ndc2``. Neither half of that is enough alone:
+    unrelated companies share first words, and packages change hands. A company is named by its
+    most frequent spelling.
     """
     name = F.col("labeler_name")
-    labeler_number = F.when(F.col("ndc2") != "", F.substring_index("ndc2", "-", 1))
+    labeler_number = F.nullif(F.regexp_extract("ndc2", r"\A([0-9]+)-", 1), F.lit(""))
+    numbered = F.when(F.isnotnull("labeler_number"), F.struct("count", "labeler_number"))
     usage = materialize(
         feed.where((F.trim(name) != "") & ~F.col("month_year").eqNullSafe(HEADER_LABEL))
         .groupBy(name, labeler_number.alias("labeler_number"))
         .count()
+        .groupBy(name)
+        .agg(F.sum("count").alias("feed_rows"), F.max(numbered).labeler_number.alias("main_number"))
         .withColumn("words", significant_words(name))
     )
     same_name = F.when(F.size("words") > 0, F.array_join("words", " "))
-    same_seller = F.concat(F.get("words", 0), F.lit("/"), "labeler_number")
-    evidence = usage.select(name, F.explode(F.array(same_name, same_seller)).alias("evidence"))
-    spellings = (
-        usage.groupBy(name)
-        .agg(F.sum("count").alias("feed_rows"))
-        .join(connected_components(evidence, "labeler_name", "evidence"), "labeler_name")
+    same_seller = F.transform(
+        _typo_keys(F.get("words", 0)), lambda key: F.concat(key, F.lit("/"), "main_number")
     )
+    evidence = usage.select(name, F.explode(F.array_append(same_seller, same_name)).alias("key"))
+    spellings = usage.join(connected_components(evidence, "labeler_name", "key"), "labeler_name")
     companies = attach_aggregates(
         materialize(spellings),
         ["component"],
@@ -77,3 +81,13 @@ def significant_words(name: Column) -> Column:
     plain = F.translate(own_name, "".join(_WITHOUT_ACCENT), "".join(_WITHOUT_ACCENT.values()))
     unmarked = F.regexp_replace(plain, r"\p{M}", "")
     return F.filter(words(unmarked), lambda word: ~word.isin(LEGAL_FORMS))
+
+
+def _typo_keys(word: Column) -> Column:
+    """The word and each way to drop a letter of it. Two words that are a typo apart share one."""
+
+    def without(place: Column) -> Column:
+        return F.overlay(word, F.lit(""), place, 1)
+
+    variants = F.transform(F.sequence(F.lit(1), F.length(word) + 1), without)
+    return F.when(F.length(word).between(*_TYPO_WORD_LENGTHS), variants).otherwise(F.array(word))

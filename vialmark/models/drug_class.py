@@ -1,41 +1,29 @@
-"""Proposing a general drug class from what the feed last said about a code.
+"""Proposing a general drug class from everything that the feed has said about a code.
 
-The model is a logistic regression on words, word endings and attributes. Endings matter most,
-because substances of one class share a stem. Each code is scored by a model that never saw its
-label, so a confident disagreement with the lookup points at a misfiled code.
+The model is naive Bayes on words, word endings and attributes. Endings matter most, because
+substances of one class share a stem. The model is just a table of counts per term and class, so it
+keeps every term and needs no iteration. Each code is scored with its own label taken out of the
+counts, so a confident disagreement with the lookup points at a misfiled code.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialmark.functions.text import words
-from vialmark.models.features import FOLDS, fold_of_code
-from vialmark.operators.keys import greatest_row_per_key
-from vialmark.operators.summaries import union_all
-from vialmark.parallel import together
+from vialmark.operators.joins import lookup
 from vialmark.plans.staging import dated_rows
-from vialmark.schemas import CODE_KEY, PERIOD_KEY
-from vialmark.scratch import materialize, new_scratch_folder
+from vialmark.schemas import CODE_KEY
+from vialmark.scratch import materialize
 
 _SUBSTANCE_TEXTS = ("product", "short_description")
 _TEXTS = (*_SUBSTANCE_TEXTS, "j_code_desc", "drug_name")
 _ATTRIBUTES = ("route_of_administration", "brand_generic", "product_category")
 _ENDING_LENGTHS = (3, 4, 5)
 
-# Only the commonest terms, and none that nearly identifies a code, become features.
-_VOCABULARY_SIZE = 20_000
-_MIN_CODES_PER_TERM = 3
-
-_REGULARIZATION = 0.15
-_ITERATIONS = 15
+# Every code has this term, so its counts are the sizes of the classes.
+_ANY_CODE = "*"
 
 
 def predict_drug_class(feed: DataFrame, classes: DataFrame) -> DataFrame:
@@ -43,23 +31,45 @@ def predict_drug_class(feed: DataFrame, classes: DataFrame) -> DataFrame:
 
     The last two are null where there is nothing to learn from.
     """
-    described = dated_rows(feed).select(*PERIOD_KEY, *_TEXTS, *_ATTRIBUTES)
-    labels = classes.select("hcpcs_code", F.col("general_drug_class").alias("known_class"))
-    codes = materialize(
-        greatest_row_per_key(described, CODE_KEY, by=["period_date"])
-        .select("hcpcs_code", _terms().alias("terms"), fold_of_code().alias("fold"))
-        .join(labels, "hcpcs_code", "left")
+    descriptions = dated_rows(feed).select(*CODE_KEY, *_TEXTS, *_ATTRIBUTES).distinct()
+    pairs = descriptions.select(*CODE_KEY, F.explode(_terms()).alias("term")).distinct()
+    labels = classes.select(*CODE_KEY, F.col("general_drug_class").alias("known_class"))
+    terms = materialize(lookup(materialize(pairs), labels, CODE_KEY))
+    codes = terms.where(F.col("term") == _ANY_CODE).select(*CODE_KEY, "known_class")
+
+    same_code, score = Window.partitionBy(*CODE_KEY), F.col("score")
+    # Terms of one word rise and fall together, so the evidence grows more slowly than their number.
+    odds = F.exp((score - F.max(score).over(same_code)) / F.sqrt(F.max("terms").over(same_code)))
+    best = F.max(F.struct(F.round(score, 9), "drug_class"))
+    predictions = (
+        _class_scores(terms, codes.where(F.isnotnull("known_class")))
+        .withColumn("odds", odds)
+        .groupBy(*CODE_KEY)
+        .agg(
+            best["drug_class"].alias("predicted_class"), (1 / F.sum("odds")).alias("confidence")
+        )
+    )
+    return codes.join(predictions, list(CODE_KEY), "left")
+
+
+def _class_scores(terms: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per code and class, the log likelihood up to a constant, from the other codes' counts.
+
+    Each term is smoothed by one imagined code, which is spread over the classes by their sizes.
+    """
+    drug_class, is_labelled = F.col("known_class").alias("drug_class"), F.isnotnull("known_class")
+    sizes = labelled.groupBy(drug_class).agg(F.count("*").alias("class_size"))
+    counts = materialize(terms.where(is_labelled).groupBy("term", drug_class).count())
+    own = F.col("known_class").eqNullSafe(F.col("drug_class")).cast("int")
+    others = F.col("count") - own
+    prior = (F.col("class_size") - own) / (labelled.count() - is_labelled.cast("int"))
+    score = F.log(F.max(prior)) + F.sum(F.log1p(others / prior))
+    return (
+        lookup(terms, lookup(counts, sizes, ["drug_class"]), ["term"], "inner")
+        .where(others > 0)
+        .groupBy(*CODE_KEY, "drug_class")
+        .agg(score.alias("score"), F.count("*").alias("terms"))
     )
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_CODES_PER_TERM,
-    ).fit(codes)
-    if not vectorizer.vocabulary:
-        return _without_prediction(codes)
-    folds = [partial(_score_fold, vectorizer.transform(codes), fold) for fold in range(FOLDS)]
-    return union_all(together(feed.sparkSession, *folds))
 
 
 def _terms() -> Column:
@@ -68,40 +78,5 @@ def _terms() -> Column:
 
     endings = F.flatten(F.transform(words(F.concat_ws(" ", *_SUBSTANCE_TEXTS)), endings_of))
     attributes = [F.concat_ws("=", F.lit(name), name) for name in _ATTRIBUTES]
-    # With one term that all codes share, even codes with nothing in common get the likeliest class.
-    always = F.array(F.lit("*"), *attributes)
+    always = F.array(F.lit(_ANY_CODE), *attributes)
     return F.array_distinct(F.concat(words(F.concat_ws(" ", *_TEXTS)), endings, always))
-
-
-def _score_fold(codes: DataFrame, fold: int) -> DataFrame:
-    held_out = codes.where(F.col("fold") == fold)
-    examples = codes.where((F.col("fold") != fold) & F.isnotnull("known_class"))
-    indexer = StringIndexer(inputCol="known_class", outputCol="label").fit(examples)
-    if not indexer.labels:
-        return _without_prediction(held_out)
-    learner = LogisticRegression(regParam=_REGULARIZATION, maxIter=_ITERATIONS)
-    model = _without_summary(learner.fit(indexer.transform(examples)), codes.sparkSession)
-    names = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=indexer.labels)
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    scored = names.transform(model.transform(held_out))
-    return scored.select("hcpcs_code", "known_class", "predicted_class", confidence)
-
-
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> Transformer:
-    """The model, saved and loaded again.
-
-    A fresh model's training summary holds the session, and Spark 4.1 can't send that to a task
-    once anything in the session has used an ``Observation``.
-    """
-    path = f"{new_scratch_folder(spark, 'model')}/model"
-    model.save(path)
-    return LogisticRegressionModel.load(path)
-
-
-def _without_prediction(codes: DataFrame) -> DataFrame:
-    return codes.select(
-        "hcpcs_code",
-        "known_class",
-        F.lit(None).cast("string").alias("predicted_class"),
-        F.lit(None).cast("double").alias("confidence"),
-    )

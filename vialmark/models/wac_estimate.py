@@ -22,8 +22,9 @@ from vialmark.plans.history import quarterly_history
 from vialmark.schemas import QUARTER_KEY
 from vialmark.scratch import materialize
 
-# Ever wider circles of similar products, each with the codes that it needs to be trusted.
-_PEER_GROUPS = ((("generic", "category"), 50), (("generic",), 5), ((), 1))
+# Ever narrower circles of similar products. Each one's parent counts as so many of its codes.
+_PEER_GROUPS = ((), ("generic",), ("generic", "category"))
+_PARENT_WEIGHT = 10
 
 
 def estimate_wac(feed: DataFrame) -> DataFrame:
@@ -43,17 +44,20 @@ def estimate_wac(feed: DataFrame) -> DataFrame:
 
 
 def _peer_markups(codes: DataFrame) -> DataFrame:
-    """Per code, the log ``markup`` of its narrowest peer group that is large enough, else 0."""
+    """Per code, the log ``markup`` of its narrowest peer group, shrunk toward the wider ones."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     examples = codes.where(F.isnotnull("own_markup")).withColumn("fold", F.explode(other_folds))
-    estimated = codes.withColumn("markup", F.lit(None).cast("double"))
-    for attributes, min_codes in _PEER_GROUPS:
+    estimated, parent = codes.withColumn("markup", F.lit(0.0)), F.col("markup")
+    trust = F.count("*") / (F.count("*") + _PARENT_WEIGHT)
+    shrunk = parent + F.col("trust") * (F.col("peer_markup") - parent)
+    for attributes in _PEER_GROUPS:
         keys = ["fold", *attributes]
-        trusted = F.when(F.count("*") >= min_codes, typical(F.col("own_markup")))
-        markups = examples.groupBy(keys).agg(trusted.alias("peer_markup"))
+        markups = examples.groupBy(keys).agg(
+            typical(F.col("own_markup")).alias("peer_markup"), trust.alias("trust")
+        )
         estimated = (
             lookup(estimated, markups, keys)
-            .withColumn("markup", F.coalesce("markup", "peer_markup"))
-            .drop("peer_markup")
+            .withColumn("markup", F.coalesce(shrunk, parent))
+            .drop("peer_markup", "trust")
         )
-    return estimated.select("hcpcs_code", F.coalesce("markup", F.lit(0.0)).alias("markup"))
+    return estimated.select("hcpcs_code", "markup")

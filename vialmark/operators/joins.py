@@ -15,7 +15,7 @@ from vialmark.scratch import materialize
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join many rows per key to a table with at most one. Null keys match nothing.
+    """Join many rows per key to a table with one or a few. Null keys match nothing.
 
     ``per_key`` is measured first, so it should be stored or cheap to compute. If it fits, it is
     broadcast. Otherwise ordinary keys are shuffled and only the hot keys' entries are broadcast.

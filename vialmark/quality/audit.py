@@ -32,7 +32,9 @@ def differing_codes(stored: DataFrame, expected: DataFrame) -> DataFrame:
     Whole rows are counted on both sides, so repeats matter and a dominant code is spread out.
     """
     n_stored, n_expected = F.col("stored_rows"), F.col("expected_rows")
-    finding = F.when(n_stored == 0, "missing").when(n_expected == 0, "surplus").otherwise("different")
+    finding = F.when(n_stored == 0, "missing").when(
+        n_expected == 0, "surplus"
+    ).otherwise("different")
     return (
         stack("is_stored", {True: stored.select(expected.columns), False: expected})
         .groupBy(expected.columns)

@@ -17,7 +17,9 @@ _MONTHLY_METRICS = {name: name for name in ("asp", "wac", "awp", "asp_wac_ratio"
 _ANY_METRIC = "decimal(24,8)"
 
 
-def serve(warehouse: Warehouse, report: str, report_date: date, code: str | None = None) -> DataFrame:
+def serve(
+    warehouse: Warehouse, report: str, report_date: date, code: str | None = None
+) -> DataFrame:
     """One of `REPORTS`, as a row per ``label``, ``period_date`` and ``metric``.
 
     Trends cover the year before ``report_date``. The lookups of one drug need its ``code``.

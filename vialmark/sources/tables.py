@@ -47,7 +47,7 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     # The files also follow each other in that order, at the price of one more shuffle.
     in_ranges: bool = False
-    # One folder per quarter, of `quarter_label` or else `month_year`, to be read or rewritten alone.
+    # One folder per quarter of `quarter_label` or else `month_year`, to read or rewrite alone.
     by_quarter: bool = False
 
 

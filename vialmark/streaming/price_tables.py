@@ -106,7 +106,9 @@ def keep_consolidated_current(
     """Refresh the consolidated table after each delivery, without rereading earlier ones."""
     newest = warehouse.table(NEWEST_ROWS)
     _take_over(
-        warehouse.table(CONSOLIDATED), newest, base_feed, lambda base: as_sent(two_newest_rows(base))
+        warehouse.table(CONSOLIDATED), newest, base_feed, lambda base: as_sent(
+            two_newest_rows(base)
+        )
     )
 
     def write(rows: DataFrame, delivery: int) -> None:
@@ -121,7 +123,9 @@ def keep_consolidated_current(
 
 @scratch_scope()
 def _take_over(
-    built: Table, state: Table, base_feed: DataFrame | None, needed: Callable[[DataFrame], DataFrame]
+    built: Table, state: Table, base_feed: DataFrame | None, needed: Callable[
+        [DataFrame], DataFrame
+    ]
 ) -> None:
     """At a stream's first start, fill its state with the ``needed`` rows of the base feed."""
     if state.exists():
