@@ -8,30 +8,42 @@ equal windows pick the same place, and some 150 neighboring windows share one. T
 2. The suffixes at the others, each with the bytes before it, are range-partitioned by their leading
    bytes, on splitters that Spark takes from a sample. Equal suffixes may span buckets.
 3. Each bucket is sorted by multikey quicksort, and common prefixes give its repeated windows.
-4. The windows that may continue over a bucket's boundary are compared across buckets.
+4. Suffixes that may match across a boundary agree in what follows and differ in what precedes, so
+   they are sorted once more, read backward. The few windows that reach a boundary both ways are
+   then compared one by one.
 
-Steps 1 to 3 can't miss or invent a match. Step 4 compares 128-bit fingerprints.
+Only that last comparison rests on a hash, of 128 bits. No other step can miss or invent a match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from vialmark.llm.batches import GOLDEN, eight_bytes_at, hash_spans, is_first, text_bytes, text_slices
 from vialmark.llm.buckets import shared_entries
 from vialmark.llm.columns import ROW_KEY, computed_once, restore, set_aside, text_or_empty, with_row_key
-from vialmark.llm.steps import partitions_for, store, stored_step
-from vialmark.llm.suffix_sort import find_repeats
+from vialmark.llm.steps import partitions_for, stored_step
+from vialmark.llm.suffix_sort import Bucket
 
 # An anchor's windows cover ``start`` to ``end``; ``reach`` is where equal copies of them stop.
 _ANCHOR = ["start", "anchor", "end", "reach"]
 _WINDOWS_AT_ONCE = 1 << 15
+# A bucket returns spans that repeat, suffixes to sort again, and spans with a fingerprint to match.
+_FINDINGS = pa.schema(
+    {
+        **dict.fromkeys(ROW_KEY, pa.int64()),
+        **dict.fromkeys(["start", "end", "anchor"], pa.int32()),
+        **dict.fromkeys(["preceding", "suffix", "fingerprint"], pa.binary()),
+    }
+)
 
 
 def remove_repeated_passages(
@@ -74,23 +86,20 @@ def remove_repeated_passages(
 def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
     """The maximal repeated ``spans`` of each text that has any."""
     suffixes = _candidate_suffixes(texts.where(F.length("data") >= min_bytes), min_bytes)
-    n_buckets = partitions_for(texts.sparkSession, suffixes.count(), bucket_rows)
-    buckets = suffixes.repartitionByRange(n_buckets, "suffix", *ROW_KEY, "anchor")
-    found = store(
-        buckets.mapInArrow(
-            lambda batches: _search_bucket(batches, min_bytes),
-            "_id long, _content long, start int, end int, fingerprint binary",
-        )
-    )
+    forward = _search(suffixes, min_bytes, bucket_rows, _mirrored_boundary_rows)
+    mirrored = forward.where(F.isnotnull("anchor")).withColumn("further", F.lit(0))
+    backward = _search(mirrored.select(suffixes.columns), min_bytes, bucket_rows, _boundary_prints)
+    backward = backward.withColumns({"start": -F.col("end"), "end": -F.col("start")})
     # A bucket reports a fingerprint once, so no group here outnumbers the buckets.
-    across_boundaries = (
-        found.where(F.isnotnull("fingerprint"))
+    matching_prints = (
+        backward.where(F.isnotnull("fingerprint"))
         .withColumn("n_buckets", F.count("*").over(Window.partitionBy("fingerprint")))
         .where(F.col("n_buckets") > 1)
     )
     per_text = (
-        found.where(F.isnull("fingerprint"))
-        .unionByName(across_boundaries.drop("n_buckets"))
+        forward.union(backward)
+        .where(F.isnotnull("start") & F.isnull("fingerprint"))
+        .union(matching_prints.drop("n_buckets"))
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
@@ -133,6 +142,11 @@ def _shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     return entries.groupBy(*ROW_KEY).agg(F.collect_set(anchor).alias("anchors"))
 
 
+def _leading_bytes(min_bytes: int) -> int:
+    """How many bytes from an anchor on belong to every one of its windows."""
+    return max(8, min_bytes // 4)
+
+
 def _bytes_between(start: Column, end: Column) -> Column:
     return F.substring("data", start + 1, end - start)
 
@@ -140,7 +154,7 @@ def _bytes_between(start: Column, end: Column) -> Column:
 def _anchors(texts: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     """A row per anchor: the hash of its leading bytes, its text's row key, and `_ANCHOR`."""
     data, offsets = text_bytes(texts["data"])
-    n_leading = max(8, min_bytes // 4)
+    n_leading = _leading_bytes(min_bytes)
     start, anchor = _minimizers(data, min_bytes, n_leading)
     end = np.append(start[1:] - 1 + min_bytes, len(data))
     text = np.searchsorted(offsets, anchor, "right") - 1
@@ -186,31 +200,64 @@ def _minimizers(data: np.ndarray, length: int, n_leading: int) -> tuple[np.ndarr
     return start[is_first(anchor)], anchor[is_first(anchor)]
 
 
-def _search_bucket(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat in a bucket, then its boundary windows with their fingerprints."""
-    if not (held := list(filter(len, batches))):
-        return
-    bucket = pa.concat_batches(held)
-    suffixes, preceding = bucket["suffix"].to_pylist(), bucket["preceding"].to_pylist()
-    found = find_repeats(suffixes, preceding, length)
-
-    def spans(rows: np.ndarray, most: np.ndarray, least: np.ndarray, prints: list) -> pa.RecordBatch:
-        """All windows of an anchor overlap, so those between two shifts cover one span."""
-        anchor, further = (bucket[name].to_numpy()[rows] for name in ("anchor", "further"))
-        bounds = {"start": anchor - most, "end": anchor - least + length + further}
-        return pa.record_batch(
-            {
-                **{name: bucket[name].take(rows) for name in ROW_KEY},
-                **{name: places.astype(np.int32) for name, places in bounds.items()},
-                "fingerprint": pa.array(prints, pa.binary()),
-            }
-        )
+@stored_step
+def _search(suffixes: DataFrame, length: int, bucket_rows: int, hand_on: Callable) -> DataFrame:
+    """The `_FINDINGS` of range-partitioned buckets. ``hand_on`` gives those at their boundaries."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(filter(len, batches)):
+            rows = pa.concat_batches(held)
+            bucket = Bucket(rows["suffix"].to_pylist(), rows["preceding"].to_pylist(), length)
+            yield _local_spans(rows, bucket, length)
+            yield hand_on(rows, bucket, length)
+
+    n_buckets = partitions_for(suffixes.sparkSession, suffixes.count(), bucket_rows)
+    buckets = suffixes.repartitionByRange(n_buckets, "suffix", *ROW_KEY, "anchor")
+    return buckets.mapInArrow(search, from_arrow_schema(_FINDINGS))
+
+
+def _local_spans(rows: pa.RecordBatch, bucket: Bucket, length: int) -> pa.RecordBatch:
+    """All windows of an anchor overlap, so those that repeat cover one span."""
+    least, greatest = bucket.repeats()
+    anchor, further = (rows[name].to_numpy() for name in ("anchor", "further"))
+    # A row that stands for further copies of itself repeats whole.
+    behind, ahead = (pc.binary_length(rows[name]).to_numpy() for name in ("preceding", "suffix"))
+    behind = np.where(further > 0, behind, greatest)
+    ahead = np.where(further > 0, ahead + further, length - least)
+    found = np.flatnonzero(behind >= 0)
+    return _findings(rows, found, start=(anchor - behind)[found], end=(anchor + ahead)[found])
+
+
+def _mirrored_boundary_rows(rows: pa.RecordBatch, bucket: Bucket, length: int) -> pa.RecordBatch:
+    """What may match in another bucket, as distinct suffixes of the text read from its end."""
+    n_leading, distinct = _leading_bytes(length), {}
+    for row, n_shared in zip(*bucket.boundary_rows()):
+        before, after = rows["preceding"][row].as_py(), rows["suffix"][row].as_py()
+        distinct[after[n_leading:n_shared][::-1], (before + after[:n_leading])[::-1]] = row
+    found = np.array(list(distinct.values()), np.int64)
+    return _findings(
+        rows,
+        found,
+        anchor=-(rows["anchor"].to_numpy()[found] + n_leading),
+        preceding=[preceding for preceding, _ in distinct],
+        suffix=[suffix for _, suffix in distinct],
+    )
+
+
+def _boundary_prints(rows: pa.RecordBatch, bucket: Bucket, length: int) -> pa.RecordBatch:
+    found, shifts = bucket.boundary_windows()
+    preceding, suffixes = rows["preceding"].to_pylist(), rows["suffix"].to_pylist()
 
     def fingerprint(row: int, shift: int) -> bytes:
         before = preceding[row]
         return xxh3_128_digest(before[len(before) - shift :] + suffixes[row][: length - shift])
 
-    rows = np.flatnonzero(found.least_shift >= 0)
-    yield spans(rows, found.greatest_shift[rows], found.least_shift[rows], [None] * len(rows))
-    rows, shifts = found.boundary_rows, found.boundary_shifts
-    yield spans(rows, shifts, shifts, list(map(fingerprint, rows.tolist(), shifts.tolist())))
+    start = rows["anchor"].to_numpy()[found] - shifts
+    prints = list(map(fingerprint, found.tolist(), shifts.tolist()))
+    return _findings(rows, found, start=start, end=start + length, fingerprint=prints)
+
+
+def _findings(rows: pa.RecordBatch, found: np.ndarray, **columns: object) -> pa.RecordBatch:
+    columns |= {name: rows[name].take(found) for name in ROW_KEY}
+    filled = [columns.get(field.name, pa.nulls(len(found), field.type)) for field in _FINDINGS]
+    return pa.record_batch(filled, schema=_FINDINGS)

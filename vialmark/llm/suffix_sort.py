@@ -7,8 +7,7 @@ suffixes share ``length - shift`` leading bytes and are preceded by the same ``s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -49,42 +48,52 @@ class SortedStrings:
         return np.cumsum(self.shared < n_bytes)[self.rank[rows]]
 
 
-class Repeats(NamedTuple):
-    """Per row, the least and greatest shift of a window that repeats in the bucket, or -1.
-
-    The boundary windows, one (row, shift) for each distinct one, may also occur in another bucket.
-    """
-
-    least_shift: np.ndarray
-    greatest_shift: np.ndarray
-    boundary_rows: np.ndarray
-    boundary_shifts: np.ndarray
-
-
-def find_repeats(suffixes: Sequence[bytes], preceding: Sequence[bytes], length: int) -> Repeats:
-    """Find the windows of ``length`` bytes that repeat within a bucket that is not empty.
-
-    A window can recur in another bucket only if its part from the suffix on also leads the bucket's
-    first or last suffix, since all suffixes in between would share that part.
-    """
-    forward, backward = SortedStrings(suffixes), SortedStrings([text[::-1] for text in preceding])
-    n_rows = len(suffixes)
-    # Only between these shifts can a row's windows match at all, here or across a boundary.
-    near, far = length - forward.longest_match(), backward.longest_match()
-    near_boundary = length - forward.match_with_ends()
-    least, greatest = np.full(n_rows, -1), np.full(n_rows, -1)
-    boundary_rows = []
-    for shift in range(backward.lengths.max() + 1):
-        at_boundary = (near_boundary <= shift) & (shift <= backward.lengths)
-        rows = np.flatnonzero((near <= shift) & (shift <= far) | at_boundary)
-        windows = forward.classes(rows, length - shift) * (n_rows + 2) + backward.classes(rows, shift)
-        _, example, window, copies = np.unique(windows, True, True, True)
-        repeated = rows[copies[window] > 1]
-        least[repeated[greatest[repeated] < 0]] = shift
-        greatest[repeated] = shift
-        boundary_rows.append(rows[example][at_boundary[rows[example]]])
-    shifts = np.repeat(np.arange(len(boundary_rows)), list(map(len, boundary_rows)))
-    return Repeats(least, greatest, np.concatenate(boundary_rows), shifts)
+class Bucket:
+    """The windows of ``length`` bytes in at least one row, sorted by both of their parts."""
+
+    def __init__(self, suffixes: Sequence[bytes], preceding: Sequence[bytes], length: int):
+        self._length = length
+        self._forward = SortedStrings(suffixes)
+        self._backward = SortedStrings([text[::-1] for text in preceding])
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per row, the least and greatest shift of a window that repeats in the bucket, or -1."""
+        least, greatest = np.full((2, len(self._forward.lengths)), -1)
+        matches = self._forward.longest_match(), self._backward.longest_match()
+        for shift, rows, windows in self._windows_within(*matches):
+            _, window, copies = np.unique(windows, return_inverse=True, return_counts=True)
+            repeated = rows[copies[window] > 1]
+            least[repeated[greatest[repeated] < 0]] = shift
+            greatest[repeated] = shift
+        return least, greatest
+
+    def boundary_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that may match in another bucket, and with how many bytes of their suffix.
+
+        Those bytes must also lead this bucket's first or last suffix, since all suffixes in
+        between would share them.
+        """
+        shared = self._forward.match_with_ends()
+        rows = np.flatnonzero(self._backward.lengths + shared >= self._length)
+        return rows, shared[rows]
+
+    def boundary_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row and a shift for each distinct window that may also occur in another bucket."""
+        reach = self._forward.match_with_ends(), self._backward.lengths
+        examples = [
+            rows[np.unique(windows, return_index=True)[1]]
+            for _, rows, windows in self._windows_within(*reach)
+        ]
+        return np.concatenate(examples), np.arange(len(examples)).repeat(list(map(len, examples)))
+
+    def _windows_within(
+        self, ahead: np.ndarray, behind: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per shift, the rows whose window lies within these bytes, and numbers for its content."""
+        for shift in range(self._backward.lengths.max() + 1):
+            rows = np.flatnonzero((ahead >= self._length - shift) & (behind >= shift))
+            leading = self._forward.classes(rows, self._length - shift)
+            yield shift, rows, leading * (len(ahead) + 2) + self._backward.classes(rows, shift)
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
