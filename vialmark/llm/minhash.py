@@ -17,6 +17,7 @@ _WORD_BYTES = np.ones(256, np.uint8)
 _WORD_BYTES[WHITE_SPACE] = 0
 _SHINGLES_AT_ONCE = 1024
 _PROBE_BITS = 10
+_PARITY_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
@@ -37,6 +38,25 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
             yield own[is_first(own)]
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """For each of a fixed number of bins, whether an odd number of the shingles fall in it."""
+    counts = np.bincount((shingles % _PARITY_BITS).astype(np.int64), minlength=_PARITY_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
+def parity_words(bitmaps: pa.Array) -> np.ndarray:
+    return text_bytes(bitmaps)[0].view(np.uint64).reshape(-1, _PARITY_BITS // 64)
+
+
+def can_be_similar(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Rule out pairs of sets, never wrongly, from their `parity_words` and their summed sizes.
+
+    Each bit that differs proves a shingle that only one of the two sets has.
+    """
+    least_difference = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * least_difference <= (100 - percent) * sizes
+
+
 class HammingIndex:
     """Signatures of 16-bit minima, and keys under which any two within the ``radius`` meet.
 

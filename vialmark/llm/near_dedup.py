@@ -4,10 +4,11 @@ Documents with equal shingle sets are one *node*. Any two nodes whose signatures
 index's radius share a key (see `HammingIndex`), and a link is confirmed on both full sets.
 
 A group of a million near copies must not cost a million squared comparisons, so links are sought
-twice. First each node tries only its *leader*: of the nodes it shares a key with, the one that
-shares most keys with anyone, which tends to be the text that the others were copied from. Nodes
-that link take the leader as their *label*. Then every bucket is searched for the pairs with
-different labels. A pair that is skipped is thus known to be connected, and no link is lost.
+twice. First each node tries only its *leader*: the node that is the most central one in most of its
+buckets, which tends to be the text that the others were copied from. Nodes that link take the
+leader as their *label*. Then every bucket is searched for the pairs with different labels. A pair
+that is skipped is thus known to be connected, and no link is lost. Pairs that are near but provably
+below the threshold end there too, before any text is moved.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from xxhash import xxh3_128_digest
 from vialmark.llm.batches import is_first, mix
 from vialmark.llm.buckets import TILE_SIDE, map_tiles, shared_entries, tile_pairs, tiles_of
 from vialmark.llm.columns import ROW_KEY, restore, set_aside, with_row_key
-from vialmark.llm.minhash import HammingIndex, shingle_sets
+from vialmark.llm.minhash import HammingIndex, can_be_similar, parity_bitmap, parity_words, shingle_sets
 from vialmark.llm.steps import store, stored_step
 from vialmark.operators.graphs import connected_components
 
+_SKETCH = ["n_shingles", "signature", "parity"]
 # Links are confirmed between two blocks of texts at a time. A block has about this many bytes.
 _BLOCK_BYTES = 2 << 20
 
@@ -76,11 +78,11 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Nodes are numbered as they are written, so a retried task can't give one two numbers.
     nodes = store(
         sketches.where(F.col("n_shingles") > 0)
-        .groupBy("digest", "signature", "n_shingles")
+        .groupBy("digest", *_SKETCH)
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("example"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _components(nodes, _links(nodes, texts, similarity))
+    components = _component_ids(nodes, _components(nodes, texts, similarity))
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "digest", "left").withColumns(
         {"component_id": component_id, "kept": F.col("doc_id").eqNullSafe(component_id)}
@@ -91,24 +93,25 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     index = similarity.index()
 
-    @F.arrow_udf("n_shingles long, digest binary, signature binary")
+    def describe(shingles: np.ndarray) -> tuple:
+        digest = xxh3_128_digest(shingles)
+        return len(shingles), digest, index.signature(shingles), parity_bitmap(shingles)
+
+    @F.arrow_udf("n_shingles long, digest binary, signature binary, parity binary")
     def sketch(batch: pa.Array) -> pa.Array:
+        fields = {"n_shingles": "int64", **dict.fromkeys(["digest", *_SKETCH[1:]], "binary")}
         sets = shingle_sets(batch, similarity.shingle_words)
-        return pa.array(
-            [(len(each), xxh3_128_digest(each), index.signature(each)) for each in sets],
-            pa.struct({"n_shingles": "int64", "digest": "binary", "signature": "binary"}),
-        )
+        return pa.array(map(describe, sets), pa.struct(fields))
 
     sketched = texts.withColumn("sketch", sketch.asNondeterministic()("text"))
     return sketched.select("doc_id", *ROW_KEY, "sketch.*")
 
 
 @stored_step
-def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _component_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The ``component_id`` of every node's ``digest``."""
-    ends = links.select(F.explode(F.array("node", "neighbor")).alias("node"), F.struct("*").alias("link"))
     placed = store(
-        nodes.join(connected_components(ends, "node", "link"), "node", "left").select(
+        nodes.join(components, "node", "left").select(
             "digest", "first_id", F.coalesce("component", "node").alias("component")
         )
     )
@@ -117,8 +120,8 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough (``node``, ``neighbor``) pairs to connect all nodes that confirmed links connect."""
+def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``node`` that shares a key, one node of the ``component`` that links join it to."""
     candidates = _candidates(nodes, similarity.index())
     members = store(
         candidates.select("node", "example.*")
@@ -132,10 +135,20 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     with_leaders = _confirm(requests, members, similarity)
     labelled = store(
         candidates.join(with_leaders, "node", "left").select(
-            "node", F.coalesce("neighbor", "node").alias("label"), "block", "signature", "keys"
+            "node", F.coalesce("neighbor", "node").alias("label"), "block", *_SKETCH, "keys"
+        )
+    )
+    # Only labels need connecting: a node that labels no other is settled by its own label.
+    labels = labelled.select(F.col("label").alias("node")).distinct()
+    links = store(
+        with_leaders.join(labels, "node", "left_semi").union(
+            _confirm(_hamming_join(labelled, similarity), members, similarity)
         )
     )
-    return with_leaders.union(_confirm(_hamming_join(labelled, similarity.index()), members, similarity))
+    ends = links.select(F.array("*").alias("link")).withColumn("label", F.explode("link"))
+    joined = store(connected_components(ends, "label", "link"))
+    component = F.coalesce("component", "label").alias("component")
+    return labelled.join(joined, "label", "left").select("node", component)
 
 
 def _request(node: str, partners: Column) -> Column:
@@ -147,10 +160,10 @@ def _request(node: str, partners: Column) -> Column:
 def _candidates(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """The nodes that share ``keys``, each with its ``leader`` and a ``block`` of its followers."""
     indexed = _with_shared_keys(nodes, index)
-    standing = F.struct(F.size("keys"), (-F.col("node")).alias("negated"))
+    standing = F.struct("centrality", "node")
     entries = indexed.select("node", standing.alias("standing"), F.explode("keys").alias("key"))
-    best = store(entries.groupBy("key").agg(F.max("standing").alias("best")))
-    leaders = entries.join(best, "key").groupBy("node").agg((-F.max("best").negated).alias("leader"))
+    best = store(entries.groupBy("key").agg(F.max("standing").node.alias("best")))
+    leaders = entries.join(best, "key").groupBy("node").agg(F.mode("best", True).alias("leader"))
     led = store(indexed.join(leaders, "node"))
     share_of_block = F.greatest(8 * F.col("n_shingles") / _BLOCK_BYTES, F.lit(1 / TILE_SIDE))
     families = store(led.groupBy("leader").agg(F.ceil(F.sum(share_of_block)).alias("n_blocks")))
@@ -160,17 +173,24 @@ def _candidates(nodes: DataFrame, index: HammingIndex) -> DataFrame:
 
 @stored_step
 def _with_shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
+    """The nodes that share ``keys``, with the summed sizes of those buckets as ``centrality``."""
+
     def entries_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         keys = index.keys(index.symbols(batch["signature"]))
         yield np.column_stack([keys.ravel(), batch["node"].to_numpy().repeat(index.n_keys)])
 
     signatures = nodes.select("node", "signature")
-    entries = shared_entries(signatures, entries_of, ["node"], nodes.count() * index.n_keys)
-    return nodes.join(entries.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")
+    entries = store(shared_entries(signatures, entries_of, ["node"], nodes.count() * index.n_keys))
+    per_node = (
+        entries.join(store(entries.groupBy("key").count()), "key")
+        .groupBy("node")
+        .agg(F.collect_list("key").alias("keys"), F.sum("count").alias("centrality"))
+    )
+    return nodes.join(per_node, "node")
 
 
 @stored_step
-def _hamming_join(labelled: DataFrame, index: HammingIndex) -> DataFrame:
+def _hamming_join(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """Requests to confirm each pair of nodes within the radius that have different labels.
 
     The nodes with a bucket's commonest label are not compared with each other.
@@ -194,19 +214,22 @@ def _hamming_join(labelled: DataFrame, index: HammingIndex) -> DataFrame:
         .groupBy("node")
         .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
         .join(labelled, "node")
-        .select("node", "label", "block", "signature", F.inline("tiles"))
+        .select("node", "label", "block", *_SKETCH, F.inline("tiles"))
     )
     schema = "tile long, node long, label long, partners array<long>"
-    return map_tiles(members, lambda batch: _near_signatures(batch, index), schema)
+    return map_tiles(members, lambda batch: _near_signatures(batch, similarity), schema)
 
 
-def _near_signatures(tiles: pa.RecordBatch, index: HammingIndex) -> Iterator[pa.RecordBatch]:
+def _near_signatures(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """List each node's near partners by pair of blocks. A partner is listed too, for its text."""
     key, node, label, block = (tiles[name].to_numpy() for name in ("key", "node", "label", "block"))
-    symbols, scrambled = index.symbols(tiles["signature"]), mix(block.view(np.uint64)).view(np.int64)
+    index, scrambled = similarity.index(), mix(block.view(np.uint64)).view(np.int64)
+    symbols, parity = index.symbols(tiles["signature"]), parity_words(tiles["parity"])
+    size, percent = tiles["n_shingles"].to_numpy(), similarity.min_percent
     for left, right in tile_pairs(tiles):
-        apart = label[left] != label[right]
-        left, right = left[apart], right[apart]
+        is_open = can_be_similar(parity[left], parity[right], size[left] + size[right], percent)
+        is_open &= label[left] != label[right]
+        left, right = left[is_open], right[is_open]
         near = index.first_meeting(key[left], symbols[left], symbols[right])
         left, right = left[near], right[near]
         # Whichever way a pair was met, its greater node asks for it.
