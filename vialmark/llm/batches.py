@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,18 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = int(stop)
 
 
+def in_lots(parts: Iterable[Sized], size: float) -> Iterator[list]:
+    """Gather parts until they have ``size`` rows together. No lot is empty."""
+    lot, n_rows = [], 0
+    for part in filter(len, parts):
+        lot.append(part)
+        if (n_rows := n_rows + len(part)) >= size:
+            yield lot
+            lot, n_rows = [], 0
+    if lot:
+        yield lot
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a text column into runs of whole texts that are small enough to work on at once."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)

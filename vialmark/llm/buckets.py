@@ -8,13 +8,14 @@ and a bucket of any size is compared in tiles of a fixed size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialmark.llm.batches import bounded_slices, is_first, mix, ranges, text_bytes, whole_groups
+from vialmark.llm.batches import bounded_slices, in_lots, is_first, mix, ranges, text_bytes, whole_groups
 from vialmark.llm.steps import partitions_for, store
 
 TILE_SIDE = 256
@@ -37,7 +38,7 @@ def shared_entries(
     field. Entries that are equal throughout are one entry, unless ``count_repeats`` is set; they
     may still be returned more than once.
 
-    A batch sends one entry per key to that key's slot. Its others are already known to be shared
+    A lot of entries sends one per key to that key's slot. Its others are already known to be shared
     and go anywhere, so a key that a third of all entries have crowds no task.
     """
     per_partition = _ENTRIES_PER_SLOT * _SLOTS_PER_PARTITION
@@ -45,9 +46,10 @@ def shared_entries(
     n_slots, names = n_partitions * _SLOTS_PER_PARTITION, ["key", *fields]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = np.concatenate([np.empty((0, len(names)), np.int64), *entries_of(batch)])
-            entries, first, shared = _compare_keys(entries, np.zeros(len(entries), bool), count_repeats)
+        for lot in in_lots(chain.from_iterable(map(entries_of, batches)), _ENTRIES_PER_SLOT):
+            entries = np.concatenate(lot)
+            unknown = np.zeros(len(entries), bool)
+            entries, first, shared = _compare_keys(entries, unknown, count_repeats)
             place = np.where(first, entries[:, 0], entries.sum(axis=1)).view(np.uint64)
             parcel = 2 * (mix(place) % n_slots).astype(np.int64) + shared
             yield _parcels(entries[first | shared], parcel[first | shared])
@@ -64,7 +66,7 @@ def shared_entries(
                 entries, _, shared = _compare_keys(entries, known, count_repeats)
                 yield pa.record_batch(list(entries[shared].T.copy()), names)
 
-    # Where an entry goes depends on its batch, so that must be fixed before a task can be retried.
+    # Where an entry goes depends on its lot, so that must be fixed before a task can be retried.
     parcels = store(rows.mapInArrow(pack, "slot long, shared boolean, entries binary"))
     in_slots = parcels.repartition(n_partitions, "slot").sortWithinPartitions("slot")
     return in_slots.mapInArrow(sift, ", ".join(f"{name} long" for name in names))

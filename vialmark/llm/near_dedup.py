@@ -176,8 +176,9 @@ def _with_shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """The nodes that share ``keys``, with the summed sizes of those buckets as ``centrality``."""
 
     def entries_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        keys = index.keys(index.symbols(batch["signature"]))
-        yield np.column_stack([keys.ravel(), batch["node"].to_numpy().repeat(index.n_keys)])
+        for part in pa.table(batch).to_batches(TILE_SIDE):
+            keys = index.keys(index.symbols(part["signature"]))
+            yield np.column_stack([keys.ravel(), part["node"].to_numpy().repeat(index.n_keys)])
 
     signatures = nodes.select("node", "signature")
     entries = store(shared_entries(signatures, entries_of, ["node"], nodes.count() * index.n_keys))

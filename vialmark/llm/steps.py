@@ -15,6 +15,8 @@ from vialmark.scratch import new_scratch_folder, scratch_scope
 from vialmark.settings import with_setting
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Python workers keep the memory of their largest batch, and Spark's default is 64 MB of text.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -26,7 +28,10 @@ def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = f"{new_scratch_folder(spark, 'step')}/rows"
         with scratch_scope():
             result = build(rows, *arguments, **options)
-            with with_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+            with (
+                with_setting(spark, _DROP_SHUFFLE_FILES, "true"),
+                with_setting(spark, _BATCH_BYTES, "4m"),
+            ):
                 result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
