@@ -62,7 +62,12 @@ def test_400_bytes_are_enough_and_399_are_not_even_across_texts(docs_of):
     assert [spans for spans, _ in found] == [[(1, 401)], [(401, 801)], [], [], [], [], [(0, 401)]]
 
 
-def test_a_common_passage_whose_matches_lie_in_different_buckets(docs_of):
+@pytest.mark.parametrize("sample_rows", [16, 16_000])
+def test_a_common_passage_whose_matches_lie_in_different_buckets(
+    docs_of, configure, monkeypatch, sample_rows
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    monkeypatch.setattr("vialmark.llm.suffix_dedup._SAMPLE_ROWS", sample_rows)
     rng = random.Random(2)
     common, openings = prose(rng, 45), [prose(rng, 25) for _ in range(150)]
     texts = [rng.choice(openings) + common + prose(rng, 30) for _ in range(200)] + [common * 2] * 90

@@ -27,15 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from vialmark.llm.batches import GOLDEN, eight_bytes_at, hash_spans, is_first, text_bytes, text_slices
+from vialmark.llm.batches import GOLDEN, eight_bytes_at, hash_spans, in_lots, is_first, text_bytes, text_slices
 from vialmark.llm.buckets import shared_entries
 from vialmark.llm.columns import ROW_KEY, computed_once, restore, set_aside, text_or_empty, with_row_key
-from vialmark.llm.steps import partitions_for, stored_step
+from vialmark.llm.steps import partitions_for, store, stored_step
 from vialmark.llm.suffix_sort import Bucket
+from vialmark.settings import with_setting
 
 # An anchor's windows cover ``start`` to ``end``; ``reach`` is where equal copies of them stop.
 _ANCHOR = ["start", "anchor", "end", "reach"]
 _WINDOWS_AT_ONCE = 1 << 15
+_SAMPLE_ROWS, _SAMPLE_ROWS_PER_BUCKET = 16_000, 32
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 # A bucket returns spans that repeat, suffixes to sort again, and spans with a fingerprint to match.
 _FINDINGS = pa.schema(
     {
@@ -200,20 +203,29 @@ def _minimizers(data: np.ndarray, length: int, n_leading: int) -> tuple[np.ndarr
     return start[is_first(anchor)], anchor[is_first(anchor)]
 
 
-@stored_step
 def _search(suffixes: DataFrame, length: int, bucket_rows: int, hand_on: Callable) -> DataFrame:
-    """The `_FINDINGS` of range-partitioned buckets. ``hand_on`` gives those at their boundaries."""
+    """The `_FINDINGS` of range-partitioned buckets. ``hand_on`` gives those at their boundaries.
+
+    The sample of splitters has a fixed size. Where it is too small to tell all buckets apart, a
+    task gets a longer range, which Spark orders on disk and the task cuts into buckets.
+    """
+    spark = suffixes.sparkSession
+    n_buckets = partitions_for(spark, suffixes.count(), bucket_rows)
+    n_ranges = min(n_buckets, partitions_for(spark, _SAMPLE_ROWS, _SAMPLE_ROWS_PER_BUCKET))
+    needs_cutting = n_buckets * _SAMPLE_ROWS_PER_BUCKET > _SAMPLE_ROWS
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(filter(len, batches)):
-            rows = pa.concat_batches(held)
+        for lot in in_lots(batches, bucket_rows if needs_cutting else np.inf):
+            rows = pa.concat_batches(lot)
             bucket = Bucket(rows["suffix"].to_pylist(), rows["preceding"].to_pylist(), length)
             yield _local_spans(rows, bucket, length)
             yield hand_on(rows, bucket, length)
 
-    n_buckets = partitions_for(suffixes.sparkSession, suffixes.count(), bucket_rows)
-    buckets = suffixes.repartitionByRange(n_buckets, "suffix", *ROW_KEY, "anchor")
-    return buckets.mapInArrow(search, from_arrow_schema(_FINDINGS))
+    ranges = suffixes.repartitionByRange(n_ranges, "suffix", *ROW_KEY, "anchor")
+    if needs_cutting:
+        ranges = ranges.sortWithinPartitions("suffix")
+    with with_setting(spark, _SAMPLE_SETTING, str(-(-_SAMPLE_ROWS // n_ranges))):
+        return store(ranges.mapInArrow(search, from_arrow_schema(_FINDINGS)))
 
 
 def _local_spans(rows: pa.RecordBatch, bucket: Bucket, length: int) -> pa.RecordBatch:
