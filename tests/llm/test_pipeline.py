@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.corpora import prose, rows_with_own_columns
+from vialmark.llm.mixing import mix_documents, with_tokens_and_topic
 from vialmark.llm.steps import store
 
 
@@ -44,7 +45,10 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, odd_docs, name, stag
     result = stage(spark, odd_docs, "")
     if name == "bpe_encoding":
         assert [row.round_trips for row in result.select("round_trips").collect()] == [True] * 10
+    elif name == "source_mix":
+        draws = mix_documents(with_tokens_and_topic(odd_docs)).agg(F.sum("copies")).first()[0]
+        assert len(rows_with_own_columns(result, odd_docs, [])) == draws
     else:
-        expected = {"quality_rules": [6], "line_dedup": [10], "near_dedup": [9], "source_mix": [6, 7]}
-        assert len(rows_with_own_columns(result, odd_docs, [])) in expected[name]
+        expected = {"quality_rules": 6, "line_dedup": 10, "near_dedup": 9}
+        assert len(rows_with_own_columns(result, odd_docs, [])) == expected[name]
     assert stage(spark, odd_docs.limit(0), "").collect() == []

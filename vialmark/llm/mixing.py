@@ -9,7 +9,7 @@ documents are read twice and never shuffled, unless the cells are too many to br
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ TOPIC_KEYWORDS = {
     "web": ("com", "email", "http", "https", "website", "www"),
 }
 
-_SWEEPS_PER_STEP = 4
+_SWEEPS_PER_STEP = 3
+# Fitting has stalled once a step leaves more than this share of the gap.
+_STALLED = 0.98
 _LOG = logging.getLogger(__name__)
 
 
@@ -109,8 +111,7 @@ def sampling_rates(
     if not n_tokens:
         return cells.withColumn("rate", F.lit(0.0))
     raking = _Raking(list(targets), n_cells, budget_share * n_tokens, max_epochs, tolerance)
-    fitted = raking.fit(raking.with_goals(cells, targets))
-    return fitted.select(*targets, "tokens", raking.rate.alias("rate"))
+    return raking.fit(raking.with_goals(cells, targets)).select(*targets, "tokens", "rate")
 
 
 class _Raking:
@@ -119,7 +120,6 @@ class _Raking:
     def __init__(self, margins: list[str], n_cells: int, budget: float, cap: float, tolerance: float):
         self.margins, self.n_cells = margins, n_cells
         self.budget, self.cap, self.allowed_gap = budget, float(cap), tolerance * budget
-        self.rate = F.least(F.col("weight"), F.lit(self.cap))
 
     def with_goals(self, cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
         """Add ``goal_<margin>``: the mean rate that the tokens of the cell's value should get."""
@@ -133,28 +133,43 @@ class _Raking:
         return cells.withColumns(goals).select(*targets, "tokens", *goals)
 
     def fit(self, cells: DataFrame) -> DataFrame:
-        """Add the ``weight`` that, cut off at the cap, is the cell's rate."""
-        cells, gap = cells.withColumn("weight", (F.col("tokens") > 0).cast("double")), float("inf")
+        """Add each cell's ``rate``."""
+        sweep = [self._scaling_to(margin) for margin in self.margins]
+        gaps = [F.sum(f"gap_{margin}") for margin in self.margins]
+        start = F.when(F.col("tokens") > 0, self.cap).otherwise(0.0)
+        cells, gap = cells.withColumn("rate", start), float("inf")
         while gap > self.allowed_gap:
             cells = self._gathered(cells)
-            for margin in self.margins * _SWEEPS_PER_STEP:
-                cells = self._scaled_to(cells, margin)
+            for scale in sweep * _SWEEPS_PER_STEP:
+                cells = scale(cells)
             cells, last_gap = store(cells), gap
-            gap = max(cells.agg(*[F.sum(f"gap_{margin}") for margin in self.margins]).first())
-            if gap > max(self.allowed_gap, last_gap - self.allowed_gap / 10):
-                _LOG.warning("The targets can't all be met: %.2f%% is misplaced", 100 * gap / self.budget)
+            gap = max(cells.agg(*gaps).first())
+            if gap > max(self.allowed_gap, _STALLED * last_gap):
+                _LOG.warning("The targets can't all be met: %.0f tokens are misplaced", gap)
                 break
         return cells
 
-    def _scaled_to(self, cells: DataFrame, margin: str) -> DataFrame:
-        tokens, goal = F.col("tokens"), F.col(f"goal_{margin}")
-        sums = {"available": F.sum(tokens), "taken": F.sum(tokens * self.rate)}
-        reached = F.coalesce(F.try_divide("taken", "available"), F.lit(0.0))
+    def _scaling_to(self, margin: str) -> Callable[[DataFrame], DataFrame]:
+        """All of a value's cells give up a surplus; those not yet full make up a lack."""
+        tokens, rate = F.col("tokens"), F.col("rate")
+        sums = {
+            "wanted": F.sum(tokens * F.col(f"goal_{margin}")),
+            "taken": F.sum(tokens * rate),
+            "adjustable": F.sum(F.when(rate < self.cap, tokens * rate)),
+            "n_cells": F.count("*"),
+        }
+        lack = F.col("wanted") - F.col("taken")
+        change = F.try_divide(lack, F.when(lack > 0, F.col("adjustable")).otherwise(F.col("taken")))
         updates = {
-            "weight": F.col("weight") * F.coalesce(F.try_divide(goal, reached), F.lit(1.0)),
-            f"gap_{margin}": tokens * F.abs(goal - reached),
+            "rate": F.least(rate * (1 + F.coalesce(change, F.lit(0.0))), F.lit(self.cap)),
+            f"gap_{margin}": F.abs(lack) / F.col("n_cells"),
         }
-        return attach_aggregates(cells, [margin], self.n_cells, **sums).withColumns(updates).drop(*sums)
+
+        def scale(cells: DataFrame) -> DataFrame:
+            summed = attach_aggregates(cells, [margin], self.n_cells, **sums)
+            return summed.withColumns(updates).drop(*sums)
+
+        return scale
 
     def _filled(self, cells: DataFrame, pull: Column) -> Column:
         """Rates in proportion to ``pull`` that use up the budget, though none may pass the cap."""
