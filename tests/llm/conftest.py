@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, prose
 
-# Names that the operators use for their working columns and results, and two that are hard to quote.
+# Names of the operators' working columns and results, and two that are hard to quote.
 CLASHING_NAMES = (
-    "_id _content _aside_0 _key _path _secrets a.b `tick` words windows lines faults worded data spans "
-    "kept removed converted found gaps path hash key line node label digest signature tokens weight "
+    "_id _content _aside_0 _key _path _secrets a.b `tick` words windows lines faults worded data "
+    "spans kept removed converted found gaps path hash key line node label digest signature tokens "
     "rate copies col left topic n_tokens N_WORDS score clean_text token_ids decoded_text kept_text"
 ).split()
 

@@ -35,7 +35,7 @@ def run_sql(sql: str, data_dir: str, table: str) -> list[tuple]:
 
 
 def rows_with_own_columns(result: DataFrame, docs: DataFrame, results: list[str]) -> list[dict]:
-    """The result's rows, after checking that it ends with the results and kept all other columns."""
+    """The result's rows, checked to end with the results and to keep all other columns."""
     carried = [name for name in docs.columns if name.lower() not in results]
     assert result.columns == carried + results
     rows = result.toArrow().to_pylist()

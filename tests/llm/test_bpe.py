@@ -17,7 +17,15 @@ from vialmark.llm import queries
 from vialmark.llm.bpe import decode_documents, encode_documents, load_vocabulary, unpack_ids
 from vialmark.llm.transducers import Decoder, Encoder
 
-PIECES = [*" \n\t\x1c\x85\xa0'slre1é語🙂.-<", "  ", "'ll", "the", "<|endoftext|>", "<|endof", "text|>"]
+PIECES = [
+    *" \n\t\x1c\x85\xa0'slre1é語🙂.-<",
+    "  ",
+    "'ll",
+    "the",
+    "<|endoftext|>",
+    "<|endof",
+    "text|>",
+]
 
 
 @pytest.fixture(scope="module")

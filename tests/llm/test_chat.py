@@ -9,7 +9,20 @@ from vialmark.llm import chat, queries
 
 EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
-HAZARDS = ["<turn>", "</turn>", "<text>", "<", "\\", "/turn>", "text>", "\n", "### ", "$1", "é🙂", " "]
+HAZARDS = [
+    "<turn>",
+    "</turn>",
+    "<text>",
+    "<",
+    "\\",
+    "/turn>",
+    "text>",
+    "\n",
+    "### ",
+    "$1",
+    "é🙂",
+    " ",
+]
 
 
 def sha256(text: str) -> str:
@@ -54,13 +67,21 @@ def test_control_strings_and_long_conversations_survive_the_round_trip(spark):
 
 
 def test_folding_and_rendering_share_one_shuffle(spark):
-    formatted = chat.format_conversations(frame(spark, [(1, 0, 1, 0, "message", "user", "hi")] * 2, EVENTS))
+    formatted = chat.format_conversations(
+        frame(spark, [(1, 0, 1, 0, "message", "user", "hi")] * 2, EVENTS)
+    )
     assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
 def test_odd_rows(spark):
     long_text = "word " * 200_000
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "x", long_text)]
+    rows = [
+        (1, 0, "user", "b"),
+        (1, 0, "user", "b"),
+        (1, 0, "user", "a"),
+        (1, None, None, None),
+        (None, 0, "x", long_text),
+    ]
     turns = frame(spark, rows, TURNS).selectExpr("*", "1 AS kind", "1 AS part", "1 AS seq")
     events = chat.events_from_turns(turns).selectExpr("*", "1 AS part", "1 AS step", "1 AS end")
     parts = chat.read_back(chat.format_conversations(events)).orderBy("conv_id", "part").collect()
@@ -73,6 +94,12 @@ def test_odd_rows(spark):
 
 
 def test_events_with_ties_and_nulls(spark):
-    log = [(None, "message", "assistant", "old"), (1, "delta", None, "b"), (1, "edit", None, "a"), (2, "delta", None, None), (3, None, "user", "x")]
+    log = [
+        (None, "message", "assistant", "old"),
+        (1, "delta", None, "b"),
+        (1, "edit", None, "a"),
+        (2, "delta", None, None),
+        (3, None, "user", "x"),
+    ]
     folded = chat.fold_events(frame(spark, [(1, 0, None, *event) for event in log], EVENTS))
     assert rows_of(folded.select("role", "text")) == [("assistant", "ab")]

@@ -30,7 +30,9 @@ def edited(rng: random.Random, line: str, n_edits: int) -> str:
 
 def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
     def is_near(line: str, other: str) -> bool:
-        comparable = min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= max_edits
+        comparable = min(len(line), len(other)) >= min_chars and abs(
+            len(line) - len(other)
+        ) <= max_edits
         return comparable and levenshtein(line, other) <= max_edits
 
     earlier, results = set(), []
@@ -45,7 +47,9 @@ def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
 
 
 def cleaned(docs, **options) -> list[str]:
-    return [row.clean_text for row in remove_repeated_lines(docs, **options).orderBy("doc_id").collect()]
+    return [
+        row.clean_text for row in remove_repeated_lines(docs, **options).orderBy("doc_id").collect()
+    ]
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -59,7 +63,9 @@ def test_banded_distance_on_long_similar_strings():
     for _ in range(150):
         line = "".join(rng.choices("ab", k=90))
         distance = levenshtein(line, other := edited(rng, line, rng.randint(1, 7)))
-        assert [within_edits(line, other, limit) for limit in range(8)] == [distance <= n for n in range(8)]
+        assert [within_edits(line, other, limit) for limit in range(8)] == [
+            distance <= n for n in range(8)
+        ]
 
 
 @pytest.mark.parametrize("max_edits", [0, 2, 3])
@@ -70,12 +76,16 @@ def test_randomly_edited_lines(docs_of, max_edits):
         "\n".join(edited(rng, rng.choice(originals), rng.randint(0, 4)) for _ in range(6))
         for _ in range(50)
     ]
-    assert cleaned(docs_of(texts), max_edits=max_edits, min_chars=12) == brute_force(texts, max_edits, 12)
+    assert cleaned(
+        docs_of(texts), max_edits=max_edits, min_chars=12
+    ) == brute_force(texts, max_edits, 12)
 
 
 def test_a_template_whose_bucket_spans_many_tiles(docs_of):
     # Each number is written three times over, so different ones are at least three edits apart.
-    lines = [f"This page was served to the visitor numbered {chr(0x4E00 + n) * 3}" for n in range(700)]
+    lines = [
+        f"This page was served to the visitor numbered {chr(0x4E00 + n) * 3}" for n in range(700)
+    ]
     near_copies = [line[:-1] for line in lines[::7]]
     assert cleaned(docs_of(lines + near_copies)) == lines + [""] * len(near_copies)
 

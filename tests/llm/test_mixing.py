@@ -24,11 +24,15 @@ def corpus(spark):
         source = rng.choices(["web", "books", None, "unlisted"], [6, 2, 1, 1])[0]
         lang = "en" if rng.random() < (0.8 if source == "web" else 0.5) else "de"
         topic = "law" if rng.random() < (0.4 if lang == "de" else 0.1) else "general"
-        rows.append((doc_id, source, lang, topic, rng.randint(1, 300 if source == "books" else 100)))
+        rows.append(
+            (doc_id, source, lang, topic, rng.randint(1, 300 if source == "books" else 100))
+        )
     return frame(spark, rows, COLUMNS)
 
 
-def rates_of(spark, cells: list[tuple], targets: dict, budget_share: float, **options) -> list[float]:
+def rates_of(
+    spark, cells: list[tuple], targets: dict, budget_share: float, **options
+) -> list[float]:
     docs = frame(spark, cells, "source string, lang string, n_tokens long")
     return [row[-1] for row in rows_of(sampling_rates(docs, targets, budget_share, **options))]
 
@@ -60,7 +64,9 @@ def test_a_scarce_source_is_taken_in_full_and_the_others_make_up_for_it(spark):
 
 def test_contradicting_targets_are_reported_and_the_last_wins(spark, caplog):
     targets = {"lang": {"en": 9, "de": 1}, "source": {"a": 1, "b": 1}}
-    assert rates_of(spark, [("a", "en", 50), ("b", "de", 50)], targets, 0.2) == pytest.approx([0.2, 0.2])
+    assert rates_of(
+        spark, [("a", "en", 50), ("b", "de", 50)], targets, 0.2
+    ) == pytest.approx([0.2, 0.2])
     assert "can't all be met" in caplog.text
 
 

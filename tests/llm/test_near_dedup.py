@@ -15,11 +15,15 @@ from vialmark.llm.near_dedup import Similarity, drop_near_duplicates, near_dupli
 def brute_force(texts: dict[int, str | None], n_words: int, percent: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
-        return {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, 1))} - {()}
+        return {
+            tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, 1))
+        } - {()}
 
     sets, group = {i: shingles(text) for i, text in texts.items()}, {i: {i} for i in texts}
     for a, b in combinations(texts, 2):
-        if group[a] is not group[b] and 0 < 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        if group[a] is not group[b] and 0 < 100 * len(
+            sets[a] & sets[b]
+        ) >= percent * len(sets[a] | sets[b]):
             group.update(dict.fromkeys(joined := group[a] | group[b], joined))
     return [(i, len(sets[i]), min(group[i]), i == min(group[i])) for i in sorted(texts)]
 
@@ -47,7 +51,19 @@ def test_chains_and_copies_around_the_threshold(docs_of, n_words, percent):
     texts = [prose(rng, rng.randint(20, 200)) for _ in range(25)]
     for _ in range(250):
         texts.append(reworded(rng, rng.choice(texts), rng.randint(0, 5)))
-    texts += [None, "", " ", "one", "ONE\n", "one two", "one\x0btwo", "É", "é", "a b c a b c", "a b c a b"]
+    texts += [
+        None,
+        "",
+        " ",
+        "one",
+        "ONE\n",
+        "one two",
+        "one\x0btwo",
+        "É",
+        "é",
+        "a b c a b c",
+        "a b c a b",
+    ]
     rng.shuffle(texts)
     found = near_duplicate_groups(docs_of(texts), Similarity(n_words, percent))
     assert rows_of(found) == brute_force(dict(enumerate(texts)), n_words, percent)
@@ -57,17 +73,29 @@ def test_a_large_family_without_its_original(docs_of, plans_for_scale):
     rng = random.Random(0)
     original = prose(rng, 110)
     texts = [reworded(rng, original, rng.choice([1, 1, 2, 3])) for _ in range(700)]
-    assert rows_of(near_duplicate_groups(docs_of(texts))) == brute_force(dict(enumerate(texts)), 5, 80)
+    assert rows_of(near_duplicate_groups(docs_of(texts))) == brute_force(
+        dict(enumerate(texts)), 5, 80
+    )
 
 
 def test_exactly_the_threshold_links(docs_of):
-    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (22, 19, 22, 18))]
+    texts = [
+        " ".join(f"{letter}{n}" for n in range(size))
+        for letter, size in zip("aabb", (22, 19, 22, 18))
+    ]
     found = near_duplicate_groups(docs_of(texts), Similarity(3, 85))
-    assert rows_of(found) == [(0, 20, 0, True), (1, 17, 0, False), (2, 20, 2, True), (3, 16, 3, True)]
+    assert rows_of(found) == [
+        (0, 20, 0, True),
+        (1, 17, 0, False),
+        (2, 20, 2, True),
+        (3, 16, 3, True),
+    ]
 
 
 def test_query_on_sample_tables(spark, sample_dir):
-    texts = dict(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    )
     assert rows_of(queries.near_duplicates(spark, sample_dir)) == brute_force(texts, 3, 85)
 
 

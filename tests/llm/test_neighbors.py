@@ -25,18 +25,24 @@ def test_recall_is_complete_with_ties_tight_clusters_and_uneven_norms(spark, blo
         best = [i for i in np.argsort(-scores, kind="stable")[:8] if i != query][:7]
         expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     rows = frame(spark, enumerate(vectors.tolist()), COLUMNS)
-    assert rows_of(nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 7, block_values)) == expected
+    assert rows_of(
+        nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 7, block_values)
+    ) == expected
 
 
 def test_query_matches_sql(spark, sample_dir):
     found = np.array(rows_of(queries.embedding_neighbors(spark, sample_dir)))
-    assert found == pytest.approx(np.array(run_sql(EMBEDDING_NEIGHBORS, sample_dir, "embeddings")), 1e-12)
+    assert found == pytest.approx(
+        np.array(run_sql(EMBEDDING_NEIGHBORS, sample_dir, "embeddings")), 1e-12
+    )
 
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 0.0]), (2, [2.0, 0.0]), (3, [-3.0, 1.0])]
-    rows = frame(spark, [*usable, (4, [1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)], COLUMNS)
+    rows = frame(
+        spark, [*usable, (4, [1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)], COLUMNS
+    )
     rows = rows.selectExpr("*", "'x' AS length", "'x' AS row", "'x' AS score")
     assert rows_of(nearest_neighbors(rows, rows)) == [
         (1, 1, 2, 2.0),

@@ -37,7 +37,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, docs_of, tmp_path):
     assert after["near_dedup"] == dict(enumerate(clean)) | {92: own_lines}
     assert set(range(0, 90, 10)) < set(after["source_mix"]) and 40 < len(after["source_mix"]) < 70
     final = corpus_pipeline.run(spark, str(tmp_path)).where("n_tokens > 0")
-    assert rows_of(final.select("doc_id", "round_trips")) == [(i, True) for i in after["source_mix"]]
+    assert rows_of(final.select("doc_id", "round_trips")) == [
+        (i, True) for i in after["source_mix"]
+    ]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -22,7 +22,10 @@ def test_held_out_accuracy_and_calibration(spark, test_data):
 def test_held_out_labels_and_other_columns_never_reach_a_score(spark, sample_dir, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    changes = {"labels": {"quality": flipped}, "documents": {"lang": F.lit("x"), "source": F.lit("x")}}
+    changes = {
+        "labels": {"quality": flipped},
+        "documents": {"lang": F.lit("x"), "source": F.lit("x")},
+    }
     for name, columns in changes.items():
         changed = queries.read_table(spark, sample_dir, name).withColumns(columns)
         changed.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -56,6 +59,10 @@ def test_odd_rows(spark, odd_docs):
     labels = frame(spark, labels, "doc_id long, quality int")
     scored = score_quality(odd_docs, fit_quality_model(odd_docs, labels))
     scores = [row["score"] for row in rows_with_own_columns(scored, odd_docs, ["score"])]
-    assert len(scores) == 10 and 0 <= scores[0] == pytest.approx(scores[1]) and scores[0] < 0.5 < scores[3] <= 1
+    assert len(scores) == 10 and 0 <= scores[0] == pytest.approx(
+        scores[1]
+    ) and scores[0] < 0.5 < scores[3] <= 1
     untrained = fit_quality_model(odd_docs.limit(0), labels.limit(0))
-    assert {row.score for row in score_quality(odd_docs, untrained).select("score").collect()} == {0.5}
+    assert {
+        row.score for row in score_quality(odd_docs, untrained).select("score").collect()
+    } == {0.5}

@@ -34,11 +34,25 @@ def test_limits_of_length_and_repetition(docs_of):
 
 def test_failed_lines_go_and_a_text_that_loses_too_much_is_rejected(docs_of):
     # The clutter is made up for this test.
-    clutter = ["Home | Products | About us", "Read more", "All rights reserved.", "WIN!! CASH$$$ NOW!!", "no end"]
-    sound = ["", "Stop!", 'She said "it is 5% off."', "One of a | b is what the rule picks.", prose(random.Random(0), 60)]
+    clutter = [
+        "Home | Products | About us",
+        "Read more",
+        "All rights reserved.",
+        "WIN!! CASH$$$ NOW!!",
+        "no end",
+    ]
+    sound = [
+        "",
+        "Stop!",
+        'She said "it is 5% off."',
+        "One of a | b is what the rule picks.",
+        prose(random.Random(0), 60),
+    ]
     menu = " | ".join(f"item{number}" for number in range(100))
     texts = ["\n".join(clutter[:2] + sound + clutter[2:]), "\n".join([*sound, menu])]
-    result = clean_documents(docs_of(texts)).select("doc_id", *FAULTS, "base_failed", "kept", "clean_text")
+    result = clean_documents(docs_of(texts)).select(
+        "doc_id", *FAULTS, "base_failed", "kept", "clean_text"
+    )
     left = "\n".join(sound)
     assert rows_of(result) == [(0, 2, 1, 2, False, True, left), (1, 1, 0, 0, False, False, left)]
 
@@ -50,8 +64,12 @@ def test_query_matches_sql(spark, sample_dir):
 
 def test_verdicts_agree_with_the_labels(spark, test_data):
     folder = str(test_data / "sf0.01")
-    judged = queries.quality_rules(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    shares = judged.where(~F.col("base_failed")).groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    judged = queries.quality_rules(spark, folder).join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    )
+    shares = judged.where(~F.col("base_failed")).groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int"))
+    )
     kept = dict(shares.collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
 

@@ -17,7 +17,9 @@ from vialmark.llm.suffix_sort import multikey_quicksort
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[i : i + length] for data in encoded for i in range(len(data) - length + 1))
+    counts = Counter(
+        data[i : i + length] for data in encoded for i in range(len(data) - length + 1)
+    )
     results = []
     for data in encoded:
         mask = bytearray(len(data))
@@ -51,13 +53,23 @@ def test_spliced_and_periodic_texts_in_many_small_buckets(docs_of, length):
         return rng.choice([source[start : start + size], source[:size], periodic, fresh, fresh])
 
     texts = ["".join(piece() for _ in range(rng.randint(0, 9))) for _ in range(120)]
-    assert deduplicated(docs_of(texts), min_bytes=length, bucket_rows=150) == brute_force(texts, length)
+    assert deduplicated(
+        docs_of(texts), min_bytes=length, bucket_rows=150
+    ) == brute_force(texts, length)
 
 
 def test_400_bytes_are_enough_and_399_are_not_even_across_texts(docs_of):
     rng = random.Random(1)
     long, short, split = ("".join(rng.choices("abcdefgh", k=size)) for size in (400, 399, 500))
-    texts = [f"1{long}2{short}3", f"4{short}5{long}", split[:250], split[250:], split, "z" * 400, "y" * 401]
+    texts = [
+        f"1{long}2{short}3",
+        f"4{short}5{long}",
+        split[:250],
+        split[250:],
+        split,
+        "z" * 400,
+        "y" * 401,
+    ]
     found = deduplicated(docs_of(texts))
     assert [spans for spans, _ in found] == [[(1, 401)], [(401, 801)], [], [], [], [], [(0, 401)]]
 
@@ -77,7 +89,13 @@ def test_a_common_passage_whose_matches_lie_in_different_buckets(
 def test_query_on_sample_tables(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()
     expected = [
-        (doc.doc_id, size := len(doc.text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc.doc_id,
+            size := len(doc.text.encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 400))
     ]
     assert rows_of(queries.suffix_array_dedup(spark, sample_dir)) == expected
@@ -92,5 +110,7 @@ def test_odd_rows(odd_docs):
     results = ["n_bytes", "n_removed", "removed_spans", "kept_bytes", "kept_text"]
     rows = rows_with_own_columns(remove_repeated_passages(odd_docs), odd_docs, results)
     assert len(rows) == 10
-    assert all(row["kept_text"] == ("" if row["doc_id"] == 5 else row["text"] or "") for row in rows)
+    assert all(
+        row["kept_text"] == ("" if row["doc_id"] == 5 else row["text"] or "") for row in rows
+    )
     assert remove_repeated_passages(odd_docs.limit(0)).count() == 0

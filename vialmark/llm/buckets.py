@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialmark.llm.batches import bounded_slices, in_lots, is_first, mix, ranges, text_bytes, whole_groups
+from vialmark.llm.batches import (
+    bounded_slices,
+    in_lots,
+    is_first,
+    mix,
+    ranges,
+    text_bytes,
+    whole_groups,
+)
 from vialmark.llm.steps import partitions_for, store
 
 TILE_SIDE = 256
@@ -61,7 +69,9 @@ def shared_entries(
             flags = batch["shared"].to_numpy(zero_copy_only=False)
             slots = [*np.flatnonzero(is_first(batch["slot"].to_numpy())), len(batch)]
             for start, stop in zip(slots, slots[1:]):
-                entries = data[offsets[start] : offsets[stop]].view(np.int64).reshape(-1, len(names))
+                entries = data[
+                    offsets[start] : offsets[stop]
+                ].view(np.int64).reshape(-1, len(names))
                 known = np.repeat(flags[start:stop], counts[start:stop])
                 entries, _, shared = _compare_keys(entries, known, count_repeats)
                 yield pa.record_batch(list(entries[shared].T.copy()), names)
@@ -107,14 +117,16 @@ def map_tiles(
 
 
 def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of each tile's left and right members, pair by pair, a bounded lot at a time."""
+    """The positions of each tile's left and right members, in bounded lots of pairs."""
     tile = tiles["tile"].to_numpy()
     lefts = np.flatnonzero(tiles["is_left"].to_numpy(zero_copy_only=False))
     rights = np.flatnonzero(tiles["is_right"].to_numpy(zero_copy_only=False))
     starts = np.searchsorted(tile[rights], tile[lefts])
     counts = np.searchsorted(tile[rights], tile[lefts], "right") - starts
     for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-        left, right = np.repeat(lefts[part], counts[part]), rights[ranges(starts[part], counts[part])]
+        left, right = np.repeat(lefts[part], counts[part]), rights[
+            ranges(starts[part], counts[part])
+        ]
         yield left[left != right], right[left != right]
 
 
@@ -140,4 +152,6 @@ def _parcels(entries: np.ndarray, parcel: np.ndarray) -> pa.RecordBatch:
     starts = np.flatnonzero(is_first(parcel[order]))
     packed = [part.tobytes() for part in np.split(entries.take(order, axis=0), starts)[1:]]
     slot, shared = np.divmod(parcel[order[starts]], 2)
-    return pa.record_batch([slot, shared > 0, pa.array(packed, pa.binary())], ["slot", "shared", "entries"])
+    return pa.record_batch(
+        [slot, shared > 0, pa.array(packed, pa.binary())], ["slot", "shared", "entries"]
+    )

@@ -32,7 +32,9 @@ def fit_forest(
         return Forest(["0.5D"])
     spark = examples.sparkSession
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    labelled = examples.select(*features, F.col(label).cast("double").alias("label", metadata=two_classes))
+    labelled = examples.select(
+        *features, F.col(label).cast("double").alias("label", metadata=two_classes)
+    )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     model = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, seed=0).fit(vectors)
     # A saved model is the only public view of the nodes, at most n_trees * 2 ** (depth + 1).
@@ -40,7 +42,9 @@ def fit_forest(
         path = f"{new_scratch_folder(spark, 'forest')}/model"
         model.save(path)
         saved = spark.read.parquet(f"{path}/data").collect()
-    trees = [{row.nodeData.id: row.nodeData for row in saved if row.treeID == n} for n in range(n_trees)]
+    trees = [
+        {row.nodeData.id: row.nodeData for row in saved if row.treeID == n} for n in range(n_trees)
+    ]
     return Forest([_as_sql(nodes, 0, features) for nodes in trees])
 
 

@@ -80,7 +80,9 @@ def _shared_segments(lines: DataFrame, n_lines: int, max_edits: int, min_chars:
     """The index keys that several different lines have, with each line's ``hash`` and role."""
 
     def entries_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (_probe_keys(batch[part], max_edits, min_chars) for part in text_slices(batch["line"]))
+        return (
+            _probe_keys(batch[part], max_edits, min_chars) for part in text_slices(batch["line"])
+        )
 
     n_entries = n_lines * len(list(segment_probes(max_edits)))
     entries = shared_entries(lines.select("hash", "line"), entries_of, ["marked"], n_entries)
@@ -91,10 +93,14 @@ def _shared_segments(lines: DataFrame, n_lines: int, max_edits: int, min_chars:
 
 
 @stored_step
-def _near_repeats(texts: DataFrame, firsts: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(
+    texts: DataFrame, firsts: DataFrame, entries: DataFrame, max_edits: int
+) -> DataFrame:
     """The first places of the lines that are within the threshold of an earlier, different one."""
     members = _tile_members(texts, firsts, entries).select(*_PLACE, "line", F.inline("tiles"))
-    return map_tiles(members, lambda tiles: _verify(tiles, max_edits), "_id long, _content long, line_no int")
+    return map_tiles(
+        members, lambda tiles: _verify(tiles, max_edits), "_id long, _content long, line_no int"
+    )
 
 
 @stored_step
@@ -115,7 +121,9 @@ def _tile_members(texts: DataFrame, firsts: DataFrame, entries: DataFrame) -> Da
         .agg(F.collect_list(F.struct("line_no", "tiles")).alias("wanted"))
     )
     matched = computed_once(texts.join(wanted, ROW_KEY), lines=F.split("text", "\n"))
-    with_text = F.transform("wanted", lambda each: each.withField("line", F.get("lines", each.line_no)))
+    with_text = F.transform(
+        "wanted", lambda each: each.withField("line", F.get("lines", each.line_no))
+    )
     return matched.select(*ROW_KEY, F.inline(with_text))
 
 
@@ -131,7 +139,9 @@ def _probe_keys(lines: pa.RecordBatch, max_edits: int, min_chars: int) -> np.nda
 
     shorter_by, segment, shift = np.array(list(segment_probes(max_edits))).T
     length, n_segments = n_chars - shorter_by, max_edits + 1
-    start, end = ((origin + shift + length * cut // n_segments).ravel() for cut in (segment, segment + 1))
+    start, end = (
+        (origin + shift + length * cut // n_segments).ravel() for cut in (segment, segment + 1)
+    )
     start, end = (place + np.searchsorted(begun, place, "right") for place in (start, end))
     index = (length * n_segments + segment).ravel().astype(np.uint64)
     keys = mix(hash_spans(data, start, end) + index * GOLDEN).view(np.int64)

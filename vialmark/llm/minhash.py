@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vialmark.llm.batches import GOLDEN, WHITE_SPACE, hash_runs, is_first, mix, text_bytes, text_slices
+from vialmark.llm.batches import (
+    GOLDEN,
+    WHITE_SPACE,
+    hash_runs,
+    is_first,
+    mix,
+    text_bytes,
+    text_slices,
+)
 
 SYMBOL = np.dtype("<u2")
 
@@ -48,7 +56,9 @@ def parity_words(bitmaps: pa.Array) -> np.ndarray:
     return text_bytes(bitmaps)[0].view(np.uint64).reshape(-1, _PARITY_BITS // 64)
 
 
-def can_be_similar(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def can_be_similar(
+    left: np.ndarray, right: np.ndarray, sizes: np.ndarray, percent: int
+) -> np.ndarray:
     """Rule out pairs of sets, never wrongly, from their `parity_words` and their summed sizes.
 
     Each bit that differs proves a shingle that only one of the two sets has.

@@ -51,7 +51,10 @@ def with_tokens_and_topic(
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)
     rows = computed_once(set_aside(docs, "text"), found=F.array_intersect(words, known))
     hits = [
-        F.struct(F.size(F.array_intersect("found", F.lit(list(own)))).alias("n"), F.lit(name).alias("name"))
+        F.struct(
+            F.size(F.array_intersect("found", F.lit(list(own)))).alias("n"),
+            F.lit(name).alias("name"),
+        )
         for name, own in keywords.items()
     ]
     topic = F.when(F.size("found") > 0, F.array_max(F.array(*hits))["name"]).otherwise("general")
@@ -117,7 +120,9 @@ def sampling_rates(
 class _Raking:
     """Iterative proportional fitting with an upper bound on the rates."""
 
-    def __init__(self, margins: list[str], n_cells: int, budget: float, cap: float, tolerance: float):
+    def __init__(
+        self, margins: list[str], n_cells: int, budget: float, cap: float, tolerance: float
+    ):
         self.margins, self.n_cells = margins, n_cells
         self.budget, self.cap, self.allowed_gap = budget, float(cap), tolerance * budget
 
@@ -127,9 +132,13 @@ class _Raking:
         for margin, target in targets.items():
             cells = attach_aggregates(cells, [margin], self.n_cells, available=F.sum("tokens"))
             pull = F.try_divide(_weight_of(F.col(margin), target), "available")
-            cells = cells.withColumn(f"pull_{margin}", F.coalesce(pull, F.lit(0.0))).drop("available")
+            cells = cells.withColumn(
+                f"pull_{margin}", F.coalesce(pull, F.lit(0.0))
+            ).drop("available")
         cells = store(cells)
-        goals = {f"goal_{margin}": self._filled(cells, F.col(f"pull_{margin}")) for margin in targets}
+        goals = {
+            f"goal_{margin}": self._filled(cells, F.col(f"pull_{margin}")) for margin in targets
+        }
         return cells.withColumns(goals).select(*targets, "tokens", *goals)
 
     def fit(self, cells: DataFrame) -> DataFrame:
@@ -177,7 +186,9 @@ class _Raking:
         while True:
             is_capped = pull * level >= self.cap
             capped, free = cells.agg(
-                F.sum(F.when(is_capped, tokens).otherwise(0)), F.sum(F.when(~is_capped, tokens * pull))
+                F.sum(F.when(is_capped, tokens).otherwise(0)), F.sum(
+                    F.when(~is_capped, tokens * pull)
+                )
             ).first()
             if not free or capped == capped_before:
                 return F.least(pull * level, F.lit(self.cap))

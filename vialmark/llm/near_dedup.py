@@ -25,7 +25,13 @@ from xxhash import xxh3_128_digest
 from vialmark.llm.batches import is_first, mix
 from vialmark.llm.buckets import TILE_SIDE, map_tiles, shared_entries, tile_pairs, tiles_of
 from vialmark.llm.columns import ROW_KEY, restore, set_aside, with_row_key
-from vialmark.llm.minhash import HammingIndex, can_be_similar, parity_bitmap, parity_words, shingle_sets
+from vialmark.llm.minhash import (
+    HammingIndex,
+    can_be_similar,
+    parity_bitmap,
+    parity_words,
+    shingle_sets,
+)
 from vialmark.llm.steps import store, stored_step
 from vialmark.operators.graphs import connected_components
 
@@ -152,7 +158,12 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
 
 def _request(node: str, partners: Column) -> Column:
-    fields = {"tile": F.col("block"), "node": F.col(node), "label": F.col(node), "partners": partners}
+    fields = {
+        "tile": F.col("block"),
+        "node": F.col(node),
+        "label": F.col(node),
+        "partners": partners,
+    }
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
@@ -257,8 +268,12 @@ def _confirm(requests: DataFrame, members: DataFrame, similarity: Similarity) ->
         rows = zip(*(tiles[name].to_pylist() for name in ("node", "label", "partners")), sets)
         links = []
         for start, stop in zip(starts, [*starts[1:], len(tiles)]):
-            links += _spanning_links([next(rows) for _ in range(start, stop)], similarity.min_percent)
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["node", "neighbor"])
+            links += _spanning_links(
+                [next(rows) for _ in range(start, stop)], similarity.min_percent
+            )
+        yield pa.record_batch(
+            list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["node", "neighbor"]
+        )
 
     return map_tiles(per_tile.join(members, "node"), confirm, "node long, neighbor long")
 

@@ -182,6 +182,8 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
                 yield query_id, rank, -negated_id, score
 
     rows = ranked()
-    schema = pa.schema({"query_id": "int64", "rank": "int32", "vec_id": "int64", "score": "float64"})
+    schema = pa.schema(
+        {"query_id": "int64", "rank": "int32", "vec_id": "int64", "score": "float64"}
+    )
     while chunk := list(islice(rows, _OUTPUT_ROWS)):
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)

@@ -81,7 +81,10 @@ def _train(
                 scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
                 weight -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
         loss = _log_loss(_forward(weights, inputs)[1], labels)
-        best_loss, idle_checks = (loss, 0) if loss < best_loss - _LEAST_GAIN else (best_loss, idle_checks + 1)
+        best_loss, idle_checks = (loss, 0) if loss < best_loss - _LEAST_GAIN else (
+            best_loss,
+            idle_checks + 1,
+        )
 
 
 def _forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +93,9 @@ def _forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
     return hidden, hidden @ second + second_bias
 
 
-def _gradients(weights: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(
+    weights: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray
+) -> list[np.ndarray]:
     first, _, second, _ = weights
     hidden, logits = _forward(weights, inputs)
     error = (_sigmoid(logits) - labels) / len(labels)

@@ -28,7 +28,9 @@ _ROWS, _DIMENSIONS, _NONZEROS = 1 << 15, 48, 4
 _N_FEATURES = 3 * _DIMENSIONS + 3
 _WORDS_AT_ONCE = 4096
 # White space separates. Letters, digits and all beyond ASCII form words; other bytes, punctuation.
-_BYTE_KINDS = np.array([1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)], np.uint8)
+_BYTE_KINDS = np.array(
+    [1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)], np.uint8
+)
 _BYTE_KINDS[WHITE_SPACE] = 0
 
 
@@ -38,7 +40,9 @@ class QualityModel:
     network: Network
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> QualityModel:
     """Learn word vectors from all texts, and the network from (``doc_id``, ``quality``) labels.
 
     Of more than ``max_examples`` labels, a sample by a hash of the id is used. Labels other than 0

@@ -132,7 +132,9 @@ def _with_word_measures(rows: DataFrame, text: Column) -> DataFrame:
         third, second, first = (window[f"word{i}"] == other[f"word{i}"] for i in (2, 1, 0))
         return third & second & first
 
-    repeated = F.filter("windows", lambda each, i: same_words(each, i - 1) | same_words(each, i + 1))
+    repeated = F.filter(
+        "windows", lambda each, i: same_words(each, i - 1) | same_words(each, i + 1)
+    )
     covered = F.transform(repeated["place"], lambda place: F.array(place, place + 1, place + 2))
     return computed_once(
         rows,

@@ -72,7 +72,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's sampling rate and draw in a mix that evens out sources, languages and topics."""
+    """Each document's rate and draw in a mix that evens out sources, languages and topics."""
     docs = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
     mixed = mix_documents(docs)
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "rate", "copies")
@@ -91,7 +91,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Learn from reviewed findings and judge every candidate. The report holds only their digests."""
+    """Learn from reviewed findings and judge every candidate. The report holds only digests."""
     return scan_secrets(docs, fit_secret_model(findings)).select(
         "doc_id", "start", "length", "score", "is_secret", F.sha2("candidate", 256).alias("sha256")
     )
@@ -102,7 +102,9 @@ def conversation_digests(events: DataFrame) -> DataFrame:
 
     SHA-256 can't be put together from parts, so only here does a conversation meet in one row.
     """
-    turn_lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    turn_lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
+    )
 
     def whole(texts: Column) -> Column:
         return F.array_join(chat.in_order(F.array_join(texts, ""), "part"), "")

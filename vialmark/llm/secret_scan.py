@@ -16,7 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vialmark.llm.columns import ROW_KEY, computed_once, restore, set_aside, text_or_empty, with_row_key
+from vialmark.llm.columns import (
+    ROW_KEY,
+    computed_once,
+    restore,
+    set_aside,
+    text_or_empty,
+    with_row_key,
+)
 from vialmark.llm.forest import Forest, fit_forest
 from vialmark.llm.steps import store
 from vialmark.scratch import scratch_scope
@@ -28,15 +35,18 @@ _CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,31}-----)?",
         rf"(?<!{_TOKEN}){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}+={{0,2}}+",
-        r"""(?<=[:=][ ]?["']?)(?<=(?i:password|passwd|pwd|secret|token|key)["']?[ ]?[:=][ ]?["']?)"""
+        r"""(?<=[:=][ ]?["']?)"""
+        r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']?[ ]?[:=][ ]?["']?)"""
         r"""[^\s"']{6,}+""",
         r"(?<=:)(?<=://[\w.-]{1,64}:)[^\s@/]{4,}+(?=@)",
     ]
 )
 _CONTEXT_CHARS = 48
 # Names that announce a credential, a harmless identifier, and a stand-in for a real value.
-_SECRET_WORDS = r"(?i)secret|token|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
-_IDENTIFIER_WORDS = r"(?i)commit|sha\d|md5|hash|checksum|digest|uuid|etag|revision|version|(\b|_)id\b"
+_SECRET_WORDS = r"(?i)secret|token|passw|pwd|(api|access|private).?key|auth|bearer|credential"
+_IDENTIFIER_WORDS = (
+    r"(?i)commit|sha\d|md5|hash|checksum|digest|uuid|etag|revision|version|(\b|_)id\b"
+)
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|placeholder|change.?me|your.|xxxx|redacted|[<${]"
 # Parts of paths where credentials are usually invented, and of those where they are usually real.
 _HARMLESS_PATH = r"(?i)test|example|sample|fixture|mock|docs?/|readme|\.md$|\.lock$"
@@ -62,16 +72,20 @@ def fit_secret_model(
     """Learn from reviewed findings: `FINDING_COLUMNS` and the boolean ``is_secret``.
 
     Of more than ``max_examples`` distinct findings, a sample by their hash is used. Those without a
-    verdict are ignored, and null text is empty. The dictionary is the ``dictionary_words`` commonest
-    words around them, so that it fits the corpus's languages. With no findings, all score 0.5.
+    verdict are ignored, and null text is empty. The ``dictionary_words`` commonest words around
+    them form the dictionary, so it fits the corpus's languages. With no findings, all score 0.5.
     """
     columns = [*FINDING_COLUMNS, "is_secret"]
     reviewed = findings.select(columns).where(F.isnotnull("is_secret")).fillna("").distinct()
     with scratch_scope():
         sample = store(reviewed.orderBy(F.xxhash64(*columns)).limit(max_examples))
         context = F.lower(F.concat_ws(" ", "before", "after"))
-        words = sample.select(F.explode(F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)).alias("word"))
-        commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").head(dictionary_words)
+        words = sample.select(
+            F.explode(F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)).alias("word")
+        )
+        commonest = words.groupBy("word").count().orderBy(
+            F.desc("count"), "word"
+        ).head(dictionary_words)
         dictionary = sorted({*_CODE_WORDS, *(row.word for row in commonest)})
         features = _features(dictionary)
         examples = store(sample.withColumns(features).drop(*FINDING_COLUMNS))
@@ -105,7 +119,7 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, model: SecretModel, path: str = "source", threshold: float = 0.5
 ) -> DataFrame:
-    """Every row, with its ``n_secrets`` replaced by ``[SECRET]`` in ``clean_text``. Null stays null."""
+    """Every row, with ``n_secrets`` replaced by ``[SECRET]`` in ``clean_text``. Null stays null."""
     rows = with_row_key(set_aside(docs, "doc_id", "text", path))
     rows = rows.withColumn("_path", text_or_empty(path))
     secrets = (
@@ -117,9 +131,13 @@ def redact_secrets(
     rows = rows.join(secrets, [*ROW_KEY, "_path"], "left")
     shown = F.transform(
         F.regexp_extract_all("text", F.lit(_CANDIDATE), 0),
-        lambda value, number: F.when(F.array_contains("_secrets", number), "[SECRET]").otherwise(value),
+        lambda value, number: F.when(
+            F.array_contains("_secrets", number), "[SECRET]"
+        ).otherwise(value),
+    )
+    pieces = F.zip_with(
+        F.split("text", _CANDIDATE), shown, lambda gap, value: F.concat_ws("", gap, value)
     )
-    pieces = F.zip_with(F.split("text", _CANDIDATE), shown, lambda gap, value: F.concat_ws("", gap, value))
     return restore(
         rows,
         docs,
@@ -129,7 +147,7 @@ def redact_secrets(
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
-    """Each candidate with its ``number`` in the text, its context, and the ``gap`` since the last."""
+    """Each candidate with its ``number`` in the text, its context, and the ``gap`` before it."""
     found = computed_once(rows, found=F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
     split = computed_once(found.where(F.size("found") > 0), gaps=F.split("text", _CANDIDATE))
 
@@ -167,7 +185,9 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "symbol_changes": share("[A-Za-z0-9](?=[^A-Za-z0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"),
         "unchanged_share": share(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(candidate), any_word, "")) / n_chars,
+        "dictionary_coverage": 1 - F.length(
+            F.regexp_replace(F.lower(candidate), any_word, "")
+        ) / n_chars,
         "is_placeholder": candidate.rlike(_PLACEHOLDER_WORDS),
         "has_harmless_path": path.rlike(_HARMLESS_PATH),
         "has_settings_path": path.rlike(_SETTINGS_PATH),

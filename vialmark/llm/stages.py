@@ -1,4 +1,8 @@
-"""The operators as steps from one table of documents to the next."""
+"""The operators as steps from one table of documents to the next.
+
+Further columns pass through under any name, and an empty table stays empty. Rows with the same id
+and text fare alike in every step here; only `near_dedup.drop_near_duplicates` reduces them to one.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,9 @@ def apply_line_dedup(docs: DataFrame) -> DataFrame:
     """The documents without their repeated lines. One that loses all its words by this goes."""
     cleaned = remove_repeated_lines(set_aside(docs, "doc_id", "text", "n_chars"))
     once = computed_once(cleaned.withColumnRenamed("clean_text", "left"), clean_text=F.col("left"))
-    return _with_clean_text(once.where((F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)), docs)
+    return _with_clean_text(
+        once.where((F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(WORD)), docs
+    )
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def apply_mix(docs: DataFrame) -> DataFrame:
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The documents with ``token_ids`` in place of their text, and whether those decode back to it."""
+    """Every row, with ``token_ids`` for its text, and whether they decode to it. Null is empty."""
     encoded = encode_documents(docs, vocabulary, decode=True)
     round_trips = F.col("decoded_text") == text_or_empty()
     return encoded.withColumn("round_trips", round_trips).drop("text", "decoded_text")

@@ -27,9 +27,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from vialmark.llm.batches import GOLDEN, eight_bytes_at, hash_spans, in_lots, is_first, text_bytes, text_slices
+from vialmark.llm.batches import (
+    GOLDEN,
+    eight_bytes_at,
+    hash_spans,
+    in_lots,
+    is_first,
+    text_bytes,
+    text_slices,
+)
 from vialmark.llm.buckets import shared_entries
-from vialmark.llm.columns import ROW_KEY, computed_once, restore, set_aside, text_or_empty, with_row_key
+from vialmark.llm.columns import (
+    ROW_KEY,
+    computed_once,
+    restore,
+    set_aside,
+    text_or_empty,
+    with_row_key,
+)
 from vialmark.llm.steps import partitions_for, store, stored_step
 from vialmark.llm.suffix_sort import Bucket
 from vialmark.settings import with_setting
@@ -107,14 +122,18 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataF
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     # With starts and ends sorted apart, there is a gap wherever a start follows the previous end.
-    bounds = computed_once(per_text, starts=F.sort_array("spans.start"), ends=F.sort_array("spans.end"))
+    bounds = computed_once(
+        per_text, starts=F.sort_array("spans.start"), ends=F.sort_array("spans.end")
+    )
 
     def is_gap(end: Column, start: Column) -> Column:
         return F.coalesce(end < start, F.lit(True))
 
     starts = F.filter("starts", lambda start, i: is_gap(F.get("ends", i - 1), start))
     ends = F.filter("ends", lambda end, i: is_gap(end, F.get("starts", i + 1)))
-    return bounds.select(*ROW_KEY, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
+    return bounds.select(
+        *ROW_KEY, F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans")
+    )
 
 
 @stored_step
@@ -175,7 +194,9 @@ def _anchors(texts: pa.RecordBatch, min_bytes: int) -> np.ndarray:
 
     text = text[kept]
     places = [values - offsets[text] for values in (start[kept], anchor[kept], end[kept], reach)]
-    return np.column_stack([key[kept], *(texts[name].to_numpy()[text] for name in ROW_KEY), *places])
+    return np.column_stack(
+        [key[kept], *(texts[name].to_numpy()[text] for name in ROW_KEY), *places]
+    )
 
 
 def _minimizers(data: np.ndarray, length: int, n_leading: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +212,9 @@ def _minimizers(data: np.ndarray, length: int, n_leading: int) -> tuple[np.ndarr
     for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         stop = min(first + _WINDOWS_AT_ONCE + n_choices - 1, len(data) - n_leading + 1)
         both_ends = lanes[first:stop] * GOLDEN + lanes[first + n_leading - 8 : stop + n_leading - 8]
-        least = (both_ends ^ (both_ends >> 32)) * GOLDEN & ~position_bits | positions[: stop - first]
+        least = (
+            both_ends ^ (both_ends >> 32)
+        ) * GOLDEN & ~position_bits | positions[: stop - first]
         covered = 1
         while covered < n_choices:
             step = min(covered, n_choices - covered)

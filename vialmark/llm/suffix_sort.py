@@ -15,7 +15,7 @@ from vialmark.llm.batches import ranges
 
 
 class SortedStrings:
-    """Byte strings in order. ``shared[i]`` counts the leading bytes of ranks i - 1 and i that agree."""
+    """Byte strings in order. ``shared[i]`` is the common prefix length of ranks i - 1 and i."""
 
     def __init__(self, strings: Sequence[bytes]):
         self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
@@ -30,7 +30,9 @@ class SortedStrings:
         differs = in_order[1:] != in_order[:-1]
         differs[:, -1] = True
         self.shared = np.full(len(strings) + 1, -1)
-        self.shared[1:-1] = np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
+        self.shared[1:-1] = np.minimum(
+            differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1])
+        )
 
     def longest_match(self) -> np.ndarray:
         """For each string, the most leading bytes that it shares with another."""

@@ -65,7 +65,9 @@ class Encoder:
         self._find_words = re.compile(vocabulary.word_pattern).findall
         self._find_basic_words = re.compile(vocabulary.basic_word_pattern).findall
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._split_at_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
+        self._split_at_specials = re.compile(
+            f"({'|'.join(map(re.escape, specials)) or '(?!)'})"
+        ).split
         # A word has ended once a whole special token or contraction would fit behind it.
         self._margin = max(map(len, [*specials, "'ll"])) + 1
         self._text, self._word_start = "", b""
