@@ -2,10 +2,14 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns they were
 given; see `vialmark.llm.stages` for what each does with nulls, empty texts and repeated rows.
+
+    python corpus_pipeline.py DATA_DIR NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vialmark.llm import stages
@@ -13,10 +17,11 @@ from vialmark.llm.bpe import load_vocabulary
 from vialmark.llm.near_dedup import drop_near_duplicates
 from vialmark.llm.queries import read_table
 from vialmark.llm.steps import store
+from vialmark.settings import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise line by line, and drop the documents that the rules reject."""
+    """Remove menus, notices and noise line by line, and drop the rejected documents."""
     return stages.apply_quality_rules(docs)
 
 
@@ -50,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, writing each result before the next reads it."""
+    """Apply the stages to a folder's ``documents``. Each result is written, then read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized corpus")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
