@@ -24,6 +24,7 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 _RESETS = ("message", "edit", "regenerate", "delete")
 _PART = ["conv_id", "part"]
 _MESSAGE = [*_PART, "turn", "message_id"]
+_TIES = ["first_seq", "role", "text"]
 # What follows the "<" of a control string, however often that has been escaped.
 _CONTROL_REST = r"(?=\\*+(?:/?turn|text)>)"
 
@@ -40,13 +41,13 @@ def unescape(text: Column) -> Column:
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """The log of finished (``conv_id``, ``turn``, ``role``, ``text``) rows: one event for each.
 
-    Rows that share a turn, even repeated ones, are separate messages, ordered by role and text.
+    Rows that share a turn, even repeated ones, are separate messages. Their ids only tell them
+    apart, so a retried task may choose others.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
     return turns.select(
         "conv_id",
         "turn",
-        F.row_number().over(same_turn).cast("long").alias("message_id"),
+        F.monotonically_increasing_id().alias("message_id"),
         F.lit(0).cast("long").alias("seq"),
         F.lit("message").alias("kind"),
         "role",
@@ -55,7 +56,7 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """The final ``role`` and ``text`` of every message, with the ``part`` that it falls in.
+    """The final ``role`` and ``text`` of every message, with its ``part`` and ``first_seq``.
 
     The role is the last one that any of its events gave. An event that was delivered twice counts
     once, and one of unknown or null kind is ignored. Events without a ``seq`` come first; at equal
@@ -78,12 +79,14 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
             "step": F.row_number().over(in_sequence),
             "is_current": F.count_if(~is_delta).over(so_far) == F.count_if(~is_delta).over(whole),
             "last_role": F.last("role", ignorenulls=True).over(whole),
+            "first_seq": F.min("seq").over(whole),
         }
     )
     return (
         replayed.where("is_current")
         .groupBy(*_MESSAGE)
         .agg(
+            F.min("first_seq").alias("first_seq"),
             F.max(text_or_empty("last_role")).alias("role"),
             F.array_join(in_order(F.col("text"), "step"), "").alias("text"),
             F.bool_or(F.col("kind") == "delete").alias("is_deleted"),
@@ -97,12 +100,14 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per part of folded messages: its ``formatted`` text and the ``loss_spans`` in it.
 
     A turn reads ``<turn>role<text>text</turn>`` and a line break. A span is the ``start``, from 0,
-    and the ``length`` in code points of one text of the trained role.
+    and the ``length`` in code points of one text of the trained role. Messages that share a turn
+    are ordered by their first event, then by role and text.
     """
     head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(TEXT_START))
-    turns = messages.select(*_MESSAGE, "role", escape(F.col("text")).alias("body"))
+    turns = messages.select(*_MESSAGE, *_TIES, escape(F.col("text")).alias("body"))
     turns = turns.withColumn("rendered", F.concat(head, "body", F.lit(TURN_END)))
-    end = F.sum(F.length("rendered")).over(Window.partitionBy(*_PART).orderBy("turn", "message_id"))
+    in_part = Window.partitionBy(*_PART).orderBy("turn", *_TIES, "message_id")
+    end = F.sum(F.length("rendered")).over(in_part)
     start = F.col("end") - len(TURN_END) - F.length("body")
     span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
     spans = in_order(F.when(F.col("role") == trained_role, span), "end")
