@@ -78,7 +78,8 @@ def shared_entries(
 
     # Where an entry goes depends on its lot, so that must be fixed before a task can be retried.
     parcels = store(rows.mapInArrow(pack, "slot long, shared boolean, entries binary"))
-    in_slots = parcels.repartition(n_partitions, "slot").sortWithinPartitions("slot")
+    dealt_evenly = parcels.repartitionById(n_partitions, F.col("slot").cast("int"))
+    in_slots = dealt_evenly.sortWithinPartitions("slot")
     return in_slots.mapInArrow(sift, ", ".join(f"{name} long" for name in names))
 
 
