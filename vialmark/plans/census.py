@@ -96,6 +96,7 @@ class FeedCensus:
             self._months.withColumn("newer_rows", F.sum("count").over(newer) - F.col("count"))
             .where(F.col("newer_rows") < n_rows)
             .select(*PERIOD_KEY)
+            .distinct()
         )
         room = self._broadcast_bytes
         for month, size in sorted(needed.groupBy(period).agg(F.sum(_pair_bytes())).collect()):
@@ -117,9 +118,9 @@ class FeedCensus:
 def _by_rule_or_exception(dated: DataFrame, rule: Column, needed: DataFrame) -> DataFrame:
     """The rows whose period passes the rule, or else is needed for their code.
 
-    The caller has measured the needed pairs that fail the rule.
+    The needed pairs are distinct, and the caller has measured those that fail the rule.
     """
-    exceptions = needed.where(~rule).select(*PERIOD_KEY).distinct().withColumn("_listed", F.lit(1))
+    exceptions = needed.where(~rule).select(*PERIOD_KEY).withColumn("_listed", F.lit(1))
     marked = dated.join(F.broadcast(exceptions), list(PERIOD_KEY), "left")
     return marked.where(rule | F.isnotnull("_listed")).select(dated.columns)
 
