@@ -83,26 +83,32 @@ def shared_entries(
     return in_slots.mapInArrow(sift, ", ".join(f"{name} long" for name in names))
 
 
-def tiles_of(member: Column, is_left: Column, n_left: Column, n_members: Column) -> Column:
-    """The tiles of its bucket in which a member is needed, as (key, tile, is_left, is_right).
+def membership(is_left: Column, n_left: str, n_members: str) -> Column:
+    """An entry's place in its bucket, whose left members are to be compared with all."""
+    sizes = {"n_rows": n_left, "n_columns": n_members}
+    grid = [F.ceil(F.col(size) / TILE_SIDE).alias(name) for name, size in sizes.items()]
+    return F.struct("key", is_left.alias("is_left"), *grid)
 
-    A bucket's ``n_left`` left members are compared with all of its ``n_members``.
-    """
-    n_rows, n_columns = F.ceil(n_left / TILE_SIDE), F.ceil(n_members / TILE_SIDE)
-    row, column = F.pmod(F.xxhash64(member), n_rows), F.pmod(F.xxhash64(member), n_columns)
-    along_row = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    down_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    cells = F.when(is_left, F.array_union(along_row, down_column)).otherwise(down_column)
 
-    def describe(cell: Column) -> Column:
-        return F.struct(
-            "key",
-            F.xxhash64("key", cell).alias("tile"),
-            (is_left & (cell - cell % n_columns == row * n_columns)).alias("is_left"),
-            (cell % n_columns == column).alias("is_right"),
-        )
+def in_tiles(members: DataFrame, member: str) -> DataFrame:
+    """Copy each row to every ``tile`` that needs it, of the buckets in its ``memberships``.
 
-    return F.transform(cells, describe)
+    A hash of ``member`` gives it a column of a bucket's grid and, if it is a left member, a row.
+    """
+    n_rows, n_columns, cell = F.col("n_rows"), F.col("n_columns"), F.col("cell")
+    row_start = F.pmod(F.xxhash64(member), n_rows) * n_columns
+    column = F.pmod(F.xxhash64(member), n_columns)
+    along_row = F.sequence(row_start, row_start + n_columns - 1)
+    down_column = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    cells = F.when(F.col("is_left"), F.array_union(along_row, down_column)).otherwise(down_column)
+    placed = members.select("*", F.inline("memberships")).withColumn("cell", F.explode(cells))
+    return placed.select(
+        *members.drop("memberships").columns,
+        "key",
+        F.xxhash64("key", cell).alias("tile"),
+        (F.col("is_left") & (cell - cell % n_columns == row_start)).alias("is_left"),
+        (cell % n_columns == column).alias("is_right"),
+    )
 
 
 def map_tiles(

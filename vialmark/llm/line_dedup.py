@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.llm.batches import GOLDEN, hash_spans, mix, text_bytes, text_slices
-from vialmark.llm.buckets import map_tiles, shared_entries, tile_pairs, tiles_of
+from vialmark.llm.buckets import in_tiles, map_tiles, membership, shared_entries, tile_pairs
 from vialmark.llm.columns import ROW_KEY, WORD, computed_once, restore, set_aside, with_row_key
 from vialmark.llm.edit_distance import segment_probes, within_edits
 from vialmark.llm.steps import store, stored_step
@@ -97,28 +97,28 @@ def _near_repeats(
     texts: DataFrame, firsts: DataFrame, entries: DataFrame, max_edits: int
 ) -> DataFrame:
     """The first places of the lines that are within the threshold of an earlier, different one."""
-    members = _tile_members(texts, firsts, entries).select(*_PLACE, "line", F.inline("tiles"))
+    members = in_tiles(_bucket_members(texts, firsts, entries), "line")
     return map_tiles(
         members, lambda tiles: _verify(tiles, max_edits), "_id long, _content long, line_no int"
     )
 
 
 @stored_step
-def _tile_members(texts: DataFrame, firsts: DataFrame, entries: DataFrame) -> DataFrame:
-    """The text, first place and tiles of each distinct line that has met an indexed segment."""
+def _bucket_members(texts: DataFrame, firsts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The text, first place and buckets of each distinct line that has met an indexed segment."""
     buckets = store(
         entries.groupBy("key")
         .agg(F.count_if("is_indexed").alias("n_indexed"), F.count("*").alias("n_lines"))
         .where((F.col("n_indexed") > 0) & (F.col("n_lines") > 1))
     )
-    tiles = tiles_of(*map(F.col, ["hash", "is_indexed", "n_indexed", "n_lines"]))
+    place = membership(F.col("is_indexed"), "n_indexed", "n_lines")
     wanted = (
         entries.join(buckets, "key")
         .groupBy("hash")
-        .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+        .agg(F.collect_list(place).alias("memberships"))
         .join(firsts.select("hash", "first.*"), "hash")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("line_no", "tiles")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line_no", "memberships")).alias("wanted"))
     )
     matched = computed_once(texts.join(wanted, ROW_KEY), lines=F.split("text", "\n"))
     with_text = F.transform(

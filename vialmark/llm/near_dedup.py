@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from vialmark.llm.batches import is_first, mix
-from vialmark.llm.buckets import TILE_SIDE, map_tiles, shared_entries, tile_pairs, tiles_of
+from vialmark.llm.buckets import (
+    TILE_SIDE,
+    in_tiles,
+    map_tiles,
+    membership,
+    shared_entries,
+    tile_pairs,
+)
 from vialmark.llm.columns import ROW_KEY, restore, set_aside, with_row_key
 from vialmark.llm.minhash import (
     HammingIndex,
@@ -219,14 +227,14 @@ def _hamming_join(labelled: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where(F.col("n_others") > 0)
     )
-    is_other = F.col("label") != F.col("commonest")
-    tiles = tiles_of(F.col("node"), is_other, F.col("n_others"), F.col("n_nodes"))
+    place = membership(F.col("label") != F.col("commonest"), "n_others", "n_nodes")
     members = (
         entries.join(buckets, "key")
         .groupBy("node")
-        .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+        .agg(F.collect_list(place).alias("memberships"))
         .join(labelled, "node")
-        .select("node", "label", "block", *_SKETCH, F.inline("tiles"))
+        .select("node", "label", "block", *_SKETCH, "memberships")
+        .transform(in_tiles, "node")
     )
     schema = "tile long, node long, label long, partners array<long>"
     return map_tiles(members, lambda batch: _near_signatures(batch, similarity), schema)
@@ -268,12 +276,9 @@ def _confirm(requests: DataFrame, members: DataFrame, similarity: Similarity) ->
         rows = zip(*(tiles[name].to_pylist() for name in ("node", "label", "partners")), sets)
         links = []
         for start, stop in zip(starts, [*starts[1:], len(tiles)]):
-            links += _spanning_links(
-                [next(rows) for _ in range(start, stop)], similarity.min_percent
-            )
-        yield pa.record_batch(
-            list(np.array(links, np.int64).reshape(-1, 2).T.copy()), ["node", "neighbor"]
-        )
+            links += _spanning_links(list(islice(rows, stop - start)), similarity.min_percent)
+        node, neighbor = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"node": node, "neighbor": neighbor})
 
     return map_tiles(per_tile.join(members, "node"), confirm, "node long, neighbor long")
 
