@@ -40,12 +40,12 @@ from vialmark.llm.minhash import (
     parity_words,
     shingle_sets,
 )
-from vialmark.llm.steps import store, stored_step
+from vialmark.llm.steps import join_aggregate, store, stored_step
 from vialmark.operators.graphs import connected_components
 
 _SKETCH = ["n_shingles", "signature", "parity"]
-# Links are confirmed between two blocks of texts at a time. A block has about this many bytes.
-_BLOCK_BYTES = 2 << 20
+# Links are confirmed between two blocks of texts at a time. A block is about this large.
+_BLOCK_BYTES, _BLOCK_TEXTS = 2 << 20, 128
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,9 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("example"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _component_ids(nodes, _components(nodes, texts, similarity))
+    placed = _components(nodes, texts, similarity)
+    least_ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    components = join_aggregate(placed, least_ids, "component").select("digest", "component_id")
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "digest", "left").withColumns(
         {"component_id": component_id, "kept": F.col("doc_id").eqNullSafe(component_id)}
@@ -121,48 +123,26 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.select("doc_id", *ROW_KEY, "sketch.*")
 
 
-@stored_step
-def _component_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``component_id`` of every node's ``digest``."""
-    placed = store(
-        nodes.join(components, "node", "left").select(
-            "digest", "first_id", F.coalesce("component", "node").alias("component")
-        )
-    )
-    least_ids = store(placed.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return placed.join(least_ids, "component").select("digest", "component_id")
-
-
 @stored_step
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``node`` that shares a key, one node of the ``component`` that links join it to."""
-    candidates = _candidates(nodes, similarity.index())
-    members = store(
-        candidates.select("node", "example.*")
-        .join(texts, ROW_KEY)
-        .dropDuplicates(ROW_KEY)
-        .select("node", "text")
-    )
+    """Every node's ``digest`` and ``first_id``, and as its ``component`` one node of its group."""
+    members = _members(nodes, texts, similarity.index())
     no_partners = F.array().cast("array<long>")
     both_sides = F.array(_request("node", F.array("leader")), _request("leader", no_partners))
-    requests = candidates.where("node != leader").select(F.inline(both_sides))
-    with_leaders = _confirm(requests, members, similarity)
-    labelled = store(
-        candidates.join(with_leaders, "node", "left").select(
-            "node", F.coalesce("neighbor", "node").alias("label"), "block", *_SKETCH, "keys"
-        )
+    requests = members.where("node != leader").select(F.inline(both_sides))
+    followers = store(_confirm(requests, members, similarity).toDF("node", "label"))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(followers, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    # Only labels need connecting: a follower that leads no other is settled by its own label.
+    chains = followers.join(followers.select(F.col("label").alias("node")).distinct(), "node")
+    links = _confirm(_hamming_join(labelled(members), similarity), members, similarity)
+    ends = store(links.union(chains)).select(F.array("*").alias("link"))
+    joined = connected_components(ends.withColumn("label", F.explode("link")), "label", "link")
+    return join_aggregate(labelled(nodes), joined, "label", "left").select(
+        "digest", "first_id", F.coalesce("component", "label").alias("component")
     )
-    # Only labels need connecting: a node that labels no other is settled by its own label.
-    labels = labelled.select(F.col("label").alias("node")).distinct()
-    links = store(
-        with_leaders.join(labels, "node", "left_semi").union(
-            _confirm(_hamming_join(labelled, similarity), members, similarity)
-        )
-    )
-    ends = links.select(F.array("*").alias("link")).withColumn("label", F.explode("link"))
-    joined = store(connected_components(ends, "label", "link"))
-    component = F.coalesce("component", "label").alias("component")
-    return labelled.join(joined, "label", "left").select("node", component)
 
 
 def _request(node: str, partners: Column) -> Column:
@@ -176,18 +156,26 @@ def _request(node: str, partners: Column) -> Column:
 
 
 @stored_step
-def _candidates(nodes: DataFrame, index: HammingIndex) -> DataFrame:
-    """The nodes that share ``keys``, each with its ``leader`` and a ``block`` of its followers."""
+def _members(nodes: DataFrame, texts: DataFrame, index: HammingIndex) -> DataFrame:
+    """The nodes that share ``keys``, with ``text``, ``leader`` and a ``block`` of its followers."""
     indexed = _with_shared_keys(nodes, index)
-    standing = F.struct("centrality", "node")
-    entries = indexed.select("node", standing.alias("standing"), F.explode("keys").alias("key"))
-    best = store(entries.groupBy("key").agg(F.max("standing").node.alias("best")))
-    leaders = entries.join(best, "key").groupBy("node").agg(F.mode("best", True).alias("leader"))
-    led = store(indexed.join(leaders, "node"))
-    share_of_block = F.greatest(8 * F.col("n_shingles") / _BLOCK_BYTES, F.lit(1 / TILE_SIDE))
-    families = store(led.groupBy("leader").agg(F.ceil(F.sum(share_of_block)).alias("n_blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return led.join(families, "leader").withColumn("block", block)
+    entries = indexed.select("node", "n_shingles", "centrality", F.explode("keys").alias("key"))
+    best = entries.groupBy("key").agg(F.max(F.struct("centrality", "node")).node.alias("best"))
+    size = F.greatest(8 * F.max("n_shingles"), F.lit(_BLOCK_BYTES // _BLOCK_TEXTS))
+    led = store(
+        join_aggregate(entries, best, "key")
+        .groupBy("node")
+        .agg(F.mode("best", True).alias("leader"), size.alias("size"))
+    )
+    families = led.groupBy("leader").agg(F.ceil(F.sum("size") / _BLOCK_BYTES).alias("n_blocks"))
+    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
+    return (
+        join_aggregate(led, families, "leader")
+        .join(indexed, "node")
+        .select("node", "leader", block, "keys", *_SKETCH, "example.*")
+        .join(texts.select(*ROW_KEY, "text"), ROW_KEY)
+        .dropDuplicates(ROW_KEY)
+    )
 
 
 @stored_step
@@ -202,21 +190,20 @@ def _with_shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     signatures = nodes.select("node", "signature")
     entries = store(shared_entries(signatures, entries_of, ["node"], nodes.count() * index.n_keys))
     per_node = (
-        entries.join(store(entries.groupBy("key").count()), "key")
+        join_aggregate(entries, entries.groupBy("key").count(), "key")
         .groupBy("node")
         .agg(F.collect_list("key").alias("keys"), F.sum("count").alias("centrality"))
     )
     return nodes.join(per_node, "node")
 
 
-@stored_step
 def _hamming_join(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """Requests to confirm each pair of nodes within the radius that have different labels.
 
     The nodes with a bucket's commonest label are not compared with each other.
     """
     entries = labelled.select("node", "label", F.explode("keys").alias("key"))
-    buckets = store(
+    buckets = (
         entries.groupBy("key", "label")
         .count()
         .groupBy("key")
@@ -229,7 +216,7 @@ def _hamming_join(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     )
     place = membership(F.col("label") != F.col("commonest"), "n_others", "n_nodes")
     members = (
-        entries.join(buckets, "key")
+        join_aggregate(entries, buckets, "key")
         .groupBy("node")
         .agg(F.collect_list(place).alias("memberships"))
         .join(labelled, "node")
@@ -264,11 +251,10 @@ def _near_signatures(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[
         yield pa.record_batch(columns, ["tile", "node", "label", "partners"])
 
 
-@stored_step
 def _confirm(requests: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare full sets, sending a text once to each tile that needs it. Returns linked labels."""
     partners = F.array_distinct(F.flatten(F.collect_set("partners")))
-    per_tile = store(requests.groupBy("tile", "node", "label").agg(partners.alias("partners")))
+    per_tile = requests.groupBy("tile", "node", "label").agg(partners.alias("partners"))
 
     def confirm(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(is_first(tiles["tile"].to_numpy())).tolist()
@@ -280,7 +266,8 @@ def _confirm(requests: DataFrame, members: DataFrame, similarity: Similarity) ->
         node, neighbor = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"node": node, "neighbor": neighbor})
 
-    return map_tiles(per_tile.join(members, "node"), confirm, "node long, neighbor long")
+    with_texts = per_tile.join(members.select("node", "text"), "node")
+    return map_tiles(with_texts, confirm, "node long, neighbor long")
 
 
 def _spanning_links(tile: list[tuple], min_percent: int) -> Iterator[tuple[int, int]]:

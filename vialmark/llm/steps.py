@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vialmark.scratch import new_scratch_folder, scratch_scope
 from vialmark.settings import with_setting
@@ -47,3 +48,12 @@ def store(rows: DataFrame) -> DataFrame:
 def partitions_for(spark: SparkSession, size: int, per_partition: int) -> int:
     """Enough partitions to bound each one's share, and no fewer than any other shuffle has."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // per_partition))
+
+
+def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by an integer key, so that adaptive execution can split a hot key.
+
+    It only splits a join that shuffles both sides. Restating the key keeps Spark from reusing the
+    aggregate's own partitions, which would tie all rows of a key to one task.
+    """
+    return rows.join(per_key.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
