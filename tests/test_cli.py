@@ -42,7 +42,8 @@ def test_refresh_adopts_existing_tables(run, spark, sample, warehouse):
 def test_verify_fails_until_the_tables_are_refreshed(run, sample, warehouse):
     job = ("--feed", f"{sample.path}/drug_price_feed.parquet", "--warehouse", warehouse.path)
     assert [run(command, *job)[0] for command in ("verify", "refresh", "verify")] == [1, 0, 0]
-    assert last_success(warehouse.spark, warehouse.path).first().message.startswith("All 24")
+    entry = last_success(warehouse.spark, warehouse.path).first()
+    assert entry.message.startswith("Run 1: All 24")
 
 
 def test_a_failed_job_is_logged_and_ends_with_status_one(run, warehouse, tmp_path):
