@@ -5,8 +5,8 @@ Words and runs of punctuation are hashed to a fixed number of rows. Each row has
 corpus (Sahlgren, "An Introduction to Random Indexing", 2005). A text is the mean and spread of its
 words' vectors and the agreement between adjacent ones.
 
-The job reads the corpus three times and shuffles no text. What reaches the driver has a fixed
-size: the table of word vectors, and the features of at most ``max_examples`` labelled texts.
+The job reads the corpus three times and shuffles no text. What it collects has a fixed size: the
+table of word vectors, and the features of at most ``max_examples`` labelled texts.
 """
 
 from __future__ import annotations
