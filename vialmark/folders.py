@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,9 +46,21 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._link(draft, target):
+            self._files.delete(draft, False)
+        elif self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _link(self, source, target) -> bool:
+        """On a local disk, renaming would replace a file that has just appeared; linking can't."""
+        if self._files.getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._files.makeQualified(end).toUri().getPath() for end in (source, target)))
+        except OSError:
+            return False
+        return True
+
     def _entry(self, name: str):
         return self._path.suffix(f"/{name}")
 
