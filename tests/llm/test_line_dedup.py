@@ -5,11 +5,13 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, rows_with_own_columns
-from vialmark.llm import queries
+from vialmark.llm import buckets, queries
 from vialmark.llm.edit_distance import within_edits
 from vialmark.llm.line_dedup import remove_repeated_lines
+from vialmark.llm.templates import balanced_cuts, split_crowded_buckets
 
 
 def levenshtein(first: str, second: str) -> int:
@@ -90,6 +92,44 @@ def test_a_template_whose_bucket_spans_many_tiles(docs_of):
     assert cleaned(docs_of(lines + near_copies)) == lines + [""] * len(near_copies)
 
 
+def test_cutting_crowded_buckets_anew_loses_no_line(docs_of, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_SIDE", 12)
+    rng = random.Random(0)
+    forms = ["Ticket № {}{}", "{}語 of page {}"]
+
+    def field() -> str:
+        return "".join(rng.choices("abcdé🙂", k=3))
+
+    lines = [rng.choice(forms).format(field(), field()) for _ in range(260)]
+    lines += [edited(rng, line, rng.randint(1, 3)) for line in rng.sample(lines, 80)]
+    # These differ in one character only, so no cuts can part them.
+    lines += [f"A lone varying sign: {chr(0x4E00 + n)}" for n in range(60)]
+    rng.shuffle(lines)
+    assert cleaned(docs_of(lines), min_chars=12) == brute_force(lines, 2, 12)
+
+
+def test_a_crowded_bucket_leaves_few_pairs_to_compare(spark):
+    n_lines = 20_000
+    ticket = F.substring(F.md5(F.col("id").cast("string")), 1, 9)
+    bucket = buckets.membership(F.lit(True), "size", "size")
+    members = (
+        spark.range(n_lines)
+        .withColumns({"key": F.lit(1).cast("long"), "size": F.lit(n_lines)})
+        .withColumns({"line": F.concat(F.lit("Served to the visitor "), ticket)})
+        .select("id", "line", F.array(bucket).alias("memberships"))
+    )
+    entries = split_crowded_buckets(members, 2).select(F.inline("memberships"))
+    compared = entries.groupBy("key").agg((F.count_if("is_left") * F.count("*")).alias("pairs"))
+    assert compared.agg(F.sum("pairs")).first()[0] < n_lines**2 / 500
+
+
+def test_cuts_share_out_the_varying_characters():
+    lines = [f"<<{a}{b}--{c}>>" for a in "123456" for b in "123456" for c in "123456"]
+    assert balanced_cuts(lines, 3) == [0, 3, 4, 9]
+    assert balanced_cuts(lines, 4) is None
+    assert balanced_cuts(lines[:1], 3) is None
+
+
 def test_query_leaves_no_line_twice(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     rows = queries.line_dedup(spark, sample_dir).collect()

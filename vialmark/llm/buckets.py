@@ -90,6 +90,17 @@ def membership(is_left: Column, n_left: str, n_members: str) -> Column:
     return F.struct("key", is_left.alias("is_left"), *grid)
 
 
+def probed_memberships(entries: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Each member's ``memberships`` in the buckets where an ``is_indexed`` entry has company."""
+    buckets = store(
+        entries.groupBy("key")
+        .agg(F.count_if("is_indexed").alias("n_indexed"), F.count("*").alias("n_members"))
+        .where((F.col("n_indexed") > 0) & (F.col("n_members") > 1))
+    )
+    places = F.collect_set(membership(F.col("is_indexed"), "n_indexed", "n_members"))
+    return entries.join(buckets, "key").groupBy(*member).agg(places.alias("memberships"))
+
+
 def in_tiles(members: DataFrame, member: str) -> DataFrame:
     """Copy each row to every ``tile`` that needs it, of the buckets in its ``memberships``.
 

@@ -6,7 +6,8 @@ own and the next shorter lengths with the few substrings that could be an intact
 meet are verified by banded bit-parallel edit distance, so none within the threshold is missed.
 
 Only hashes travel until two different lines are known to share a segment. A line needs just one
-earlier match, so no pairs are kept.
+earlier match, so no pairs are kept. Where very many lines share a segment, they are cut anew; see
+`vialmark.llm.templates`.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialmark.llm.batches import GOLDEN, hash_spans, mix, text_bytes, text_slices
-from vialmark.llm.buckets import in_tiles, map_tiles, membership, shared_entries, tile_pairs
+from vialmark.llm.buckets import in_tiles, map_tiles, probed_memberships, shared_entries, tile_pairs
 from vialmark.llm.columns import ROW_KEY, WORD, computed_once, restore, set_aside, with_row_key
 from vialmark.llm.edit_distance import segment_probes, within_edits
 from vialmark.llm.steps import store, stored_step
+from vialmark.llm.templates import split_crowded_buckets
 
 _PLACE = [*ROW_KEY, "line_no"]
 _HASH = ["hash", "second_hash"]
@@ -97,25 +99,16 @@ def _near_repeats(
     texts: DataFrame, firsts: DataFrame, entries: DataFrame, max_edits: int
 ) -> DataFrame:
     """The first places of the lines that are within the threshold of an earlier, different one."""
-    members = in_tiles(_bucket_members(texts, firsts, entries), "line")
-    return map_tiles(
-        members, lambda tiles: _verify(tiles, max_edits), "_id long, _content long, line_no int"
-    )
+    members = split_crowded_buckets(_bucket_members(texts, firsts, entries), max_edits)
+    schema = "_id long, _content long, line_no int"
+    return map_tiles(in_tiles(members, "line"), lambda tiles: _verify(tiles, max_edits), schema)
 
 
 @stored_step
 def _bucket_members(texts: DataFrame, firsts: DataFrame, entries: DataFrame) -> DataFrame:
     """The text, first place and buckets of each distinct line that has met an indexed segment."""
-    buckets = store(
-        entries.groupBy("key")
-        .agg(F.count_if("is_indexed").alias("n_indexed"), F.count("*").alias("n_lines"))
-        .where((F.col("n_indexed") > 0) & (F.col("n_lines") > 1))
-    )
-    place = membership(F.col("is_indexed"), "n_indexed", "n_lines")
     wanted = (
-        entries.join(buckets, "key")
-        .groupBy("hash")
-        .agg(F.collect_list(place).alias("memberships"))
+        probed_memberships(entries, ["hash"])
         .join(firsts.select("hash", "first.*"), "hash")
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("line_no", "memberships")).alias("wanted"))
