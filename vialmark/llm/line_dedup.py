@@ -28,7 +28,7 @@ from vialmark.llm.templates import split_crowded_buckets
 
 _PLACE = [*ROW_KEY, "line_no"]
 _HASH = ["hash", "second_hash"]
-_HISTOGRAM_BINS = 32
+_BINS_PER_GRAM_WIDTH = {1: 32, 2: 128}
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -146,23 +146,36 @@ def _verify(tiles: pa.RecordBatch, max_edits: int) -> Iterator[pa.RecordBatch]:
     """The places of the lines that have an earlier one within the threshold in their tile."""
     distinct = tiles["line"].dictionary_encode()
     lines, line_of = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
-    counts = [_character_counts(lines[part]) for part in text_slices(distinct.dictionary)]
-    counts = np.concatenate(counts)[line_of]
+    slices = [lines[part] for part in text_slices(distinct.dictionary)]
+    gram_counts = {
+        width: np.concatenate([_gram_counts(part, width) for part in slices])
+        for width in _BINS_PER_GRAM_WIDTH
+    }
+    length = np.fromiter(map(len, lines), np.int32)[line_of]
     rank = np.argsort(np.lexsort([tiles[name].to_numpy() for name in reversed(_PLACE)]))
     is_removed = np.zeros(len(lines), bool)
     for left, right in tile_pairs(tiles):
-        # An edit changes at most two counts, each by one.
-        close = np.abs(counts[left] - counts[right]).view(np.uint8).sum(axis=1) <= 2 * max_edits
-        pairs = np.where(rank[left] < rank[right], [left, right], [right, left])[:, close]
-        for earlier, later in line_of[pairs].T.tolist():
+        in_order = rank[left] < rank[right]
+        pairs = line_of[np.where(in_order, [left, right], [right, left])]
+        # Lines of one length find each other both ways round, and one way is enough.
+        is_open = (in_order | (length[left] != length[right])) & ~is_removed[pairs[1]]
+        pairs = pairs.compress(is_open, axis=1)
+        for width, counts in gram_counts.items():
+            # An edit takes away no more grams than they are wide, and adds no more.
+            changes = np.abs(np.subtract(*counts.take(pairs, axis=0))).view(np.uint8).sum(axis=1)
+            pairs = pairs.compress(changes <= 2 * width * max_edits, axis=1)
+        for earlier, later in pairs.T.tolist():
             if earlier != later and not is_removed[later]:
                 is_removed[later] = within_edits(lines[earlier], lines[later], max_edits)
     yield tiles.select(_PLACE).filter(is_removed[line_of])
 
 
-def _character_counts(lines: list[str]) -> np.ndarray:
-    """Each line's code points, counted in a few bins. Wrapping around only shrinks differences."""
-    bins = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) % _HISTOGRAM_BINS
-    origins = np.repeat(np.arange(len(lines)) * _HISTOGRAM_BINS, list(map(len, lines)))
-    counts = np.bincount(origins + bins, minlength=len(lines) * _HISTOGRAM_BINS)
-    return counts.reshape(len(lines), _HISTOGRAM_BINS).astype(np.int8)
+def _gram_counts(lines: list[str], width: int) -> np.ndarray:
+    """Each line's runs of ``width`` code points, counted in bins. Overflow only hides changes."""
+    n_bins, margin = _BINS_PER_GRAM_WIDTH[width], "\n" * (width - 1)
+    grams = points = np.frombuffer(margin.join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
+    for offset in range(1, width):
+        grams = grams[:-1] * 37 + points[offset:]
+    origins = np.repeat(np.arange(len(lines)) * n_bins, [len(line) + width - 1 for line in lines])
+    counts = np.bincount(origins + grams % n_bins, minlength=len(lines) * n_bins)
+    return counts.reshape(len(lines), n_bins).astype(np.int8)
