@@ -32,9 +32,8 @@ def edited(rng: random.Random, line: str, n_edits: int) -> str:
 
 def brute_force(texts: list[str], max_edits: int, min_chars: int) -> list[str]:
     def is_near(line: str, other: str) -> bool:
-        comparable = min(len(line), len(other)) >= min_chars and abs(
-            len(line) - len(other)
-        ) <= max_edits
+        shorter, longer = sorted([len(line), len(other)])
+        comparable = shorter >= min_chars and longer - shorter <= max_edits
         return comparable and levenshtein(line, other) <= max_edits
 
     earlier, results = set(), []
@@ -78,9 +77,8 @@ def test_randomly_edited_lines(docs_of, max_edits):
         "\n".join(edited(rng, rng.choice(originals), rng.randint(0, 4)) for _ in range(6))
         for _ in range(50)
     ]
-    assert cleaned(
-        docs_of(texts), max_edits=max_edits, min_chars=12
-    ) == brute_force(texts, max_edits, 12)
+    expected = brute_force(texts, max_edits, 12)
+    assert cleaned(docs_of(texts), max_edits=max_edits, min_chars=12) == expected
 
 
 def test_a_template_whose_bucket_spans_many_tiles(docs_of):

@@ -64,9 +64,8 @@ def test_a_scarce_source_is_taken_in_full_and_the_others_make_up_for_it(spark):
 
 def test_contradicting_targets_are_reported_and_the_last_wins(spark, caplog):
     targets = {"lang": {"en": 9, "de": 1}, "source": {"a": 1, "b": 1}}
-    assert rates_of(
-        spark, [("a", "en", 50), ("b", "de", 50)], targets, 0.2
-    ) == pytest.approx([0.2, 0.2])
+    cells = [("a", "en", 50), ("b", "de", 50)]
+    assert rates_of(spark, cells, targets, 0.2) == pytest.approx([0.2, 0.2])
     assert "can't all be met" in caplog.text
 
 

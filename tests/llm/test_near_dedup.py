@@ -21,9 +21,9 @@ def brute_force(texts: dict[int, str | None], n_words: int, percent: int) -> lis
 
     sets, group = {i: shingles(text) for i, text in texts.items()}, {i: {i} for i in texts}
     for a, b in combinations(texts, 2):
-        if group[a] is not group[b] and 0 < 100 * len(
-            sets[a] & sets[b]
-        ) >= percent * len(sets[a] | sets[b]):
+        if group[a] is group[b]:
+            continue
+        if 0 < 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group.update(dict.fromkeys(joined := group[a] | group[b], joined))
     return [(i, len(sets[i]), min(group[i]), i == min(group[i])) for i in sorted(texts)]
 
@@ -73,9 +73,8 @@ def test_a_large_family_without_its_original(docs_of, plans_for_scale):
     rng = random.Random(0)
     original = prose(rng, 110)
     texts = [reworded(rng, original, rng.choice([1, 1, 2, 3])) for _ in range(700)]
-    assert rows_of(near_duplicate_groups(docs_of(texts))) == brute_force(
-        dict(enumerate(texts)), 5, 80
-    )
+    expected = brute_force(dict(enumerate(texts)), 5, 80)
+    assert rows_of(near_duplicate_groups(docs_of(texts))) == expected
 
 
 def test_exactly_the_threshold_links(docs_of):

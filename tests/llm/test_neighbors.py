@@ -25,9 +25,8 @@ def test_recall_is_complete_with_ties_tight_clusters_and_uneven_norms(spark, blo
         best = [i for i in np.argsort(-scores, kind="stable")[:8] if i != query][:7]
         expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     rows = frame(spark, enumerate(vectors.tolist()), COLUMNS)
-    assert rows_of(
-        nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 7, block_values)
-    ) == expected
+    found = nearest_neighbors(rows.where("vec_id % 20 = 0"), rows, 7, block_values)
+    assert rows_of(found) == expected
 
 
 def test_query_matches_sql(spark, sample_dir):

@@ -59,10 +59,8 @@ def test_odd_rows(spark, odd_docs):
     labels = frame(spark, labels, "doc_id long, quality int")
     scored = score_quality(odd_docs, fit_quality_model(odd_docs, labels))
     scores = [row["score"] for row in rows_with_own_columns(scored, odd_docs, ["score"])]
-    assert len(scores) == 10 and 0 <= scores[0] == pytest.approx(
-        scores[1]
-    ) and scores[0] < 0.5 < scores[3] <= 1
+    assert len(scores) == 10 and scores[0] == pytest.approx(scores[1])
+    assert 0 <= scores[0] < 0.5 < scores[3] <= 1
     untrained = fit_quality_model(odd_docs.limit(0), labels.limit(0))
-    assert {
-        row.score for row in score_quality(odd_docs, untrained).select("score").collect()
-    } == {0.5}
+    undecided = score_quality(odd_docs, untrained).select("score").collect()
+    assert {row.score for row in undecided} == {0.5}

@@ -53,9 +53,8 @@ def test_spliced_and_periodic_texts_in_many_small_buckets(docs_of, length):
         return rng.choice([source[start : start + size], source[:size], periodic, fresh, fresh])
 
     texts = ["".join(piece() for _ in range(rng.randint(0, 9))) for _ in range(120)]
-    assert deduplicated(
-        docs_of(texts), min_bytes=length, bucket_rows=150
-    ) == brute_force(texts, length)
+    expected = brute_force(texts, length)
+    assert deduplicated(docs_of(texts), min_bytes=length, bucket_rows=150) == expected
 
 
 def test_400_bytes_are_enough_and_399_are_not_even_across_texts(docs_of):

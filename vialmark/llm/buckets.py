@@ -69,9 +69,8 @@ def shared_entries(
             flags = batch["shared"].to_numpy(zero_copy_only=False)
             slots = [*np.flatnonzero(is_first(batch["slot"].to_numpy())), len(batch)]
             for start, stop in zip(slots, slots[1:]):
-                entries = data[
-                    offsets[start] : offsets[stop]
-                ].view(np.int64).reshape(-1, len(names))
+                packed = data[offsets[start] : offsets[stop]]
+                entries = packed.view(np.int64).reshape(-1, len(names))
                 known = np.repeat(flags[start:stop], counts[start:stop])
                 entries, _, shared = _compare_keys(entries, known, count_repeats)
                 yield pa.record_batch(list(entries[shared].T.copy()), names)
@@ -142,9 +141,8 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
     starts = np.searchsorted(tile[rights], tile[lefts])
     counts = np.searchsorted(tile[rights], tile[lefts], "right") - starts
     for part in bounded_slices(counts, _PAIRS_AT_ONCE):
-        left, right = np.repeat(lefts[part], counts[part]), rights[
-            ranges(starts[part], counts[part])
-        ]
+        left = np.repeat(lefts[part], counts[part])
+        right = rights[ranges(starts[part], counts[part])]
         yield left[left != right], right[left != right]
 
 

@@ -55,7 +55,6 @@ def segment_probes(limit: int) -> Iterator[tuple[int, int, int]]:
     for shorter_by in range(limit + 1):
         for segment in range(limit + 1):
             after = limit - segment
-            for shift in range(
-                max(-segment, shorter_by - after), min(segment, shorter_by + after) + 1
-            ):
+            least, most = max(-segment, shorter_by - after), min(segment, shorter_by + after)
+            for shift in range(least, most + 1):
                 yield shorter_by, segment, shift

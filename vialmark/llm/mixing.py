@@ -131,10 +131,8 @@ class _Raking:
         cells = self._gathered(cells)
         for margin, target in targets.items():
             cells = attach_aggregates(cells, [margin], self.n_cells, available=F.sum("tokens"))
-            pull = F.try_divide(_weight_of(F.col(margin), target), "available")
-            cells = cells.withColumn(
-                f"pull_{margin}", F.coalesce(pull, F.lit(0.0))
-            ).drop("available")
+            pull = F.zeroifnull(F.try_divide(_weight_of(F.col(margin), target), "available"))
+            cells = cells.withColumn(f"pull_{margin}", pull).drop("available")
         cells = store(cells)
         goals = {
             f"goal_{margin}": self._filled(cells, F.col(f"pull_{margin}")) for margin in targets
@@ -186,9 +184,8 @@ class _Raking:
         while True:
             is_capped = pull * level >= self.cap
             capped, free = cells.agg(
-                F.sum(F.when(is_capped, tokens).otherwise(0)), F.sum(
-                    F.when(~is_capped, tokens * pull)
-                )
+                F.sum(F.when(is_capped, tokens).otherwise(0)),
+                F.sum(F.when(~is_capped, tokens * pull)),
             ).first()
             if not free or capped == capped_before:
                 return F.least(pull * level, F.lit(self.cap))

@@ -80,12 +80,9 @@ def fit_secret_model(
     with scratch_scope():
         sample = store(reviewed.orderBy(F.xxhash64(*columns)).limit(max_examples))
         context = F.lower(F.concat_ws(" ", "before", "after"))
-        words = sample.select(
-            F.explode(F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)).alias("word")
-        )
-        commonest = words.groupBy("word").count().orderBy(
-            F.desc("count"), "word"
-        ).head(dictionary_words)
+        words = F.regexp_extract_all(context, F.lit("[a-z]{3,}"), 0)
+        counts = sample.select(F.explode(words).alias("word")).groupBy("word").count()
+        commonest = counts.orderBy(F.desc("count"), "word").head(dictionary_words)
         dictionary = sorted({*_CODE_WORDS, *(row.word for row in commonest)})
         features = _features(dictionary)
         examples = store(sample.withColumns(features).drop(*FINDING_COLUMNS))
@@ -174,6 +171,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     n_chars = F.greatest(F.length(candidate), F.lit(1))
     nearest_words = F.right(before, F.lit(_CONTEXT_CHARS // 2))
     any_word = "|".join(sorted(dictionary, key=len, reverse=True))
+    uncovered = F.regexp_replace(F.lower(candidate), any_word, "")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / n_chars
@@ -185,9 +183,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "symbol_changes": share("[A-Za-z0-9](?=[^A-Za-z0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"),
         "unchanged_share": share(r"(.)(?=\1)"),
-        "dictionary_coverage": 1 - F.length(
-            F.regexp_replace(F.lower(candidate), any_word, "")
-        ) / n_chars,
+        "dictionary_coverage": 1 - F.length(uncovered) / n_chars,
         "is_placeholder": candidate.rlike(_PLACEHOLDER_WORDS),
         "has_harmless_path": path.rlike(_HARMLESS_PATH),
         "has_settings_path": path.rlike(_SETTINGS_PATH),
