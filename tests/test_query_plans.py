@@ -10,7 +10,7 @@ from tests.worked_example import FIRST_RUN
 from vialmark.analysis.changes import late_correction_impact
 from vialmark.jobs.refresh import refresh_all, refresh_month
 from vialmark.plans import consolidated, history, packages, series, snapshot, staging
-from vialmark.plans.census import FeedCensus
+from vialmark.plans.census import FeedCensus, newest_month_rows
 from vialmark.plans.feed import for_codes, for_month
 from vialmark.reports.lookups import ReportFilter, slice_prices
 from vialmark.settings import BROADCAST_BYTES, HOT_GROUP_ROWS
@@ -77,7 +77,7 @@ def test_a_whole_job_counts_the_feed_once(spark, sample, warehouse, configure, j
 def test_months_that_cannot_matter_are_dropped_before_the_shuffle(sample, configure):
     dated, expected = staging.dated_rows(sample.feed()), consolidated.two_newest_rows(sample.feed())
     assert FeedCensus(sample.feed()).narrow_to_first_months(dated).count() < 0.4 * dated.count()
-    assert FeedCensus(sample.feed()).narrow_to_newest_months(dated, 2).count() < dated.count() / 20
+    assert newest_month_rows(sample.feed(), 2).count() < dated.count() / 20
     for limit in (0, 400):
         configure({BROADCAST_BYTES: limit})
         assert_same_table(consolidated.two_newest_rows(sample.feed()), expected)

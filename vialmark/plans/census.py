@@ -43,8 +43,7 @@ class FeedCensus:
     """The count of one feed. It may also plan any part of that feed that keeps months whole."""
 
     def __init__(self, feed: DataFrame):
-        counts = materialize(feed.groupBy(billing_code().alias("hcpcs_code"), "month_year").count())
-        self._months = dated_rows(counts)
+        self._months = dated_rows(materialize(_label_counts(feed)))
         self._hot_rows = hot_group_rows(feed.sparkSession)
         self._broadcast_bytes = broadcast_bytes(feed.sparkSession)
 
@@ -84,26 +83,6 @@ class FeedCensus:
             return dated
         return _by_rule_or_exception(dated, _opens_quarter(), self._per_code_and_quarter())
 
-    def narrow_to_newest_months(self, dated: DataFrame, n_rows: int) -> DataFrame:
-        """Drop most rows outside the months of a code's ``n_rows`` newest, without a shuffle.
-
-        As many of the needed months as may be broadcast are listed, oldest first. From the period
-        where the list ends, all rows stay.
-        """
-        period = F.col("period_date")
-        newer = Window.partitionBy("hcpcs_code").orderBy(period.desc(), "month_year")
-        needed = materialize(
-            self._months.withColumn("newer_rows", F.sum("count").over(newer) - F.col("count"))
-            .where(F.col("newer_rows") < n_rows)
-            .select(*PERIOD_KEY)
-            .distinct()
-        )
-        room = self._broadcast_bytes
-        for month, size in sorted(needed.groupBy(period).agg(F.sum(_pair_bytes())).collect()):
-            if (room := room - size) < 0:
-                return _by_rule_or_exception(dated, period >= month, needed)
-        return _by_rule_or_exception(dated, F.lit(False), needed)
-
     def _per_code_and_quarter(self) -> DataFrame:
         month_in_quarter = (F.month("period_date") - 1) % 3
         return self._months.groupBy(*QUARTER_KEY).agg(
@@ -115,6 +94,32 @@ class FeedCensus:
         )
 
 
+def newest_month_rows(feed: DataFrame, n_rows: int) -> DataFrame:
+    """The dated rows, less most of those outside the months of a code's ``n_rows`` newest.
+
+    The rows are not shuffled. As many of the needed months as may be broadcast are listed, oldest
+    first; from the period where the list ends, all rows stay.
+    """
+    period = F.col("period_date")
+    newer = Window.partitionBy("hcpcs_code").orderBy(period.desc(), "month_year")
+    needed = materialize(
+        dated_rows(_label_counts(feed))
+        .withColumn("newer_rows", F.sum("count").over(newer) - F.col("count"))
+        .where(F.col("newer_rows") < n_rows)
+        .select(*PERIOD_KEY)
+        .distinct()
+    )
+    dated, room = dated_rows(feed), broadcast_bytes(feed.sparkSession)
+    for month, size in sorted(needed.groupBy(period).agg(F.sum(_pair_bytes())).collect()):
+        if (room := room - size) < 0:
+            return _by_rule_or_exception(dated, period >= month, needed)
+    return _by_rule_or_exception(dated, F.lit(False), needed)
+
+
+def _label_counts(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(billing_code().alias("hcpcs_code"), "month_year").count()
+
+
 def _by_rule_or_exception(dated: DataFrame, rule: Column, needed: DataFrame) -> DataFrame:
     """The rows whose period passes the rule, or else is needed for their code.
 

@@ -13,7 +13,7 @@ from vialmark.functions.numbers import fractional_change, ratio, read_number
 from vialmark.functions.text import code_with_name, cut
 from vialmark.operators.ordering import number_in_groups
 from vialmark.operators.spread import fits_broadcast
-from vialmark.plans.census import FeedCensus
+from vialmark.plans.census import newest_month_rows
 from vialmark.plans.feed import billing_code
 from vialmark.plans.staging import EFFECTIVE_DATES, add_listed_prices, dated_rows
 from vialmark.schemas import CODE_KEY
@@ -81,7 +81,7 @@ def two_newest_rows(feed: DataFrame) -> DataFrame:
     shuffle, so a dominant code costs no more there than any other.
     """
     recency = F.row_number().over(Window.partitionBy("hcpcs_code").orderBy(*_newest_first()))
-    recent = FeedCensus(feed).narrow_to_newest_months(dated_rows(feed), n_rows=2)
+    recent = newest_month_rows(feed, n_rows=2)
     return recent.withColumn("recency", recency).where(F.col("recency") <= 2)
 
 
