@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vialmark.llm.columns import restore, set_aside, text_or_empty
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
+TURNS_PER_PART = 256
 
 _RESETS = ("message", "edit", "regenerate", "delete")
 _PART = ["conv_id", "part"]
@@ -55,7 +56,7 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final ``role`` and ``text`` of every message, with its ``part`` and ``first_seq``.
 
     The role is the last one that any of its events gave. An event that was delivered twice counts
@@ -63,7 +64,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     ``seq`` replacements precede deltas and then text decides. Null text or role is empty. Null is
     an id like any other, and a null turn comes before all others.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part = _part_of_turn(turns_per_part)
     log = (
         events.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", "text")
         .where(F.col("kind").isin(*_RESETS, "delta"))
@@ -121,11 +122,17 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     )
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log and render it. A conversation without any message left has no row."""
     return render(fold_events(events, turns_per_part))
 
 
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` and ``n_parts`` of each conversation whose events fall into several parts."""
+    parts = events.select("conv_id", _part_of_turn(turns_per_part)).distinct()
+    return parts.groupBy("conv_id").agg(F.count("*").alias("n_parts")).where(F.col("n_parts") > 1)
+
+
 def read_back(rendered: DataFrame) -> DataFrame:
     """Add the ``turns`` and the ``loss_texts`` that the formatted text and its spans alone give."""
     formatted = F.col("formatted")
@@ -150,3 +157,7 @@ def read_back(rendered: DataFrame) -> DataFrame:
 def in_order(value: Column, position: str) -> Column:
     """A group's values as an array, ordered by a column that is unique in the group."""
     return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
+
+
+def _part_of_turn(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")

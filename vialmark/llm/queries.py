@@ -17,7 +17,9 @@ from vialmark.llm.neighbors import nearest_neighbors
 from vialmark.llm.quality_model import fit_quality_model, score_quality
 from vialmark.llm.quality_rules import clean_documents
 from vialmark.llm.secret_scan import fit_secret_model, scan_secrets
+from vialmark.llm.steps import store
 from vialmark.llm.suffix_dedup import remove_repeated_passages
+from vialmark.operators.spread import join_in_place
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,24 +102,30 @@ def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, read the output back, and digest each conversation's turns and loss text.
 
-    SHA-256 can't be put together from parts, so only here does a conversation meet in one row.
+    SHA-256 can't be put together from parts, so only here does a long conversation meet in one
+    row. One that has a single part is digested where it was rendered, and its text goes no further.
     """
+    rendered = chat.read_back(chat.format_conversations(events))
+    parts = join_in_place(rendered, store(chat.split_conversations(events)), ["conv_id"], "left")
+    is_split = F.isnotnull("n_parts")
     turn_lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
     )
 
-    def whole(texts: Column) -> Column:
-        return F.array_join(chat.in_order(F.array_join(texts, ""), "part"), "")
+    def digest(texts: Column) -> Column:
+        text = F.array_join(texts, "")
+        sent = F.when(is_split, text).otherwise(F.sha2(text, 256))
+        gathered = F.array_join(chat.in_order(sent, "part"), "")
+        return F.when(is_split, F.sha2(gathered, 256)).otherwise(gathered)
 
-    loss_text = whole(F.col("loss_texts"))
     return (
-        chat.read_back(chat.format_conversations(events))
-        .groupBy("conv_id")
+        parts.groupBy("conv_id", "n_parts")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
-            F.sha2(whole(turn_lines), 256).alias("turns_sha256"),
-            F.length(loss_text).cast("long").alias("loss_chars"),
-            F.sha2(loss_text, 256).alias("loss_sha256"),
+            digest(turn_lines).alias("turns_sha256"),
+            F.sum(F.length(F.array_join("loss_texts", ""))).alias("loss_chars"),
+            digest(F.col("loss_texts")).alias("loss_sha256"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
         )
+        .drop("n_parts")
     )
