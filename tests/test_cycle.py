@@ -47,11 +47,15 @@ def test_a_bad_delivery_is_taken_back_and_clients_follow(
 
     before, backed_up = contents(built), set(built.table(CONSOLIDATED).locations())
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    shared = spark.conf.get(CHECKPOINT_DIR, None)
     spark.conf.set(CHECKPOINT_DIR, str(tmp_path))
     try:
         report = cycle.daily_cycle(feed_of(TODAY), built, SECOND_RUN)
     finally:
-        spark.conf.unset(CHECKPOINT_DIR)
+        if shared is None:
+            spark.conf.unset(CHECKPOINT_DIR)
+        else:
+            spark.conf.set(CHECKPOINT_DIR, shared)
     assert not list(tmp_path.iterdir())
     assert published() == [(1, 1), (3, 3)]
     assert not backed_up & set(built.unused_locations())
