@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, text_of
@@ -19,7 +20,9 @@ from vialmark.jobs.run_log import RunLog
 from vialmark.monitoring.log_reports import daily_activity
 from vialmark.plans.consolidated import consolidated_drugs
 from vialmark.plans.feed import is_dated, rejected_rows
+from vialmark.plans.history import quarterly_history
 from vialmark.plans.staging import stage
+from vialmark.settings import BROADCAST_BYTES
 from vialmark.sources import warehouse as tables
 from vialmark.streaming import intake, log_monitor, price_tables
 from vialmark.streaming.deliveries import arriving_files
@@ -102,6 +105,55 @@ def test_a_late_row_that_changes_nothing_rewrites_no_history(feed_of, warehouse)
     assert set(before) < set(history.locations())
 
 
+def test_a_delivery_with_too_many_codes_to_broadcast_is_not_shuffled_to_pick_its_rows(
+    feed_of, warehouse, configure, monkeypatch, capsys
+):
+    configure({BROADCAST_BYTES: 400, "spark.sql.autoBroadcastJoinThreshold": -1})
+    months = ("April.2020", "May.2020", "June.2020")
+    rows = [listing(f"J{number}", month) for number in range(50) for month in months]
+    rows += [listing("late", month) for month in months[1:]]
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    price_tables.apply_delivery(feed_of(rows), 0, warehouse, FIRST_RUN, with_snapshot=False)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and [join for join in joins if "BroadcastHashJoin" not in join] == []
+    assert warehouse.table(price_tables.FIRST_MONTHS).read().count() == 51
+
+
+def test_first_months_that_grow_or_are_overtaken_count_each_row_once(
+    feed_of, warehouse, every_plan
+):
+    def packages(code, month, *prices):
+        return [
+            listing(code, month, billunitspkg="1", current_wac_package_price=str(price))
+            for price in prices
+        ]
+
+    first = [
+        *packages("grows", "April.2020", 1, 2, 3),
+        *packages("grows late", "May.2020", 1, 2),
+        *packages("overtaken", "June.2020", 1, 2, 3, 4),
+        *packages("stays", "May.2020", 1),
+    ]
+    second = [
+        *packages("grows", "APR.2020", 9, 9),
+        *packages("grows late", "May.2020", 9),
+        *packages("overtaken", "May.2020", 7),
+        *packages("overtaken", "June.2020", 9),
+        *packages("stays", "June.2020", 9),
+    ]
+    expected = quarterly_history(feed_of(first + second))
+    price_tables.apply_delivery(feed_of(first), 0, warehouse, FIRST_RUN, with_snapshot=False)
+    for _ in range(2):
+        price_tables.apply_delivery(feed_of(second), 1, warehouse, FIRST_RUN, with_snapshot=False)
+        assert_same_table(warehouse.table(tables.HISTORY).read().select(expected.columns), expected)
+
+
 def test_consolidated_table_ends_like_a_rebuild(awkward, warehouse, deliver):
     deliver(awkward.feed(), warehouse, price_tables.keep_consolidated_current, tables.CONSOLIDATED)
     streamed = warehouse.table(tables.CONSOLIDATED).read().drop("data_refresh_timestamp")

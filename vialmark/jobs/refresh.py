@@ -21,7 +21,7 @@ from vialmark.monitoring import entries
 from vialmark.operators.joins import keys_in
 from vialmark.operators.merge import stamped, upsert
 from vialmark.parallel import together
-from vialmark.plans.census import FeedCensus
+from vialmark.plans.census import FeedCensus, FirstMonthCensus
 from vialmark.plans.feed import for_month, for_periods, for_quarter
 from vialmark.plans.history import quarterly_asp, quarterly_history
 from vialmark.plans.retention import keep_quarter, latest_quarter
@@ -165,7 +165,7 @@ def merge_history(
     *,
     quarters: Collection[date] | None = None,
     changed_only: bool = False,
-    census: FeedCensus | None = None,
+    census: FeedCensus | FirstMonthCensus | None = None,
 ) -> None:
     """Upsert the feed's quarters into history, which never loses a row.
 
@@ -188,16 +188,19 @@ def merge_both_tables(
     kept_quarter: date | None,
     discard_snapshot: bool = False,
     census: FeedCensus | None = None,
+    first_months: FirstMonthCensus | None = None,
     few_codes: bool = False,
 ) -> None:
     """Upsert rows of some ``quarters`` into history, then months of one into the snapshot.
 
     Of the stored snapshot only that ``kept_quarter`` stays, or with ``discard_snapshot`` nothing.
-    A ``census`` must cover both feeds. With ``few_codes``, history is first narrowed to them.
+    A ``census`` must cover both feeds, while ``first_months`` counts a ``quarters_feed`` that holds
+    nothing else. With ``few_codes``, history is first narrowed to them.
     """
+    counts = first_months or census
     _, months = together(
         warehouse.spark,
-        lambda: merge_history(quarters_feed, warehouse, run_time, quarters=quarters, census=census),
+        lambda: merge_history(quarters_feed, warehouse, run_time, quarters=quarters, census=counts),
         lambda: materialize(summarize_months(months_feed, census)),
     )
     earlier = warehouse.table(HISTORY).read_before(kept_quarter)

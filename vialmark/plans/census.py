@@ -15,8 +15,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vialmark.operators.joins import lookup
+from vialmark.operators.spread import fits_broadcast
 from vialmark.plans.feed import billing_code
-from vialmark.plans.staging import dated_rows
+from vialmark.plans.staging import add_quarter, dated_rows
 from vialmark.schemas import MONTH_KEY, PERIOD_KEY, QUARTER_KEY
 from vialmark.scratch import materialize
 from vialmark.settings import broadcast_bytes, hot_group_rows
@@ -94,6 +96,31 @@ class FeedCensus:
         )
 
 
+class FirstMonthCensus:
+    """The count of some codes' first months of a quarter, given their ``rows`` by code and period.
+
+    It picks the rows of those months, and plans their history without counting them again.
+    """
+
+    def __init__(self, months: DataFrame):
+        self._months = months
+        hot = months.where(F.col("rows") > hot_group_rows(months.sparkSession))
+        self.hot_quarters = None if hot.isEmpty() else add_quarter(hot).select(*QUARTER_KEY)
+
+    def pick(self, dated: DataFrame) -> DataFrame:
+        """The rows of the counted months, which must include all that open a quarter in ``dated``.
+
+        Such a month is always a first one, so its rows pass without a shuffle, and only the codes
+        that start later in a quarter have to be looked up.
+        """
+        rule = _opens_quarter()
+        late_starters = self._months.where(~rule).select(*PERIOD_KEY)
+        if fits_broadcast(late_starters):
+            return _by_rule_or_exception(dated, rule, late_starters)
+        late_rows = lookup(dated.where(~rule), late_starters, PERIOD_KEY, "left_semi")
+        return dated.where(rule).unionByName(late_rows)
+
+
 def newest_month_rows(feed: DataFrame, n_rows: int) -> DataFrame:
     """The dated rows, less most of those outside the months of a code's ``n_rows`` newest.
 

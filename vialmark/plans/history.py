@@ -14,7 +14,7 @@ from vialmark.functions.text import name_with_code
 from vialmark.operators.groups import Groups, per_counted_group
 from vialmark.operators.merge import ACTIONS, upsert_actions
 from vialmark.operators.summaries import total
-from vialmark.plans.census import FeedCensus
+from vialmark.plans.census import FeedCensus, FirstMonthCensus
 from vialmark.plans.staging import UNIT_PRICE_MEDIANS, dated_rows, type_rows
 from vialmark.schemas import HISTORY_INPUTS, QUARTER_KEY
 
@@ -25,7 +25,7 @@ ALL_QUARTERS = "ALL"
 def quarterly_history(
     feed: DataFrame,
     medians: Mapping[str, str] = UNIT_PRICE_MEDIANS,
-    census: FeedCensus | None = None,
+    census: FeedCensus | FirstMonthCensus | None = None,
 ) -> DataFrame:
     """Roll the feed up to one row per code and quarter.
 
@@ -35,7 +35,7 @@ def quarterly_history(
     ``census``.
     """
     inputs = feed.select(HISTORY_INPUTS.names)
-    return _per_quarter(inputs, partial(roll_up_quarters, medians=medians), census)
+    return _per_quarter(inputs, partial(_roll_up, medians=medians), census)
 
 
 def quarterly_asp(feed: DataFrame, census: FeedCensus | None = None) -> DataFrame:
@@ -53,10 +53,14 @@ def roll_up_quarters(
 
     ``kept`` names further columns to return, which must be the same throughout a group.
     """
+    return _roll_up(_first_month(dated, groups), groups, medians, kept)
+
+
+def _roll_up(
+    first_months: DataFrame, groups: Groups, medians: Mapping[str, str], kept: Sequence[str] = ()
+) -> DataFrame:
     seller = F.struct("manufacturer", "hcpcs_drug").alias("seller")
-    packages = _first_month(dated, groups).select(
-        *groups.keys, seller, "asp", *medians.values(), *kept
-    )
+    packages = first_months.select(*groups.keys, seller, "asp", *medians.values(), *kept)
     quarters = groups.aggregate(
         groups.attach(groups.share(packages), named_after=F.max("seller")),
         medians,
@@ -70,15 +74,15 @@ def roll_up_quarters(
 
 def first_month_rows(feed: DataFrame) -> DataFrame:
     """The staged rows that price each quarter: those of the code's earliest month in it."""
-    return _per_quarter(feed, _first_month)
+    return _per_quarter(feed, lambda first_months, _: first_months)
 
 
 def quarterly_medians(feed: DataFrame) -> DataFrame:
     """History's medians before rounding, with the month and the number of prices behind them."""
 
-    def medians(dated: DataFrame, groups: Groups) -> DataFrame:
+    def medians(first_months: DataFrame, groups: Groups) -> DataFrame:
         return groups.aggregate(
-            _first_month(dated, groups),
+            first_months,
             UNIT_PRICE_MEDIANS,
             first_period=F.min("period_date"),
             wac_count=F.count("wac_per_unit"),
@@ -144,15 +148,27 @@ def merge_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _per_quarter(
     feed: DataFrame,
     build: Callable[[DataFrame, Groups], DataFrame],
-    census: FeedCensus | None = None,
+    census: FeedCensus | FirstMonthCensus | None = None,
 ) -> DataFrame:
-    """Run logic that needs only first months on the groups of code and quarter."""
+    """Run logic on the typed rows of first months, in groups of code and quarter.
+
+    A feed that comes with a `FirstMonthCensus` holds no other months.
+    """
     census = census or FeedCensus(feed)
-    dated = census.narrow_to_first_months(dated_rows(feed))
-    return per_counted_group(dated, QUARTER_KEY, build, census.hot_quarters)
+    is_picked = isinstance(census, FirstMonthCensus)
+
+    def on_first_months(rows: DataFrame, groups: Groups) -> DataFrame:
+        return build(_typed(rows) if is_picked else _first_month(rows, groups), groups)
+
+    dated = dated_rows(feed) if is_picked else census.narrow_to_first_months(dated_rows(feed))
+    return per_counted_group(dated, QUARTER_KEY, on_first_months, census.hot_quarters)
 
 
 def _first_month(dated: DataFrame, groups: Groups) -> DataFrame:
     # Typing comes second, so the other two thirds of the feed are never parsed.
-    rows = type_rows(groups.keep_least(dated, "period_date"))
-    return rows.withColumn("hcpcs_drug", name_with_code(F.col("drug_name"), F.col("hcpcs_code")))
+    return _typed(groups.keep_least(dated, "period_date"))
+
+
+def _typed(dated: DataFrame) -> DataFrame:
+    label = name_with_code(F.col("drug_name"), F.col("hcpcs_code"))
+    return type_rows(dated).withColumn("hcpcs_drug", label)

@@ -96,6 +96,11 @@ class Table:
         """The current rows, or only those of the quarters that start on the given days."""
         return self._rows(self.version(), quarters)
 
+    def read_appended(self, folders: Sequence[str]) -> DataFrame:
+        """Only the rows in the folders that `append` returned."""
+        current = self.version()
+        return self._rows(Version(current.number, current.schema, folders))
+
     def read_before(self, quarter: date) -> DataFrame:
         """The rows of the quarters before the one that starts on the given day."""
         return self.read_with_quarter_start().where(F.col(QUARTER_START) < F.lit(quarter))

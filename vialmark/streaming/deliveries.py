@@ -43,10 +43,9 @@ def on_each_delivery(
     return writer.foreachBatch(write_and_tidy_up).trigger(**trigger).start()
 
 
-def append_once(table: Table, rows: DataFrame, delivery: int) -> None:
-    """Append a delivery's rows, unless an earlier attempt already did."""
-    if not table.includes_delivery(delivery):
-        table.append(rows, delivery=delivery)
+def append_once(table: Table, rows: DataFrame, delivery: int) -> list[str]:
+    """Append a delivery's rows, unless an earlier attempt already did. Returns any new folders."""
+    return [] if table.includes_delivery(delivery) else table.append(rows, delivery=delivery)
 
 
 def rewrite_once(table: Table, change: Callable[[DataFrame], DataFrame], delivery: int) -> None:

@@ -9,20 +9,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vialmark import schemas
+from vialmark.functions.dates import known_period
 from vialmark.jobs.refresh import QuarterLoad, merge_both_tables, merge_history, quarter_to_keep
 from vialmark.jobs.report_tables import replace_consolidated
 from vialmark.operators.joins import keys_in, lookup
 from vialmark.operators.summaries import stack
-from vialmark.plans.census import FeedCensus
+from vialmark.parallel import together
+from vialmark.plans.census import FeedCensus, FirstMonthCensus
 from vialmark.plans.consolidated import two_newest_rows
 from vialmark.plans.feed import for_month
-from vialmark.plans.staging import add_period, as_sent, dated_rows
-from vialmark.schemas import CODE_KEY, MONTH_KEY, PERIOD_KEY, QUARTER_KEY
+from vialmark.plans.staging import as_sent, dated_rows
+from vialmark.schemas import CODE_KEY, HISTORY_INPUTS, PERIOD_KEY
 from vialmark.scratch import materialize, scratch_scope
 from vialmark.sources.tables import Table, TableSpec
 from vialmark.sources.warehouse import CONSOLIDATED, HISTORY, SNAPSHOT, Warehouse
@@ -74,25 +76,36 @@ def apply_delivery(
     snapshot they are all rows of those codes, because a correction to any old quarter can change
     today's previous ASP. A delivery that adds to no first month writes nothing.
     """
+    dated, kept = dated_rows(rows), warehouse.table(FIRST_MONTHS)
     # Spark reads all of a delivery's columns at every use, so its keys are taken out once.
-    listings = materialize(dated_rows(rows).select(*MONTH_KEY).distinct())
-    delivered = [load.start for load in _quarters_of(add_period(listings))]
-    kept = warehouse.table(FIRST_MONTHS)
-    news = materialize(_first_month_listings(listings, kept.read(delivered)))
+    listings = materialize(_first_periods(dated.withColumn("rows", F.lit(1))))
+    earlier = _history_inputs(kept.read([load.start for load in _quarters_of(listings)]))
+    news = materialize(_first_month_listings(listings, earlier))
     if not (loads := _quarters_of(news)):
         return
-    quarters = [load.start for load in loads]
-    append_once(kept, lookup(dated_rows(rows), news, PERIOD_KEY, "left_semi"), delivery)
-
-    touched = materialize(lookup(kept.read(quarters), news, QUARTER_KEY, "left_semi"))
-    latest = quarter_to_keep(loads, warehouse.table(SNAPSHOT).read()) if with_snapshot else None
+    quarters, census = [load.start for load in loads], FirstMonthCensus(news)
+
+    # The added rows are read back as they are, so only the months that had rows need a join.
+    revised = news.where("is_revised").select(*PERIOD_KEY)
+    added, revised_rows, latest = together(
+        warehouse.spark,
+        lambda: append_once(kept, census.pick(dated), delivery),
+        lambda: materialize(lookup(earlier, revised, PERIOD_KEY, "left_semi")),
+        lambda: quarter_to_keep(loads, warehouse.table(SNAPSHOT).read()) if with_snapshot else None,
+    )
+    touched = _history_inputs(kept.read_appended(added)).unionByName(revised_rows)
     if latest:
-        month = keys_in(for_month(kept.read([latest]), latest), news, CODE_KEY)
         merge_both_tables(
-            touched, month, warehouse, run_time, quarters=quarters, kept_quarter=latest
+            touched,
+            keys_in(for_month(kept.read([latest]), latest), news, CODE_KEY),
+            warehouse,
+            run_time,
+            quarters=quarters,
+            kept_quarter=latest,
+            first_months=census,
         )
     else:
-        merge_history(touched, warehouse, run_time, quarters=quarters)
+        merge_history(touched, warehouse, run_time, quarters=quarters, census=census)
 
 
 def keep_consolidated_current(
@@ -143,16 +156,34 @@ def _quarters_of(months: DataFrame) -> list[QuarterLoad]:
     return [QuarterLoad(*quarter) for quarter in counts.collect()]
 
 
-def _first_month_listings(listings: DataFrame, kept: DataFrame) -> DataFrame:
-    """The pairs of code and quarter whose earliest month so far has rows in this delivery."""
-    months = add_period(stack("is_new", {True: listings, False: kept.select(*MONTH_KEY)}))
+def _history_inputs(kept: DataFrame) -> DataFrame:
+    period = known_period(F.col("month_year"))
+    return kept.select(*HISTORY_INPUTS.names, period.alias("period_date"))
+
+
+def _first_periods(months: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per code and quarter: the earliest ``period_date``, its summed ``rows``, and aggregates."""
     period = F.col("period_date")
+    rows = [F.sum(F.when(F.month(period) % 3 == month, F.col("rows"))) for month in (1, 2, 0)]
     return (
-        months.groupBy(*QUARTER_KEY)
-        .agg(
-            F.min(period).alias("period_date"),
-            F.min(F.when(F.col("is_new"), period)).alias("first_delivered"),
-        )
-        .where(F.col("first_delivered") == period)
-        .drop("first_delivered")
+        months.groupBy(*CODE_KEY, F.trunc(period, "quarter").alias("quarter"))
+        .agg(F.min(period).alias("period_date"), F.coalesce(*rows).alias("rows"), *aggregates)
+        .drop("quarter")
+    )
+
+
+def _first_month_listings(listings: DataFrame, kept: DataFrame) -> DataFrame:
+    """The months with rows in this delivery that are their code's earliest of a quarter so far.
+
+    A month ``is_revised`` if it has kept rows too, as all do when a delivery is processed again.
+    """
+    kept_months = kept.select(*PERIOD_KEY, F.lit(1).alias("rows"))
+    period, is_new = F.col("period_date"), F.col("is_new")
+    firsts = _first_periods(
+        stack("is_new", {True: listings, False: kept_months}),
+        F.min(F.when(is_new, period)).alias("first_delivered"),
+        F.min(F.when(~is_new, period)).alias("first_kept"),
+    )
+    return firsts.where(F.col("first_delivered") == period).select(
+        *PERIOD_KEY, "rows", period.eqNullSafe(F.col("first_kept")).alias("is_revised")
     )
